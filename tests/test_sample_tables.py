@@ -1,0 +1,11 @@
+"""Every job whose result SQL can state must return exactly that on the sample tables."""
+
+import pytest
+
+from tests.support import JOBS, assert_job_matches_sql, stated_sql
+
+
+@pytest.mark.parametrize("job_name", [name for name in JOBS if stated_sql(name)])
+def test_job_matches_its_sql(spark, data_root, job_name):
+    expected = assert_job_matches_sql(spark, job_name, f"{data_root}/sf0.01")
+    assert expected
