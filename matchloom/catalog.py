@@ -1,6 +1,8 @@
-"""The declared tables of a warehouse export. Validation and loading both follow this catalog."""
+"""The declared tables of a warehouse. Validating and loading its CSV files follow a catalog."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 # The Spark type of each declared type. Spark has no time of day, so that stays 'HH:mm:ss' text.
 SPARK_TYPES = {
@@ -31,18 +33,31 @@ class Table:
     key: tuple[str, ...]
     fields: tuple[Field, ...]
 
-    @property
-    def depth(self) -> int:
-        """Return the length of the longest chain of tables that must be loaded before this one."""
-        parents = (TABLES[field.refers_to] for field in self.fields if field.refers_to)
-        return max((parent.depth + 1 for parent in parents), default=0)
+
+Catalog = Mapping[str, Table]
+
+
+def load_levels(catalog: Catalog) -> list[list[str]]:
+    """Group the table names so that each table refers only to tables of earlier groups."""
+    parents = {
+        name: {field.refers_to for field in table.fields if field.refers_to}
+        for name, table in catalog.items()
+    }
+    order = TopologicalSorter(parents)
+    order.prepare()
+    levels = []
+    while order.is_active():
+        levels.append(sorted(order.get_ready()))
+        order.done(*levels[-1])
+    return levels
 
 
 def _label(name: str, max_length: int, unique: bool = True) -> Field:
     return Field(name, "text", max_length, required=True, mandatory=True, unique=unique)
 
 
-TABLES = {
+# What the districts' older warehouses export.
+EXPORT_TABLES = {
     "D_City": Table(
         ("id_city",),
         (
@@ -146,3 +161,48 @@ TABLES = {
         ),
     ),
 }
+
+# The measures of the standings, in the groups and the order in which they are published.
+OUTCOME_MEASURES = """
+    matches_total matches_home matches_away wins draws losses
+    wins_home wins_away draws_home draws_away losses_home losses_away""".split()
+POINT_MEASURES = "points points_home points_away".split()
+GOAL_MEASURES = """
+    goals_for goals_against goals_diff goals_for_home goals_for_away
+    goals_against_home goals_against_away""".split()
+RATE_MEASURES = "goals_per_match goals_against_per_match".split()
+STANDINGS_MEASURES = [*OUTCOME_MEASURES, *POINT_MEASURES, *GOAL_MEASURES, *RATE_MEASURES]
+
+_TEAM_SEASON = (Field("season_id", required=True), Field("id_team", required=True))
+_SCORER = (Field("player_name", "text", 255, required=True), Field("id_team"), Field("goals"))
+_CHAMPIONS_LIST = Table(
+    ("season_id", "competition_id"),
+    (
+        Field("season_id"),
+        Field("competition_id"),
+        Field("winner_id"),
+        Field("runnerup_id"),
+        Field("goal_winner"),
+        Field("goal_runnerup"),
+    ),
+)
+
+# The same tables, plus the summaries and lists that a build writes beside them.
+WAREHOUSE_TABLES = EXPORT_TABLES | {
+    "D_Team_Seasons": Table(("season_id", "id_team"), _TEAM_SEASON),
+    "F_Team_Season": Table(
+        ("season_id", "id_team"),
+        (
+            *_TEAM_SEASON,
+            *(Field(name) for name in STANDINGS_MEASURES if name not in RATE_MEASURES),
+            *(Field(name, "decimal") for name in RATE_MEASURES),
+        ),
+    ),
+    "D_Champions": _CHAMPIONS_LIST,
+    "D_Champions_All_time": _CHAMPIONS_LIST,
+    "D_TopScorers_AllTime": Table(("id_topscorer",), (Field("id_topscorer"), *_SCORER)),
+    "D_TopScorers_By_Season": Table(
+        ("id_topscorer_season",), (Field("id_topscorer_season"), Field("season_id"), *_SCORER)
+    ),
+    "Rejected_Files": Table(("file_path",), (_label("file_path", 4096), Field("verdict", "text", 50))),
+}

@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchloom.functions.text import whole
+from matchloom.functions.text import stripped, whole
 
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
 )
 
-_YEAR = r"(?<year>[1-9][0-9]{3})"
+_YEAR = r"[1-9][0-9]{3}"
 _CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
-_TIME = rf"(?<time>(?: {_CLOCK})?)"
 
-_DAY_FIRST = whole(rf"(?<day>[0-9]{{1,2}})(?<by>[./])(?<month>[0-9]{{1,2}})\k<by>{_YEAR}{_TIME}")
-_SPELLED_OUT = whole(rf"(?<day>[0-9]{{1,2}}) (?<month>[A-Za-z]+) {_YEAR}{_TIME}")
-_ISO = whole(rf"{_YEAR}-(?<month>[0-9]{{2}})-(?<day>[0-9]{{2}})(?<time>(?:[ T]{_CLOCK})?)")
-
-_YEAR_FIRST = "${year}-${month}-${day}${time}"
+# Both day-first forms capture the day, a separator, the month, the year and the time.
+_NUMERIC = whole(rf"([0-9]{{1,2}})([./])([0-9]{{1,2}})\2({_YEAR})( {_CLOCK})?")
+_SPELLED_OUT = whole(rf"([0-9]{{1,2}})( )([A-Za-z]+) ({_YEAR})( {_CLOCK})?")
+_ISO = whole(rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_CLOCK})?")
+# Nearly every date is written 'dd.MM.yyyy HH:mm', which can be reordered by position alone.
+_USUAL = rf"\A[0-9][0-9]\.[0-9][0-9]\.{_YEAR} [0-9][0-9]:[0-9][0-9]\z"
 
 
 def parse_kickoff(text: Column | str) -> Column:
@@ -25,13 +25,16 @@ def parse_kickoff(text: Column | str) -> Column:
 
     Anything else, including a partial or impossible date, gives null.
     """
-    month_name = F.lower(F.regexp_replace(text, _SPELLED_OUT, "${month}"))
+    text = F.col(text) if isinstance(text, str) else text
+    usual_day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    month_name = F.lower(F.regexp_extract(text, _SPELLED_OUT, 3))
     month = F.array_position(F.split(F.lit(MONTH_NAMES), " "), month_name)
-    with_month = F.replace(F.lit(_YEAR_FIRST), F.lit("${month}"), month.cast("string"))
+    spelled_out = F.regexp_replace(text, _SPELLED_OUT, F.format_string("$4-%d-$1$5", month))
     year_first = (
-        F.when(F.rlike(text, F.lit(_DAY_FIRST)), F.regexp_replace(text, _DAY_FIRST, _YEAR_FIRST))
-        .when(F.rlike(text, F.lit(_ISO)), F.regexp_replace(text, _ISO, _YEAR_FIRST))
-        .when(F.rlike(text, F.lit(_SPELLED_OUT)), F.regexp_replace(text, _SPELLED_OUT, with_month))
+        F.when(text.rlike(_USUAL), F.concat(usual_day, text.substr(11, 6)))
+        .when(text.rlike(_NUMERIC), F.regexp_replace(text, _NUMERIC, "$4-$3-$1$5"))
+        .when(text.rlike(_ISO), stripped(text))
+        .when(text.rlike(_SPELLED_OUT), spelled_out)
     )
     return year_first.try_cast("timestamp_ntz")
 

@@ -19,7 +19,8 @@ NAMED_BY_FIRST_YEAR = (CUP, SUPER_CUP)
 # Seasons that start in this year or later belong to the era 'After' independence.
 FIRST_INDEPENDENT_YEAR = 1955
 
-_LABEL = whole(r"([12][0-9]{3})(?:[-–/]([0-9]{4}|[0-9]{2}))?")
+_LABEL = whole(r"([12][0-9]{3}(?:[-–/](?:[0-9]{4}|[0-9]{2}))?)")
+_YEARS_IN_NAME = r"[0-9]{4}(?:[-_][0-9]{2,4}(?=[^/\\]*\z)|(?=(?:\.csv)?\z))"
 
 
 def competition_from_path(
@@ -27,24 +28,28 @@ def competition_from_path(
 ) -> Column:
     """Return the last segment of ``path`` that is one of ``folders`` in any case, lower-cased."""
     names = "|".join(map(re.escape, folders))
-    return F.lower(captured(path, rf"(?is)\A(?:.*[/\\])?({names})(?:[/\\]|\z)"))
+    return F.lower(captured(path, rf"(?s)\A(?:.*[/\\])?((?i:{names}))(?:[/\\]|\z)"))
 
 
-def season_from_path(
-    path: Column | str,
-    competition: Column,
-    named_by_first_year: Sequence[str] = NAMED_BY_FIRST_YEAR,
+def years_in_file_name(path: Column | str) -> Column:
+    """Return a file name's first pair of years, or else the year that ends it, as written."""
+    return F.regexp_extract(path, _YEARS_IN_NAME, 0)
+
+
+def season_from_years(
+    years: Column, competition: Column, named_by_first_year: Sequence[str] = NAMED_BY_FIRST_YEAR
 ) -> Column:
-    """Read the season from a file's name: 'x_2019_2020.csv' gives '2019-20'.
+    """Turn the years in a file's name into its season: '2019_2020' gives '2019-20'.
 
-    A name that ends in a single year gives '2019-20' for a cup and '2019' otherwise.
+    A single year gives '2019-20' for a cup and '2019' otherwise; no year gives null.
     """
-    name = F.substring_index(F.substring_index(path, "/", -1), "\\", -1)
-    first, second = (captured(name, r"([0-9]{4})[-_]([0-9]{2,4})", group) for group in (1, 2))
-    year = captured(name, r"([0-9]{4})(?:\.csv)?\z")
-    return F.coalesce(
-        F.concat(first, F.lit("-"), F.regexp_replace(second, r"\A..(..)\z", "$1")),
-        F.when(competition.isin(*named_by_first_year), season_label(year)).otherwise(year),
+    length = F.length(years)
+    return (
+        F.when(length == len("2019_2020"), F.overlay(years, F.lit("-"), 5, 3))
+        .when(length > len("2019"), F.overlay(years, F.lit("-"), 5, 1))
+        .when(length == 0, None)
+        .when(competition.isin(*named_by_first_year), season_label(years))
+        .otherwise(years)
     )
 
 
@@ -53,9 +58,10 @@ def season_start_year(label: Column | str) -> Column:
 
     A label whose second year does not follow its first is unreadable and gives null.
     """
-    start = captured(label, _LABEL).cast("int")
+    years = F.regexp_extract(label, _LABEL, 1)
+    start, written_end = F.substring(years, 1, 4).try_cast("int"), F.substring(years, 6, 4)
     # The written end is the next year, its last two digits or nothing: a suffix in each case.
-    return F.when((start + 1).cast("string").endswith(F.regexp_extract(label, _LABEL, 2)), start)
+    return F.when((years != "") & (start + 1).cast("string").endswith(written_end), start)
 
 
 def season_label(start_year: Column) -> Column:

@@ -42,7 +42,7 @@ def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 def whole(pattern: str) -> str:
     """Make ``pattern`` match a whole text, apart from white space around it."""
-    return rf"\A{WHITE_SPACE_PATTERN}*+(?:{pattern}){WHITE_SPACE_PATTERN}*+\z"
+    return rf"\A{WHITE_SPACE_PATTERN}*(?:{pattern}){WHITE_SPACE_PATTERN}*\z"
 
 
 def primary_name(text: Column | str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.lookup import lookup
 from matchloom.operators.skew import spread
-from matchloom.sources.workspace import materialize
 
 # A name's opening is as wide as the widest of these that it can fill.
 _OPENING_WIDTHS = (0, 1, 4)
@@ -52,10 +51,10 @@ def _pieces(texts: DataFrame, sought: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, if(width = 0, 1, length(text) - width + 1))) AS at")
         .selectExpr("text", "is_left", "at", "substring(text, at, width) AS opening")
     )
-    # There are far fewer openings than names. Stored, they stay small enough to broadcast long
-    # after the names have outgrown that, and then the many windows are never shuffled.
+    # There are far fewer openings than names. They stay small enough to broadcast long after the
+    # names have outgrown that, and then the many windows are never shuffled.
     return (
-        lookup(windows, materialize(openings, "name-openings"), ["is_left", "opening"])
+        lookup(windows, openings, ["is_left", "opening"])
         .withColumn("size", F.explode("lengths"))
         .where("at + size - 1 <= length(text)")
         .withColumn("piece", F.expr("substring(text, at, size)"))

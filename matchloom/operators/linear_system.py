@@ -1,81 +1,120 @@
-"""Solving a large sparse system of equations, one per node of a graph, by joins and sums."""
+"""Solving large sparse systems of equations, with one equation per node of a graph.
 
-from collections.abc import Sequence
+The nodes are cut into blocks of bounded size, and a task solves each block as if it stood alone.
+The conjugate gradient method then corrects for the links between blocks, using those local solves
+as its preconditioner. It is used in the form of Chronopoulos and Gear (1989), which needs one set
+of sums per step. Nodes with nearby ids share a block, so where most links are local, as within a
+district's league, a few steps are enough.
+"""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchloom.operators.lookup import fits_broadcast, salted_join
-from matchloom.operators.skew import hot_key_test
+from matchloom.operators.lookup import lookup, lookup_each
+from matchloom.operators.numbering import number_sorted
 from matchloom.sources.workspace import materialize
 
-_STATE = ("diagonal", "solution", "residual", "direction", "direction_image")
+NODES_PER_BLOCK = 100_000
+
+_MAX_STEPS = 500
+_KEY = ["system", "node"]
+_BLOCK = ["system", "block"]
 
 
 def solve(
-    nodes: DataFrame,
-    links: DataFrame,
-    key: Sequence[str],
-    max_residual: float,
-    max_passes: int = 1000,
+    nodes: DataFrame, links: DataFrame, tolerance: float, nodes_per_block: int = NODES_PER_BLOCK
 ) -> DataFrame:
-    """Return the ``solution`` x of: diagonal * x - sum(weight * neighbour's x) = target.
-
-    ``nodes`` has the ``key`` columns, diagonal and target. ``links`` is a stored table with the
-    key, a struct ``neighbour`` holding another key, and a weight. Every link must stand in both
-    directions, and each diagonal must exceed the sum of its node's weights.
+    """Return the ``solution`` x of: diagonal * x - sum(weight * the neighbour's x) = target.
 
-    This is the conjugate gradient method, scaled by the diagonal, in the form of Chronopoulos and
-    Gear (1989), which needs one pass over the links per step. Each pass is stored, and the three
-    numbers that steer the next are observed while it is written. It ends when no equation is off
-    by more than ``max_residual`` times its diagonal.
+    ``nodes`` has system, node, diagonal and target, and ``links`` has system, node, neighbour and
+    weight; both should be stored tables. Every link must stand in both directions, and a diagonal
+    must exceed the sum of its node's weights. In the end no equation is off by more than
+    ``tolerance`` times its diagonal.
     """
-    state = nodes.selectExpr(
-        *key, "double(diagonal)", "0d", "double(target)", "0d", "0d"
-    ).toDF(*key, *_STATE)
-    is_hot = None
+    blocks = number_sorted(nodes, "node", "rank", first_id=0)
+    blocks = blocks.selectExpr("node", f"rank div {nodes_per_block} AS block")
+    links = lookup_each(links, node=blocks, neighbour=blocks.toDF("neighbour", "far_block"))
+    links = materialize(links.withColumn("crosses", F.expr("block != far_block")), "block-links")
+    inner, crossing = links.where("NOT crosses"), links.where("crosses")
+    state = lookup(nodes, blocks, "node").selectExpr(
+        *_KEY,
+        "block",
+        "double(diagonal) AS diagonal",
+        "double(target) AS residual",
+        *(f"0d AS {name}" for name in ("solution", "direction", "direction_image")),
+    )
+    if crossing.isEmpty():
+        return _with_correction(state, inner).selectExpr(*_KEY, "correction AS solution")
+
     last_size = step = None
-    for _ in range(max_passes):
-        offers = state.selectExpr(*key, "residual / diagonal AS offer")
-        if fits_broadcast(offers):
-            offered = links.join(F.broadcast(offers), list(key))
-        else:
-            is_hot = hot_key_test(links, key) if is_hot is None else is_hot
-            offered = salted_join(links, offers, key, is_hot)
-        state, measured = _with_image(state, offered, key)
-        if measured["worst"] <= max_residual:
-            return state.select(*key, "solution")
-
-        size, curvature = measured["size"], measured["curvature"]
+    for _ in range(_MAX_STEPS):
+        corrected = materialize(_with_correction(state, inner), "block-solutions")
+        state, sums = _with_image(corrected, crossing)
+        if sums["worst"] <= tolerance:
+            return state.select(*_KEY, "solution")
+        size, curvature = sums["size"], sums["curvature"]
         carry = size / last_size if last_size else 0.0
-        step = size / (curvature - carry * size / step) if last_size else size / curvature
+        step = size / (curvature - carry * size / step if last_size else curvature)
         last_size = size
-        direction = f"(residual / diagonal + {carry!r}d * direction)"
-        direction_image = f"(image + {carry!r}d * direction_image)"
-        state = state.selectExpr(
-            *key,
-            "diagonal",
-            f"solution + {step!r}d * {direction} AS solution",
-            f"residual - {step!r}d * {direction_image} AS residual",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
-        )
-    raise ArithmeticError(f"the equations did not converge in {max_passes} passes")
+        state = _advance(state, carry, step)
+    raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
 
 
-def _with_image(
-    state: DataFrame, offered: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, dict[str, float]]:
-    """Store ``state`` with the image of its scaled residual under the system's matrix."""
-    terms = state.selectExpr("*", "residual AS image").unionByName(
-        offered.selectExpr("neighbour.*", "-weight * offer AS image"), allowMissingColumns=True
-    )
-    sums = terms.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "image")))
-    measured = Observation()
-    observed = sums.observe(
-        measured,
-        F.expr("sum(residual * residual / diagonal) AS size"),
-        F.expr("sum(image * residual / diagonal) AS curvature"),
-        F.expr("coalesce(max(abs(residual) / diagonal), 0) AS worst"),
+def _with_correction(state: DataFrame, inner: DataFrame) -> DataFrame:
+    """Add the correction that would remove each block's residual if no link left the block."""
+
+    # Nested, so that it reaches the executors by value and they need not have this package.
+    def solve_block(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(nodes["node"])
+        near, far = index.get_indexer(links["node"]), index.get_indexer(links["neighbour"])
+        weight, diagonal = links["weight"].to_numpy(float), nodes["diagonal"].to_numpy()
+        residual = nodes["residual"].to_numpy()
+        correction, direction = np.zeros(len(nodes)), residual / diagonal
+        size = np.sum(residual * direction)
+        negligible = size * 1e-28
+        while size > negligible:
+            image = diagonal * direction - np.bincount(near, weight * direction[far], len(nodes))
+            step = size / np.sum(direction * image)
+            correction, residual = correction + step * direction, residual - step * image
+            last_size, size = size, np.sum(residual * residual / diagonal)
+            direction = residual / diagonal + size / last_size * direction
+        return nodes.assign(correction=correction)
+
+    schema = state.withColumn("correction", F.lit(0.0)).schema
+    links = inner.selectExpr("system AS in_system", "block AS in_block", "node", "neighbour", "weight")
+    blocks = state.groupBy(*_BLOCK).cogroup(links.groupBy("in_system", "in_block"))
+    return blocks.applyInPandas(solve_block, schema)
+
+
+def _with_image(state: DataFrame, crossing: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Store what the corrections really do to each equation, observing the sums for the step."""
+    offered = state.selectExpr("system", "node AS neighbour", "correction")
+    pulls = lookup(crossing, offered, ["system", "neighbour"]).groupBy(*_KEY)
+    pulls = pulls.agg(F.expr("sum(weight * correction) AS pull"))
+    sums = Observation()
+    observed = (
+        state.join(pulls, _KEY, "left")
+        .selectExpr(*state.columns, "residual - coalesce(pull, 0) AS image")
+        .observe(
+            sums,
+            F.expr("sum(residual * correction) AS size"),
+            F.expr("sum(image * correction) AS curvature"),
+            F.expr("max(abs(residual) / diagonal) AS worst"),
+        )
     )
-    return materialize(observed, "solver-pass"), measured.get
+    return materialize(observed, "solver-step"), sums.get
+
+
+def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
+    direction = F.col("correction") + carry * F.col("direction")
+    direction_image = F.col("image") + carry * F.col("direction_image")
+    return state.withColumns(
+        {
+            "solution": F.col("solution") + step * direction,
+            "residual": F.col("residual") - step * direction_image,
+            "direction": direction,
+            "direction_image": direction_image,
+        }
+    ).drop("correction", "image")

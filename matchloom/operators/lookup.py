@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.skew import hot_key_test, shuffle_width
 from matchloom.sources.filesystem import byte_setting, stored_within
+from matchloom.sources.workspace import materialize
 
 
 def lookup(
@@ -14,15 +15,19 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``; null on a miss.
 
-    ``table`` is broadcast if the files behind it are within the session's broadcast threshold.
-    It must therefore be a stored table, or one cut down by filters and aggregates; materialize
-    anything else first. A larger table is joined by shuffle, with the hot keys salted.
+    ``table`` is broadcast only if files within the session's broadcast threshold prove it small:
+    either those that it is cut down from or, failing that, its own once it is stored. A larger
+    table is joined by shuffle, with the hot keys salted.
 
     Finding the hot keys costs a pass over the key columns. Where ``rows`` is costly to compute,
     ``keys_like`` names a cheaper table with the same keys.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    is_small = fits_broadcast(table)
+    if not is_small:
+        table = materialize(table, "lookup-table")
+        is_small = fits_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), key, "left")
     is_hot = hot_key_test(rows if keys_like is None else keys_like, key)
     return salted_join(rows, table, key, is_hot)

@@ -26,12 +26,18 @@ def number_rows(
     """
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     placed = materialize(placed, f"numbered-{id_column}")
+    place = F.col("_place") % (1 << _PLACE_BITS)
+    return placed.withColumn(id_column, first_id + _rows_before(placed) + place).drop("_place")
+
+
+def _rows_before(placed: DataFrame) -> Column:
+    """Return the number of rows in all ranges before a row's own."""
+    if len(placed.inputFiles()) == 1:
+        return F.lit(0)
     part = F.shiftright("_place", _PLACE_BITS)
     sizes = dict(placed.groupBy(part).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_ids = constant(list(accumulate(in_order, initial=first_id)), "array<bigint>")
-    place = F.col("_place") % (1 << _PLACE_BITS)
-    return placed.withColumn(id_column, first_ids[part] + place).drop("_place")
+    return constant(list(accumulate(in_order, initial=0)), "array<bigint>")[part]
 
 
 def number_sorted(rows: DataFrame, column: str, id_column: str, first_id: int = 1) -> DataFrame:

@@ -53,6 +53,11 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters and joins from computing the columns of ``rows`` a second time."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))

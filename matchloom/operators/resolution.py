@@ -7,29 +7,28 @@ A *directory* has one row per listed_name, with its member_id and its position i
 several names fit, the first one listed wins, not the closest.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.keys import or_unknown
+from matchloom.functions.keys import UNKNOWN_ID
 from matchloom.functions.text import folded, without_first_word
 from matchloom.operators.containment import containment_join
 from matchloom.operators.edit_distance import near_join
-from matchloom.operators.lookup import lookup_each
+from matchloom.operators.lookup import lookup, lookup_each
+from matchloom.operators.reshape import union_all
 from matchloom.sources.workspace import materialize
 
 UNRESOLVED = "unresolved"
 
-_ENTRY = ("position", "listed_name", "member_id")
+# A directory row as one value. The least of several is the one listed first.
+_ENTRY = "struct(position, listed_name, member_id)"
 
 
 def name_directory(entries: DataFrame, name: str, member_id: str, position: str) -> DataFrame:
-    """Store the directory of a list. A repeated name keeps its first position and its last id."""
-    directory = entries.groupBy(F.col(name).alias("listed_name")).agg(
+    """Return the directory of a list. A repeated name keeps its first position and its last id."""
+    return entries.groupBy(F.col(name).alias("listed_name")).agg(
         F.min(position).alias("position"), F.max_by(member_id, position).alias("member_id")
     )
-    return materialize(directory.withColumn("name_key", folded("listed_name")), "name-directory")
 
 
 def resolve_names(names: DataFrame, column: str, directory: DataFrame) -> DataFrame:
@@ -38,10 +37,14 @@ def resolve_names(names: DataFrame, column: str, directory: DataFrame) -> DataFr
     Adds tier ('exact', 'folded', 'contains' or 'unresolved'), listed_name, member_id, and the
     number of listed names that were candidates in that tier.
     """
-    probes = _match_whole_names(names, column, directory)
-    contained = _match_contained(probes.where("folded IS NULL"), directory)
-    found = probes.join(contained, "name_key", "left")
-    return found.select(*names.columns, *_first_hit(["exact", "folded", "contains"]))
+    index = _folded_index(names, column, directory)
+    by_key = index.listed.selectExpr("name_key", "entry AS folded", "candidates")
+    found = index.probes.join(union_all([by_key, index.contained(index.unlisted)]), "name_key", "left")
+    return found.selectExpr(
+        *names.columns,
+        *_first_hit("exact", "folded", "contains"),
+        "if(exact IS NULL, coalesce(candidates, 0), 1) AS candidates",
+    )
 
 
 def resolve_with_aliases(
@@ -50,21 +53,17 @@ def resolve_with_aliases(
     """Resolve distinct names as written, by alias, without their first word, or by containment.
 
     ``aliases`` has one canonical name per alias_name. Containment ignores case here, but not
-    accents. Adds the columns of ``resolve_names``, with the tiers 'exact', 'alias', 'prefix',
-    'contains' and 'unresolved'.
+    accents. Adds tier ('exact', 'alias', 'prefix', 'contains' or 'unresolved'), listed_name and
+    member_id.
     """
     respelled = names.join(aliases.withColumnRenamed("alias_name", column), column, "left")
-    respelled = respelled.withColumns(
-        {"shortened": without_first_word(column), "name_key": F.lower(column)}
-    )
+    respelled = respelled.withColumn("shortened", without_first_word(column))
     tiers = {column: "exact", "canonical": "alias", "shortened": "prefix"}
-    probes = materialize(lookup_each(respelled, **_exact_hits(directory, tiers)), "name-probes")
-    contained = _match_contained(
-        probes.where(F.coalesce(*tiers.values()).isNull()),
-        directory.withColumn("name_key", F.lower("listed_name")),
-    )
-    found = probes.join(contained, "name_key", "left")
-    return found.select(*names.columns, *_first_hit([*tiers.values(), "contains"]))
+    hits = {spelling: _entries_as(directory, spelling, tier) for spelling, tier in tiers.items()}
+    index = _NameIndex(lookup_each(respelled, **hits), column, directory, F.lower(column))
+    misses = index.probes.where(F.coalesce(*tiers.values()).isNull()).select("name_key").distinct()
+    found = index.probes.join(index.contained(misses), "name_key", "left")
+    return found.selectExpr(*names.columns, *_first_hit(*tiers.values(), "contains"))
 
 
 def containment_candidates(names: DataFrame, column: str, directory: DataFrame) -> DataFrame:
@@ -72,82 +71,82 @@ def containment_candidates(names: DataFrame, column: str, directory: DataFrame)
 
     Adds the directory's columns and inside_listed, which tells whether the name is the shorter.
     """
-    misses = _match_whole_names(names, column, directory).where("folded IS NULL")
-    listed = directory.withColumnRenamed("name_key", "listed_key")
-    pairs = _contained_keys(misses, directory).join(listed, "listed_key")
-    inside_listed = F.contains("listed_key", "name_key").alias("inside_listed")
-    return pairs.join(misses, "name_key").select(*names.columns, *_ENTRY, inside_listed)
+    index = _folded_index(names, column, directory)
+    entries = index.entries.selectExpr("name_key AS listed_key", "entry")
+    pairs = index.containing_pairs(index.unlisted).join(entries, "listed_key")
+    return pairs.join(index.probes, "name_key").selectExpr(
+        *names.columns, "entry.*", "contains(listed_key, name_key) AS inside_listed"
+    )
 
 
-def nearest_listed(names: DataFrame, column: str, directory: DataFrame) -> DataFrame:
-    """Add the listed_name, member_id and distance of the nearest name within two edits, if any.
+def nearest_for_unresolved(names: DataFrame, column: str, directory: DataFrame) -> DataFrame:
+    """Keep the names that ``resolve_names`` cannot resolve, with the nearest listed name of each.
 
-    Case and accents cost nothing, and a tie goes to the name listed first.
+    Adds listed_name, member_id and distance, all null unless a name is within two edits. Case and
+    accents cost nothing, and a tie goes to the name listed first.
     """
-    probes = materialize(names.withColumn("probe_key", folded(column)), "name-probes")
-    listed = _hits_by_key(directory)
+    index = _folded_index(names, column, directory)
+    unresolved = index.unlisted.join(index.contained(index.unlisted), "name_key", "left_anti")
+    unresolved = materialize(unresolved, "unresolved-names")
+    listed = index.listed.selectExpr("name_key AS listed_key", "entry")
     nearest = (
-        near_join(probes.select("probe_key").distinct(), listed.select("name_key"))
-        .join(listed, "name_key")
-        .groupBy("probe_key")
-        .agg(F.min(F.struct("distance", "entry")).alias("near"))
-    )
-    return probes.join(nearest, "probe_key", "left").select(
-        *names.columns, "near.entry.listed_name", "near.entry.member_id", "near.distance"
-    )
-
-
-def _match_whole_names(names: DataFrame, column: str, directory: DataFrame) -> DataFrame:
-    same_key = _hits_by_key(directory).select("name_key", _hit("entry", "candidates", "folded"))
-    probes = (
-        names.join(_exact_hits(directory, {column: "exact"})[column], column, "left")
-        .withColumn("name_key", folded(column))
-        .join(same_key, "name_key", "left")
-    )
-    return materialize(probes, "name-probes")
-
-
-def _match_contained(misses: DataFrame, directory: DataFrame) -> DataFrame:
-    listed = _hits_by_key(directory).withColumnRenamed("name_key", "listed_key")
-    return (
-        _contained_keys(misses, directory)
+        near_join(unresolved, listed.select("listed_key"))
         .join(listed, "listed_key")
         .groupBy("name_key")
-        .agg(_hit(F.min("entry"), F.sum("candidates"), "contains"))
+        .agg(F.expr("min(struct(distance, entry)) AS near"))
+    )
+    found = index.probes.join(unresolved, "name_key").join(nearest, "name_key", "left")
+    return found.select(
+        *names.columns, "near.entry.listed_name", "near.entry.member_id", "near.distance"
     )
 
 
-def _contained_keys(misses: DataFrame, directory: DataFrame) -> DataFrame:
-    listed_keys = directory.select(F.col("name_key").alias("listed_key"))
-    return containment_join(misses.select("name_key").distinct(), listed_keys.distinct())
+class _NameIndex:
+    """The sought names, or probes, and a directory's entries, stored together with their name_key.
 
+    ``listed`` has each key that entries bear, with the first entry and their number as candidates.
+    ``unlisted`` has the keys that only probes bear.
+    """
 
-def _exact_hits(directory: DataFrame, tiers: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Offer the directory for a join on each spelling column, its hit named after the tier."""
-    return {
-        spelling: directory.select(
-            F.col("listed_name").alias(spelling), _hit(F.struct(*_ENTRY), F.lit(1), tier)
+    def __init__(self, probes: DataFrame, column: str, directory: DataFrame, key: Column):
+        both = union_all([probes, _entries_as(directory, column, "entry")])
+        both = materialize(both.withColumn("name_key", key), "names")
+        keys = both.groupBy("name_key").agg(
+            F.min("entry").alias("entry"), F.count("entry").alias("candidates")
+        )
+        keys = materialize(keys, "name-keys")
+        self.probes = both.where("entry IS NULL").drop("entry")
+        self.entries = both.where("entry IS NOT NULL")
+        self.listed = keys.where("candidates > 0")
+        self.unlisted = keys.where("candidates = 0").select("name_key")
+
+    def containing_pairs(self, keys: DataFrame) -> DataFrame:
+        return containment_join(keys, self.listed.selectExpr("name_key AS listed_key"))
+
+    def contained(self, keys: DataFrame) -> DataFrame:
+        """Give each of ``keys`` that containment finds its first entry and its candidates."""
+        listed = self.listed.withColumnRenamed("name_key", "listed_key")
+        pairs = lookup(self.containing_pairs(keys), listed, "listed_key")
+        return pairs.groupBy("name_key").agg(
+            F.min("entry").alias("contains"), F.sum("candidates").alias("candidates")
         )
-        for spelling, tier in tiers.items()
-    }
 
 
-def _hits_by_key(directory: DataFrame) -> DataFrame:
-    return directory.groupBy("name_key").agg(
-        F.min(F.struct(*_ENTRY)).alias("entry"), F.count("*").alias("candidates")
-    )
+def _folded_index(names: DataFrame, column: str, directory: DataFrame) -> _NameIndex:
+    probes = names.join(_entries_as(directory, column, "exact"), column, "left")
+    return _NameIndex(probes, column, directory, folded(column))
 
 
-def _hit(entry: Column | str, candidates: Column | str, tier: str) -> Column:
-    return F.named_struct(F.lit("entry"), entry, F.lit("candidates"), candidates).alias(tier)
+def _entries_as(directory: DataFrame, name_column: str, entry_column: str) -> DataFrame:
+    return directory.selectExpr(f"listed_name AS {name_column}", f"{_ENTRY} AS {entry_column}")
 
 
-def _first_hit(tiers: list[str]) -> list[Column]:
-    hit = F.coalesce(*tiers)
-    tier = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in tiers), F.lit(UNRESOLVED))
+def _first_hit(*tiers: str) -> list[str]:
+    """Choose among entry columns that are named after their tiers."""
+    cases = " ".join(f"WHEN {tier} IS NOT NULL THEN '{tier}'" for tier in tiers)
+    entry = f"coalesce({', '.join(tiers)})"
     return [
-        tier.alias("tier"),
-        hit["entry"]["listed_name"].alias("listed_name"),
-        or_unknown(hit["entry"]["member_id"]).alias("member_id"),
-        F.coalesce(hit["candidates"], F.lit(0)).alias("candidates"),
+        f"CASE {cases} ELSE '{UNRESOLVED}' END AS tier",
+        f"{entry}.listed_name AS listed_name",
+        f"coalesce({entry}.member_id, {UNKNOWN_ID}) AS member_id",
     ]

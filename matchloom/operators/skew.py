@@ -54,5 +54,6 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     enough = _WAVES_OF_TASKS * cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     if rows.isStreaming or stored_within(rows, enough):
-        return rows.repartition(cores, *by)
+        # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.
+        return rows.repartition(cores, F.xxhash64(*by))
     return rows

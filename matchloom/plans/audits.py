@@ -16,7 +16,7 @@ from matchloom.functions.text import folded, trimmed
 from matchloom.operators import constraints
 from matchloom.operators.constraints import ForeignKey
 from matchloom.operators.reshape import union_all, with_columns_once
-from matchloom.plans.staging import path_fields, stage_matches
+from matchloom.plans.staging import stage_matches, with_path_fields
 from matchloom.sources.tables import read_table
 
 UNIQUE_KEYS = {
@@ -156,7 +156,7 @@ def profile_match_nulls(match_rows: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.array(*counts).alias("counts")
     )
     return (
-        files.select(*path_fields("source_file"), "n", "counts")
+        with_path_fields(files)
         .select("*", F.inline("counts"))
         .groupBy("competition", "season", "column_name")
         .agg(

@@ -16,9 +16,9 @@ from matchloom.functions.seasons import LEAGUE
 from matchloom.functions.text import trimmed
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_first_seen, number_rows, number_sorted
-from matchloom.operators.reshape import first_per_key, union_all, with_columns_once
+from matchloom.operators.reshape import computed_once, first_per_key, union_all, with_columns_once
 from matchloom.operators.resolution import UNRESOLVED
-from matchloom.plans.staging import path_fields
+from matchloom.plans.staging import with_path_fields
 from matchloom.plans.team_names import name_mentions, resolve_team_names, team_entries
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_table, read_tables
@@ -104,7 +104,7 @@ def dim_season(matches: DataFrame) -> DataFrame:
 
     That is not the order of time, so reports must never sort by season_id.
     """
-    files = matches.selectExpr("season", "source_file AS first_file")
+    files = computed_once(matches.selectExpr("season", "source_file AS first_file"))
     numbered = number_first_seen(files, "season", "season_id", "first_file")
     return numbered.select("season_id", "season", "first_file")
 
@@ -177,9 +177,7 @@ def team_cities(teams: DataFrame, cities: DataFrame) -> DataFrame:
 
 def scraped_files(match_rows: DataFrame) -> DataFrame:
     """Return each source_file with its competition and season, read once per file."""
-    competition, season = path_fields("source_file")
-    files = match_rows.select("source_file").distinct()
-    return with_columns_once(files, competition=competition, season=season)
+    return with_path_fields(match_rows.select("source_file").distinct())
 
 
 def scraped_kickoffs(match_rows: DataFrame) -> DataFrame:
@@ -207,6 +205,11 @@ def run_dim_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_competition(scraped_files(read_table(spark, data_dir, "match_rows")))
 
 
+def run_dim_competition_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the competitions in the order in which the rolls of winners list them."""
+    return dim_competition_from_master(read_table(spark, data_dir, "honours"))
+
+
 def run_dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_season(scraped_files(read_table(spark, data_dir, "match_rows")))
 

@@ -30,6 +30,11 @@ SELECT competition, row_number() OVER (ORDER BY competition) AS id_competition
 FROM (SELECT DISTINCT coalesce(competition, 'ligue_1') AS competition FROM ({CLASSIFY_SOURCE_FILES}))
 """
 
+DIM_COMPETITION_FROM_MASTER = f"""
+SELECT competition, row_number() OVER (ORDER BY min(line_no)) AS id_competition
+FROM (SELECT line_no, {trimmed("competition")} AS competition FROM honours)
+WHERE competition IS NOT NULL GROUP BY competition"""
+
 DIM_SEASON = f"""
 SELECT row_number() OVER (ORDER BY min(source_file)) AS season_id, season,
     min(source_file) AS first_file

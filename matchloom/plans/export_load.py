@@ -5,18 +5,19 @@ through the checks together, as arrays that follow their table's declared fields
 read once, and the number of shuffles does not depend on the number of tables.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.catalog import SPARK_TYPES, TABLES
+from matchloom.catalog import EXPORT_TABLES, SPARK_TYPES, Catalog, Table, load_levels
 from matchloom.functions.constants import constant
 from matchloom.functions.headers import cells_at
 from matchloom.functions.keys import UNKNOWN_ID
 from matchloom.functions.numbers import integer_digits
 from matchloom.operators.lookup import lookup
-from matchloom.operators.reshape import union_all, with_columns_once
+from matchloom.operators.reshape import with_columns_once
 from matchloom.plans.export_validation import exported_files, parse_exports
 from matchloom.sources.csv_files import ACCEPTED, file_rows
 from matchloom.sources.sinks import OutputFolder
@@ -37,81 +38,101 @@ _SHAPES = {
 _ROW = ["file_path", "row_index"]
 _FIELD_TYPE = """struct<name: string, type: string, max_length: int, mandatory: boolean,
     unique: boolean, refers_to: string, in_key: boolean, place: int>"""
+_IS_LOADED = f"verdict = '{LOADED}'"
 
 
-def load_exports(files: DataFrame, output: OutputFolder) -> DataFrame:
+def load_exports(
+    files: DataFrame, output: OutputFolder, catalog: Catalog = EXPORT_TABLES
+) -> DataFrame:
     """Store every declared table with the rows that pass, and the others as Rejected_Rows.
 
     Returns the number of rows with each verdict per folder and table. Files that are unroutable
     or unreadable are left to validation.
     """
-    rows = judge_rows(files)
-    is_loaded = F.col("verdict") == LOADED
-    tables = {name: _typed(rows.where(is_loaded), name) for name in TABLES}
-    written = F.map_from_arrays(_fields()["name"], "cells").alias("cells")
-    tables["Rejected_Rows"] = rows.where(~is_loaded).select(*_ROW, "table_name", "verdict", written)
-    output.write_all(tables)
+    rows = judge_rows(files, catalog)
+    tables = {name: _typed(rows.where(_IS_LOADED), name, table) for name, table in catalog.items()}
+    written = F.map_from_arrays(_declared_fields(catalog)["name"], "cells").alias("cells")
+    rejected = rows.where(f"NOT {_IS_LOADED}").select(*_ROW, "table_name", "verdict", written)
+    output.write_all({**tables, "Rejected_Rows": rejected})
     return rows.groupBy("folder", "table_name").agg(
         F.count("verdict").alias("rows_read"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
     )
 
 
-def judge_rows(files: DataFrame) -> DataFrame:
+def judge_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Return every data row with its table_name, cells, typed values as text, and verdict.
 
     A file without data rows leaves one row with a null verdict.
     """
-    rows = materialize(_check_values(_read_rows(files)), "export-rows")
+    fields = _declared_fields(catalog)
+    rows = _check_values(_read_rows(parse_exports(files, catalog), fields), fields)
+    rows = materialize(rows, "export-rows")
     rows = _reject(rows, _duplicates(rows), "duplicate_key")
-    depths = sorted({table.depth for table in TABLES.values()})
-    judged = []
+    levels = [rows.where(F.col("table_name").isin(names)) for names in load_levels(catalog)]
     # A row that refers to a rejected row is an orphan too, so parents are judged first.
-    for depth in depths:
-        names = [name for name, table in TABLES.items() if table.depth == depth]
-        level = rows.where(F.col("table_name").isin(names))
-        judged.append(_reject(level, _orphans(level, union_all(judged)), "orphan") if judged else level)
-    return materialize(union_all(judged), "judged-rows", folders_by=["table_name"])
+    judged = levels[0]
+    for level in levels[1:]:
+        judged = judged.unionByName(_reject(level, _orphans(level, judged), "orphan"))
+    judged = judged.drop("claims", "references").hint("rebalance", "table_name")
+    return materialize(judged, "judged-rows", folders_by=["table_name"])
 
 
-def _fields() -> Column:
+def _declared_fields(catalog: Catalog) -> Column:
     """Return the declared fields of each row's table."""
     declared = {
         name: [
             {**asdict(field), "in_key": field.name in table.key, "place": place}
             for place, field in enumerate(table.fields)
         ]
-        for name, table in TABLES.items()
+        for name, table in catalog.items()
     }
     return constant(declared, f"map<string, array<{_FIELD_TYPE}>>")[F.col("table_name")]
 
 
-def _read_rows(files: DataFrame) -> DataFrame:
-    parsed = parse_exports(files).where(F.col("verdict") == ACCEPTED).dropna(subset="table_name")
+def _read_rows(parsed: DataFrame, fields: Column) -> DataFrame:
+    usable = parsed.where(F.col("verdict") == ACCEPTED).dropna(subset="table_name")
     positions = F.transform(
-        _fields()["name"],
-        lambda name: F.nullif(F.array_position("names", name), F.lit(0)).cast("int"),
+        fields["name"], lambda name: F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
     )
-    rows = file_rows(parsed, "folder", "table_name", positions.alias("positions"))
+    rows = file_rows(usable, "folder", "table_name", positions.alias("positions"))
     return with_columns_once(rows, cells=cells_at("cells", "positions")).drop("positions")
 
 
-def _check_values(rows: DataFrame) -> DataFrame:
-    rows = with_columns_once(rows, fitting=F.zip_with("cells", _fields(), _fitting_value))
-    values = F.zip_with(
-        "fitting",
-        _fields(),
-        lambda value, field: F.when(field.refers_to.isNull() | (value != str(UNKNOWN_ID)), value),
-    )
+def _check_values(rows: DataFrame, fields: Column) -> DataFrame:
+    """Judge what each row shows by itself, and gather what must be checked against other rows.
+
+    A row's claims are its key followed by its unique names. Its references pair each referring
+    value with the table that must hold it.
+    """
+
+    def value_of(field: Column) -> Column:
+        return F.col("values")[field.place]
+
+    def values_where(holds: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(fields, holds), value_of)
+
+    def unless_unknown(value: Column, field: Column) -> Column:
+        return F.when(field.refers_to.isNull() | (value != str(UNKNOWN_ID)), value)
+
+    rows = with_columns_once(rows, fitting=F.zip_with("cells", fields, _fitting_value))
+    rows = with_columns_once(rows, values=F.zip_with("fitting", fields, unless_unknown))
     misfit = F.size(F.array_compact("fitting")) < F.size(F.array_compact("cells"))
-    missing = F.exists(
-        _fields(), lambda field: (field.in_key | field.mandatory) & _value_of(field).isNull()
+    needed = values_where(lambda field: field.in_key | field.mandatory)
+    verdict = (
+        F.when(F.col("row_index").isNull(), None)
+        .when(misfit, "bad_type")
+        .when(F.exists(needed, lambda value: value.isNull()), "missing_value")
+        .otherwise(LOADED)
     )
-    verdict = F.when(misfit, "bad_type").when(missing, "missing_value").otherwise(LOADED)
-    checked = with_columns_once(rows, values=values)
-    return checked.withColumn("verdict", F.when(F.col("row_index").isNotNull(), verdict)).drop(
-        "fitting"
+    key = F.array_join(values_where(lambda field: field.in_key), ",")
+    claims = F.array_prepend(values_where(lambda field: field.unique), key)
+    references = F.transform(
+        F.filter(fields, lambda field: field.refers_to.isNotNull() & value_of(field).isNotNull()),
+        lambda field: F.struct(field.refers_to.alias("parent"), value_of(field).alias("key")),
     )
+    checked = rows.withColumns({"verdict": verdict, "claims": claims, "references": references})
+    return checked.drop("fitting")
 
 
 def _fitting_value(cell: Column, field: Column) -> Column:
@@ -126,40 +147,23 @@ def _fitting_value(cell: Column, field: Column) -> Column:
     return F.when(field.type == "int", integer).when(fits, cell)
 
 
-def _value_of(field: Column) -> Column:
-    return F.col("values")[field.place]
-
-
-def _key() -> Column:
-    in_key = F.filter(_fields(), lambda field: field.in_key)
-    return F.array_join(F.transform(in_key, _value_of), ",")
-
-
 def _duplicates(rows: DataFrame) -> DataFrame:
     """List the sound rows whose key or unique name an earlier sound row has claimed."""
-    names = F.transform(F.filter(_fields(), lambda field: field.unique), _value_of)
-    claim = ["folder", "table_name", "constraint_no", "claimed"]
-    claims = rows.where(F.col("verdict") == LOADED).select(
-        *claim[:2], *_ROW, F.posexplode(F.array_prepend(names, _key())).alias(*claim[2:])
+    claims = rows.where(_IS_LOADED).select(
+        "folder", "table_name", *_ROW, F.posexplode("claims").alias("constraint_no", "claimed")
     )
-    contested = claims.groupBy(*claim).agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*"))
-    contested = materialize(contested.toDF(*claim, "first", "n").where("n > 1"), "contested-keys")
+    claim = ["folder", "table_name", "constraint_no", "claimed"]
+    first = F.min(F.struct(*_ROW)).alias("first")
+    contested = claims.groupBy(*claim).agg(first, F.count("*").alias("n")).where("n > 1")
     return lookup(claims, contested, claim).where(F.struct(*_ROW) != F.col("first"))
 
 
 def _orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:
     """List the sound rows with a reference that no loaded row of their folder answers."""
-    is_loaded = F.col("verdict") == LOADED
-    references = F.zip_with(
-        _fields()["refers_to"],
-        "values",
-        lambda table, value: F.struct(table.alias("parent"), value.alias("key")),
-    )
-    wanted = rows.where(is_loaded).select("folder", *_ROW, F.inline(references)).dropna()
-    held = parents.where(is_loaded).select(
-        "folder", F.col("table_name").alias("parent"), _key().alias("key"), is_loaded.alias("held")
+    wanted = rows.where(_IS_LOADED).select("folder", *_ROW, F.inline("references"))
+    held = parents.where(_IS_LOADED).selectExpr(
+        "folder", "table_name AS parent", "claims[0] AS key", "true AS held"
     )
-    held = materialize(held, "loaded-keys")
     return lookup(wanted, held, ["folder", "parent", "key"]).where("held IS NULL")
 
 
@@ -169,10 +173,10 @@ def _reject(rows: DataFrame, offenders: DataFrame, verdict: str) -> DataFrame:
     return marked.withColumn("verdict", F.coalesce("fault", "verdict")).drop("fault")
 
 
-def _typed(rows: DataFrame, name: str) -> DataFrame:
+def _typed(rows: DataFrame, name: str, table: Table) -> DataFrame:
     columns = (
         f"cast(values[{place}] AS {SPARK_TYPES[field.type]}) AS `{field.name}`"
-        for place, field in enumerate(TABLES[name].fields)
+        for place, field in enumerate(table.fields)
     )
     return rows.where(F.col("table_name") == name).selectExpr("folder", *columns)
 

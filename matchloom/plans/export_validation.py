@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.catalog import TABLES
+from matchloom.catalog import EXPORT_TABLES, Catalog
 from matchloom.functions.constants import constant
 from matchloom.functions.headers import normalized_names
 from matchloom.operators.lookup import lookup
@@ -40,18 +40,23 @@ def exported_files(files: DataFrame) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files directly in ``folder``, and those in any export folder below it."""
+    """Read the CSV files directly in ``folder``, and those in any export folder below it.
+
+    A table that Spark wrote as ``<name>/part-*.csv`` stands_for the file ``<name>.csv``.
+    """
     files = read_folder(spark, folder, "*.[cC][sS][vV]")
-    return files.where(F.col("file_path").rlike(rf"(?:\A[^/]*|/{EXPORT_FOLDER})/[^/]*\z"))
+    files = files.withColumn("stands_for", F.regexp_replace("file_path", r"/part-[^/]*\z", ".csv"))
+    return files.where(F.col("stands_for").rlike(rf"(?:\A[^/]*|/{EXPORT_FOLDER})/[^/]*\z"))
 
 
-def route_files(files: DataFrame) -> DataFrame:
+def route_files(files: DataFrame, catalog: Catalog = EXPORT_TABLES) -> DataFrame:
     """Add each CSV file's folder, its stem and the declared table_name that the stem means.
 
     routed_by tells how: by the table's 'name', by the 'map' of aliases, by the name once it is
     'stripped' of additions, or by 'none' of these.
     """
-    by_name = constant({name.lower(): name for name in TABLES}, "map<string, string>")
+    path = "stands_for" if "stands_for" in files.columns else "file_path"
+    by_name = constant({name.lower(): name for name in catalog}, "map<string, string>")
     stem = stripped = F.col("stem")
     for addition in STEM_ADDITIONS:
         stripped = F.replace(stripped, F.lit(addition))
@@ -63,27 +68,27 @@ def route_files(files: DataFrame) -> DataFrame:
     rules = (F.when(table.isNotNull(), rule) for rule, table in routes.items())
     return files.withColumns(
         {
-            "folder": F.regexp_replace("file_path", r"/[^/]*\z", ""),
-            "stem": F.lower(F.regexp_extract("file_path", r"([^/]*)\.(?i:csv)\z", 1)),
+            "folder": F.regexp_replace(path, r"/[^/]*\z", ""),
+            "stem": F.lower(F.regexp_extract(path, r"([^/]*)\.(?i:csv)\z", 1)),
         }
     ).withColumns(
         {"table_name": F.coalesce(*routes.values()), "routed_by": F.coalesce(*rules, F.lit("none"))}
     )
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Route and parse exported files, which must be UTF-8, and add their normalised ``names``."""
-    parsed = utf8_only(parse_files(route_files(files)))
+    parsed = utf8_only(parse_files(route_files(files, catalog)))
     return with_columns_once(parsed, names=normalized_names("header", separators=" "))
 
 
-def validate_exports(files: DataFrame) -> Validation:
+def validate_exports(files: DataFrame, catalog: Catalog = EXPORT_TABLES) -> Validation:
     """Judge each exported file's header: 'unroutable', 'unreadable', 'missing_columns' or 'ok'.
 
     extra_columns are only a warning. folder_ok tells whether all files of the folder are ok.
     """
-    required = _column_names(required_only=True)[F.col("table_name")]
-    declared = _column_names(required_only=False)[F.col("table_name")]
+    required = _column_names(catalog, required_only=True)[F.col("table_name")]
+    declared = _column_names(catalog, required_only=False)[F.col("table_name")]
     readable = F.col("verdict") == ACCEPTED
 
     def listed(names: Column) -> Column:
@@ -97,7 +102,7 @@ def validate_exports(files: DataFrame) -> Validation:
     )
     columns = ["file_path", "table_name", "verdict", "missing_columns", "extra_columns"]
     judged = (
-        parse_exports(files)
+        parse_exports(files, catalog)
         .withColumn("missing_columns", listed(F.array_except(required, "names")))
         .withColumn("extra_columns", listed(F.array_except("names", declared)))
         .withColumn("verdict", verdict)
@@ -109,15 +114,17 @@ def validate_exports(files: DataFrame) -> Validation:
     return Validation(report, ok=judged.where(~is_ok).isEmpty())
 
 
-def validate_folder(spark: SparkSession, folder: str) -> Validation:
+def validate_folder(
+    spark: SparkSession, folder: str, catalog: Catalog = EXPORT_TABLES
+) -> Validation:
     """Validate one export folder, or a tree that holds many."""
-    return validate_exports(read_exports(spark, folder))
+    return validate_exports(read_exports(spark, folder), catalog)
 
 
-def _column_names(required_only: bool) -> Column:
+def _column_names(catalog: Catalog, required_only: bool) -> Column:
     names = {
         name: [field.name for field in table.fields if field.required or not required_only]
-        for name, table in TABLES.items()
+        for name, table in catalog.items()
     }
     return constant(names, "map<string, array<string>>")
 

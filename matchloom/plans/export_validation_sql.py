@@ -1,6 +1,6 @@
 """The results of ``export_validation``, stated as DuckDB SQL."""
 
-from matchloom.catalog import TABLES
+from matchloom.catalog import EXPORT_TABLES
 from matchloom.plans.common_sql import HAS_LONG_ROW, csv_files, stripped
 
 READABLE = f"(is_utf8 AND closed AND len(records) > 0 AND NOT {HAS_LONG_ROW})"
@@ -8,7 +8,7 @@ READABLE = f"(is_utf8 AND closed AND len(records) > 0 AND NOT {HAS_LONG_ROW})"
 _FIELD_ROWS = ",\n".join(
     f"('{name}', '{field.name}', '{field.type}', {field.max_length or 0}, {field.required},"
     f" {field.mandatory}, {field.unique}, {field.name in table.key}, '{field.refers_to or ''}')"
-    for name, table in TABLES.items()
+    for name, table in EXPORT_TABLES.items()
     for field in table.fields
 )
 
@@ -17,7 +17,7 @@ SELECT * FROM (VALUES {_FIELD_ROWS})
     fields(table_name, field, type, max_length, required, mandatory, is_unique, in_key, parent)"""
 
 ROUTE_EXPORT_FILES = f"""
-WITH declared AS (SELECT unnest({list(TABLES)}) AS name
+WITH declared AS (SELECT unnest({list(EXPORT_TABLES)}) AS name
 ), stems AS (
     SELECT file_path, lower(string_split(file_path, '/')[-1])[:-5] AS stem FROM export_files
     WHERE string_split(file_path, '/')[-2] = 'warehouse_output' AND file_path ILIKE '%.csv')

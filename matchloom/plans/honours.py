@@ -17,7 +17,6 @@ from matchloom.plans.team_names import resolve_club_cells
 from matchloom.session import run_together
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_tables
-from matchloom.sources.workspace import materialize
 
 # What a roll writes as the winner of a season without a competition.
 NOT_PLAYED = "not played"
@@ -147,7 +146,7 @@ def reconcile_cup_finals(
         .otherwise("contradicted")
     )
     checked = claims.join(finals, ["season_id", "finalists"], "left")
-    return lookup(checked, materialize(loaded, "loaded-seasons"), "season_id").select(
+    return lookup(checked, loaded, "season_id").select(
         "line_no",
         "season_id",
         "winner_id",

@@ -10,7 +10,7 @@ from matchloom.functions.dates import parse_kickoff
 from matchloom.functions.headers import cells_at, column_positions, normalized_names
 from matchloom.functions.numbers import truncated_int
 from matchloom.operators.reshape import with_columns_once
-from matchloom.plans.staging import path_fields
+from matchloom.plans.staging import with_path_fields
 from matchloom.sources.csv_files import (
     ACCEPTED,
     conform_rows,
@@ -109,9 +109,8 @@ def read_match_files(files: DataFrame, exact_only: bool = False) -> DataFrame:
     """
     positions = column_positions("names", MATCH_FIELDS.values(), exact_only)
     fields = list(MATCH_FIELDS)
-    rows = conform_rows(
-        _parse(files), fields, positions, *path_fields("file_path"), null_words=NULL_WORDS
-    )
+    parsed = with_path_fields(_parse(files), "file_path")
+    rows = conform_rows(parsed, fields, positions, "competition", "season", null_words=NULL_WORDS)
     has_id = F.col("positions")[fields.index("id_match")].isNotNull()
     typed = {
         "id_match": F.when(has_id, F.col("id_match")).otherwise(F.col("row_index").cast("string")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
 from matchloom.functions.text import folded
-from matchloom.operators.linear_system import solve
+from matchloom.operators.linear_system import NODES_PER_BLOCK, solve
 from matchloom.operators.lookup import lookup, lookup_each
 from matchloom.operators.skew import spread
 from matchloom.plans.rosters import age_at_season_start, dated_lines
@@ -33,12 +33,14 @@ _VALUE_FACTORS = {"age": 5, "position": 5, "club": 3, "player": 1}
 _KMEANS_SEEDS = (1, 2, 3)
 
 
-def team_strength_ratings(fact: DataFrame, max_residual: float = 1e-8) -> DataFrame:
+def team_strength_ratings(
+    fact: DataFrame, tolerance: float = 1e-9, teams_per_task: int = NODES_PER_BLOCK
+) -> DataFrame:
     """Rate each team in each season by its results and by the ratings of those it played.
 
     These are Colley's ratings, scaled to average 100, the solution of one equation per team:
     (2 + played) * rating = 200 + 50 * (wins - losses) + the sum of its opponents' ratings.
-    One club can link all teams of a season, so even a single season is solved across the cluster.
+    One club can link all teams of a season, so a large season is shared among many tasks.
     """
     key = ["season_id", "id_team"]
     counted = fact.where(is_played() & is_known("season_id", "id_home_team", "id_away_team"))
@@ -57,14 +59,15 @@ def team_strength_ratings(fact: DataFrame, max_residual: float = 1e-8) -> DataFr
     )
     records = materialize(records, "records")
     # Solving for the distance from the average removes the constant from every equation.
+    node = ["season_id AS system", "id_team AS node"]
     above_average = solve(
-        records.selectExpr(*key, "2 + played AS diagonal", "50 * (wins - losses) AS target"),
-        links.selectExpr(*key, "struct(season_id, id_opponent AS id_team) AS neighbour", "weight"),
-        key,
-        max_residual,
+        records.selectExpr(*node, "2 + played AS diagonal", "50 * (wins - losses) AS target"),
+        links.selectExpr(*node, "id_opponent AS neighbour", "weight"),
+        tolerance,
+        teams_per_task,
     )
-    rating = (AVERAGE_RATING + F.col("solution")).alias("rating")
-    return records.join(above_average, key).select(*records.columns, rating)
+    ratings = above_average.select("system", "node", AVERAGE_RATING + F.col("solution"))
+    return records.join(ratings.toDF(*key, "rating"), key)
 
 
 def predict_match_outcomes(fact: DataFrame, train_before: str = "2009-08-01") -> DataFrame:

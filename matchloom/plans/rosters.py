@@ -10,7 +10,7 @@ from matchloom.functions.seasons import season_label, season_start_year
 from matchloom.functions.text import trimmed
 from matchloom.operators.lookup import lookup_each
 from matchloom.operators.numbering import number_rows, number_sorted
-from matchloom.operators.reshape import first_per_key, with_columns_once
+from matchloom.operators.reshape import computed_once, first_per_key, with_columns_once
 from matchloom.operators.resolution import resolve_names
 from matchloom.plans.dimensions import season_ids
 from matchloom.plans.team_names import team_directory
@@ -50,7 +50,8 @@ def dim_player(rosters: DataFrame) -> DataFrame:
 
 def dim_position(rosters: DataFrame) -> DataFrame:
     """Number the trimmed position names in order."""
-    numbered = number_sorted(_trim(rosters, "position_name"), "position_name", "id_position")
+    names = computed_once(_trim(rosters.select("position_name"), "position_name"))
+    numbered = number_sorted(names, "position_name", "id_position")
     return numbered.select("id_position", "position_name")
 
 
@@ -68,7 +69,7 @@ def fact_roster(rosters: DataFrame, teams: DataFrame, seasons: DataFrame) -> Ros
     )
     # Structs compare their null fields as equal, so a player without a birth date is found too.
     player = F.struct("player_name", "birth_date").alias("player")
-    lines = lines.withColumn("start_year", season_start_year("season"))
+    lines = computed_once(lines.withColumn("start_year", season_start_year("season")))
     keyed = lookup_each(
         lines.select("*", player, season_label(F.col("start_year")).alias("label")),
         label=season_ids(seasons).withColumnRenamed("season", "label"),
@@ -204,7 +205,7 @@ def _trim(rosters: DataFrame, *columns: str) -> DataFrame:
 
 
 def _clubs(lines: DataFrame, teams: DataFrame) -> DataFrame:
-    names = lines.select("team_name").dropna().distinct()
+    names = computed_once(lines.select("team_name")).dropna().distinct()
     resolved = resolve_names(names, "team_name", team_directory(teams))
     return materialize(resolved.selectExpr("team_name", "member_id AS id_team"), "roster-clubs")
 
@@ -217,6 +218,10 @@ def run_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_player(read_table(spark, data_dir, "rosters"))
 
 
+def run_dim_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dim_position(read_table(spark, data_dir, "rosters"))
+
+
 def run_fact_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store D_Player, D_Position, F_Team_Player_Season and the rejected lines."""
     built = read_roster_tables(spark, data_dir)

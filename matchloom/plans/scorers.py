@@ -79,13 +79,7 @@ def audit_scorer_team_ids(scorers: DataFrame, teams: DataFrame, aliases: DataFra
 
 def link_scorers_to_players(scorers: DataFrame, players: DataFrame) -> DataFrame:
     """Give each line the id of the one player with its folded name; namesakes stay unlinked."""
-    namesakes = (
-        players.withColumn("name_key", folded("player_name"))
-        .groupBy("name_key")
-        .agg(F.count("*").alias("n"), F.min("id_player").alias("id_player"))
-    )
-    lines = scorers.select("line_no", folded("player_name").alias("name_key"))
-    return lookup(lines, namesakes, "name_key").selectExpr(
+    return _with_players(scorers, players).selectExpr(
         "line_no",
         f"if(n = 1, id_player, {UNKNOWN_ID}) AS id_player",
         "coalesce(n, 0) AS n_candidates",
@@ -93,6 +87,35 @@ def link_scorers_to_players(scorers: DataFrame, players: DataFrame) -> DataFrame
     )
 
 
+def fact_top_scorers(scorers: DataFrame, players: DataFrame) -> DataFrame:
+    """Key the goals of both lists by player, as the declared scorer facts are.
+
+    season_id is null for the all-time list. Lines without a linked player, readable goals or, in
+    the per-season list, a known season are left out. Of repeated lines the most goals count.
+    """
+    by_season = F.col("list_name") == BY_SEASON
+    lines = _with_players(scorers, players).where("n = 1")
+    lines = lines.select(
+        "list_name",
+        F.when(by_season, truncated_int("season_id")).cast("bigint").alias("season_id"),
+        "id_player",
+        truncated_int("goals").alias("goals"),
+    )
+    keyed = (F.col("list_name") == ALL_TIME) | (by_season & is_known("season_id"))
+    counted = lines.where(keyed).dropna(subset="goals")
+    return counted.groupBy("list_name", "season_id", "id_player").agg(F.max("goals").alias("goals"))
+
+
+def _with_players(scorers: DataFrame, players: DataFrame) -> DataFrame:
+    """Add the number n of players with each line's folded name, and the least id_player."""
+    namesakes = (
+        players.withColumn("name_key", folded("player_name"))
+        .groupBy("name_key")
+        .agg(F.count("*").alias("n"), F.min("id_player").alias("id_player"))
+    )
+    return lookup(scorers.withColumn("name_key", folded("player_name")), namesakes, "name_key")
+
+
 def _with_clubs(scorers: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the primary_name of each line's team cell, with its tier, team_name and resolved_id."""
     clubs = resolve_club_cells(scorers, ["team"], teams, aliases)
@@ -146,3 +169,17 @@ def run_audit_scorer_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_link_scorers_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
     scorers, rosters = read_tables(spark, data_dir, "scorers", "rosters")
     return link_scorers_to_players(scorers, dim_player(rosters))
+
+
+def run_fact_top_scorers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store F_TopScorers_AllTime and F_TopScorers_By_Season, and return both as one table."""
+    scorers, rosters = read_tables(spark, data_dir, "scorers", "rosters")
+    fact = materialize(fact_top_scorers(scorers, dim_player(rosters)), "scorer-fact")
+    tables = {
+        "F_TopScorers_AllTime": fact.where("season_id IS NULL").select("id_player", "goals"),
+        "F_TopScorers_By_Season": fact.where("season_id IS NOT NULL").drop("list_name"),
+    }
+    OutputFolder(spark, output_dir).write_all(tables)
+    return fact

@@ -49,3 +49,11 @@ SELECT line_no, if(count(player.id_player) = 1, min(player.id_player), -1) AS id
 FROM scorers LEFT JOIN ({DIM_PLAYER}) player
     ON {folded("player.player_name")} = {folded("scorers.player_name")}
 GROUP BY line_no"""
+
+FACT_TOP_SCORERS = f"""
+SELECT list_name, season AS season_id, id_player, max(tally) AS goals
+FROM (
+    SELECT list_name, id_player, {number("goals")} AS tally,
+        if(list_name = 'by_season', {number("season_id")}, NULL)::BIGINT AS season
+    FROM scorers JOIN ({LINK_SCORERS_TO_PLAYERS}) USING (line_no) WHERE outcome = 'linked')
+WHERE tally IS NOT NULL AND (list_name = 'all_time' OR season <> -1) GROUP BY 1, 2, 3"""

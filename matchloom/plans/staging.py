@@ -10,19 +10,21 @@ from matchloom.functions.numbers import truncated_int
 from matchloom.functions.seasons import (
     competition_from_path,
     era,
-    season_from_path,
+    season_from_years,
     season_label,
     season_start_year,
+    years_in_file_name,
 )
 from matchloom.functions.text import trimmed
 from matchloom.operators.reshape import last_per_key, union_all
 from matchloom.sources.tables import read_table, read_tables
 
 
-def path_fields(path: str) -> list[Column]:
-    """Return the competition and season that the column ``path`` tells."""
-    competition = competition_from_path(path)
-    return [competition.alias("competition"), season_from_path(path, competition).alias("season")]
+def with_path_fields(rows: DataFrame, path: str = "source_file") -> DataFrame:
+    """Add the competition and season that the column ``path`` tells."""
+    found = {"competition": competition_from_path(path), "season": years_in_file_name(path)}
+    season = season_from_years(F.col("season"), F.col("competition"))
+    return rows.withColumns(found).withColumn("season", season)
 
 
 def stage_matches(match_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,11 +37,12 @@ def stage_matches(match_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     def texts(*names: str) -> list[Column]:
         return [trimmed(name).alias(name) for name in names]
 
-    return match_rows.select(
+    return with_path_fields(match_rows).select(
         "row_no",
         "scraped_at",
         *texts("match_id"),
-        *path_fields("source_file"),
+        "competition",
+        "season",
         *texts("stage", "status"),
         parse_kickoff("date_raw").alias("kickoff"),
         *texts("home_name", "away_name"),
@@ -59,7 +62,7 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 def classify_source_files(match_rows: DataFrame) -> DataFrame:
     """List every scraped file with the competition and season its path tells, and its n_rows."""
     files = match_rows.groupBy("source_file").agg(F.count("*").alias("n_rows"))
-    return files.select("source_file", *path_fields("source_file"), "n_rows")
+    return with_path_fields(files).select("source_file", "competition", "season", "n_rows")
 
 
 def parse_kickoffs(match_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchloom.catalog import POINT_MEASURES, STANDINGS_MEASURES
 from matchloom.functions.keys import is_known
 from matchloom.functions.numbers import rate_half_even
 from matchloom.functions.results import POINTS_PER_DRAW, POINTS_PER_WIN, outcome, points
@@ -27,16 +28,6 @@ _SIDE_SUMS = [
     for side in ("home", "away")
 ]
 
-# The measures of the standings, in the groups and the order in which they are published.
-_OUTCOME_COLUMNS = """
-    matches_total matches_home matches_away wins draws losses
-    wins_home wins_away draws_home draws_away losses_home losses_away""".split()
-_POINT_COLUMNS = "points points_home points_away".split()
-_GOAL_COLUMNS = """
-    goals_for goals_against goals_diff goals_for_home goals_for_away
-    goals_against_home goals_against_away goals_per_match goals_against_per_match""".split()
-MEASURES = [*_OUTCOME_COLUMNS, *_POINT_COLUMNS, *_GOAL_COLUMNS]
-
 _RATES = {"goals_per_match": "goals_for", "goals_against_per_match": "goals_against"}
 
 
@@ -69,6 +60,16 @@ def team_seasons(fact: DataFrame) -> DataFrame:
     return team_sides(fact.where(is_known("season_id"))).select("season_id", "id_team").distinct()
 
 
+def side_stats(fact: DataFrame) -> DataFrame:
+    """Give each team's home record and its away record in each season as rows of their own.
+
+    This is the long form of the standings, which charts that slice by side need.
+    """
+    sums = (F.expr(f"sum({added}) AS {measure}") for measure, added in _PER_SIDE.items())
+    sides = team_sides(fact.where(is_known("season_id"))).groupBy("season_id", "id_team", "side")
+    return sides.agg(*sums, F.sum("points").alias("points"))
+
+
 def team_season_stats(
     fact: DataFrame,
     split_by: Sequence[str] = (),
@@ -87,7 +88,7 @@ def team_season_stats(
     return (
         sums.selectExpr("*", *_totals(points_per_win, points_per_draw))
         .withColumns({rate: rate_half_even(F.col(goals), matches) for rate, goals in _RATES.items()})
-        .select(*key, *MEASURES)
+        .select(*key, *STANDINGS_MEASURES)
     )
 
 
@@ -105,6 +106,7 @@ def create_team_season_view(
         f"try_cast(cast({goals} AS decimal(19, 0)) / matches_total AS decimal(5, 2)) AS {rate}"
         for rate, goals in _RATES.items()
     ]
+    points_last = sorted(STANDINGS_MEASURES, key=lambda name: name in POINT_MEASURES)
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY VIEW {view_name} AS
@@ -121,7 +123,7 @@ def create_team_season_view(
         ), totals AS (
             SELECT *, {", ".join(_totals(POINTS_PER_WIN, POINTS_PER_DRAW))} FROM sums
         )
-        SELECT season_id, id_team, {", ".join(_OUTCOME_COLUMNS + _GOAL_COLUMNS + _POINT_COLUMNS)}
+        SELECT season_id, id_team, {", ".join(points_last)}
         FROM (SELECT *, {", ".join(rates)} FROM totals)
         """
     )
@@ -146,6 +148,10 @@ def run_match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_sides(read_table(spark, data_dir, "match_facts"))
 
 
+def run_side_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return side_stats(read_table(spark, data_dir, "match_facts"))
+
+
 def run_team_seasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -56,6 +56,12 @@ FROM {sides("match_facts")} WHERE {known("season_id")}"""
 
 TEAM_SEASONS = f"SELECT DISTINCT season_id, id_team FROM ({MATCH_SIDES})"
 
+SIDE_STATS = f"""
+SELECT season_id, id_team, side, count(*) AS matches, {count_of("gf > ga")} AS wins,
+    {count_of("gf = ga")} AS draws, {count_of("gf < ga")} AS losses, {_sum("gf")} AS goals_for,
+    {_sum("ga")} AS goals_against, {_sum("earned")} AS points
+FROM {sides("match_facts")} WHERE {known("season_id")} GROUP BY 1, 2, 3"""
+
 TEAM_SEASON_STATS = team_season_table("match_facts")
 
 TEAM_SEASON_VIEW = f"""

@@ -8,11 +8,11 @@ from matchloom.functions.text import folded, primary_name, trimmed
 from matchloom.operators.graphs import connected_components, follow_links
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_within
+from matchloom.operators.reshape import computed_once
 from matchloom.operators.resolution import (
-    UNRESOLVED,
     containment_candidates,
     name_directory,
-    nearest_listed,
+    nearest_for_unresolved,
     resolve_names,
     resolve_with_aliases,
 )
@@ -69,11 +69,12 @@ def resolve_club_cells(
     Such lists use former names and put a country before a club, so this resolves through aliases
     and a dropped first word before it tries containment.
     """
-    names = rows.select(F.explode(F.array(*map(primary_name, columns))).alias("primary_name"))
+    cells = rows.select(F.explode(F.array(*columns)).alias("cell")).distinct()
+    names = computed_once(cells.select(primary_name("cell").alias("primary_name")))
     resolved = resolve_with_aliases(
         names.dropna().distinct(), "primary_name", team_directory(teams), alias_links(aliases)
     )
-    return materialize(resolved.withColumnsRenamed(_AS_TEAM).drop("candidates"), "club-cells")
+    return materialize(resolved.withColumnsRenamed(_AS_TEAM), "club-cells")
 
 
 def ambiguous_name_candidates(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -97,11 +98,8 @@ def suggest_team_aliases(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
     Without such a review every misspelling would become a team of its own.
     """
-    directory = team_directory(teams)
-    resolved = resolve_names(name_mentions(matches), "raw_name", directory)
-    unresolved = resolved.where(F.col("tier") == UNRESOLVED).select("raw_name", "mentions")
     return (
-        nearest_listed(unresolved, "raw_name", directory)
+        nearest_for_unresolved(name_mentions(matches), "raw_name", team_directory(teams))
         .withColumnsRenamed(_AS_TEAM)
         .select("raw_name", "team_name", "id_team", "distance", "mentions")
     )

@@ -57,7 +57,7 @@ def rescrape_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 def _latest_scrapes(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("source_file").agg(F.max("scraped_at").alias("latest"))
-    found = lookup(rows, materialize(latest, "latest-scrapes"), "source_file")
+    found = lookup(rows, latest, "source_file")
     return found.where("scraped_at = latest").select(*rows.columns)
 
 

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchloom.catalog import STANDINGS_MEASURES
 from matchloom.operators.lookup import lookup
 from matchloom.plans import dimensions
 from matchloom.plans.list_files import MasterLists, read_master_lists
 from matchloom.plans.match_fact import LEGACY_MISSING_SCORE, MatchDimensions, fact_match
 from matchloom.plans.match_files import ingest_match_files
 from matchloom.plans.scorers import top_scorers_all_time, top_scorers_by_season
-from matchloom.plans.standings import MEASURES, team_season_stats
+from matchloom.plans.standings import team_season_stats
 from matchloom.session import run_together
 from matchloom.sources.folders import read_folder
 from matchloom.sources.sinks import OutputFolder
@@ -62,6 +63,7 @@ def build_warehouse(
     tables |= {
         "D_Team": teams.members.select(*dimensions.TEAM_COLUMNS),
         "D_Season": seasons.drop("first_file", "for_lookup"),
+        "D_Date": dims.dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time"),
         "F_Match": fact_match(matches, dims, missing_score),
         "Rejected_Files": ingest.rejected,
     }
@@ -126,7 +128,7 @@ def _write_side_tables(
 def _labelled(standings: DataFrame, seasons: DataFrame, teams: DataFrame) -> DataFrame:
     labelled = lookup(standings, seasons.select("season_id", "season"), "season_id")
     labelled = labelled.join(teams.select("id_team", "team_name"), "id_team", "left")
-    return labelled.select("season_id", "id_team", "season", "team_name", *MEASURES)
+    return labelled.select("season_id", "id_team", "season", "team_name", *STANDINGS_MEASURES)
 
 
 def run_build_warehouse(

@@ -25,13 +25,13 @@ RECORDS_PER_CHUNK = 1000
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # A quote opens a cell only at the cell's start; anywhere else it is a plain character. The
-# quantifiers are possessive, so that matching takes linear time and no stack.
+# groups repeat possessively, so that matching takes linear time and no stack.
 _AT_CELL_START = r"(?<![^,\n])"
-_QUOTED = rf'{_AT_CELL_START}"((?:[^"]++|"")*+)"'
+_QUOTED = rf'{_AT_CELL_START}"((?:[^"]+|"")*+)"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|{_PLAIN_QUOTE}|\r(?!\n))++'
-_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_QUOTED}|{_PLAIN_QUOTE})*+\z'
-_COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*+)"
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED}|{_PLAIN_QUOTE}|\r(?!\n))++'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|{_QUOTED}|{_PLAIN_QUOTE})*+\z'
+_COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*)"
 
 
 def parse_files(files: DataFrame, header_marks: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_files(files: DataFrame, header_marks: Sequence[str] = ()) -> DataFrame
     files = _decode(files)
     files = with_columns_once(
         files,
-        closed=F.col("text").rlike(_ALL_QUOTES_CLOSED),
+        closed=~F.col("text").contains('"') | F.col("text").rlike(_ALL_QUOTES_CLOSED),
         records=F.regexp_extract_all("text", F.lit(_RECORD), 0),
     ).drop("text")
     if header_marks:
@@ -148,7 +148,7 @@ def _from_marked_header(records: str, marks: Sequence[str]) -> Column:
 
 def _width(record: Column) -> Column:
     bare = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
-    return F.size(F.split(bare, ","))
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def _cells(record: Column) -> Column:

@@ -3,27 +3,37 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchloom.session import is_local
 from matchloom.sources.filesystem import Location
 from matchloom.sources.workspace import new_folder
 
-# Per JDBC subprotocol, the column types that are not spelled as in Spark. A key needs bounded text.
-_COLUMN_TYPES = {
-    "derby": {"string": "CLOB", "key": "VARCHAR(8000)", "timestamp_ntz": "TIMESTAMP"},
-    "postgresql": {"string": "TEXT", "key": "TEXT", "timestamp_ntz": "TIMESTAMP"},
-    "sqlserver": {
-        "string": "NVARCHAR(MAX)",
-        "key": "NVARCHAR(440) COLLATE Latin1_General_BIN2",
-        "timestamp_ntz": "DATETIME2",
-    },
+
+class _Dialect(NamedTuple):
+    text: str
+    key_text: str
+    timestamp: str
+    rename: str
+
+
+# What differs between the supported databases, by JDBC subprotocol.
+_DIALECTS = {
+    "derby": _Dialect("CLOB", "VARCHAR(8000)", "TIMESTAMP", "RENAME TABLE {} TO {}"),
+    "postgresql": _Dialect("TEXT", "TEXT", "TIMESTAMP", "ALTER TABLE {} RENAME TO {}"),
+    "sqlserver": _Dialect(
+        "NVARCHAR(MAX)",
+        "NVARCHAR(440) COLLATE Latin1_General_BIN2",
+        "DATETIME2",
+        "EXEC sp_rename '{}', '{}'",
+    ),
 }
 
+_STAGING_ATTEMPTS = 3
 # Derby confirms a clean shutdown by raising this SQL state.
 _SHUT_DOWN = "08006"
 
@@ -52,41 +62,28 @@ class Database:
     max_connections: int = 8
 
     def replace_tables(self, tables: Sequence[DatabaseTable]) -> None:
-        """Replace the rows of ``tables``, given parents first, creating those that are missing.
+        """Create or replace ``tables``, given parents first, with their primary and foreign keys.
 
-        Executors fill staging tables, and one transaction then moves all rows over. Readers thus
-        see the old or the new rows of all tables together, and a stopped run changes nothing.
+        Executors fill staging tables, which is fastest without indexes. One transaction then puts
+        them in place of the old tables and adds the keys. Readers thus see the old or the new rows
+        of all tables together, and a run that stops or breaks a key changes nothing.
         """
         for table in tables:
-            self.stage(table)
-        self.publish_staged(tables)
-
-    def stage(self, table: DatabaseTable) -> None:
-        """Fill a fresh staging table, tagging each written row so that copies can be told apart."""
-        name = table.staging_name
-        if self.has_table(name):
-            self.execute(f"DROP TABLE {name}")
-        self.execute(f"CREATE TABLE {name} ({self._columns(table)}, write_tag CHAR(36))")
-        self.append_staged(table)
-
-    def append_staged(self, table: DatabaseTable) -> None:
-        tag = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
-        rows = table.rows.repartition(self.max_connections, *table.key).withColumn("write_tag", tag)
-        rows.write.jdbc(self.url, table.staging_name, "append", dict(self.properties))
-
-    def publish_staged(self, tables: Sequence[DatabaseTable]) -> None:
-        parents = {parent for table in tables for parent in table.foreign_keys.values()}
-        statements = []
-        for table in reversed(tables):
-            if self.has_table(table.name):
-                clear = "DELETE FROM" if table.name in parents else "TRUNCATE TABLE"
-                statements.append(f"{clear} {table.name}")
+            self._stage(table)
+        old = [table.name for table in reversed(tables) if self.has_table(table.name)]
+        statements = [f"DROP TABLE {name}" for name in old]
         for table in tables:
-            if not self.has_table(table.name):
-                statements.append(self._create_statement(table))
-            statements += self._move_statements(table)
+            add = f"ALTER TABLE {table.name} ADD"
+            statements.append(self._dialect().rename.format(table.staging_name, table.name))
+            statements.append(f"{add} PRIMARY KEY ({', '.join(table.key)})")
+            for column, parent in table.foreign_keys.items():
+                statements.append(f"{add} FOREIGN KEY ({column}) REFERENCES {parent}")
         self.execute(*statements)
 
+    def append(self, table_name: str, rows: DataFrame) -> None:
+        writer = rows.write.option("numPartitions", self.max_connections)
+        writer.jdbc(self.url, table_name, "append", dict(self.properties))
+
     def count(self, table_name: str, condition: str = "1 = 1") -> int:
         """Have the database count a table's rows that meet a SQL ``condition``."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
@@ -127,35 +124,39 @@ class Database:
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _columns(self, table: DatabaseTable) -> str:
+    def _dialect(self) -> _Dialect:
         kind = self.url.split(":")[1]
-        if kind not in _COLUMN_TYPES:
-            raise ValueError(f"cannot publish to {kind}; choose one of {sorted(_COLUMN_TYPES)}")
-        types = _COLUMN_TYPES[kind]
+        if kind not in _DIALECTS:
+            raise ValueError(f"cannot publish to {kind}; choose one of {sorted(_DIALECTS)}")
+        return _DIALECTS[kind]
+
+    def _stage(self, table: DatabaseTable) -> None:
+        """Fill a fresh staging table with exactly the table's rows.
+
+        A task commits its rows as a whole, but if its executor is lost right after that, it runs
+        again and adds them twice. The count shows this, and the table is then staged anew.
+        """
+        name, n_rows = table.staging_name, table.rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            if self.has_table(name):
+                self.execute(f"DROP TABLE {name}")
+            self.execute(f"CREATE TABLE {name} ({self._columns(table)})")
+            self.append(name, table.rows)
+            if self.count(name) == n_rows:
+                return
+        raise RuntimeError(f"{name} does not hold exactly the {n_rows} rows written to it")
+
+    def _columns(self, table: DatabaseTable) -> str:
+        dialect = self._dialect()
 
         def column(name: str, spark_type: str) -> str:
-            if name not in table.key:
-                return f"{name} {types.get(spark_type, spark_type)}"
-            return f"{name} {types['key'] if spark_type == 'string' else spark_type} NOT NULL"
+            in_key = name in table.key
+            text = dialect.key_text if in_key else dialect.text
+            types = {"string": text, "timestamp_ntz": dialect.timestamp}
+            return f"{name} {types.get(spark_type, spark_type)}{' NOT NULL' if in_key else ''}"
 
         return ", ".join(column(name, spark_type) for name, spark_type in table.rows.dtypes)
 
-    def _create_statement(self, table: DatabaseTable) -> str:
-        parts = [self._columns(table), f"PRIMARY KEY ({', '.join(table.key)})"]
-        for column, parent in table.foreign_keys.items():
-            parts.append(f"FOREIGN KEY ({column}) REFERENCES {parent}")
-        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
-
-    def _move_statements(self, table: DatabaseTable) -> list[str]:
-        staging, columns = table.staging_name, ", ".join(table.rows.columns)
-        statements = []
-        # A task whose executor is lost just after it committed runs again and stages its rows twice.
-        if self.count(staging) > table.rows.count():
-            first_tags = f"SELECT MIN(write_tag) FROM {staging} GROUP BY {', '.join(table.key)}"
-            statements.append(f"DELETE FROM {staging} WHERE write_tag NOT IN ({first_tags})")
-        statements.append(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}")
-        return [*statements, f"DROP TABLE {staging}"]
-
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:

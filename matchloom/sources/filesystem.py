@@ -34,6 +34,9 @@ class Location:
     def touch(self) -> None:
         self._files.create(self._path, True).close()
 
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+
     def move_to(self, path: str) -> None:
         target = Location(self._spark, path)._path
         self._files.mkdirs(target.getParent())

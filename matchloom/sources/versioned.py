@@ -50,21 +50,22 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be computed from this table, as its whole new content."""
-        version = self.last_version() + 1
-        self._write(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _WHOLE)
+        self._write(rows, self.last_version() + 1, _WHOLE)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Store one batch, unless it is stored already. Versions must come in ascending order."""
         parts = self._parts()
         if parts and version <= _version_of(parts[-1]):
+            # A stateful stream saves its state only as its batch is read, so read it all the same.
+            changes.write.format("noop").mode("append").save()
             return
-        changes = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        if len(parts) <= self._max_changes:
-            self._write(changes, version, _CHANGES)
-        else:
-            settled = self._settle(changes.unionByName(self._load(parts)))
-            stamped = settled.withColumn(_VERSION, F.lit(version).cast("bigint"))
-            self._write(stamped, version, _WHOLE)
+        if len(parts) > self._max_changes:
+            self._write(self.read(), _version_of(parts[-1]), _WHOLE)
+        self._write(changes, version, _CHANGES)
+
+    def changes(self, version: int) -> DataFrame:
+        """Return the batch that was applied as ``version``."""
+        return self._load([_part_name(version, _CHANGES)]).drop(_VERSION)
 
     def read(self, up_to: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table's content, as of version ``up_to`` if given.
@@ -97,10 +98,16 @@ class VersionedTable:
         return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in parts))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.folder}/{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        folder = f"{self.folder}/{_part_name(version, kind)}"
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        stamped.write.mode("overwrite").parquet(folder)
         Location(self.spark, f"{folder}/{_MARKER}").touch()
 
 
+def _part_name(version: int, kind: str) -> str:
+    """Name a folder so that names sort by version, a version's changes before its whole."""
+    return f"{version:012d}-{kind}"
+
+
 def _version_of(name: str) -> int:
     return int(name.partition("-")[0])

@@ -7,14 +7,19 @@ later joins whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.session import is_local
+from matchloom.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has written in this process, oldest first.
+_written: list[str] = []
+
 
 def workspace(spark: SparkSession) -> str:
     """Return this application's own folder under ``spark.checkpoint.dir``."""
@@ -41,4 +46,19 @@ def materialize(rows: DataFrame, label: str, folders_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder, partitionBy=list(folders_by) or None)
+    _written.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that this process materialized inside it.
+
+    Results are lazy and may read those tables, so store or collect them inside the block.
+    """
+    n_before = len(_written)
+    try:
+        yield
+    finally:
+        while len(_written) > n_before:
+            Location(spark, _written.pop()).delete()

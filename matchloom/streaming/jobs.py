@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matchloom.functions.dates import week_start
 from matchloom.functions.results import is_played, points, result_totals
 from matchloom.functions.text import folded, trimmed
-from matchloom.operators.reshape import unpivot_sides, with_columns_once
+from matchloom.operators.reshape import computed_once, unpivot_sides
 from matchloom.plans.match_files import Ingest, read_match_files, split_ingest
 from matchloom.plans.staging import latest_versions, stage_matches
 from matchloom.sources.tables import read_table
@@ -82,9 +82,8 @@ class DistinctResults(StreamingJob):
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/Results")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        key = ["match_id", "result_home", "result_away"]
-        staged = with_columns_once(stage_matches(stream), **{name: F.col(name) for name in key})
-        results = staged.select(*key).where(is_played()).dropna().dropDuplicates()
+        staged = stage_matches(stream).select("match_id", "result_home", "result_away")
+        results = computed_once(staged).where(is_played()).dropna().dropDuplicates()
         return results.writeStream.format("parquet").option("path", f"{self.folder}/Results")
 
 
@@ -172,20 +171,25 @@ class LiveStandings(StreamingJob):
 
     def _update(self, staged: DataFrame, batch_id: int) -> None:
         versions = VersionedTable(self.spark, f"{self.folder}/Match_Versions", latest_versions)
-        arrived = materialize(latest_versions(staged), "arrived-versions")
-        versions.apply(arrived, batch_id)
-        if batch_id == 0:
-            changes = self._contributions(arrived, 1)
+        versions.apply(latest_versions(staged), batch_id)
+        arrived = versions.changes(batch_id)
+        # Read as of the previous batch, so that a repeated batch finds the same differences.
+        if batch_id > 0:
+            stored = versions.read(up_to=batch_id - 1, matching=arrived.select("match_id"))
         else:
-            # Read as of the previous batch, so that a repeated batch finds the same differences.
-            before = versions.read(up_to=batch_id - 1, matching=arrived.select("match_id"))
-            after = latest_versions(before.unionByName(arrived))
-            changes = self._contributions(after, 1).union(self._contributions(before, -1))
-        self._standings().apply(self._sum(changes), batch_id)
+            stored = arrived.limit(0)
+        signed = (
+            arrived.selectExpr("match_id", "struct(*) AS new")
+            .join(stored.selectExpr("match_id", "struct(*) AS old"), "match_id", "left")
+            .where("old IS NULL OR (new.scraped_at, new.row_no) > (old.scraped_at, old.row_no)")
+            .selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
+            .select("version.*", "sign")
+        )
+        self._standings().apply(self._sum(self._contributions(signed)), batch_id)
 
-    def _contributions(self, versions: DataFrame, sign: int) -> DataFrame:
+    def _contributions(self, signed_versions: DataFrame) -> DataFrame:
         sides = unpivot_sides(
-            versions.where(is_played()),
+            signed_versions.where(is_played()),
             team_name=("home_name", "away_name"),
             scored=("result_home", "result_away"),
             conceded=("result_away", "result_home"),
@@ -193,7 +197,7 @@ class LiveStandings(StreamingJob):
         scored, conceded = F.col("scored"), F.col("conceded")
         outcomes = [scored > conceded, scored == conceded, scored < conceded]
         amounts = [F.lit(1), *outcomes, scored, conceded, points(scored, conceded)]
-        signed = (amount.cast("bigint") * sign for amount in amounts)
+        signed = (amount.cast("bigint") * F.col("sign") for amount in amounts)
         counted = sides.dropna(subset=self._KEY)
         return counted.select(*self._KEY, *signed).toDF(*self._KEY, *self._MEASURES)
 

@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.session import start_session
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny plans, for which the quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(scratch / "tables"),
             # A zone with daylight saving shows up any wall-clock time that passes through it.
             "spark.sql.session.timeZone": "Europe/Paris",
@@ -32,13 +33,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, many tasks, hot keys."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS_SETTING: "5",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,6 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
-import importlib
+import importlib.util
 import math
 import unicodedata
 from contextlib import contextmanager
@@ -12,11 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.registry import find_jobs
 from matchloom.sources.tables import INPUT_SCHEMAS, table_path
 
 JOBS = find_jobs()
 
+# Makes small tables take the paths of large ones: no broadcasts, several tasks, hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
 
 def stated_sql(job_name):
     """Return the SQL that states a job's result, or None if there is none."""
