@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchloom.catalog import EXPORT_TABLES, WAREHOUSE_TABLES
 from matchloom.plans.export_load import load_exports
 from matchloom.plans.export_validation import read_exports, validate_folder
-from matchloom.plans.warehouse import build_from_folder
+from matchloom.plans.warehouse import BuildOptions, build_from_folder
 from matchloom.registry import find_jobs
 from matchloom.session import start_session
 from matchloom.sources.sinks import OutputFolder
@@ -32,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
-    standings = build_from_folder(spark, options.input, options.output, options.missing_score)
-    return _present(standings, options)
+    chosen = BuildOptions(options.missing_score, options.keep_stadium_ids, options.exact_headers)
+    return _present(build_from_folder(spark, options.input, options.output, chosen), options)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -80,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("input", help="folder with matches/ and any master lists")
     build.add_argument("output", help="folder for the warehouse's tables")
     build.add_argument("--missing-score", type=int, help="store this for a missing result")
+    build.add_argument("--keep-stadium-ids", action="store_true", help="do not renumber grounds")
+    build.add_argument("--exact-headers", action="store_true", help="match whole header names only")
 
     validate = add_command("validate", _validate, "check the headers of a warehouse's CSV files")
     load = add_command("load", _load, "load a warehouse's CSV files into typed Parquet tables")

@@ -28,19 +28,19 @@ def near_join(left: DataFrame, right: DataFrame) -> DataFrame:
     smaller. The result has those two columns and their ``distance`` in code points.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    left_keys = _keys(left, left_name, _GROWTHS)
+    left_keys = _keys(left.toDF("text"), _GROWTHS).toDF(left_name, "_key")
     # Spark's size estimates overlook that keys far outnumber texts, so rule a broadcast out.
-    right_keys = _keys(right, right_name, (0,)).hint("merge")
+    right_keys = _keys(right.toDF("text"), (0,)).toDF(right_name, "_key").hint("merge")
     distance = F.levenshtein(left_name, right_name, MAX_DISTANCE)
     return (
-        left_keys.join(right_keys, "key")
+        left_keys.join(right_keys, "_key")
         .select(left_name, right_name, distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _keys(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
+def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     """Key each text by what is left without two blocks, each of which may have grown."""
     gaps = [
         {"one": one, "two": two, "one_grew": one_grew, "two_grew": two_grew}
@@ -52,15 +52,14 @@ def _keys(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
     def start(block: str) -> str:
         return f"(({block}) * size div {_BLOCKS})"
 
-    before = f"left({text}, {start('one')})"
-    between = (
-        f"substring({text}, {start('one + 1')} + one_grew + 1, {start('two')} - {start('one + 1')})"
-    )
-    after = f"right({text}, size - {start('two + 1')})"
+    before = f"left(text, {start('one')})"
+    past_one = start("one + 1")
+    between = f"substring(text, {past_one} + one_grew + 1, {start('two')} - {past_one})"
+    after = f"right(text, size - {start('two + 1')})"
     return (
-        spread(texts, text)
-        .select(text, F.length(text).alias("length"))
+        spread(texts, "text")
+        .select("text", F.length("text").alias("length"))
         .select("*", F.inline(constant(gaps, gap_type)))
         .withColumn("size", F.expr("bigint(length) - one_grew - two_grew"))
-        .selectExpr(text, f"xxhash64(size, one, two, {before}, {between}, {after}) AS key")
+        .selectExpr("text", f"xxhash64(size, one, two, {before}, {between}, {after})")
     )

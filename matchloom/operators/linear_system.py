@@ -3,8 +3,8 @@
 The nodes are cut into blocks of bounded size, and a task solves each block as if it stood alone.
 The conjugate gradient method then corrects for the links between blocks, using those local solves
 as its preconditioner. It is used in the form of Chronopoulos and Gear (1989), which needs one set
-of sums per step. Nodes with nearby ids share a block, so where most links are local, as within a
-district's league, a few steps are enough.
+of sums per step. Nodes with similar neighbours share a block, so where most links are local, as
+within a district's league, a few steps are enough.
 """
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchloom.operators.lookup import lookup, lookup_each
-from matchloom.operators.numbering import number_sorted
+from matchloom.operators.numbering import number_rows
 from matchloom.sources.workspace import materialize
 
 NODES_PER_BLOCK = 100_000
@@ -33,21 +33,22 @@ def solve(
     must exceed the sum of its node's weights. In the end no equation is off by more than
     ``tolerance`` times its diagonal.
     """
-    blocks = number_sorted(nodes, "node", "rank", first_id=0)
-    blocks = blocks.selectExpr("node", f"rank div {nodes_per_block} AS block")
-    links = lookup_each(links, node=blocks, neighbour=blocks.toDF("neighbour", "far_block"))
-    links = materialize(links.withColumn("crosses", F.expr("block != far_block")), "block-links")
-    inner, crossing = links.where("NOT crosses"), links.where("crosses")
-    state = lookup(nodes, blocks, "node").selectExpr(
+    state = nodes.selectExpr(
         *_KEY,
-        "block",
         "double(diagonal) AS diagonal",
         "double(target) AS residual",
         *(f"0d AS {name}" for name in ("solution", "direction", "direction_image")),
     )
-    if crossing.isEmpty():
-        return _with_correction(state, inner).selectExpr(*_KEY, "correction AS solution")
+    if nodes.groupBy("system").count().where(F.col("count") > nodes_per_block).isEmpty():
+        # Each system fits a block of its own, so there is nothing to correct for.
+        solved = _with_correction(*(rows.withColumn("block", F.lit(0)) for rows in (state, links)))
+        return solved.selectExpr(*_KEY, "correction AS solution")
 
+    blocks = _blocks(nodes, links, nodes_per_block)
+    links = lookup_each(links, node=blocks, neighbour=blocks.toDF("neighbour", "far_block"))
+    links = materialize(links.withColumn("crosses", F.expr("block != far_block")), "block-links")
+    inner, crossing = links.where("NOT crosses"), materialize(links.where("crosses"), "crossing")
+    state = lookup(state, blocks, "node")
     last_size = step = None
     for _ in range(_MAX_STEPS):
         corrected = materialize(_with_correction(state, inner), "block-solutions")
@@ -62,6 +63,14 @@ def solve(
     raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
 
 
+def _blocks(nodes: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """Cut the nodes into blocks in the order of the median id around each of them."""
+    around = links.select("node", "neighbour").union(nodes.select("node", "node"))
+    centres = around.groupBy("node").agg(F.percentile_approx("neighbour", 0.5, 20).alias("centre"))
+    ranked = number_rows(centres, "rank", ["centre", "node"], first_id=0)
+    return ranked.selectExpr("node", f"rank div {size} AS block")
+
+
 def _with_correction(state: DataFrame, inner: DataFrame) -> DataFrame:
     """Add the correction that would remove each block's residual if no link left the block."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.skew import hot_key_test, shuffle_width
-from matchloom.sources.filesystem import byte_setting, stored_within
+from matchloom.sources.filesystem import byte_setting, stored_size
 from matchloom.sources.workspace import materialize
 
 
@@ -43,7 +43,8 @@ def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return stored_within(table, limit)
+    size = stored_size(table, stop_above=limit)
+    return size is not None and size <= limit
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], is_hot: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.sources.filesystem import byte_setting, stored_within
+from matchloom.sources.filesystem import byte_setting, stored_size
 
 # A key is hot from this many rows on. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.matchloom.hotKeyRows"
@@ -53,7 +53,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     enough = _WAVES_OF_TASKS * cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if rows.isStreaming or stored_within(rows, enough):
-        # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.
-        return rows.repartition(cores, F.xxhash64(*by))
-    return rows
+    if (stored_size(rows, stop_above=enough) or 0) > enough:
+        return rows
+    # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.
+    return rows.repartition(cores, F.xxhash64(*by))

@@ -136,14 +136,18 @@ def dim_stadium(matches: DataFrame) -> DataFrame:
     return numbered.select("stadium_name", "id_stadium", "capacity")
 
 
-def dim_stadium_from_master(stadiums: DataFrame) -> DataFrame:
+def dim_stadium_from_master(stadiums: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Renumber the listed grounds in order of first appearance.
 
-    listed_id keeps the id that the list gave a ground, since team rows refer to that one.
+    listed_id keeps the id that the list gave a ground, since team rows refer to that one. With
+    ``keep_ids`` nothing is renumbered, and the dimension is the first named line of each listed id.
     """
     named = stadiums.select(
         "line_no", trimmed("stadium_name").alias("stadium_name"), F.expr("id_stadium AS listed_id")
     )
+    if keep_ids:
+        members = first_listed(named.dropna(), "listed_id")
+        return members.selectExpr("stadium_name", "listed_id AS id_stadium", "listed_id")
     numbered = number_first_seen(named, "stadium_name", "id_stadium", "line_no")
     return numbered.select("stadium_name", "id_stadium", "listed_id")
 

@@ -139,7 +139,7 @@ def read_list_file(
     field ``first_column_as`` then takes the first column. Unlike a scraped file, an unreadable
     list is an error: going on without it would silently change every id.
     """
-    parsed = materialize(parse_files(file), "list-file")
+    parsed = materialize(utf8_only(parse_files(file)), "list-file")
     found = column_positions(F.transform("header", lambda name: F.lower(name)), fields.values())
     about = parsed.select("file_path", "verdict", "header", found.alias("found")).first()
     if about.verdict != ACCEPTED:

@@ -134,9 +134,9 @@ def split_ingest(rows: DataFrame) -> Ingest:
     )
 
 
-def ingest_match_files(files: DataFrame) -> Ingest:
+def ingest_match_files(files: DataFrame, exact_only: bool = False) -> Ingest:
     """Read a file table into one typed staging table with lineage, skipping unreadable files."""
-    return split_ingest(materialize(read_match_files(files), "ingest"))
+    return split_ingest(materialize(read_match_files(files, exact_only), "ingest"))
 
 
 def unite_match_files(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchloom.functions.constants import constant
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
 from matchloom.functions.text import folded
@@ -196,8 +197,10 @@ def cluster_playing_styles(
 
 def _assign_styles(points: DataFrame, n_styles: int) -> DataFrame:
     """Add a style from 1 on, taking the best of several starts since k-means can get stuck."""
-    if points.isEmpty():
-        return points.withColumn("style", F.lit(1))
+    few = sorted(row.point for row in points.select("point").distinct().take(n_styles + 1))
+    if len(few) <= n_styles:
+        own_style = F.array_position(constant(few, "array<array<double>>"), F.col("point"))
+        return points.withColumn("style", own_style.cast("int"))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     fits = (partial(KMeans(k=n_styles, seed=seed).fit, vectors) for seed in _KMEANS_SEEDS)
     best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,23 +31,33 @@ _SCORER_TABLES = {
 _OPTIONAL_TABLES = (*_SCORER_TABLES, "D_Champions")
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    # What the fact stores for a missing result. With -1, an unplayed match counts as a draw.
+    missing_score: int | None = None
+    # Whether listed grounds keep their ids, to which teams and matches refer, or are renumbered.
+    keep_stadium_ids: bool = False
+    # Whether a header name must equal a known name, rather than merely contain one.
+    exact_headers: bool = False
+
+
 def build_warehouse(
     files: DataFrame,
     output: OutputFolder,
     lists: MasterLists = MasterLists(),
-    missing_score: int | None = None,
+    options: BuildOptions = BuildOptions(),
 ) -> DataFrame:
     """Write every table of the warehouse as headed CSV and return its labelled standings.
 
     A dimension comes from its master list if there is one, and otherwise from the matches. Files
     that cannot be read are skipped and listed in Rejected_Files; if none can be read, nothing is
-    written. A missing result is stored as ``missing_score``.
+    written.
 
     Ids depend on the input alone and every table is replaced, so the build can simply be run
     again after a stop.
     """
     spark = files.sparkSession
-    ingest = ingest_match_files(files)
+    ingest = ingest_match_files(files, options.exact_headers)
     for verdict, n_files in ingest.rejected.groupBy("verdict").count().collect():
         _LOG.warning("Skipping %d match file(s): %s", n_files, verdict)
     if ingest.accepted.isEmpty():
@@ -55,7 +66,7 @@ def build_warehouse(
         return _labelled(no_standings, empty_table(spark, "seasons"), empty_table(spark, "teams"))
 
     matches = ingest.matches.withColumnsRenamed(_AS_STAGED)
-    steps = _dimension_steps(matches, lists)
+    steps = _dimension_steps(matches, lists, options)
     tables = dict(zip(steps, run_together(spark, *steps.values())))
     teams, seasons = tables["D_Team"], tables["D_Season"]
     season_ids = seasons if lists.seasons is None else dimensions.season_ids(lists.seasons)
@@ -64,7 +75,7 @@ def build_warehouse(
         "D_Team": teams.members.select(*dimensions.TEAM_COLUMNS),
         "D_Season": seasons.drop("first_file", "for_lookup"),
         "D_Date": dims.dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time"),
-        "F_Match": fact_match(matches, dims, missing_score),
+        "F_Match": fact_match(matches, dims, options.missing_score),
         "Rejected_Files": ingest.rejected,
     }
     stored, _ = run_together(
@@ -77,30 +88,34 @@ def build_warehouse(
 
 
 def build_from_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, missing_score: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, options: BuildOptions = BuildOptions()
 ) -> DataFrame:
     """Build from the CSV tree ``<input_dir>/matches`` and the CSV master lists beside it."""
     files = read_folder(spark, f"{input_dir}/matches")
     lists = read_master_lists(spark, input_dir)
-    return build_warehouse(files, OutputFolder(spark, output_dir), lists, missing_score)
+    return build_warehouse(files, OutputFolder(spark, output_dir), lists, options)
 
 
-def _dimension_steps(matches: DataFrame, lists: MasterLists) -> dict[str, Callable]:
+def _dimension_steps(
+    matches: DataFrame, lists: MasterLists, options: BuildOptions
+) -> dict[str, Callable]:
     steps = {
-        "D_Team": lambda: dimensions.dim_team(matches),
-        "D_Competition": lambda: dimensions.dim_competition(matches),
-        "D_Season": lambda: dimensions.dim_season(matches),
-        "D_Stadium": lambda: dimensions.dim_stadium(matches),
-        "D_Date": lambda: dimensions.dim_date(matches),
+        "D_Team": partial(dimensions.dim_team, matches),
+        "D_Competition": partial(dimensions.dim_competition, matches),
+        "D_Season": partial(dimensions.dim_season, matches),
+        "D_Stadium": partial(dimensions.dim_stadium, matches),
+        "D_Date": partial(dimensions.dim_date, matches),
     }
     if lists.teams is not None:
-        steps["D_Team"] = lambda: dimensions.extend_team_dimension(matches, lists.teams)
+        steps["D_Team"] = partial(dimensions.extend_team_dimension, matches, lists.teams)
     if lists.competitions is not None:
-        steps["D_Competition"] = lambda: dimensions.dim_competition_from_master(lists.competitions)
+        steps["D_Competition"] = partial(dimensions.dim_competition_from_master, lists.competitions)
     if lists.seasons is not None:
-        steps["D_Season"] = lambda: dimensions.dim_season_from_master(lists.seasons)
+        steps["D_Season"] = partial(dimensions.dim_season_from_master, lists.seasons)
     if lists.stadiums is not None:
-        steps["D_Stadium"] = lambda: dimensions.dim_stadium_from_master(lists.stadiums)
+        steps["D_Stadium"] = partial(
+            dimensions.dim_stadium_from_master, lists.stadiums, options.keep_stadium_ids
+        )
     return steps
 
 
@@ -137,7 +152,7 @@ def run_build_warehouse(
     """Build from the match files alone. Missing scores are -1, so such a match counts as a draw."""
     files = read_table(spark, data_dir, "match_files")
     output = OutputFolder(spark, output_dir)
-    return build_warehouse(files, output, missing_score=LEGACY_MISSING_SCORE)
+    return build_warehouse(files, output, options=BuildOptions(LEGACY_MISSING_SCORE))
 
 
 def run_build_warehouse_from_master_lists(

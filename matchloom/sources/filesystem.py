@@ -44,20 +44,22 @@ class Location:
             raise OSError(f"could not move {self.full_path()} to {path}")
 
 
-def stored_within(table: DataFrame, limit_bytes: int) -> bool:
-    """Tell whether ``table`` is read from files that take at most ``limit_bytes`` together.
+def stored_size(table: DataFrame, stop_above: int) -> int | None:
+    """Return the bytes of the files that ``table`` is read from, or None if there are none.
 
-    A table that does not come from files has no proven size, so the answer is no.
+    Counting ends once the size is above ``stop_above``, so a table of many files costs few calls.
     """
     spark = table.sparkSession
     uris = [] if table.isStreaming else table.inputFiles()
+    if not uris:
+        return None
     as_uri = _java_class(spark, "java.net.URI")
-    remaining = limit_bytes
+    size = 0
     for uri in uris:
-        remaining -= Location(spark, as_uri(uri)).size()
-        if remaining < 0:
-            return False
-    return bool(uris)
+        size += Location(spark, as_uri(uri)).size()
+        if size > stop_above:
+            break
+    return size
 
 
 def byte_setting(spark: SparkSession, name: str) -> int:

@@ -33,9 +33,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_optional_file(spark: SparkSession, path: str) -> DataFrame | None:
     """Read one file as a file table, or return None if it does not exist."""
-    if not Location(spark, path).exists():
-        return None
-    return _as_file_table(_load(spark.read, path), _parent(spark, path))
+    return read_folder(spark, path) if Location(spark, path).exists() else None
 
 
 def _load(reader, path: str) -> DataFrame:

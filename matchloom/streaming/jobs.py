@@ -178,9 +178,10 @@ class LiveStandings(StreamingJob):
             stored = versions.read(up_to=batch_id - 1, matching=arrived.select("match_id"))
         else:
             stored = arrived.limit(0)
+        version = F.struct(*arrived.columns)
         signed = (
-            arrived.selectExpr("match_id", "struct(*) AS new")
-            .join(stored.selectExpr("match_id", "struct(*) AS old"), "match_id", "left")
+            arrived.select("match_id", version.alias("new"))
+            .join(stored.select("match_id", version.alias("old")), "match_id", "left")
             .where("old IS NULL OR (new.scraped_at, new.row_no) > (old.scraped_at, old.row_no)")
             .selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
             .select("version.*", "sign")

@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from matchloom.catalog import TABLES
+from matchloom.catalog import EXPORT_TABLES
 
 NAMES = [
     *("US Port", "US Port B", " US Port\t", "us port b", "US  Port", "Port", "Utopia US Port B"),
@@ -153,7 +153,7 @@ def _export_files(draw):
     }
     for district in ("north", "south", "far/east"):
         folder = f"{district}/warehouse_output"
-        for name, table in TABLES.items():
+        for name, table in EXPORT_TABLES.items():
             for ending in draw.sample([".csv", "_clean.csv", ".CSV"], draw.choice([1, 2])):
                 fields = [field for field in table.fields if draw.random() < 0.95]
                 fields = draw.sample(fields, len(fields)) + [draw.choice(table.fields)]

@@ -4,9 +4,10 @@ import csv
 import io
 import random
 
+from pyspark.sql import functions as F
+
 from matchloom.sources.csv_files import RECORDS_PER_CHUNK, data_rows, file_rows, parse_files
 from matchloom.sources.folders import read_folder, read_optional_file
-from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, write_files
 
 
@@ -52,7 +53,7 @@ def test_a_large_file_is_shared_among_tasks_and_keeps_its_order(spark):
     long_cell = 'line ""quoted""\n' * 50_000
     count = 12 * RECORDS_PER_CHUNK + 1
     content = "n\n" + "".join(f"{n}\n" for n in range(count)) + f'"{long_cell}"'
-    rows = file_rows(parse_files(file_table(spark, {"big": content.encode()}).checkpoint()))
+    rows = file_rows(parse_files(file_table(spark, {"big": content.encode()})))
     *numbered, last = sorted(rows.select("row_index", "cells", F.spark_partition_id()).collect())
     assert [row.cells for row in numbered] == [[str(n)] for n in range(count)]
     assert last[:2] == (count, [long_cell.replace('""', '"')])

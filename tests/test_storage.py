@@ -39,7 +39,7 @@ def test_partitioned_facts_are_sorted_pruned_and_replaced(spark, data_root, tmp_
 
     assert_rows(stored, fact.collect())
     for file in tmp_path.rglob("*.parquet"):
-        rows = pq.read_table(file, columns=["id_home_team", "kickoff"]).to_pylist()
+        rows = pq.ParquetFile(file).read(["id_home_team", "kickoff"]).to_pylist()
         keys = [[(value is not None, value) for value in row.values()] for row in rows]
         assert keys == sorted(keys)
     season = fact.agg(F.max("season_id")).first()[0]

@@ -29,7 +29,7 @@ MATCH_FILES = {
 MASTER_LISTS = {
     "D_Team.csv": "Team_ID,Name,Ville,Stade_ID\n7,US Port,Port,3\n9,Étoile Nord,Nord,-1\n",
     "D_Season.csv": "season_id,season,BeforeAfterIndependence\n40,2019-20,After\n40,1900-01,x\n",
-    "D_Stadium.csv": "ground\nQuay\nMeadow\nQuay\n",
+    "D_Stadium.csv": "id_stadium,stadium_name\n3,Quay\n8,Meadow\n3,Old Quay\n",
     "D_Competition.csv": "Name\nligue_1\ncup\n",
     "Team_Aliases.csv": "alias,canonical\nOld Port,US Port\n",
     "D_TopScorers_AllTime.csv": 'Name,Goals,Team\nAda Kem,13[a],"Old Port (9), Zeta (4)"\n',
@@ -50,7 +50,7 @@ def read_csv_table(folder, *columns):
 def built(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("build")
     source = write_files(root / "data", MATCH_FILES | MASTER_LISTS)
-    assert main(["build", source, str(root / "out")]) == 0
+    assert main(["build", source, str(root / "out"), "--keep-stadium-ids"]) == 0
     return root / "out"
 
 
@@ -71,7 +71,7 @@ def test_a_build_carries_the_other_lists_over_and_reports_skipped_files(built):
     seasons = read_csv_table(built / "D_Season", "season_id", "season", "BeforeAfterIndependence")
     assert seasons == [("40", "2019-20", "After")]
     stadiums = read_csv_table(built / "D_Stadium", "id_stadium", "stadium_name")
-    assert stadiums == [("1", "Quay"), ("2", "Meadow")]
+    assert stadiums == [("3", "Quay"), ("8", "Meadow")]
     scorer = ("player_name", "id_team", "goals")
     assert read_csv_table(built / "D_TopScorers_AllTime", *scorer) == [("Ada Kem", "7", "0")]
     assert read_csv_table(built / "D_TopScorers_By_Season", *scorer) == [("Bo Sur", "9", "7")]
