@@ -204,5 +204,7 @@ WAREHOUSE_TABLES = EXPORT_TABLES | {
     "D_TopScorers_By_Season": Table(
         ("id_topscorer_season",), (Field("id_topscorer_season"), Field("season_id"), *_SCORER)
     ),
-    "Rejected_Files": Table(("file_path",), (_label("file_path", 4096), Field("verdict", "text", 50))),
+    "Rejected_Files": Table(
+        ("file_path",), (_label("file_path", 4096), Field("verdict", "text", 50))
+    ),
 }

@@ -92,7 +92,8 @@ def _with_correction(state: DataFrame, inner: DataFrame) -> DataFrame:
         return nodes.assign(correction=correction)
 
     schema = state.withColumn("correction", F.lit(0.0)).schema
-    links = inner.selectExpr("system AS in_system", "block AS in_block", "node", "neighbour", "weight")
+    links = inner.withColumnsRenamed({"system": "in_system", "block": "in_block"})
+    links = links.select("in_system", "in_block", "node", "neighbour", "weight")
     blocks = state.groupBy(*_BLOCK).cogroup(links.groupBy("in_system", "in_block"))
     return blocks.applyInPandas(solve_block, schema)
 

@@ -39,7 +39,8 @@ def resolve_names(names: DataFrame, column: str, directory: DataFrame) -> DataFr
     """
     index = _folded_index(names, column, directory)
     by_key = index.listed.selectExpr("name_key", "entry AS folded", "candidates")
-    found = index.probes.join(union_all([by_key, index.contained(index.unlisted)]), "name_key", "left")
+    by_key = union_all([by_key, index.contained(index.unlisted)])
+    found = index.probes.join(by_key, "name_key", "left")
     return found.selectExpr(
         *names.columns,
         *_first_hit("exact", "folded", "contains"),

@@ -27,7 +27,7 @@ def consecutive_runs(
     )
     inside = Window.partitionBy(key, "part").orderBy("at")
     rows = rows.withColumns(
-        {"changed": F.lag("state").over(inside) != F.col("state"), "next": F.lead("at").over(inside)}
+        {"changed": F.lag("state").over(inside) != rows.state, "next": F.lead("at").over(inside)}
     ).withColumn("changes", F.count_if("changed").over(inside))
     return (
         rows.join(_stitches(rows.where("part IS NOT NULL"), key), [key, "part"], "left")
@@ -59,7 +59,11 @@ def _stitches(rows: DataFrame, key: str) -> DataFrame:
 
 
 def longest_runs(
-    rows: DataFrame, key: str, order: Sequence[str], kinds: Mapping[str, Column]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    kinds: Mapping[str, Column],
+    rows_per_part: int = 50_000,
 ) -> DataFrame:
     """Find each key's longest stretch of rows that meet a condition, for each kind of condition.
 
@@ -67,8 +71,9 @@ def longest_runs(
     the run's length. ``first`` and ``last`` are the leading ``order`` value at the run's ends, null
     for a length of 0. Of equally long runs the earliest counts.
     """
-    # Equal ranges of the whole sort order: a hot key gets as many parts as it needs.
-    parts = rows.repartitionByRange(key, *order).withColumn("part", F.spark_partition_id())
+    # Equal stretches of the whole sort order, so a hot key gets as many parts as it needs.
+    part = F.expr(f"monotonically_increasing_id() div {rows_per_part}")
+    parts = rows.orderBy(key, *order).withColumn("part", part)
     pieces = _edge_and_best_runs(parts, key, order, kinds)
 
     # A run is numbered by the breaks before it, so its pieces in successive parts get one number.

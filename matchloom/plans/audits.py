@@ -149,7 +149,9 @@ def profile_match_nulls(match_rows: DataFrame) -> DataFrame:
         filled = F.count(trimmed(name))
         usable = F.count(read(name)) if read else filled
         counts.append(
-            F.struct(F.lit(name).alias("column_name"), filled.alias("filled"), usable.alias("usable"))
+            F.struct(
+                F.lit(name).alias("column_name"), filled.alias("filled"), usable.alias("usable")
+            )
         )
     # Counting per file first means that each path is read once rather than on every row.
     files = match_rows.groupBy("source_file").agg(

@@ -27,7 +27,8 @@ SELECT raw_name, id_team, NULL, NULL, true FROM {team_ids("match_rows")} WHERE i
 
 DIM_COMPETITION = f"""
 SELECT competition, row_number() OVER (ORDER BY competition) AS id_competition
-FROM (SELECT DISTINCT coalesce(competition, 'ligue_1') AS competition FROM ({CLASSIFY_SOURCE_FILES}))
+FROM (
+    SELECT DISTINCT coalesce(competition, 'ligue_1') AS competition FROM ({CLASSIFY_SOURCE_FILES}))
 """
 
 DIM_COMPETITION_FROM_MASTER = f"""
@@ -61,7 +62,8 @@ FROM {first_lines(_NAMED_STADIUMS, "name")} listed"""
 
 DIM_DATE = f"""
 SELECT row_number() OVER (ORDER BY kickoff) AS id_date, kickoff,
-    strftime(kickoff, '%Y-%m-%d %H:%M:%S') AS date_iso, strftime(kickoff, '%H:%M:%S') AS time_of_day,
+    strftime(kickoff, '%Y-%m-%d %H:%M:%S') AS date_iso,
+    strftime(kickoff, '%H:%M:%S') AS time_of_day,
     year(kickoff)::INTEGER AS year, month(kickoff)::INTEGER AS month, day(kickoff)::INTEGER AS day
 FROM (SELECT DISTINCT kickoff FROM ({PARSE_KICKOFFS}) WHERE kickoff IS NOT NULL)"""
 

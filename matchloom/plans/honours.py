@@ -159,7 +159,7 @@ def reconcile_cup_finals(
 def _awarded(honours: DataFrame) -> DataFrame:
     """Keep the lines that name a season and a winner, with the season's label unified."""
     lines = with_columns_once(honours, start_year=season_start_year("season"))
-    lines = lines.where(F.col("start_year").isNotNull() & (F.lower(trimmed("winner")) != NOT_PLAYED))
+    lines = lines.dropna(subset="start_year").where(F.lower(trimmed("winner")) != NOT_PLAYED)
     return lines.withColumn("season", season_label(F.col("start_year")))
 
 

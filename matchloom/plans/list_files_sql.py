@@ -7,7 +7,7 @@ from matchloom.plans.list_files import HONOURS_FIELDS, TEAM_FIELDS
 _TEAM_FILES = "(SELECT * FROM export_files WHERE ends_with(file_path, '/data/D_Team.csv'))"
 
 _TEAM_POSITIONS = ", ".join(
-    f"{position_of('names', *candidates)} AS {field}_at" for field, candidates in TEAM_FIELDS.items()
+    f"{position_of('names', *wanted)} AS {field}_at" for field, wanted in TEAM_FIELDS.items()
 )
 
 CONFORM_TEAM_FILES = f"""

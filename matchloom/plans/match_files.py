@@ -51,7 +51,7 @@ IGNORED = "ignored"
 
 
 class Ingest(NamedTuple):
-    """The staged matches of a set of files, the files that were skipped, and those that were not."""
+    """The staged matches of a set of files, and which of the files were skipped or read."""
 
     matches: DataFrame
     rejected: DataFrame

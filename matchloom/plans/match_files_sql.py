@@ -11,7 +11,8 @@ def _value(cell: str) -> str:
 
 _FILES = f"""
 SELECT *,
-    list_transform(records[1], lambda cell: translate(lower({stripped("cell")}), ' .', '__')) AS names,
+    list_transform(records[1], lambda cell: translate(lower({stripped("cell")}), ' .', '__'))
+        AS names,
     CASE WHEN NOT ends_with(file_path, '.csv') THEN 'ignored'
         WHEN NOT closed THEN 'unclosed_quote'
         WHEN len(records) = 0 THEN 'empty'

@@ -56,7 +56,9 @@ def team_strength_ratings(
     )
     links = materialize(links, "pairings")
     records = links.groupBy(*key).agg(
-        F.sum("weight").alias("played"), F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+        F.sum("weight").alias("played"),
+        F.sum("wins").alias("wins"),
+        F.sum("losses").alias("losses"),
     )
     records = materialize(records, "records")
     # Solving for the distance from the average removes the constant from every equation.
@@ -92,8 +94,9 @@ def predict_match_outcomes(fact: DataFrame, train_before: str = "2009-08-01") ->
             id_home_team=records.toDF("id_home_team", "home_margins", "home_played"),
             id_away_team=records.toDF("id_away_team", "away_margins", "away_played"),
         ).fillna(0, ["home_margins", "home_played", "away_margins", "away_played"])
-        home = (F.col("home_margins") - own_margin) / (F.col("home_played") - left_out + _PRIOR_DRAWS)
-        away = (F.col("away_margins") + own_margin) / (F.col("away_played") - left_out + _PRIOR_DRAWS)
+        padding = _PRIOR_DRAWS - left_out
+        home = (F.col("home_margins") - own_margin) / (F.col("home_played") + padding)
+        away = (F.col("away_margins") + own_margin) / (F.col("away_played") + padding)
         return known.withColumn("gap", home - away)
 
     # A training match is left out of its own teams' strengths, as every later match will be.
@@ -189,7 +192,7 @@ def cluster_playing_styles(
     centres = styled.groupBy("style").agg(
         F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre")
     )
-    distance = F.sqrt(F.expr(" + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)))
+    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
     return lookup(styled, centres, "style").select(
         "team_name", *STYLE_METRICS, "style", distance.alias("distance")
     )

@@ -77,14 +77,15 @@ def fact_roster(rosters: DataFrame, teams: DataFrame, seasons: DataFrame) -> Ros
         team_name=clubs,
         player=players.select(player, "id_player"),
     )
-    missing = F.concat_ws(",", *(F.when(~is_known(name), name) for name in _IDS))
+    lacking = (F.when(~is_known(name), name) for name in _IDS)
+    missing = F.concat_ws(",", *lacking).alias("missing_ids")
     columns = [*_KEY, "start_year", "number", "id_position", "market_value"]
     complete = keyed.where(is_known(*_IDS)).select("line_no", *columns)
     return RosterTables(
         players,
         positions,
         fact=first_per_key(complete, _KEY, ["line_no"]).select(*columns),
-        rejected=keyed.where(~is_known(*_IDS)).select(*rosters.columns, missing.alias("missing_ids")),
+        rejected=keyed.where(~is_known(*_IDS)).select(*rosters.columns, missing),
     )
 
 

@@ -85,9 +85,10 @@ def team_season_stats(
     key = ["season_id", "id_team", *split_by]
     sums = team_sides(fact.where(is_known("season_id"))).groupBy(*key).agg(*map(F.expr, _SIDE_SUMS))
     matches = F.col("matches_total")
+    rates = {rate: rate_half_even(F.col(goals), matches) for rate, goals in _RATES.items()}
     return (
         sums.selectExpr("*", *_totals(points_per_win, points_per_draw))
-        .withColumns({rate: rate_half_even(F.col(goals), matches) for rate, goals in _RATES.items()})
+        .withColumns(rates)
         .select(*key, *STANDINGS_MEASURES)
     )
 

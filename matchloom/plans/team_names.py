@@ -114,7 +114,8 @@ def follow_alias_chains(aliases: DataFrame, teams: DataFrame) -> DataFrame:
     listed = team_directory(teams).selectExpr("listed_name AS target", "member_id")
     onward = links.selectExpr("start AS target", "true AS is_alias")
     judged = lookup(lookup(links, listed, "target"), onward, "target", keys_like=links)
-    walks = follow_links(judged.selectExpr("*", "member_id IS NOT NULL OR is_alias IS NULL AS stops"))
+    stops = F.col("member_id").isNotNull() | F.col("is_alias").isNull()
+    walks = follow_links(judged.withColumn("stops", stops))
     outcome = (
         F.when(F.col("target").isNull(), "cycle")
         .when(F.col("member_id").isNull(), "dead_end")

@@ -125,7 +125,7 @@ def team_streaks(fact: DataFrame) -> DataFrame:
     runs = longest_runs(games.select("id_team", *order).distinct(), "id_team", order, kinds)
     return runs.groupBy("id_team").agg(
         F.max("n_rows").alias("games"),
-        *(F.expr(f"max(length) FILTER (WHERE kind = '{kind}') AS longest_{kind}") for kind in kinds),
+        *(F.expr(f"max(if(kind = '{kind}', length, 0)) AS longest_{kind}") for kind in kinds),
         F.expr("max(first) FILTER (WHERE kind = 'unbeaten') AS unbeaten_from"),
         F.expr("max(last) FILTER (WHERE kind = 'unbeaten') AS unbeaten_to"),
     )

@@ -29,7 +29,8 @@ def merge_match_updates(matches: VersionedTable, match_rows: DataFrame) -> None:
     'kept', 'updated' or 'inserted' a row. The result is a new version, so a merge that stops
     midway leaves the old table as it was.
     """
-    staged = stage_matches(match_rows).select("row_no", "scraped_at", "match_id", *MERGED_COLUMNS[1:])
+    staged = stage_matches(match_rows)
+    staged = staged.select("row_no", "scraped_at", "match_id", "kickoff", *_VERSIONED_VALUES)
     updates = latest_versions(staged).withColumnRenamed("match_id", "id_match")
     updates = materialize(updates.select(*MERGED_COLUMNS), "match-updates")
     target = matches.read().select(*MERGED_COLUMNS)

@@ -127,10 +127,11 @@ def _write_side_tables(
     tables = {} if lists.honours is None else {"D_Champions": lists.honours}
     if lists.scorers is not None:
         derived = teams.members.withColumn("line_no", F.col("id_team"))
+        no_aliases = empty_table(spark, "team_aliases")
         inputs = (
             lists.scorers,
             derived if lists.teams is None else lists.teams,
-            empty_table(spark, "team_aliases") if lists.team_aliases is None else lists.team_aliases,
+            no_aliases if lists.team_aliases is None else lists.team_aliases,
         )
         steps = (partial(clean, *inputs) for clean in _SCORER_TABLES.values())
         tables.update(zip(_SCORER_TABLES, run_together(spark, *steps)))

@@ -33,6 +33,7 @@ _DIALECTS = {
     ),
 }
 
+_SETTINGS_PREFIX = "spark.matchloom.database."
 _STAGING_ATTEMPTS = 3
 # Derby confirms a clean shutdown by raising this SQL state.
 _SHUT_DOWN = "08006"
@@ -61,6 +62,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database | None":
+        """Return the database that ``spark.matchloom.database.url`` names, if that is set.
+
+        Other settings under that prefix, such as user and password, become JDBC properties.
+        """
+        given = {
+            name.removeprefix(_SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(_SETTINGS_PREFIX)
+        }
+        return cls(spark, given.pop("url"), given) if "url" in given else None
+
     def replace_tables(self, tables: Sequence[DatabaseTable]) -> None:
         """Create or replace ``tables``, given parents first, with their primary and foreign keys.
 
@@ -166,7 +180,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     folder = urlsplit(Location(spark, new_folder(spark, "database")).full_path())
     if not is_local(spark) or folder.scheme != "file":
-        raise ValueError("executors on a cluster cannot reach an embedded database; pass a Database")
+        raise ValueError("a cluster cannot reach an embedded database; pass a Database instead")
     log_file = f"{folder.path}/derby.log"
     Location(spark, log_file).touch()
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)

@@ -50,7 +50,7 @@ def stored_size(table: DataFrame, stop_above: int) -> int | None:
     Counting ends once the size is above ``stop_above``, so a table of many files costs few calls.
     """
     spark = table.sparkSession
-    uris = [] if table.isStreaming else table.inputFiles()
+    uris = [] if table.isStreaming else table._jdf.inputFiles()
     if not uris:
         return None
     as_uri = _java_class(spark, "java.net.URI")

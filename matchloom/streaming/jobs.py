@@ -18,7 +18,7 @@ from matchloom.plans.match_files import Ingest, read_match_files, split_ingest
 from matchloom.plans.staging import latest_versions, stage_matches
 from matchloom.sources.tables import read_table
 from matchloom.sources.versioned import VersionedTable
-from matchloom.sources.workspace import materialize, new_folder
+from matchloom.sources.workspace import new_folder
 from matchloom.streaming.replay import replay
 
 
@@ -111,8 +111,8 @@ class UnlistedTeams(StreamingJob):
 
     def __init__(self, spark: SparkSession, teams: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        listed = teams.dropna(subset="id_team").select(folded("team_name").alias("folded_name"))
-        self._listed = materialize(listed.distinct(), "listed-names")
+        with_id = teams.dropna(subset="id_team")
+        self._listed = with_id.select(folded("team_name").alias("folded_name")).distinct()
 
     def result(self) -> DataFrame:
         return self._review_list().read()

@@ -41,6 +41,6 @@ def replay(
         Location(spark, f"{waiting}/{name}").move_to(f"{landed}/{name.replace('=', '-')}")
         catch_up()
     if not due:
-        # With nothing left to deliver, the job may still have a batch to finish or tables to create.
+        # The job may still have a batch to finish or, for an empty table, its output to create.
         table.limit(0).write.mode("ignore").parquet(f"{landed}/no-rows")
         catch_up()

@@ -31,7 +31,8 @@ NUMBERS = [
     *("2147483648", "9" * 30, "2.", "1e2", "w/o", "13[a]", "٣", "", "\t", None),
 ]
 DATES = [
-    *("08.06.2011 16:00", "8.6.2011 16:00", "08/06/2011", "8 JUNE 2011 6:05:09", "2011-06-08T16:00"),
+    *("08.06.2011 16:00", "8.6.2011 16:00", "08/06/2011"),
+    *("8 JUNE 2011 6:05:09", "2011-06-08T16:00"),
     *("27.03.2011 02:30", " 01.01.1000\xa0", "29.02.2012 23:59:59", "29.02.2011", "8.6/2011"),
     *("08.06.2011 24:00", "08.06.2011T16:00", "8 Jun 2011", "2011-6-8", "01.01.0999", "2011"),
     *("00.06.2011 16:00", "08.13.2011 16:00", "08.06.2011 16:60", "01.01.0999 10:00", "", None),
@@ -61,7 +62,10 @@ MATCH_HEADERS = [
     "DATE,home.image,home.club,away.club,ft_home_score,ft_away_score,,venue,VENUE",
     "home_name,away_name,result_home,result_away",
 ]
-BROKEN_FILES = [b"", b"\xef\xbb\xbf\r\n\n", b'a,b\n1,"2\n3,4', b"a,b\n1,2,3\n", b"home,away", b"\xff"]
+BROKEN_FILES = [
+    *(b"", b"\xef\xbb\xbf\r\n\n", b"home,away"),
+    *(b'a,b\n1,"2\n3,4', b"a,b\n1,2,3\n", b"\xff"),
+]
 
 
 def odd_tables(seed: int) -> dict[str, list]:
@@ -74,7 +78,8 @@ def odd_tables(seed: int) -> dict[str, list]:
 
     match_ids = ["hot"] * 12 + [f"m{n}" for n in range(30)] + [" m1 ", "m1 ", "M1", ""]
     statistics = [["41%", " 7 ", "0", "1000", "4.5", "%", "", None]] * 10
-    coordinates = [Decimal(text) for text in ("0", "0.5", "3.25", "-90", "90.000001", "180")] + [None]
+    coordinates = [*map(Decimal, ("0", "0.5", "3.25", "-90", "90.000001", "180")), None]
+    years = [2009, 2010, None]
     facts = lines(
         260,
         match_ids + [f"f{n}" for n in range(200)],
@@ -93,7 +98,7 @@ def odd_tables(seed: int) -> dict[str, list]:
         "export_files": list(_export_files(draw)),
         "teams": lines(18, NAMES[:4] + NAMES[7:8] + NAMES[11:12] + NAMES[-5:], IDS, CITIES, IDS),
         "team_aliases": lines(30, NAMES, NAMES),
-        "seasons": lines(14, SEASON_IDS, SEASONS[:3] + ["2011-12", " ", None], *[[9, 10, None]] * 2),
+        "seasons": lines(14, SEASON_IDS, [*SEASONS[:3], "2011-12", " ", None], years, years),
         "stadiums": lines(10, IDS, VENUES, CAPACITIES),
         "cities": lines(10, CITIES, coordinates, coordinates),
         "scorers": lines(
@@ -110,7 +115,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         ),
         "rosters": lines(
             300,
-            *(SEASONS, NAMES, PLAYERS, [date(1989, 7, 1), date(1989, 7, 2), date(1979, 1, 1), None]),
+            *(SEASONS, NAMES, PLAYERS),
+            [date(1989, 7, 1), date(1989, 7, 2), date(1979, 1, 1), None],
             *(["Vel", " Vel", "Zan", "", None], ["7", " 9 ", "x" * 11, "", None]),
             *(["Back", " Back", "back", "Wing", "", None], [0, 1000, 25000, 5 * 10**9, -5, None]),
         ),
@@ -157,18 +163,20 @@ def _export_files(draw):
             for ending in draw.sample([".csv", "_clean.csv", ".CSV"], draw.choice([1, 2])):
                 fields = [field for field in table.fields if draw.random() < 0.95]
                 fields = draw.sample(fields, len(fields)) + [draw.choice(table.fields)]
-                header = [draw.choice([f.name, f" {f.name.replace('_', ' ').title()}"]) for f in fields]
-                rows = [[draw.choice(pools[f.type]) for f in fields] for _ in range(draw.randrange(12))]
+                names = [field.name for field in fields]
+                header = [draw.choice([n, f" {n.replace('_', ' ').title()}"]) for n in names]
+                cells = [pools[field.type] for field in fields]
+                rows = [list(map(draw.choice, cells)) for _ in range(draw.randrange(12))]
                 extra = draw.choice([[], ["Load.Note", ""]])
                 yield f"{folder}/{name}{ending}", _csv(draw, header + extra, rows)
-    strays = ["D_TopScorers_AllTime.csv", "d_team_alltime.csv", "notes.csv", ".csv", "old/D_Team.csv"]
+    strays = "D_TopScorers_AllTime.csv d_team_alltime.csv notes.csv .csv old/D_Team.csv".split()
     for number, content in enumerate(BROKEN_FILES):
         for name in [*strays, "F_Match.csv", "F_Match.txt"]:
             yield f"broken{number}/warehouse_output/{name}", content
         yield f"broken{number}/data/D_Team.csv", content
         yield f"broken{number}/data/champions/cup_champions.csv", content
 
-    team_headers = ["Team_ID,Name,Ville,Stade_ID", "id,nom,ville", "Team,City", "club", "id", "x,ID"]
+    team_headers = "Team_ID,Name,Ville,Stade_ID id,nom,ville Team,City club id x,ID".split()
     for number, header in enumerate(team_headers):
         columns = header.split(",")
         rows = [[draw.choice(NAMES[:9] + NUMBERS[:9] + [""]) for _ in columns] for _ in range(20)]
@@ -176,5 +184,6 @@ def _export_files(draw):
     roll_headers = ["Saison,Champion,RunnerUp", "Era,Champion, SEASON ,Winner,Score,Date", "Winner"]
     for competition, header in zip(("ligue_1", "cup", "super_cup"), roll_headers):
         rows = [[draw.choice(CLUB_CELLS + SEASONS[:6]) for _ in range(7)] for _ in range(10)]
-        content = _csv(draw, ["Season: as printed, if known"], [header.split(","), *rows], ["utf-8"])
+        description = ["Season: as printed, if known"]
+        content = _csv(draw, description, [header.split(","), *rows], ["utf-8"])
         yield f"north/data/champions/{competition}_champions.csv", content

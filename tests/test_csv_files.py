@@ -63,7 +63,8 @@ def test_a_large_file_is_shared_among_tasks_and_keeps_its_order(spark):
 def test_records_above_a_marked_header_are_dropped(spark):
     contents = {"roll": b"About the season\nEra, SEASON\nx,1931", "none": b"a\nb"}
     parsed = parse_files(file_table(spark, contents), header_marks=["season"])
-    assert_rows(file_rows(parsed), [("roll", "accepted", 0, ["x", "1931"]), ("none", "empty", None, None)])
+    expected = [("roll", "accepted", 0, ["x", "1931"]), ("none", "empty", None, None)]
+    assert_rows(file_rows(parsed), expected)
 
 
 def test_a_folder_is_read_with_odd_names_and_empty_files(spark, tmp_path):

@@ -107,13 +107,16 @@ def test_season_labels_are_unified(spark):
     same = dict.fromkeys(["1999", " 1999-00", "1999–00", "1999/00", "1999-2000"], "1999-00")
     unreadable = dict.fromkeys(["1999-01", "1999-000", "1999-1900", "3000", "1999_00", "", None])
     assert_maps(
-        spark, lambda label: seasons.season_label(seasons.season_start_year(label)), same | unreadable
+        spark,
+        lambda label: seasons.season_label(seasons.season_start_year(label)),
+        same | unreadable,
     )
 
 
-@pytest.mark.parametrize(("exact_only", "expected"), [(False, [3, 1, None]), (True, [3, None, None])])
+@pytest.mark.parametrize("exact_only, expected", [(False, [3, 1, None]), (True, [3, None, None])])
 def test_equal_header_names_beat_containing_ones(spark, exact_only, expected):
-    files = frame(spark, "header array<string>", [(["Home.Image", "away", " Home Team", "home_x"],)])
+    header = ["Home.Image", "away", " Home Team", "home_x"]
+    files = frame(spark, "header array<string>", [(header,)])
     fields = [("home", "home_team"), ("home",), ("venue",)]
     found = headers.column_positions(headers.normalized_names("header"), fields, exact_only)
     assert files.select(found).first()[0] == expected

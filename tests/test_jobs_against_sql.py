@@ -5,7 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, JOBS, assert_job_matches_sql, settings, stated_sql, write_inputs
+from tests.support import (
+    AS_IF_LARGE,
+    JOBS,
+    assert_job_matches_sql,
+    settings,
+    stated_sql,
+    write_inputs,
+)
 
 STATED = [name for name in JOBS if stated_sql(name)]
 

@@ -31,7 +31,8 @@ def odd(spark):
 
 def dense_ratings(fact):
     seasons = defaultdict(list)
-    for row in fact.where(is_played() & is_known("season_id", "id_home_team", "id_away_team")).collect():
+    counted = fact.where(is_played() & is_known("season_id", "id_home_team", "id_away_team"))
+    for row in counted.collect():
         if row.id_home_team != row.id_away_team:
             won = np.sign(row.result_home - row.result_away)
             seasons[row.season_id].append((row.id_home_team, row.id_away_team, won))
@@ -66,7 +67,8 @@ def test_forecasts_beat_the_base_rates_without_seeing_later_results(sample):
     forecasts = models.predict_match_outcomes(fact).collect()
     chances = {row[:2]: row[3:] for row in forecasts}
     known = fact.where(is_known("id_home_team", "id_away_team")).dropna(subset="kickoff")
-    assert sum(row.fixtures for row in forecasts) == sum(row.kickoff >= CUT for row in known.collect())
+    n_later = sum(row.kickoff >= CUT for row in known.collect())
+    assert sum(row.fixtures for row in forecasts) == n_later
 
     played = [
         (row, 1 - np.sign(row.result_home - row.result_away))
@@ -74,7 +76,8 @@ def test_forecasts_beat_the_base_rates_without_seeing_later_results(sample):
     ]
     shares = Counter(result for row, result in played if row.kickoff < CUT)
     later = [(row, result) for row, result in played if row.kickoff >= CUT]
-    loss = -sum(math.log(chances[row.id_home_team, row.id_away_team][result]) for row, result in later)
+    foreseen = [chances[row.id_home_team, row.id_away_team][result] for row, result in later]
+    loss = -sum(map(math.log, foreseen))
     base_loss = -sum(math.log(shares[result] / shares.total()) for _, result in later)
     assert loss < 0.96 * base_loss
 
@@ -96,7 +99,7 @@ def test_value_estimates_beat_the_mean_without_seeing_held_out_values(sample):
     lines = dated_lines(rosters).collect()
     valued = [line for line in lines if (line.market_value or 0) > 0]
     trained_on = [math.log(line.market_value) for line in valued if line.start_year < 2011]
-    truth = {line.line_no: math.log(line.market_value) for line in valued if line.start_year >= 2011}
+    truth = {row.line_no: math.log(row.market_value) for row in valued if row.start_year >= 2011}
     estimates = models.estimate_market_values(rosters).collect()
     held_out = {row.line_no: row.estimated_value for row in estimates if row.reason == "held_out"}
     assert len(estimates) == len(lines) - len(trained_on) and held_out.keys() == truth.keys()
@@ -105,7 +108,8 @@ def test_value_estimates_beat_the_mean_without_seeing_held_out_values(sample):
     assert error < 0.65 * math.dist(truth.values(), [np.mean(trained_on)] * len(truth))
 
     hidden = F.when(F.col("line_no").isin(list(truth)), 1).otherwise(F.col("market_value"))
-    assert_rows(models.estimate_market_values(rosters.withColumn("market_value", hidden)), estimates)
+    blinded = models.estimate_market_values(rosters.withColumn("market_value", hidden))
+    assert_rows(blinded, estimates)
 
 
 def test_value_estimates_are_positive_on_odd_lines_and_null_without_training(odd):
@@ -132,7 +136,7 @@ def test_styles_of_few_or_identical_teams(spark, shots):
     rows = [
         constant
         | {"source_file": "x_2019.csv", "scraped_at": CUT, "row_no": 100 * team + game}
-        | {"match_id": f"{team}/{game}", "home_name": f"Team {team}", "total_shots_home": str(taken)}
+        | {"match_id": f"{team}/{game}", "home_name": f"T{team}", "total_shots_home": str(taken)}
         | {"yellow_cards_home": str(int(game == 0))}
         for team, taken in enumerate(shots)
         for game in range(10)

@@ -49,7 +49,8 @@ def test_sorted_numbering_is_gap_free_in_code_point_order(spark, draw, any_size)
 
 
 def test_first_seen_numbering_follows_arrival(spark):
-    rows = frame(spark, "name string, line int", [("b", 5), ("a", 7), ("b", 9), (None, 1), ("c", 2)])
+    lines = [("b", 5), ("a", 7), ("b", 9), (None, 1), ("c", 2)]
+    rows = frame(spark, "name string, line int", lines)
     numbered = number_first_seen(rows, "name", "id", "line")
     assert_rows(numbered, [("c", 2, 1), ("b", 5, 2), ("a", 7, 3)])
 
@@ -105,7 +106,8 @@ def test_near_join_misses_no_pair_within_two_edits(spark, draw):
 
 def test_the_two_ways_of_resolving_names(spark):
     listed = [("US Port", 9, 1), ("US Port B", 2, 2), ("Étoile Nord", 3, 3), ("US Port", 1, 4)]
-    directory = name_directory(frame(spark, "n string, id bigint, line int", listed), "n", "id", "line")
+    entries = frame(spark, "club string, id bigint, line int", listed)
+    directory = name_directory(entries, "club", "id", "line")
     aliases = frame(spark, "alias_name string, canonical string", [("Star", "Étoile Nord")])
     expected = {
         "US Port B": [("exact", 2), ("exact", 2)],
@@ -187,8 +189,8 @@ def test_consecutive_runs_do_not_depend_on_where_a_key_is_cut(spark, draw, part)
     assert_rows(consecutive_runs(table, "key", "at", ["value"], F.expr(part)), expected)
 
 
-@pytest.mark.parametrize("parts", ["1", "40"])
-def test_longest_runs_are_stitched_across_tasks(spark, draw, as_if_large, parts):
+@pytest.mark.parametrize("rows_per_part", [1, 7, 1000])
+def test_longest_runs_are_stitched_across_tasks(spark, draw, as_if_large, rows_per_part):
     flags = {
         "mostly": draw.choices([True, False], [15, 1], k=150),
         "mixed": draw.choices([True, False], k=60),
@@ -197,11 +199,10 @@ def test_longest_runs_are_stitched_across_tasks(spark, draw, as_if_large, parts)
     }
     expected = []
     for key, history in flags.items():
-        runs = [[at for at, _ in run] for on, run in groupby(enumerate(history), lambda x: x[1]) if on]
+        runs = [list(run) for on, run in groupby(range(len(history)), history.__getitem__) if on]
         best = max(runs, key=len, default=[])
         ends = (best[0], best[-1]) if best else (None, None)
         expected.append((key, "on", len(history), len(best), *ends))
     rows = [(key, at, on) for key, history in flags.items() for at, on in enumerate(history)]
     table = frame(spark, "key string, at int, flag boolean", rows)
-    with settings(spark, {"spark.sql.shuffle.partitions": parts}):
-        assert_rows(longest_runs(table, "key", ["at"], {"on": F.col("flag")}), expected)
+    assert_rows(longest_runs(table, "key", ["at"], {"on": F.col("flag")}, rows_per_part), expected)

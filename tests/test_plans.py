@@ -10,7 +10,8 @@ from tests.support import JOBS, executed_plan
 
 
 def test_standings_take_one_pruned_scan_and_one_shuffle(spark, data_root):
-    plan = executed_plan(team_season_stats(read_table(spark, f"{data_root}/sf0.001", "match_facts")))
+    fact = read_table(spark, f"{data_root}/sf0.001", "match_facts")
+    plan = executed_plan(team_season_stats(fact))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
     assert "PushedFilters: [IsNotNull(season_id)" in plan and "venue" not in plan
     assert "partial_sum" in plan

@@ -20,7 +20,10 @@ def family(spark, parents, children):
     return [
         DatabaseTable("Parents", frame(spark, "id bigint, name string", parents), ["id"]),
         DatabaseTable(
-            "Children", frame(spark, "id string, parent bigint", children), ["id"], {"parent": "Parents"}
+            "Children",
+            frame(spark, "id string, parent bigint", children),
+            key=["id"],
+            foreign_keys={"parent": "Parents"},
         ),
     ]
 
@@ -67,7 +70,7 @@ def test_held_back_rows_keep_their_reason_and_a_rerun_replaces(spark, database,
         [(2, "blank_name"), (3, "repeated_id"), (4, "unknown_id"), (5, "name_too_long")],
     )
     assert_rows(
-        spark.read.parquet(f"{data_dir}/out/Held_Back_F_Match").select("id_match", "reason", "copies"),
+        spark.read.parquet(f"{data_dir}/out/Held_Back_F_Match")["id_match", "reason", "copies"],
         [
             ("m", "repeated_row", 2),
             ("dangling", "unpublished_reference", 1),

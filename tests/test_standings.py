@@ -44,5 +44,10 @@ def test_the_view_is_live_keeps_odd_keys_and_rounds_half_up(spark):
     fact.createOrReplaceTempView("some_matches")
     assert_rows(
         spark.sql("SELECT id_team, matches_total, goals_per_match FROM some_standings"),
-        [(A, 8, Decimal("0.13")), (-1, 8, Decimal("0.00")), (None, 1, None), (None, 1, Decimal("2.00"))],
+        [
+            (A, 8, Decimal("0.13")),
+            (-1, 8, Decimal("0.00")),
+            (None, 1, None),
+            (None, 1, Decimal("2.00")),
+        ],
     )

@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from matchloom.plans.export_load import run_load_warehouse_exports
 from matchloom.plans.dimensions import extend_team_dimension, run_extend_team_dimension
+from matchloom.plans.export_load import run_load_warehouse_exports
 from matchloom.plans.rosters import run_fact_roster
 from matchloom.plans.updates import rescrape_store, run_merge_match_updates
 from tests.support import assert_rows, input_frame, write_inputs
 
 
 def scraped(row_no, day, source_file="a.csv", **cells):
-    return {"row_no": row_no, "scraped_at": datetime(2020, 1, day), "source_file": source_file} | cells
+    return dict(row_no=row_no, scraped_at=datetime(2020, 1, day), source_file=source_file, **cells)
 
 
 def test_added_teams_are_reported_and_a_second_extension_adds_none(spark, tmp_path):
@@ -24,7 +24,7 @@ def test_added_teams_are_reported_and_a_second_extension_adds_none(spark, tmp_pa
 
 
 def test_rejected_roster_lines_name_the_ids_they_lack(spark, tmp_path):
-    sound = {"season": "2010/11", "team_name": "US Port", "player_name": "Ada", "position_name": "Back"}
+    sound = dict(season="2010/11", team_name="US Port", player_name="Ada", position_name="Back")
     lines = [
         sound | {"line_no": 1},
         sound | {"line_no": 2, "team_name": "Zeta"},
@@ -33,7 +33,8 @@ def test_rejected_roster_lines_name_the_ids_they_lack(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path, rosters=lines, teams=[(1, "US Port", 4)], seasons=[(1, 30, "2010-11")]
     )
-    assert_rows(run_fact_roster(spark, data_dir, f"{data_dir}/out"), [(30, 4, 1, 2010, None, 1, None)])
+    fact = run_fact_roster(spark, data_dir, f"{data_dir}/out")
+    assert_rows(fact, [(30, 4, 1, 2010, None, 1, None)])
     rejected = spark.read.parquet(f"{data_dir}/out/Rejected_Roster_Lines")
     expected = [(2, "id_team"), (3, "season_id,id_player,id_position")]
     assert_rows(rejected.select("line_no", "missing_ids"), expected)

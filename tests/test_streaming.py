@@ -10,7 +10,15 @@ from matchloom.sources.tables import INPUT_SCHEMAS
 from matchloom.sources.versioned import VersionedTable
 from matchloom.streaming.jobs import ArrivingFiles, LiveStandings
 from tests.odd_tables import odd_tables
-from tests.support import JOBS, assert_rows, input_frame, run_sql, stated_sql, write_files, write_inputs
+from tests.support import (
+    JOBS,
+    assert_rows,
+    input_frame,
+    run_sql,
+    stated_sql,
+    write_files,
+    write_inputs,
+)
 
 
 def test_corrections_replace_results_and_late_old_versions_do_not(spark, tmp_path):
@@ -28,7 +36,8 @@ def test_corrections_replace_results_and_late_old_versions_do_not(spark, tmp_pat
         feed = str(tmp_path / "feed")
         input_frame(spark, "match_rows", [row]).write.parquet(feed, mode="append")
         job = LiveStandings(spark, str(tmp_path / "job"))
-        job.start(spark.readStream.schema(INPUT_SCHEMAS["match_rows"]).parquet(feed)).awaitTermination()
+        stream = spark.readStream.schema(INPUT_SCHEMAS["match_rows"]).parquet(feed)
+        job.start(stream).awaitTermination()
         return job.result().select("team_name", "played", "points")
 
     assert_rows(deliver(1, 5, "2"), [("A", 1, 3), ("B", 1, 0)])
@@ -54,7 +63,7 @@ def test_files_landing_in_a_folder_are_ingested_once(spark, tmp_path):
 @pytest.mark.parametrize(
     "job_name", ["stream_live_standings", "stream_weekly_goals", "stream_unlisted_teams"]
 )
-def test_a_batch_that_stops_after_storing_is_not_counted_twice(spark, tmp_path, monkeypatch, job_name):
+def test_a_batch_that_stops_after_storing_counts_once(spark, tmp_path, monkeypatch, job_name):
     data_dir = write_inputs(tmp_path, **odd_tables(seed=2))
     apply = VersionedTable.apply
 
@@ -63,7 +72,7 @@ def test_a_batch_that_stops_after_storing_is_not_counted_twice(spark, tmp_path,
         if version == 1:
             raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(VersionedTable, "apply", apply_then_stop)
         JOBS[job_name](spark, data_dir, f"{data_dir}/job")
     result = JOBS[job_name](spark, data_dir, f"{data_dir}/job")

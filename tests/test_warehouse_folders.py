@@ -95,7 +95,7 @@ def test_a_built_warehouse_validates_and_loads(spark, built, tmp_path):
 
 
 def test_a_rerun_without_lists_replaces_all_earlier_output(spark, tmp_path):
-    earlier = {"D_Team/part-0.csv": "team_name,id_team\nGone,99\n", "D_Champions/part-0.csv": "a\n1\n"}
+    earlier = {"D_Team/part-0.csv": "team_name,id_team\nGone,99", "D_Champions/part-0.csv": "a\n1"}
     output = write_files(tmp_path / "out", earlier)
     source = write_files(tmp_path / "data", MATCH_FILES)
     assert main(["build", source, output, "--missing-score", "-1"]) == 0
