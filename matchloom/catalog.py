@@ -187,8 +187,21 @@ _CHAMPIONS_LIST = Table(
     ),
 )
 
-# The same tables, plus the summaries and lists that a build writes beside them.
+
+def _widened(name: str, *fields: Field) -> Table:
+    table = EXPORT_TABLES[name]
+    return Table(table.key, (*table.fields, *fields))
+
+
+# The same tables with the columns that this library adds, and its summaries and lists.
 WAREHOUSE_TABLES = EXPORT_TABLES | {
+    "D_Team": _widened("D_Team", Field("stadium_id")),
+    "F_Match": _widened(
+        "F_Match",
+        *(Field(name, "text", 255) for name in ("stage", "status", "regulation_time", "venue")),
+    ),
+    "F_Champions": _widened("F_Champions", Field("goal_winner"), Field("goal_runnerup")),
+    "F_Team_Player_Season": _widened("F_Team_Player_Season", Field("market_value")),
     "D_Team_Seasons": Table(("season_id", "id_team"), _TEAM_SEASON),
     "F_Team_Season": Table(
         ("season_id", "id_team"),

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matchloom.catalog import EXPORT_TABLES, WAREHOUSE_TABLES
 from matchloom.plans.export_load import load_exports
 from matchloom.plans.export_validation import read_exports, validate_folder
+from matchloom.plans.match_files import ReadOptions
+from matchloom.plans.publishing import publish_loaded_tables
 from matchloom.plans.warehouse import BuildOptions, build_from_folder
 from matchloom.registry import find_jobs
 from matchloom.session import start_session
+from matchloom.sources.database import Database
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.workspace import temporary_tables
 
@@ -24,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(argv)
     if options.command is None:
-        print("\n".join(sorted(find_jobs())))
+        for name, job in sorted(find_jobs().items()):
+            print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     spark = SparkSession.getActiveSession() or start_session()
     with temporary_tables(spark):
@@ -32,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
-    chosen = BuildOptions(options.missing_score, options.keep_stadium_ids, options.exact_headers)
+    reading = ReadOptions(options.exact_headers, options.ids_with_path)
+    chosen = BuildOptions(options.missing_score, options.keep_stadium_ids, reading)
     return _present(build_from_folder(spark, options.input, options.output, chosen), options)
 
 
@@ -43,8 +48,14 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    files, output = read_exports(spark, options.input), OutputFolder(spark, options.output)
-    return _present(load_exports(files, output, _CATALOGS[options.catalog]), options)
+    database = Database.from_settings(spark)
+    if options.publish and database is None:
+        raise SystemExit("--publish needs the setting spark.matchloom.database.url")
+    catalog, output = _CATALOGS[options.catalog], OutputFolder(spark, options.output)
+    report = load_exports(read_exports(spark, options.input), output, catalog)
+    if options.publish:
+        publish_loaded_tables(output, catalog, database)
+    return _present(report, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -67,7 +78,7 @@ def _present(result: DataFrame, options: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name the jobs that 'run' offers").set_defaults(command=None)
+    commands.add_parser("list", help="describe the jobs that 'run' offers").set_defaults(command=None)
 
     def add_command(name: str, command, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
@@ -82,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--missing-score", type=int, help="store this for a missing result")
     build.add_argument("--keep-stadium-ids", action="store_true", help="do not renumber grounds")
     build.add_argument("--exact-headers", action="store_true", help="match whole header names only")
+    build.add_argument("--ids-with-path", action="store_true", help="make made-up match ids unique")
 
     validate = add_command("validate", _validate, "check the headers of a warehouse's CSV files")
     load = add_command("load", _load, "load a warehouse's CSV files into typed Parquet tables")
@@ -89,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("input", help="a folder of CSV tables, or a tree of export folders")
         reader.add_argument("--catalog", choices=_CATALOGS, default="warehouse")
     load.add_argument("output", help="folder for the typed tables")
+    load.add_argument("--publish", action="store_true", help="also replace them in the database")
 
     run = add_command("run", _run, "run one job on a folder of Parquet input tables")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")

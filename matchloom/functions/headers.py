@@ -12,6 +12,10 @@ from matchloom.functions.constants import constant
 from matchloom.functions.text import stripped
 
 
+def lower_names(header: Column | str) -> Column:
+    return F.transform(header, lambda name: F.lower(name))
+
+
 def normalized_names(header: Column | str, separators: str = " .") -> Column:
     """Trim and lower-case each name, and turn each of ``separators`` into an underscore."""
     underscores = "_" * len(separators)

@@ -37,7 +37,7 @@ def with_place(rows: DataFrame, group: Sequence[str], score: Sequence[str]) -> D
     return lookup(rows, places, [*group, *score])
 
 
-def spread_of(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def dispersion(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Return each group's size, mean, population stddev, exact median and Gini coefficient."""
     counts = score_counts(rows, group, [value]).withColumnRenamed(value, "value")
     everyone = Window.partitionBy(*group)

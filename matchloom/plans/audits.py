@@ -210,29 +210,36 @@ def _read(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str,
 
 
 def run_audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the values that break a key or a unique name."""
     return audit_unique_keys(_read(spark, data_dir, UNIQUE_KEYS))
 
 
 def run_audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing values of each mandatory column."""
     return audit_not_null(_read(spark, data_dir, MANDATORY_COLUMNS))
 
 
 def run_audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that refer to nothing."""
     names = {name for key in FOREIGN_KEYS for name in (key.table, key.parent)}
     return audit_foreign_keys(_read(spark, data_dir, names))
 
 
 def run_audit_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the raw cells that do not fit their declared type."""
     return audit_types(_read(spark, data_dir, INTEGER_COLUMNS | MAX_LENGTHS))
 
 
 def run_audit_duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find fixtures scraped more than once, and whether the copies disagree."""
     return audit_duplicate_matches(read_table(spark, data_dir, "match_rows"))
 
 
 def run_profile_match_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how complete and readable each scraped field is."""
     return profile_match_nulls(read_table(spark, data_dir, "match_rows"))
 
 
 def run_audit_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loaded matches whose own columns contradict each other."""
     return audit_match_results(read_table(spark, data_dir, "match_facts"))

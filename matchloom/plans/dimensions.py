@@ -191,13 +191,17 @@ def scraped_kickoffs(match_rows: DataFrame) -> DataFrame:
 
 
 def run_dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the team dimension from the scraped names alone."""
     return dim_team(read_table(spark, data_dir, "match_rows")).members
 
 
 def run_extend_team_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the extended dimension as D_Team and its new members as Added_Teams."""
+    """Build the team dimension from the master list, plus the scraped teams it lacks.
+
+    Stores the dimension as D_Team and its new members as Added_Teams.
+    """
     output = OutputFolder(spark, output_dir)
     dimension = extend_team_dimension(*read_tables(spark, data_dir, "match_rows", "teams"))
     members = output.write("D_Team", dimension.members)
@@ -206,6 +210,7 @@ def run_extend_team_dimension(
 
 
 def run_dim_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the competition dimension from the folders of the scraped files."""
     return dim_competition(scraped_files(read_table(spark, data_dir, "match_rows")))
 
 
@@ -215,27 +220,35 @@ def run_dim_competition_from_master(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the season dimension from the names of the scraped files."""
     return dim_season(scraped_files(read_table(spark, data_dir, "match_rows")))
 
 
 def run_dim_season_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the season dimension from its master list."""
     return dim_season_from_master(read_table(spark, data_dir, "seasons"))
 
 
 def run_dim_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the stadium dimension from the scraped venues."""
     return dim_stadium(read_table(spark, data_dir, "match_rows"))
 
 
 def run_dim_stadium_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stadium dimension from its master list."""
     return dim_stadium_from_master(read_table(spark, data_dir, "stadiums"))
 
 
 def run_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the date dimension from the scraped kickoffs."""
     return dim_date(scraped_kickoffs(read_table(spark, data_dir, "match_rows")))
 
 
 def run_dim_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store D_City and D_Team, and return every team with its city."""
+    """Link every team to a city with coordinates.
+
+    Stores D_City and D_Team.
+    """
     output = OutputFolder(spark, output_dir)
     dimension = dim_city(*read_tables(spark, data_dir, "teams", "cities"))
     stored = output.write_all({"D_City": dimension.cities, "D_Team": dimension.teams})

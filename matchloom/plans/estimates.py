@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.keys import is_known
 from matchloom.functions.text import trimmed
+from matchloom.operators.reshape import union_all
 from matchloom.plans.rosters import dated_lines
 from matchloom.sources.tables import read_table
 from matchloom.sources.workspace import materialize
@@ -38,11 +39,11 @@ def approx_season_cardinalities(fact: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), *(sketch.alias(name) for name, sketch in sketches.items())
     )
     total = seasons.agg(
-        F.lit(None).alias("season_id"),
+        F.lit(True).alias("is_total"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         *(F.hll_union_agg(name).alias(name) for name in sketches),
     )
-    rows = seasons.withColumn("is_total", F.lit(False)).union(total.select("*", F.lit(True)))
+    rows = union_all([seasons.withColumn("is_total", F.lit(False)), total])
     estimates = (F.hll_sketch_estimate(name).alias(name) for name in sketches)
     return rows.select("is_total", "season_id", "n_rows", *estimates)
 
@@ -76,12 +77,15 @@ def approx_frequent_team_names(match_rows: DataFrame, min_share: float = 0.00015
 
 
 def run_approx_season_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct matches, teams and pairings per season and overall."""
     return approx_season_cardinalities(read_table(spark, data_dir, "match_facts"))
 
 
 def run_approx_market_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the spread of market values per season and position."""
     return approx_market_value_quantiles(read_table(spark, data_dir, "rosters"))
 
 
 def run_approx_frequent_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the raw spellings that dominate the feed, which are most worth curating."""
     return approx_frequent_team_names(read_table(spark, data_dir, "match_rows"))

@@ -184,5 +184,9 @@ def _typed(rows: DataFrame, name: str, table: Table) -> DataFrame:
 def run_load_warehouse_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Load the exported CSVs into typed tables, and count each verdict.
+
+    Stores every declared table, and Rejected_Rows.
+    """
     files = exported_files(read_table(spark, data_dir, "export_files"))
     return load_exports(files, OutputFolder(spark, output_dir))

@@ -136,4 +136,8 @@ def run_route_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_export_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the header of each exported CSV against its declared table.
+
+    ``validate_folder`` does the same for real folders, and also tells whether any file failed.
+    """
     return validate_exports(exported_files(read_table(spark, data_dir, "export_files"))).report

@@ -67,6 +67,7 @@ def counted_titles(honours: DataFrame, teams: DataFrame, aliases: DataFrame) ->
 
 def title_counts(honours: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Count each club's titles and second places by competition and era."""
+    key = ["id_team", "competition", "era"]
     places = counted_titles(honours, teams, aliases).select(
         "competition",
         era(F.col("start_year")).alias("era"),
@@ -74,7 +75,7 @@ def title_counts(honours: DataFrame, teams: DataFrame, aliases: DataFrame) -> Da
     )
     counts = (
         places.where(is_known("id_team"))
-        .groupBy("id_team", "competition", "era")
+        .groupBy(*key)
         .agg(
             F.count("won_in").alias("titles"),
             F.count_if(F.isnull("won_in")).alias("second_places"),
@@ -82,8 +83,9 @@ def title_counts(honours: DataFrame, teams: DataFrame, aliases: DataFrame) -> Da
             F.max("won_in").alias("last_title"),
         )
     )
-    named = counts.join(listed_team_names(teams), "id_team", "left")
-    return named.select(*counts.columns[:3], "team_name", *counts.columns[3:])
+    return counts.join(listed_team_names(teams), "id_team", "left").select(
+        *key, "team_name", "titles", "second_places", "first_title", "last_title"
+    )
 
 
 def title_runs(honours: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -145,8 +147,8 @@ def reconcile_cup_finals(
         .when(F.expr("unanimous AND won_by = winner_id"), "confirmed")
         .otherwise("contradicted")
     )
-    checked = claims.join(finals, ["season_id", "finalists"], "left")
-    return lookup(checked, loaded, "season_id").select(
+    checked = lookup(claims, finals, ["season_id", "finalists"])
+    return lookup(checked, loaded, "season_id", keys_like=claims).select(
         "line_no",
         "season_id",
         "winner_id",
@@ -182,18 +184,21 @@ def _with_clubs(lines: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataF
 def run_fact_champions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return F_Champions."""
+    """Build the champions fact from the rolls of winners, stored as F_Champions."""
     champions = fact_champions(*read_tables(spark, data_dir, *_INPUTS, "seasons"))
     return OutputFolder(spark, output_dir).write("F_Champions", champions)
 
 
 def run_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each club's titles and second places by competition and era."""
     return title_counts(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def run_title_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of consecutive titles in each roll of winners."""
     return title_runs(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def run_reconcile_cup_finals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the rolls' cup winners against the recorded finals."""
     return reconcile_cup_finals(*read_tables(spark, data_dir, *_INPUTS, "seasons", "match_facts"))

@@ -8,7 +8,7 @@ from matchloom.functions.results import RESULT_TOTALS, is_played, result_totals
 from matchloom.functions.seasons import LEAGUE
 from matchloom.functions.text import trimmed
 from matchloom.operators.lookup import lookup
-from matchloom.operators.ranking import spread_of
+from matchloom.operators.ranking import dispersion
 from matchloom.plans.dimensions import first_listed, team_cities
 from matchloom.plans.team_reports import played_sides
 from matchloom.sources.tables import read_table, read_tables
@@ -62,7 +62,7 @@ def competitive_balance(fact: DataFrame) -> DataFrame:
     """Measure how evenly each league season's teams are matched, by their points per match."""
     sides = played_sides(fact, LEAGUE).groupBy("season_id", "id_team")
     rates = sides.agg(F.avg("points").alias("rate"))
-    return spread_of(rates, ["season_id"], "rate").toDF(
+    return dispersion(rates, ["season_id"], "rate").toDF(
         "season_id", "n_teams", "mean_rate", "stddev_rate", "median_rate", "gini"
     )
 
@@ -100,17 +100,21 @@ def _season_labels(seasons: DataFrame) -> DataFrame:
 
 
 def run_scoring_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report shares of outcomes and goals per match by season and competition."""
     return scoring_patterns(*read_tables(spark, data_dir, "match_facts", "seasons"))
 
 
 def run_results_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precompute dashboard totals by season, competition and home city."""
     return results_cube(*read_tables(spark, data_dir, "match_facts", "seasons", "teams"))
 
 
 def run_competitive_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how evenly matched each league season was."""
     return competitive_balance(read_table(spark, data_dir, "match_facts"))
 
 
 def run_results_by_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how home advantage changes with the distance travelled."""
     tables = read_tables(spark, data_dir, "match_facts", "teams", "cities")
     return results_by_travel_distance(*tables)

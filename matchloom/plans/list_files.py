@@ -1,56 +1,35 @@
-"""Reading hand-kept CSV lists, whatever their headers: master lists and rolls of winners."""
+"""Reading the districts' hand-kept club lists and rolls of winners, whatever their headers."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.constants import constant
-from matchloom.functions.headers import column_positions, normalized_names
+from matchloom.functions.headers import column_positions, lower_names, normalized_names
 from matchloom.functions.keys import or_null
 from matchloom.functions.numbers import truncated_int
 from matchloom.functions.seasons import CUP, LEAGUE, SUPER_CUP
 from matchloom.functions.text import captured
 from matchloom.operators.numbering import number_within
-from matchloom.operators.reshape import union_all, with_columns_once
-from matchloom.plans.scorers import ALL_TIME, BY_SEASON
+from matchloom.operators.reshape import with_columns_once
 from matchloom.sources.csv_files import (
     ACCEPTED,
     conform_rows,
     data_rows,
-    file_rows,
     parse_files,
     rejected_files,
     utf8_only,
 )
-from matchloom.sources.folders import read_optional_file
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_table
 from matchloom.sources.workspace import materialize
 
-# Each list's fields, with the lower-cased header names that may feed them, best first.
+# A club list's fields, with the lower-cased header names that may feed them, best first.
 TEAM_FIELDS = {
     "team_name": ("team", "team_name", "name"),
     "id_team": ("id_team", "team_id", "id"),
     "location": ("location", "city", "ville"),
     "stadium_id": ("stadium_id", "stade_id", "stadium"),
 }
-COMPETITION_FIELDS = {"competition": ("competition", "name")}
-SEASON_FIELDS = {"season_id": ("season_id", "id_season", "id"), "season": ("season", "season_name")}
-STADIUM_FIELDS = {
-    "stadium_name": ("stadium_name", "stadium", "venue", "name"),
-    "id_stadium": ("id_stadium", "stadium_id"),
-}
-SCORER_FIELDS = {
-    "player_name": ("name", "player_name"),
-    "goals": ("goals", "goal_count"),
-    "team": ("team", "team_name"),
-    "id_team": ("id_team", "team_id"),
-    "season": ("season", "season_name"),
-    "season_id": ("season_id", "id_season"),
-}
-ALIAS_FIELDS = {"alias_name": ("alias_name", "alias"), "canonical": ("canonical",)}
 
 # A roll's fields, each fed by the leftmost column with exactly one of these names.
 HONOURS_FIELDS = {
@@ -66,28 +45,14 @@ HONOURS_FIELDS = {
 _ROLL_PATH = rf"/data/champions/({LEAGUE}|{CUP}|{SUPER_CUP})_champions\.csv\z"
 
 
-@dataclass(frozen=True)
-class MasterLists:
-    """The optional inputs of a warehouse build, shaped like the input tables of these names."""
-
-    teams: DataFrame | None = None
-    team_aliases: DataFrame | None = None
-    seasons: DataFrame | None = None
-    stadiums: DataFrame | None = None
-    competitions: DataFrame | None = None
-    scorers: DataFrame | None = None
-    honours: DataFrame | None = None
-
-
 def conform_team_files(files: DataFrame) -> DataFrame:
     """Turn club lists into each file's distinct team rows, with the line_no of their first line.
 
     A list with an id column keeps its ids. One without has its names numbered in order of first
     appearance, and no other attributes. Unreadable files and nameless lines are skipped.
     """
-    names = F.transform("header", lambda name: F.lower(name))
-    parsed = utf8_only(parse_files(files))
-    parsed = with_columns_once(parsed, found=column_positions(names, TEAM_FIELDS.values()))
+    found = column_positions(lower_names("header"), TEAM_FIELDS.values())
+    parsed = with_columns_once(utf8_only(parse_files(files)), found=found)
     # The name falls back to the first column, and gives way where it would be the id column.
     name_at = F.coalesce(F.col("found")[0], F.lit(1))
     gives_way = (name_at == F.col("found")[1]) & (F.size("header") > 1)
@@ -100,7 +65,10 @@ def conform_team_files(files: DataFrame) -> DataFrame:
         id_team=truncated_int("id_team").cast("bigint"),
         stadium_id=or_null(truncated_int("stadium_id")).cast("bigint"),
     )
-    attributes = (F.when(F.col("has_ids"), F.col(name)).alias(name) for name in [*TEAM_FIELDS][1:])
+    attributes = (
+        F.when(F.col("has_ids"), F.col(name)).alias(name)
+        for name in ("id_team", "location", "stadium_id")
+    )
     teams = lines.groupBy("file_path", "has_ids", "team_name", *attributes)
     teams = materialize(teams.agg(F.min("row_index").alias("line_no")), "team-lists")
     numbered = number_within(teams.where("NOT has_ids"), "file_path", "id_team", ["line_no"])
@@ -121,7 +89,7 @@ def read_honours_files(files: DataFrame) -> DataFrame:
         parsed.replace("long_row", ACCEPTED, "verdict"), names=normalized_names("header", "")
     )
 
-    def leftmost(wanted):
+    def leftmost(wanted: Column) -> Column:
         fits = F.transform("names", lambda name: F.array_contains(wanted, name))
         return F.nullif(F.array_position(fits, True), F.lit(0)).cast("int")
 
@@ -130,80 +98,8 @@ def read_honours_files(files: DataFrame) -> DataFrame:
     return rows.select("file_path", "verdict", "row_index", "competition", *HONOURS_FIELDS)
 
 
-def read_list_file(
-    file: DataFrame, fields: Mapping[str, Sequence[str]], first_column_as: str | None = None
-) -> DataFrame:
-    """Read a one-file table as text columns with a line_no, renaming those that feed ``fields``.
-
-    Other columns keep their names, and a field that nothing feeds is left out, except that the
-    field ``first_column_as`` then takes the first column. Unlike a scraped file, an unreadable
-    list is an error: going on without it would silently change every id.
-    """
-    parsed = materialize(utf8_only(parse_files(file)), "list-file")
-    found = column_positions(F.transform("header", lambda name: F.lower(name)), fields.values())
-    about = parsed.select("file_path", "verdict", "header", found.alias("found")).first()
-    if about.verdict != ACCEPTED:
-        raise ValueError(f"cannot read the list {about.file_path}: {about.verdict}")
-    sources = {field: at for field, at in zip(fields, about.found) if at}
-    if first_column_as:
-        sources.setdefault(first_column_as, 1)
-    for at, name in enumerate(about.header, start=1):
-        if at not in sources.values():
-            taken = {"", "line_no", *map(str.lower, sources)}
-            sources[f"column_{at}" if name.lower() in taken else name] = at
-    cells = (
-        F.nullif(F.get("cells", at - 1), F.lit("")).alias(name) for name, at in sources.items()
-    )
-    return data_rows(file_rows(parsed)).select(F.col("row_index").alias("line_no"), *cells)
-
-
-def read_master_lists(spark: SparkSession, folder: str) -> MasterLists:
-    """Read whichever lists ``folder`` holds.
-
-    Their names are D_Team.csv, Team_Aliases.csv, D_Season.csv, D_Stadium.csv, D_Competition.csv,
-    D_TopScorers_AllTime.csv, D_TopScorers_By_Season.csv and D_Champions.csv.
-    """
-
-    def read(name: str, fields: Mapping[str, Sequence[str]], **options: str) -> DataFrame | None:
-        file = read_optional_file(spark, f"{folder}/{name}.csv")
-        return None if file is None else read_list_file(file, fields, **options)
-
-    teams = None
-    if read("D_Team", TEAM_FIELDS) is not None:
-        teams = conform_team_files(read_optional_file(spark, f"{folder}/D_Team.csv"))
-    seasons = read("D_Season", SEASON_FIELDS)
-    if seasons is not None and not set(SEASON_FIELDS) <= set(seasons.columns):
-        seasons = None
-    scorer_lists = [
-        _with_fields(lines, SCORER_FIELDS, "id_team").select(
-            "line_no", F.lit(list_name).alias("list_name"), *SCORER_FIELDS
-        )
-        for list_name, name in ((ALL_TIME, "AllTime"), (BY_SEASON, "By_Season"))
-        if (lines := read(f"D_TopScorers_{name}", SCORER_FIELDS)) is not None
-    ]
-    stadiums = read("D_Stadium", STADIUM_FIELDS, first_column_as="stadium_name")
-    honours = read("D_Champions", {})
-    return MasterLists(
-        teams=teams,
-        team_aliases=_with_fields(read("Team_Aliases", ALIAS_FIELDS), ALIAS_FIELDS),
-        seasons=_with_fields(seasons, SEASON_FIELDS, "season_id"),
-        stadiums=_with_fields(stadiums, STADIUM_FIELDS, "id_stadium"),
-        competitions=read("D_Competition", COMPETITION_FIELDS, first_column_as="competition"),
-        scorers=union_all(scorer_lists) if scorer_lists else None,
-        honours=None if honours is None else honours.drop("line_no"),
-    )
-
-
-def _with_fields(lines: DataFrame | None, fields: Mapping, *ids: str) -> DataFrame | None:
-    """Add the fields that a list lacks as nulls, and read its ``ids`` as numbers."""
-    if lines is None:
-        return None
-    absent = {name: F.lit(None).cast("string") for name in fields if name not in lines.columns}
-    numbers = {name: truncated_int(name).cast("bigint") for name in ids}
-    return lines.withColumns(absent).withColumns(numbers)
-
-
 def run_conform_team_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each district's club list into team dimension rows."""
     files = read_table(spark, data_dir, "export_files")
     lists = files.where(F.col("file_path").endswith("/data/D_Team.csv"))
     return conform_team_files(lists).drop("line_no")
@@ -212,7 +108,10 @@ def run_conform_team_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_honours_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Return the lines of all rolls, and store the skipped files as Rejected_Files."""
+    """Read the districts' rolls of winners into one table.
+
+    Stores the skipped files as Rejected_Files.
+    """
     rows = materialize(read_honours_files(read_table(spark, data_dir, "export_files")), "rolls")
     OutputFolder(spark, output_dir).write("Rejected_Files", rejected_files(rows))
     return data_rows(rows)

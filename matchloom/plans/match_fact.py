@@ -103,7 +103,10 @@ def _home_grounds(match_rows: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def run_fact_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store F_Match of the scraped rows, with -1 for a missing score, and its dimensions."""
+    """Build the match fact from the scraped rows, with -1 for a missing score.
+
+    Stores F_Match and the dimensions that it numbers itself: D_Team, D_Date and D_Competition.
+    """
     match_rows, teams, seasons = read_tables(spark, data_dir, "match_rows", "teams", "seasons")
     built = run_together(
         spark,
@@ -122,4 +125,5 @@ def run_fact_match(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def run_enrich_match_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each scraped match its real stadium and a numeric capacity."""
     return enrich_match_stadium(*read_tables(spark, data_dir, "match_rows", "stadiums", "teams"))

@@ -1,5 +1,6 @@
 """Ingesting scraped match files whose headers and encodings drift from file to file."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,14 @@ NULL_WORDS = ("NA", "N/A", "NULL", "null", "NaN")
 IGNORED = "ignored"
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    # Whether a header name must equal one of a field's names, rather than merely contain one.
+    exact_headers: bool = False
+    # Whether the ids made up for a file without ids start with its path, which makes them unique.
+    ids_with_path: bool = False
+
+
 class Ingest(NamedTuple):
     """The staged matches of a set of files, and which of the files were skipped or read."""
 
@@ -100,20 +109,20 @@ def header_drift_report(files: DataFrame) -> DataFrame:
     return layouts.withColumn("unmapped_targets", listed).drop("names")
 
 
-def read_match_files(files: DataFrame, exact_only: bool = False) -> DataFrame:
+def read_match_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
     """Stage the rows of a batch or stream of files in one pass, each file by its own header.
 
     Every row has its file's verdict; a file without usable rows leaves one with a null row_index.
-    A file without an id column takes its row_index as id_match, which then restarts per file.
-    ``exact_only`` stops a field from taking a column that merely contains a candidate name.
+    A file without an id column takes its row_index as id_match.
     """
-    positions = column_positions("names", MATCH_FIELDS.values(), exact_only)
+    positions = column_positions("names", MATCH_FIELDS.values(), options.exact_headers)
     fields = list(MATCH_FIELDS)
     parsed = with_path_fields(_parse(files), "file_path")
     rows = conform_rows(parsed, fields, positions, "competition", "season", null_words=NULL_WORDS)
     has_id = F.col("positions")[fields.index("id_match")].isNotNull()
+    made_from = ["file_path", "row_index"] if options.ids_with_path else ["row_index"]
     typed = {
-        "id_match": F.when(has_id, F.col("id_match")).otherwise(F.col("row_index").cast("string")),
+        "id_match": F.when(has_id, F.col("id_match")).otherwise(F.concat_ws("#", *made_from)),
         "result_home": truncated_int("result_home"),
         "result_away": truncated_int("result_away"),
         "kickoff": parse_kickoff("date_raw"),
@@ -134,9 +143,9 @@ def split_ingest(rows: DataFrame) -> Ingest:
     )
 
 
-def ingest_match_files(files: DataFrame, exact_only: bool = False) -> Ingest:
+def ingest_match_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> Ingest:
     """Read a file table into one typed staging table with lineage, skipping unreadable files."""
-    return split_ingest(materialize(read_match_files(files, exact_only), "ingest"))
+    return split_ingest(materialize(read_match_files(files, options), "ingest"))
 
 
 def unite_match_files(files: DataFrame) -> DataFrame:
@@ -191,21 +200,27 @@ def _targets() -> Column:
 
 
 def run_match_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed match files, and why any of them would be skipped."""
     return match_file_manifest(read_table(spark, data_dir, "match_files"))
 
 
 def run_map_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which column of each match file feeds each staging field."""
     return map_match_headers(read_table(spark, data_dir, "match_files"))
 
 
 def run_header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the header layouts in use, to notice when a scraper changes."""
     return header_drift_report(read_table(spark, data_dir, "match_files"))
 
 
 def run_ingest_match_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Return the staged matches, and store the skipped files as Rejected_Files."""
+    """Read all match files into one typed staging table.
+
+    Stores the skipped files as Rejected_Files.
+    """
     ingest = ingest_match_files(read_table(spark, data_dir, "match_files"))
     OutputFolder(spark, output_dir).write("Rejected_Files", ingest.rejected)
     return ingest.matches
@@ -214,6 +229,9 @@ def run_ingest_match_files(
 def run_union_match_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all files' rows as United_Matches and return the profile of its columns."""
+    """Profile every column of the match files, also those that staging drops.
+
+    Stores all files' rows as United_Matches.
+    """
     united = unite_match_files(read_table(spark, data_dir, "match_files"))
     return profile_united_columns(OutputFolder(spark, output_dir).write("United_Matches", united))

@@ -14,7 +14,6 @@ from matchloom.functions.results import is_played
 from matchloom.functions.text import folded
 from matchloom.operators.linear_system import NODES_PER_BLOCK, solve
 from matchloom.operators.lookup import lookup, lookup_each
-from matchloom.operators.skew import spread
 from matchloom.plans.rosters import age_at_season_start, dated_lines
 from matchloom.plans.standings import team_sides
 from matchloom.plans.team_reports import team_match_statistics
@@ -131,7 +130,7 @@ def estimate_market_values(rosters: DataFrame, train_before: int = 2011) -> Data
     and player. An effect is the mean of what the earlier ones leave unexplained, drawn towards 0
     where it rests on few rows; something never seen has no effect.
     """
-    lines = dated_lines(spread(rosters, "line_no")).select(
+    lines = dated_lines(rosters).select(
         "line_no",
         "start_year",
         F.ln("market_value").alias("log_value"),
@@ -211,16 +210,20 @@ def _assign_styles(points: DataFrame, n_styles: int) -> DataFrame:
 
 
 def run_team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each team per season, allowing for the strength of its opponents."""
     return team_strength_ratings(read_table(spark, data_dir, "match_facts"))
 
 
 def run_predict_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast later pairings from earlier results."""
     return predict_match_outcomes(read_table(spark, data_dir, "match_facts"))
 
 
 def run_estimate_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate missing market values, and those of the newest seasons as a check."""
     return estimate_market_values(read_table(spark, data_dir, "rosters"))
 
 
 def run_cluster_playing_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the teams into four playing styles by their match statistics."""
     return cluster_playing_styles(read_table(spark, data_dir, "match_rows"))

@@ -216,15 +216,20 @@ def read_roster_tables(spark: SparkSession, data_dir: str) -> RosterTables:
 
 
 def run_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the player dimension from the squad lists."""
     return dim_player(read_table(spark, data_dir, "rosters"))
 
 
 def run_dim_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the position dimension from the squad lists."""
     return dim_position(read_table(spark, data_dir, "rosters"))
 
 
 def run_fact_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store D_Player, D_Position, F_Team_Player_Season and the rejected lines."""
+    """Build the fact of who played for which club in which season.
+
+    Stores D_Player, D_Position, F_Team_Player_Season and Rejected_Roster_Lines.
+    """
     built = read_roster_tables(spark, data_dir)
     tables = {
         "D_Player": built.players,
@@ -236,17 +241,21 @@ def run_fact_roster(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def run_market_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each club's squad size and value from season to season."""
     return market_value_trend(read_roster_tables(spark, data_dir).fact)
 
 
 def run_player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each player's seasons, clubs and peak value."""
     built = read_roster_tables(spark, data_dir)
     return player_careers(materialize(built.fact, "roster-fact"), built.players)
 
 
 def run_player_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the flow of players and value between clubs."""
     return player_moves(read_roster_tables(spark, data_dir).fact)
 
 
 def run_squad_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each season's players by position, nationality and age."""
     return squad_profile(read_table(spark, data_dir, "rosters"))

@@ -79,11 +79,13 @@ def audit_scorer_team_ids(scorers: DataFrame, teams: DataFrame, aliases: DataFra
 
 def link_scorers_to_players(scorers: DataFrame, players: DataFrame) -> DataFrame:
     """Give each line the id of the one player with its folded name; namesakes stay unlinked."""
-    return _with_players(scorers, players).selectExpr(
+    found = F.col("n_candidates")
+    outcome = F.when(found == 1, "linked").when(found > 1, "ambiguous").otherwise("unmatched")
+    return _with_players(scorers, players).select(
         "line_no",
-        f"if(n = 1, id_player, {UNKNOWN_ID}) AS id_player",
-        "coalesce(n, 0) AS n_candidates",
-        "CASE WHEN n = 1 THEN 'linked' WHEN n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS outcome",
+        or_unknown(F.when(found == 1, F.col("id_player"))).alias("id_player"),
+        F.coalesce(found, F.lit(0)).alias("n_candidates"),
+        outcome.alias("outcome"),
     )
 
 
@@ -94,7 +96,7 @@ def fact_top_scorers(scorers: DataFrame, players: DataFrame) -> DataFrame:
     the per-season list, a known season are left out. Of repeated lines the most goals count.
     """
     by_season = F.col("list_name") == BY_SEASON
-    lines = _with_players(scorers, players).where("n = 1")
+    lines = _with_players(scorers, players).where("n_candidates = 1")
     lines = lines.select(
         "list_name",
         F.when(by_season, truncated_int("season_id")).cast("bigint").alias("season_id"),
@@ -107,11 +109,11 @@ def fact_top_scorers(scorers: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _with_players(scorers: DataFrame, players: DataFrame) -> DataFrame:
-    """Add the number n of players with each line's folded name, and the least id_player."""
+    """Add the n_candidates players with each line's folded name, and their least id_player."""
     namesakes = (
         players.withColumn("name_key", folded("player_name"))
         .groupBy("name_key")
-        .agg(F.count("*").alias("n"), F.min("id_player").alias("id_player"))
+        .agg(F.count("*").alias("n_candidates"), F.min("id_player").alias("id_player"))
     )
     return lookup(scorers.withColumn("name_key", folded("player_name")), namesakes, "name_key")
 
@@ -139,13 +141,14 @@ def _clean(scorers: DataFrame, list_name: str, teams: DataFrame, aliases: DataFr
 
 
 def run_resolve_scorer_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each scorer's first club to the master list."""
     return resolve_scorer_clubs(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def run_top_scorers_all_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return D_TopScorers_AllTime."""
+    """Clean the all-time scorer list, stored as D_TopScorers_AllTime."""
     cleaned = top_scorers_all_time(*read_tables(spark, data_dir, *_INPUTS))
     return OutputFolder(spark, output_dir).write("D_TopScorers_AllTime", cleaned)
 
@@ -153,20 +156,23 @@ def run_top_scorers_all_time(
 def run_top_scorers_by_season(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return D_TopScorers_By_Season."""
+    """Clean the per-season scorer list, stored as D_TopScorers_By_Season."""
     cleaned = top_scorers_by_season(*read_tables(spark, data_dir, *_INPUTS))
     return OutputFolder(spark, output_dir).write("D_TopScorers_By_Season", cleaned)
 
 
 def run_season_scorer_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten leading scorers of each season."""
     return season_scorer_leaders(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def run_audit_scorer_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the team ids that the scorer lists supply."""
     return audit_scorer_team_ids(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def run_link_scorers_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each listed scorer among the players of the squad lists."""
     scorers, rosters = read_tables(spark, data_dir, "scorers", "rosters")
     return link_scorers_to_players(scorers, dim_player(rosters))
 
@@ -174,7 +180,10 @@ def run_link_scorers_to_players(spark: SparkSession, data_dir: str) -> DataFrame
 def run_fact_top_scorers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store F_TopScorers_AllTime and F_TopScorers_By_Season, and return both as one table."""
+    """Key the goals of both scorer lists by player.
+
+    Stores them apart, as F_TopScorers_AllTime and F_TopScorers_By_Season.
+    """
     scorers, rosters = read_tables(spark, data_dir, "scorers", "rosters")
     fact = materialize(fact_top_scorers(scorers, dim_player(rosters)), "scorer-fact")
     tables = {

@@ -89,16 +89,20 @@ def season_attributes(*lists: DataFrame) -> DataFrame:
 
 
 def run_stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trim and type every scraped row, as the base of dimensions and facts."""
     return stage_matches(read_table(spark, data_dir, "match_rows"))
 
 
 def run_classify_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each scraped file's competition and season from its path."""
     return classify_source_files(read_table(spark, data_dir, "match_rows"))
 
 
 def run_parse_kickoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each scraped date text is read, and which cannot be."""
     return parse_kickoffs(read_table(spark, data_dir, "match_rows"))
 
 
 def run_season_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unify the spellings of seasons in the honours, rosters and scorer lists."""
     return season_attributes(*read_tables(spark, data_dir, "honours", "rosters", "scorers"))

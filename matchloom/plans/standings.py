@@ -51,8 +51,8 @@ def team_sides(fact: DataFrame) -> DataFrame:
 
 def match_sides(fact: DataFrame) -> DataFrame:
     """List each team's side of every match of a known season, the base of all team analysis."""
-    sides = team_sides(fact.where(is_known("season_id")))
-    return sides.select("id_match", "season_id", *sides.columns[len(fact.columns) :])
+    own = ["side", "id_team", "id_opponent", "goals_for", "goals_against", "outcome", "points"]
+    return team_sides(fact.where(is_known("season_id"))).select("id_match", "season_id", *own)
 
 
 def team_seasons(fact: DataFrame) -> DataFrame:
@@ -146,17 +146,19 @@ def _totals(per_win: int, per_draw: int) -> list[str]:
 
 
 def run_match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each match into a row per team, with outcome and points."""
     return match_sides(read_table(spark, data_dir, "match_facts"))
 
 
 def run_side_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each team's home and away records per season as separate rows."""
     return side_stats(read_table(spark, data_dir, "match_facts"))
 
 
 def run_team_seasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return D_Team_Seasons."""
+    """List the teams of each season, stored as D_Team_Seasons."""
     pairs = team_seasons(read_table(spark, data_dir, "match_facts"))
     return OutputFolder(spark, output_dir).write("D_Team_Seasons", pairs)
 
@@ -164,7 +166,7 @@ def run_team_seasons(
 def run_team_season_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return F_Team_Season."""
+    """Build every team's record in every season, stored as F_Team_Season."""
     standings = team_season_stats(read_table(spark, data_dir, "match_facts"))
     return OutputFolder(spark, output_dir).write("F_Team_Season", standings)
 

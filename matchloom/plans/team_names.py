@@ -164,20 +164,25 @@ def club_identity_clusters(teams: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def run_resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each scraped team name to the master list."""
     return resolve_team_names(*read_tables(spark, data_dir, "match_rows", "teams"))
 
 
 def run_ambiguous_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the clubs that an ambiguous scraped name could mean."""
     return ambiguous_name_candidates(*read_tables(spark, data_dir, "match_rows", "teams"))
 
 
 def run_suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a listed club for each misspelt name."""
     return suggest_team_aliases(*read_tables(spark, data_dir, "match_rows", "teams"))
 
 
 def run_follow_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each alias to a listed club, a dead end or a cycle."""
     return follow_alias_chains(*read_tables(spark, data_dir, "team_aliases", "teams"))
 
 
 def run_club_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all names of one club, to reveal clubs listed under several ids."""
     return club_identity_clusters(*read_tables(spark, data_dir, "teams", "team_aliases"))

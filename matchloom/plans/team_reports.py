@@ -40,9 +40,10 @@ def team_performance(fact: DataFrame, seasons: DataFrame, teams: DataFrame) -> D
     place_change and points_change compare with the team's previous season in that competition,
     going by start year and across any gap; a positive change is an improvement.
     """
+    key = ["competition", "season_id", "id_team"]
     records = (
         team_sides(fact.where(is_played()).dropna(subset="competition"))
-        .groupBy("competition", "season_id", "id_team")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("played"),
             F.sum("points").alias("points"),
@@ -56,10 +57,13 @@ def team_performance(fact: DataFrame, seasons: DataFrame, teams: DataFrame) -> D
     placed = with_place(dated, ["competition", "season_id"], ["points", "goals_diff", "goals_for"])
     career = Window.partitionBy("id_team", "competition").orderBy("start_year", "season_id")
     return placed.join(listed_team_names(teams), "id_team", "left").select(
-        *records.columns[:3],
+        *key,
         "team_name",
         "start_year",
-        *records.columns[3:],
+        "played",
+        "points",
+        "goals_for",
+        "goals_diff",
         "place",
         (F.lag("place").over(career) - F.col("place")).alias("place_change"),
         (F.col("points") - F.lag("points").over(career)).alias("points_change"),
@@ -104,8 +108,14 @@ def points_progression(fact: DataFrame, form_days: int = 5) -> DataFrame:
     so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = season.rowsBetween(1 - form_days, Window.currentRow)
     return days.select(
-        *days.columns[:-1],
-        *(F.sum(name).over(so_far).alias(f"{name}_to_date") for name in days.columns[3:]),
+        "season_id",
+        "id_team",
+        "match_day",
+        "played",
+        "points",
+        F.sum("played").over(so_far).alias("played_to_date"),
+        F.sum("points").over(so_far).alias("points_to_date"),
+        F.sum("goals_diff").over(so_far).alias("goals_diff_to_date"),
         F.sum("points").over(recent).alias("form_points"),
     )
 
@@ -210,30 +220,37 @@ def team_season_overview(
 
 
 def run_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the teams of each season and competition, with their change in place."""
     return team_performance(*read_tables(spark, data_dir, "match_facts", "seasons", "teams"))
 
 
 def run_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the all-time record of every two clubs that have met."""
     return head_to_head(read_table(spark, data_dir, "match_facts"))
 
 
 def run_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each team's league season day by day."""
     return points_progression(read_table(spark, data_dir, "match_facts"))
 
 
 def run_team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each club's longest winning, unbeaten and losing runs."""
     return team_streaks(read_table(spark, data_dir, "match_facts"))
 
 
 def run_cup_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each club went in each season's cup."""
     return cup_runs(read_table(spark, data_dir, "match_facts"))
 
 
 def run_team_match_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each team's possession, shots, corners and cards per season."""
     return team_match_statistics(read_table(spark, data_dir, "match_rows"))
 
 
 def run_team_season_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each club's points and titles with its squad's value, per season."""
     fact, seasons = read_tables(spark, data_dir, "match_facts", "seasons")
     rosters, titles = run_together(
         spark,

@@ -149,4 +149,5 @@ def run_reload_rescraped_files(
 
 
 def run_match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each match's history of statuses and scores from its scrapes."""
     return match_version_history(read_table(spark, data_dir, "match_rows"))

@@ -1,9 +1,10 @@
 """The whole build: from scraped match files and optional master lists to a CSV warehouse."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from matchloom.catalog import STANDINGS_MEASURES
 from matchloom.operators.lookup import lookup
 from matchloom.plans import dimensions
-from matchloom.plans.list_files import MasterLists, read_master_lists
+from matchloom.plans.master_lists import MasterLists, read_master_lists
 from matchloom.plans.match_fact import LEGACY_MISSING_SCORE, MatchDimensions, fact_match
-from matchloom.plans.match_files import ingest_match_files
+from matchloom.plans.match_files import ReadOptions, ingest_match_files
 from matchloom.plans.scorers import top_scorers_all_time, top_scorers_by_season
 from matchloom.plans.standings import team_season_stats
 from matchloom.session import run_together
@@ -28,7 +29,7 @@ _SCORER_TABLES = {
     "D_TopScorers_AllTime": top_scorers_all_time,
     "D_TopScorers_By_Season": top_scorers_by_season,
 }
-_OPTIONAL_TABLES = (*_SCORER_TABLES, "D_Champions")
+_OPTIONAL_TABLES = {*_SCORER_TABLES, "D_Champions"}
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,7 @@ class BuildOptions:
     missing_score: int | None = None
     # Whether listed grounds keep their ids, to which teams and matches refer, or are renumbered.
     keep_stadium_ids: bool = False
-    # Whether a header name must equal a known name, rather than merely contain one.
-    exact_headers: bool = False
+    reading: ReadOptions = ReadOptions()
 
 
 def build_warehouse(
@@ -54,10 +54,10 @@ def build_warehouse(
     written.
 
     Ids depend on the input alone and every table is replaced, so the build can simply be run
-    again after a stop.
+    again after a stop. A table that only an earlier build had the list for is emptied.
     """
     spark = files.sparkSession
-    ingest = ingest_match_files(files, options.exact_headers)
+    ingest = ingest_match_files(files, options.reading)
     for verdict, n_files in ingest.rejected.groupBy("verdict").count().collect():
         _LOG.warning("Skipping %d match file(s): %s", n_files, verdict)
     if ingest.accepted.isEmpty():
@@ -65,26 +65,12 @@ def build_warehouse(
         no_standings = team_season_stats(empty_table(spark, "match_facts"))
         return _labelled(no_standings, empty_table(spark, "seasons"), empty_table(spark, "teams"))
 
-    matches = ingest.matches.withColumnsRenamed(_AS_STAGED)
-    steps = _dimension_steps(matches, lists, options)
-    tables = dict(zip(steps, run_together(spark, *steps.values())))
-    teams, seasons = tables["D_Team"], tables["D_Season"]
-    season_ids = seasons if lists.seasons is None else dimensions.season_ids(lists.seasons)
-    dims = MatchDimensions(teams, tables["D_Date"], tables["D_Competition"], season_ids)
-    tables |= {
-        "D_Team": teams.members.select(*dimensions.TEAM_COLUMNS),
-        "D_Season": seasons.drop("first_file", "for_lookup"),
-        "D_Date": dims.dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time"),
-        "F_Match": fact_match(matches, dims, options.missing_score),
-        "Rejected_Files": ingest.rejected,
-    }
-    stored, _ = run_together(
-        spark,
-        lambda: output.write_all(tables, csv=True),
-        lambda: _write_side_tables(output, lists, teams),
-    )
+    tables, teams = warehouse_tables(ingest.matches.withColumnsRenamed(_AS_STAGED), lists, options)
+    stored = output.write_all({**tables, "Rejected_Files": ingest.rejected}, csv=True)
+    for name in _OPTIONAL_TABLES - tables.keys():
+        output.empty_csv(name)
     standings = output.write_csv("F_Team_Season", team_season_stats(stored["F_Match"]))
-    return _labelled(standings, seasons, teams.by_id)
+    return _labelled(standings, tables["D_Season"], teams.by_id)
 
 
 def build_from_folder(
@@ -96,6 +82,35 @@ def build_from_folder(
     return build_warehouse(files, OutputFolder(spark, output_dir), lists, options)
 
 
+def warehouse_tables(
+    matches: DataFrame, lists: MasterLists, options: BuildOptions
+) -> tuple[dict[str, DataFrame], dimensions.TeamDimension]:
+    """Return the match fact, the dimensions and the lists by table name, and the team lookups."""
+    spark = matches.sparkSession
+    steps = _dimension_steps(matches, lists, options)
+    if lists.teams is not None:
+        built = _run(spark, steps | _scorer_steps(lists, lists.teams))
+    else:
+        # The scorers' clubs can only be resolved once the teams have been derived.
+        built = _run(spark, steps)
+        derived = built["D_Team"].members.withColumn("line_no", F.col("id_team"))
+        built |= _run(spark, _scorer_steps(lists, derived))
+
+    teams, seasons, dates = built["D_Team"], built["D_Season"], built["D_Date"]
+    season_ids = seasons if lists.seasons is None else dimensions.season_ids(lists.seasons)
+    dims = MatchDimensions(teams, dates, built["D_Competition"], season_ids)
+    tables = {
+        "F_Match": fact_match(matches, dims, options.missing_score),
+        **built,
+        "D_Team": teams.members.select(*dimensions.TEAM_COLUMNS),
+        "D_Season": seasons.drop("first_file", "for_lookup"),
+        "D_Date": dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time"),
+    }
+    if lists.honours is not None:
+        tables["D_Champions"] = lists.honours
+    return tables, teams
+
+
 def _dimension_steps(
     matches: DataFrame, lists: MasterLists, options: BuildOptions
 ) -> dict[str, Callable]:
@@ -119,26 +134,18 @@ def _dimension_steps(
     return steps
 
 
-def _write_side_tables(
-    output: OutputFolder, lists: MasterLists, teams: dimensions.TeamDimension
-) -> None:
-    """Write the scorer and champion lists, and empty those that only an earlier build had."""
-    spark = output.spark
-    tables = {} if lists.honours is None else {"D_Champions": lists.honours}
-    if lists.scorers is not None:
-        derived = teams.members.withColumn("line_no", F.col("id_team"))
-        no_aliases = empty_table(spark, "team_aliases")
-        inputs = (
-            lists.scorers,
-            derived if lists.teams is None else lists.teams,
-            no_aliases if lists.team_aliases is None else lists.team_aliases,
-        )
-        steps = (partial(clean, *inputs) for clean in _SCORER_TABLES.values())
-        tables.update(zip(_SCORER_TABLES, run_together(spark, *steps)))
-    output.write_all(tables, csv=True)
-    for name in _OPTIONAL_TABLES:
-        if name not in tables:
-            output.empty_csv(name)
+def _scorer_steps(lists: MasterLists, teams: DataFrame) -> dict[str, Callable]:
+    if lists.scorers is None:
+        return {}
+    aliases = lists.team_aliases
+    if aliases is None:
+        aliases = empty_table(teams.sparkSession, "team_aliases")
+    inputs = (lists.scorers, teams, aliases)
+    return {name: partial(clean, *inputs) for name, clean in _SCORER_TABLES.items()}
+
+
+def _run(spark: SparkSession, steps: Mapping[str, Callable]) -> dict[str, Any]:
+    return dict(zip(steps, run_together(spark, *steps.values())))
 
 
 def _labelled(standings: DataFrame, seasons: DataFrame, teams: DataFrame) -> DataFrame:
@@ -150,7 +157,10 @@ def _labelled(standings: DataFrame, seasons: DataFrame, teams: DataFrame) -> Dat
 def run_build_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build from the match files alone. Missing scores are -1, so such a match counts as a draw."""
+    """Build the whole warehouse from the match files alone.
+
+    Missing scores are stored as -1, so an unplayed match counts as a draw.
+    """
     files = read_table(spark, data_dir, "match_files")
     output = OutputFolder(spark, output_dir)
     return build_warehouse(files, output, options=BuildOptions(LEGACY_MISSING_SCORE))
@@ -159,7 +169,10 @@ def run_build_warehouse(
 def run_build_warehouse_from_master_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build with whichever lists ``data_dir`` holds. Missing scores stay null."""
+    """Build the whole warehouse from the match files and whichever lists there are.
+
+    Missing scores stay null, so an unplayed match earns no point.
+    """
     names = ("teams", "team_aliases", "seasons", "stadiums", "scorers", "honours")
     lists = MasterLists(**{name: read_optional_table(spark, data_dir, name) for name in names})
     files = read_table(spark, data_dir, "match_files")

@@ -1,6 +1,6 @@
 """Replacing a set of related tables in a relational database, over JDBC."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -19,11 +19,12 @@ class _Dialect(NamedTuple):
     key_text: str
     timestamp: str
     rename: str
+    natural_case: Callable[[str], str] = str.lower
 
 
 # What differs between the supported databases, by JDBC subprotocol.
 _DIALECTS = {
-    "derby": _Dialect("CLOB", "VARCHAR(8000)", "TIMESTAMP", "RENAME TABLE {} TO {}"),
+    "derby": _Dialect("CLOB", "VARCHAR(8000)", "TIMESTAMP", "RENAME TABLE {} TO {}", str.upper),
     "postgresql": _Dialect("TEXT", "TEXT", "TIMESTAMP", "ALTER TABLE {} RENAME TO {}"),
     "sqlserver": _Dialect(
         "NVARCHAR(MAX)",
@@ -41,12 +42,12 @@ _SHUT_DOWN = "08006"
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Rows to publish, unique on ``key``. ``foreign_keys`` maps a column to the table it names."""
+    """Rows to publish, unique on ``key``. ``foreign_keys`` maps columns to the table they name."""
 
     name: str
     rows: DataFrame
     key: Sequence[str]
-    foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    foreign_keys: Mapping[tuple[str, ...], str] = field(default_factory=dict)
 
     @property
     def staging_name(self) -> str:
@@ -89,9 +90,9 @@ class Database:
         for table in tables:
             add = f"ALTER TABLE {table.name} ADD"
             statements.append(self._dialect().rename.format(table.staging_name, table.name))
-            statements.append(f"{add} PRIMARY KEY ({', '.join(table.key)})")
-            for column, parent in table.foreign_keys.items():
-                statements.append(f"{add} FOREIGN KEY ({column}) REFERENCES {parent}")
+            statements.append(f"{add} PRIMARY KEY ({self._quoted(*table.key)})")
+            for key, parent in table.foreign_keys.items():
+                statements.append(f"{add} FOREIGN KEY ({self._quoted(*key)}) REFERENCES {parent}")
         self.execute(*statements)
 
     def append(self, table_name: str, rows: DataFrame) -> None:
@@ -160,6 +161,10 @@ class Database:
                 return
         raise RuntimeError(f"{name} does not hold exactly the {n_rows} rows written to it")
 
+    def _quoted(self, *columns: str) -> str:
+        """List column names, quoted because some, such as year, are reserved words."""
+        return ", ".join(f'"{self._dialect().natural_case(name)}"' for name in columns)
+
     def _columns(self, table: DatabaseTable) -> str:
         dialect = self._dialect()
 
@@ -167,7 +172,8 @@ class Database:
             in_key = name in table.key
             text = dialect.key_text if in_key else dialect.text
             types = {"string": text, "timestamp_ntz": dialect.timestamp}
-            return f"{name} {types.get(spark_type, spark_type)}{' NOT NULL' if in_key else ''}"
+            declared = f"{self._quoted(name)} {types.get(spark_type, spark_type)}"
+            return f"{declared} NOT NULL" if in_key else declared
 
         return ", ".join(column(name, spark_type) for name, spark_type in table.rows.dtypes)
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchloom.session import run_together
@@ -46,6 +47,9 @@ class OutputFolder:
         rows.write.mode("overwrite").parquet(self.table_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_path(name))
+
     def write_all(self, tables: Mapping[str, DataFrame], csv: bool = False) -> dict[str, DataFrame]:
         """Store several tables at the same time."""
         write = self.write_csv if csv else self.write
@@ -78,8 +82,11 @@ class OutputFolder:
         is therefore written by many tasks, a small one gets a single file, and the files of a
         folder cover disjoint ranges, which lets readers skip them by their statistics.
         """
+        # The partition that a row comes from breaks ties, so a mass of copies is shared too.
         (
-            rows.orderBy(*folders_by, *sorted_by)
+            rows.withColumn("_origin", F.spark_partition_id())
+            .orderBy(*folders_by, *sorted_by, "_origin")
+            .drop("_origin")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*folders_by)

@@ -74,17 +74,30 @@ class ArrivingFiles(StreamingJob):
 
 
 class DistinctResults(StreamingJob):
-    """Publishes each result of a feed of scraped rows once; a corrected score is a new result."""
+    """Publishes each result of a feed of scraped rows once; a corrected score is a new result.
 
-    _SCHEMA = "match_id string, result_home int, result_away int"
+    ``dropDuplicates`` would send all copies of a result to one task. An aggregate merges them
+    first: a result is new in the batch that is both the first and the last to have seen it.
+    """
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/Results")
+        return self._results().read()
+
+    def _results(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/Results")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        staged = stage_matches(stream).select("match_id", "result_home", "result_away")
-        results = computed_once(staged).where(is_played()).dropna().dropDuplicates()
-        return results.writeStream.format("parquet").option("path", f"{self.folder}/Results")
+        key = ["match_id", "result_home", "result_away"]
+        new_results = (
+            computed_once(stage_matches(stream).select(*key))
+            .where(is_played() & F.col("match_id").isNotNull())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*key)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+            .select(*key)
+        )
+        return new_results.writeStream.outputMode("update").foreachBatch(self._results().apply)
 
 
 class WeeklyGoals(StreamingJob):
@@ -209,24 +222,28 @@ class LiveStandings(StreamingJob):
 def run_ingest_arriving_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Stage the match files as a stream, each exactly once, and summarise them."""
     return ArrivingFiles(spark, output_dir).backfill(read_table(spark, data_dir, "match_files"))
 
 
 def run_stream_distinct_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Publish each scraped result once, from a stream that repeats itself."""
     return DistinctResults(spark, output_dir).backfill(read_table(spark, data_dir, "match_rows"))
 
 
 def run_stream_weekly_goals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Keep weekly totals current from a stream of match facts."""
     return WeeklyGoals(spark, output_dir).backfill(read_table(spark, data_dir, "match_facts"))
 
 
 def run_stream_unlisted_teams(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Collect the streamed team names that the master list lacks."""
     job = UnlistedTeams(spark, read_table(spark, data_dir, "teams"), output_dir)
     return job.backfill(read_table(spark, data_dir, "match_rows"))
 
@@ -234,4 +251,5 @@ def run_stream_unlisted_teams(
 def run_stream_live_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Keep standings current from a stream of scraped rows and their corrections."""
     return LiveStandings(spark, output_dir).backfill(read_table(spark, data_dir, "match_rows"))

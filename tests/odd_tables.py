@@ -9,6 +9,7 @@ import io
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 from matchloom.catalog import EXPORT_TABLES
 
@@ -87,7 +88,7 @@ def odd_tables(seed: int) -> dict[str, list]:
         *(IDS, IDS, COMPETITIONS, SEASON_IDS, IDS, STAGES, STATUSES, RESULTS, RESULTS),
         *(PAIRS, PAIRS, VENUES),
     )
-    return {
+    tables = {
         "match_rows": lines(
             300,
             *(PATHS, MOMENTS, [*match_ids, None], STAGES, STATUSES, DATES, NAMES, [None], NAMES),
@@ -121,6 +122,13 @@ def odd_tables(seed: int) -> dict[str, list]:
             *(["Back", " Back", "back", "Wing", "", None], [0, 1000, 25000, 5 * 10**9, -5, None]),
         ),
     }
+    # The drawn players all have namesakes, so add one who can be told apart.
+    tables["rosters"].append((-9, "2010-11", "Zeta", "Dee Only"))
+    for line_no, (list_name, season_id, goals) in enumerate(
+        product(["all_time", "by_season"], ["1", "-1", None], ["3", "8.5", "x"]), start=1000
+    ):
+        tables["scorers"].append((line_no, list_name, None, season_id, "DEE ONLY", goals))
+    return tables
 
 
 def _csv(draw, header, rows, encodings=("utf-8", "utf-8", "utf-8-sig", "latin-1")):

@@ -37,7 +37,8 @@ def compare_together(request, spark, data_dir):
 
 class TestOnSampleTables:
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, data_root):
+    @classmethod
+    def comparisons(cls, request, spark, data_root):
         return compare_together(request, spark, f"{data_root}/sf0.01")
 
     @pytest.mark.parametrize("job_name", STATED)
@@ -47,7 +48,8 @@ class TestOnSampleTables:
 
 class TestOnOddTablesAsIfLarge:
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, tmp_path_factory):
+    @classmethod
+    def comparisons(cls, request, spark, tmp_path_factory):
         data_dir = write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=0))
         with settings(spark, AS_IF_LARGE):
             return compare_together(request, spark, data_dir)
@@ -59,7 +61,8 @@ class TestOnOddTablesAsIfLarge:
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, tmp_path_factory):
+    @classmethod
+    def comparisons(cls, request, spark, tmp_path_factory):
         return compare_together(request, spark, write_inputs(tmp_path_factory.mktemp("empty")))
 
     @pytest.mark.parametrize("job_name", SENSITIVE_TO_EMPTY_INPUT)

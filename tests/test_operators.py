@@ -13,7 +13,7 @@ from matchloom.operators.edit_distance import near_join
 from matchloom.operators.graphs import connected_components, follow_links
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_first_seen, number_sorted, number_within
-from matchloom.operators.ranking import spread_of, with_place
+from matchloom.operators.ranking import dispersion, with_place
 from matchloom.operators.resolution import name_directory, resolve_names, resolve_with_aliases
 from matchloom.operators.runs import consecutive_runs, longest_runs
 from matchloom.sources.workspace import materialize
@@ -159,7 +159,7 @@ def test_places_share_ties_and_leave_gaps(spark, draw):
     assert_rows(placed, [(*row, *place_and_best(row)) for row in rows])
 
 
-def test_spread_matches_the_textbook_formulas(spark, draw):
+def test_dispersion_matches_the_textbook_formulas(spark, draw):
     groups = {size: [draw.randrange(1, 5) / 3 for _ in range(size)] for size in (1, 2, 3, 8, 21)}
 
     def describe(values):
@@ -168,7 +168,7 @@ def test_spread_matches_the_textbook_formulas(spark, draw):
         return len(values), mean, statistics.pstdev(values), statistics.median(values), gini
 
     rows = [(key, value) for key, values in groups.items() for value in values] + [(0, 0.0)]
-    result = spread_of(frame(spark, "grp int, rate double", rows), ["grp"], "rate")
+    result = dispersion(frame(spark, "grp int, rate double", rows), ["grp"], "rate")
     expected = [(key, *describe(values)) for key, values in groups.items()]
     assert_rows(result, [*expected, (0, 1, 0.0, 0.0, 0.0, None)])
 

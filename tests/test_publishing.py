@@ -23,7 +23,7 @@ def family(spark, parents, children):
             "Children",
             frame(spark, "id string, parent bigint", children),
             key=["id"],
-            foreign_keys={"parent": "Parents"},
+            foreign_keys={("parent",): "Parents"},
         ),
     ]
 

@@ -60,9 +60,7 @@ def test_files_landing_in_a_folder_are_ingested_once(spark, tmp_path):
     assert_rows(ingest.rejected, [("matches/cup/c_2020.csv", "long_row")])
 
 
-@pytest.mark.parametrize(
-    "job_name", ["stream_live_standings", "stream_weekly_goals", "stream_unlisted_teams"]
-)
+@pytest.mark.parametrize("job_name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_batch_that_stops_after_storing_counts_once(spark, tmp_path, monkeypatch, job_name):
     data_dir = write_inputs(tmp_path, **odd_tables(seed=2))
     apply = VersionedTable.apply

@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from matchloom.cli import VALIDATION_FAILED, main
-from matchloom.plans.list_files import read_master_lists
-from tests.support import assert_rows, write_files
+from matchloom.plans.master_lists import read_master_lists
+from matchloom.sources.database import embedded_database
+from tests.support import assert_rows, settings, write_files
 
 MATCH_FILES = {
     "matches/ligue_1/north_1_2019_2020.csv": (
@@ -86,7 +87,10 @@ def test_a_build_carries_the_other_lists_over_and_reports_skipped_files(built):
 
 def test_a_built_warehouse_validates_and_loads(spark, built, tmp_path):
     assert main(["validate", str(built)]) == 0
-    assert main(["load", str(built), str(tmp_path)]) == 0
+    with embedded_database(spark) as database:
+        with settings(spark, {"spark.matchloom.database.url": database.url}):
+            assert main(["load", str(built), str(tmp_path), "--publish"]) == 0
+        assert database.count("F_Match") == 3 and database.count("D_Date", '"YEAR" = 2019') == 2
     assert spark.read.parquet(str(tmp_path / "F_Match")).count() == 3
     days = spark.read.parquet(str(tmp_path / "D_Date")).select("date", "time")
     assert_rows(days, [(date(2019, 9, 8), "16:00:00"), (date(2019, 9, 15), "16:00:00")])
@@ -98,10 +102,11 @@ def test_a_rerun_without_lists_replaces_all_earlier_output(spark, tmp_path):
     earlier = {"D_Team/part-0.csv": "team_name,id_team\nGone,99", "D_Champions/part-0.csv": "a\n1"}
     output = write_files(tmp_path / "out", earlier)
     source = write_files(tmp_path / "data", MATCH_FILES)
-    assert main(["build", source, output, "--missing-score", "-1"]) == 0
+    assert main(["build", source, output, "--missing-score", "-1", "--ids-with-path"]) == 0
     teams = read_csv_table(tmp_path / "out/D_Team", "id_team", "team_name")
     assert teams == [("1", "ETOILE NORD"), ("2", "US Port"), ("3", "Zeta"), ("4", "Étoile Nord")]
-    assert ("m2", "-1") in read_csv_table(tmp_path / "out/F_Match", "id_match", "result_home")
+    matches = read_csv_table(tmp_path / "out/F_Match", "id_match", "result_home")
+    assert matches == [("m1", "2"), ("m2", "-1"), ("matches/cup/north_2019.csv#0", "1")]
     assert read_csv_table(tmp_path / "out/D_Champions", "a") == []
 
 
