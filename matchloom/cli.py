@@ -78,7 +78,8 @@ def _present(result: DataFrame, options: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="describe the jobs that 'run' offers").set_defaults(command=None)
+    listing = commands.add_parser("list", help="describe the jobs that 'run' offers")
+    listing.set_defaults(command=None)
 
     def add_command(name: str, command, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)

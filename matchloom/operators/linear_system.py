@@ -1,10 +1,8 @@
-"""Solving large sparse systems of equations, with one equation per node of a graph.
+"""Solving sparse systems of equations, with one equation per node of a graph.
 
-The nodes are cut into blocks of bounded size, and a task solves each block as if it stood alone.
-The conjugate gradient method then corrects for the links between blocks, using those local solves
-as its preconditioner. It is used in the form of Chronopoulos and Gear (1989), which needs one set
-of sums per step. Nodes with similar neighbours share a block, so where most links are local, as
-within a district's league, a few steps are enough.
+Both ways here use the conjugate gradient method, scaled by the diagonal. Systems that are counted
+and found small are solved inside one task each. Otherwise every step is a join and a sum over the
+whole cluster.
 """
 
 import numpy as np
@@ -12,105 +10,87 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchloom.operators.lookup import lookup, lookup_each
-from matchloom.operators.numbering import number_rows
+from matchloom.operators.reshape import union_all
+from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
 from matchloom.sources.workspace import materialize
 
-NODES_PER_BLOCK = 100_000
+LINKS_PER_TASK = 2_000_000
 
-_MAX_STEPS = 500
+_MAX_STEPS = 1000
 _KEY = ["system", "node"]
-_BLOCK = ["system", "block"]
+_STATE = ["diagonal", "residual", "solution", "direction", "direction_image"]
 
 
 def solve(
-    nodes: DataFrame, links: DataFrame, tolerance: float, nodes_per_block: int = NODES_PER_BLOCK
+    nodes: DataFrame, links: DataFrame, tolerance: float, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Return the ``solution`` x of: diagonal * x - sum(weight * the neighbour's x) = target.
 
-    ``nodes`` has system, node, diagonal and target, and ``links`` has system, node, neighbour and
-    weight; both should be stored tables. Every link must stand in both directions, and a diagonal
-    must exceed the sum of its node's weights. In the end no equation is off by more than
-    ``tolerance`` times its diagonal.
+    ``nodes`` has system, node, diagonal and target, and the stored table ``links`` has system,
+    node, neighbour and weight. Every link must stand in both directions, and a diagonal must
+    exceed the sum of its node's weights. In the end no equation is off by more than ``tolerance``
+    times its diagonal.
     """
-    state = nodes.selectExpr(
-        *_KEY,
-        "double(diagonal) AS diagonal",
-        "double(target) AS residual",
-        *(f"0d AS {name}" for name in ("solution", "direction", "direction_image")),
-    )
-    if nodes.groupBy("system").count().where(F.col("count") > nodes_per_block).isEmpty():
-        # Each system fits a block of its own, so there is nothing to correct for.
-        solved = _with_correction(*(rows.withColumn("block", F.lit(0)) for rows in (state, links)))
-        return solved.selectExpr(*_KEY, "correction AS solution")
-
-    blocks = _blocks(nodes, links, nodes_per_block)
-    links = lookup_each(links, node=blocks, neighbour=blocks.toDF("neighbour", "far_block"))
-    links = materialize(links.withColumn("crosses", F.expr("block != far_block")), "block-links")
-    inner, crossing = links.where("NOT crosses"), materialize(links.where("crosses"), "crossing")
-    state = lookup(state, blocks, "node")
-    last_size = step = None
-    for _ in range(_MAX_STEPS):
-        corrected = materialize(_with_correction(state, inner), "block-solutions")
-        state, sums = _with_image(corrected, crossing)
-        if sums["worst"] <= tolerance:
-            return state.select(*_KEY, "solution")
-        size, curvature = sums["size"], sums["curvature"]
-        carry = size / last_size if last_size else 0.0
-        step = size / (curvature - carry * size / step if last_size else curvature)
-        last_size = size
-        state = _advance(state, carry, step)
-    raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
-
-
-def _blocks(nodes: DataFrame, links: DataFrame, size: int) -> DataFrame:
-    """Cut the nodes into blocks in the order of the median id around each of them."""
-    around = links.select("node", "neighbour").union(nodes.select("node", "node"))
-    centres = around.groupBy("node").agg(F.percentile_approx("neighbour", 0.5, 20).alias("centre"))
-    ranked = number_rows(centres, "rank", ["centre", "node"], first_id=0)
-    return ranked.selectExpr("node", f"rank div {size} AS block")
+    too_large = links.groupBy("system").count().where(F.col("count") > links_per_task)
+    method = _solve_inside_tasks if too_large.isEmpty() else _solve_across_tasks
+    return method(nodes, links, tolerance)
 
 
-def _with_correction(state: DataFrame, inner: DataFrame) -> DataFrame:
-    """Add the correction that would remove each block's residual if no link left the block."""
-
+def _solve_inside_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     # Nested, so that it reaches the executors by value and they need not have this package.
-    def solve_block(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(nodes["node"])
-        near, far = index.get_indexer(links["node"]), index.get_indexer(links["neighbour"])
-        weight, diagonal = links["weight"].to_numpy(float), nodes["diagonal"].to_numpy()
-        residual = nodes["residual"].to_numpy()
-        correction, direction = np.zeros(len(nodes)), residual / diagonal
+    def solve_system(equations: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(equations["node"])
+        near, far = index.get_indexer(terms["node"]), index.get_indexer(terms["neighbour"])
+        weight, diagonal = terms["weight"].to_numpy(float), equations["diagonal"].to_numpy(float)
+        solution, residual = np.zeros(len(index)), equations["target"].to_numpy(float)
+        direction = residual / diagonal
         size = np.sum(residual * direction)
-        negligible = size * 1e-28
-        while size > negligible:
-            image = diagonal * direction - np.bincount(near, weight * direction[far], len(nodes))
+        while np.max(np.abs(residual) / diagonal) > tolerance:
+            image = diagonal * direction - np.bincount(near, weight * direction[far], len(index))
             step = size / np.sum(direction * image)
-            correction, residual = correction + step * direction, residual - step * image
+            solution, residual = solution + step * direction, residual - step * image
             last_size, size = size, np.sum(residual * residual / diagonal)
             direction = residual / diagonal + size / last_size * direction
-        return nodes.assign(correction=correction)
+        return equations[["system", "node"]].assign(solution=solution)
+
+    schema = nodes.selectExpr(*_KEY, "0d AS solution").schema
+    by_system = links.withColumnRenamed("system", "in_system").groupBy("in_system")
+    return nodes.groupBy("system").cogroup(by_system).applyInPandas(solve_system, schema)
+
 
-    schema = state.withColumn("correction", F.lit(0.0)).schema
-    links = inner.withColumnsRenamed({"system": "in_system", "block": "in_block"})
-    links = links.select("in_system", "in_block", "node", "neighbour", "weight")
-    blocks = state.groupBy(*_BLOCK).cogroup(links.groupBy("in_system", "in_block"))
-    return blocks.applyInPandas(solve_block, schema)
+def _solve_across_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Take the steps in the form of Chronopoulos and Gear (1989): one stored pass for each."""
+    state = nodes.selectExpr(*_KEY, "double(diagonal)", "double(target)", "0d", "0d", "0d")
+    state = state.toDF(*_KEY, *_STATE)
+    is_hot = hot_key_test(links, _KEY)
+    links = with_salt(links, is_hot)
+    last_size = step = None
+    for _ in range(_MAX_STEPS):
+        offers = with_every_salt(state.selectExpr(*_KEY, "residual / diagonal AS offer"), is_hot)
+        state, sums = _with_image(state, links.join(offers.hint("merge"), [*_KEY, SALT]))
+        if sums["worst"] <= tolerance:
+            return state.select(*_KEY, "solution")
+        size, curvature = sums["size"], sums["curvature"]
+        carry = size / last_size if last_size else 0.0
+        step = size / (curvature - carry * size / step if last_size else curvature)
+        state, last_size = _advance(state, carry, step), size
+    raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
 
 
-def _with_image(state: DataFrame, crossing: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Store what the corrections really do to each equation, observing the sums for the step."""
-    offered = state.selectExpr("system", "node AS neighbour", "correction")
-    pulls = lookup(crossing, offered, ["system", "neighbour"]).groupBy(*_KEY)
-    pulls = pulls.agg(F.expr("sum(weight * correction) AS pull"))
+def _with_image(state: DataFrame, offered: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Store the matrix times the scaled residual, and observe the sums that steer the next step."""
+    own = state.selectExpr("*", "residual AS image")
+    received = offered.selectExpr("system", "neighbour AS node", "-weight * offer AS image")
+    totals = (F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "image"))
     sums = Observation()
     observed = (
-        state.join(pulls, _KEY, "left")
-        .selectExpr(*state.columns, "residual - coalesce(pull, 0) AS image")
+        union_all([own, received])
+        .groupBy(*_KEY)
+        .agg(*totals)
         .observe(
             sums,
-            F.expr("sum(residual * correction) AS size"),
-            F.expr("sum(image * correction) AS curvature"),
+            F.expr("sum(residual * residual / diagonal) AS size"),
+            F.expr("sum(image * residual / diagonal) AS curvature"),
             F.expr("max(abs(residual) / diagonal) AS worst"),
         )
     )
@@ -118,13 +98,12 @@ def _with_image(state: DataFrame, crossing: DataFrame) -> tuple[DataFrame, dict[
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
-    direction = F.col("correction") + carry * F.col("direction")
+    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
     direction_image = F.col("image") + carry * F.col("direction_image")
-    return state.withColumns(
-        {
-            "solution": F.col("solution") + step * direction,
-            "residual": F.col("residual") - step * direction_image,
-            "direction": direction,
-            "direction_image": direction_image,
-        }
-    ).drop("correction", "image")
+    moved = {
+        "solution": F.col("solution") + step * direction,
+        "residual": F.col("residual") - step * direction_image,
+        "direction": direction,
+        "direction_image": direction_image,
+    }
+    return state.withColumns(moved).drop("image")

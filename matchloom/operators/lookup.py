@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.skew import hot_key_test, shuffle_width
+from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
 from matchloom.sources.filesystem import byte_setting, stored_size
 from matchloom.sources.workspace import materialize
 
@@ -23,14 +23,15 @@ def lookup(
     ``keys_like`` names a cheaper table with the same keys.
     """
     key = [on] if isinstance(on, str) else list(on)
-    is_small = fits_broadcast(table)
+    is_small = _fits_broadcast(table)
     if not is_small:
         table = materialize(table, "lookup-table")
-        is_small = fits_broadcast(table)
+        is_small = _fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), key, "left")
     is_hot = hot_key_test(rows if keys_like is None else keys_like, key)
-    return salted_join(rows, table, key, is_hot)
+    copies = with_every_salt(table, is_hot).hint("merge")
+    return with_salt(rows, is_hot).join(copies, [*key, SALT], "left").drop(SALT)
 
 
 def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -41,21 +42,7 @@ def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     return found
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame) -> bool:
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     size = stored_size(table, stop_above=limit)
     return size is not None and size <= limit
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], is_hot: Column) -> DataFrame:
-    """Left-join by shuffle, sharing each hot key's rows among all partitions.
-
-    Only the hot keys' rows of ``table`` are copied. A row's salt is the partition it comes from:
-    unlike a random number that is the same when a lost task runs again, and unlike a hash of the
-    row it also splits a mass of identical rows.
-    """
-    width = shuffle_width(rows.sparkSession)
-    salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
-    copies = table.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(copies, [*key, "_salt"], "left").drop("_salt")

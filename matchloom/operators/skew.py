@@ -1,4 +1,4 @@
-"""Finding hot keys, and spreading work that a scan leaves in too few tasks."""
+"""Finding and salting hot keys, and spreading work that a scan leaves in too few tasks."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,8 @@ from matchloom.sources.filesystem import byte_setting, stored_size
 HOT_KEY_ROWS_SETTING = "spark.matchloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+SALT = "_salt"
+
 # A key just at the threshold is expected this often in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # With this many scan tasks per core, a single heavy task no longer holds a stage up.
@@ -44,6 +46,22 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else F.lit(False)
 
 
+def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Add a ``SALT`` column that shares each hot key's rows among all shuffle partitions.
+
+    A row's salt is the partition it comes from. Unlike a random number, that is the same when a
+    lost task runs again; unlike a hash of the row, it also splits a mass of identical rows.
+    """
+    width = shuffle_width(rows.sparkSession)
+    return rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+
+
+def with_every_salt(table: DataFrame, is_hot: Column) -> DataFrame:
+    """Copy only the hot keys' rows, once per salt, to meet the rows of ``with_salt`` in a join."""
+    last_salt = F.when(is_hot, shuffle_width(table.sparkSession) - 1).otherwise(0)
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share ``rows`` among all cores ahead of costly per-row work.
 

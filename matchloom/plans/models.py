@@ -12,7 +12,7 @@ from matchloom.functions.constants import constant
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
 from matchloom.functions.text import folded
-from matchloom.operators.linear_system import NODES_PER_BLOCK, solve
+from matchloom.operators.linear_system import LINKS_PER_TASK, solve
 from matchloom.operators.lookup import lookup, lookup_each
 from matchloom.plans.rosters import age_at_season_start, dated_lines
 from matchloom.plans.standings import team_sides
@@ -34,7 +34,7 @@ _KMEANS_SEEDS = (1, 2, 3)
 
 
 def team_strength_ratings(
-    fact: DataFrame, tolerance: float = 1e-9, teams_per_task: int = NODES_PER_BLOCK
+    fact: DataFrame, tolerance: float = 1e-9, pairings_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Rate each team in each season by its results and by the ratings of those it played.
 
@@ -59,14 +59,13 @@ def team_strength_ratings(
         F.sum("wins").alias("wins"),
         F.sum("losses").alias("losses"),
     )
-    records = materialize(records, "records")
     # Solving for the distance from the average removes the constant from every equation.
     node = ["season_id AS system", "id_team AS node"]
     above_average = solve(
         records.selectExpr(*node, "2 + played AS diagonal", "50 * (wins - losses) AS target"),
         links.selectExpr(*node, "id_opponent AS neighbour", "weight"),
         tolerance,
-        teams_per_task,
+        pairings_per_task,
     )
     ratings = above_average.select("system", "node", AVERAGE_RATING + F.col("solution"))
     return records.join(ratings.toDF(*key, "rating"), key)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
+from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.plans import models
 from matchloom.plans.rosters import dated_lines
 from matchloom.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, input_frame
+from tests.support import assert_rows, input_frame, settings
 
 CUT = datetime(2009, 8, 1)
 
@@ -49,10 +50,11 @@ def dense_ratings(fact):
             yield season, team, record.total(), record[1], record[-1], float(rating)
 
 
-@pytest.mark.parametrize("teams_per_task", [100_000, 100])
-def test_ratings_solve_their_equations_however_seasons_are_cut(sample, teams_per_task):
+@pytest.mark.parametrize("pairings_per_task", [1_000_000, 100])
+def test_ratings_solve_their_equations_inside_and_across_tasks(spark, sample, pairings_per_task):
     fact = sample("match_facts")
-    ratings = models.team_strength_ratings(fact, teams_per_task=teams_per_task)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "50"}):
+        ratings = models.team_strength_ratings(fact, pairings_per_task=pairings_per_task)
     assert_rows(ratings, dense_ratings(fact))
 
 
