@@ -111,8 +111,8 @@ def misfit_cells(
         )
         for name, reason in reasons.items()
     ]
-    judged = rows.select(F.col(row_id).alias("row_id"), F.inline(F.array(*cells)))
-    return judged.where("reason IS NOT NULL")
+    vetted = rows.select(F.col(row_id).alias("row_id"), F.inline(F.array(*cells)))
+    return vetted.where("reason IS NOT NULL")
 
 
 def _integer_fault(text: Column) -> Column:

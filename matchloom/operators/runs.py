@@ -104,7 +104,7 @@ def _edge_and_best_runs(
     inside = Window.partitionBy(key, "part").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_all = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = [
+    marked = [
         F.struct(
             F.lit(kind).alias("kind"),
             F.count_if(~holds).over(so_far).alias("run"),
@@ -115,8 +115,8 @@ def _edge_and_best_runs(
         for kind, holds in kinds.items()
     ]
     runs = (
-        parts.select(key, "part", F.array(*judged).alias("judged"))
-        .selectExpr(key, "part", "inline(judged)")
+        parts.select(key, "part", F.array(*marked).alias("marked"))
+        .selectExpr(key, "part", "inline(marked)")
         .selectExpr("*", "first AS last", "1 AS n_rows")
         .groupBy(key, "part", "kind", "breaks", "run")
         .agg(*map(F.expr, _JOINED_PIECES))

@@ -81,7 +81,7 @@ WITH cells AS (
     FROM match_rows
     JOIN ({CLASSIFY_SOURCE_FILES}) USING (source_file)
     LEFT JOIN ({PARSE_KICKOFFS}) USING (date_raw)
-), judged AS (
+), vetted AS (
     SELECT *, CASE WHEN {trimmed("cell")} IS NULL THEN 'blank'
         WHEN column_name = 'date_raw' AND kickoff IS NULL THEN 'unreadable'
         WHEN column_name LIKE 'result%' AND {number("cell")} IS NULL THEN 'unreadable'
@@ -91,7 +91,7 @@ SELECT competition, season, column_name, count(*) AS n_rows,
     {count_of("state = 'blank'")} AS blank_cells,
     {count_of("state = 'unreadable'")} AS unreadable_cells,
     {count_of("state = 'usable'")} / count(*) AS usable_share
-FROM judged GROUP BY 1, 2, 3"""
+FROM vetted GROUP BY 1, 2, 3"""
 
 
 def _pair(text: str) -> str:

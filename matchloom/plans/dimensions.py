@@ -82,9 +82,7 @@ def extend_team_dimension(matches: DataFrame, teams: DataFrame) -> TeamDimension
     by_id = by_id.select("id_team", "team_name", "stadium_id")
     names = resolved.where(~is_late).select("raw_name", "id_team").union(added)
     by_name = lookup(names, by_id.drop("team_name"), "id_team")
-    return TeamDimension(
-        members.select(*TEAM_COLUMNS, "is_new"), by_id, materialize(by_name, "teams-by-name")
-    )
+    return TeamDimension(members.select(*TEAM_COLUMNS, "is_new"), by_id, by_name)
 
 
 def dim_competition(matches: DataFrame) -> DataFrame:

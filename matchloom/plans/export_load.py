@@ -49,7 +49,7 @@ def load_exports(
     Returns the number of rows with each verdict per folder and table. Files that are unroutable
     or unreadable are left to validation.
     """
-    rows = judge_rows(files, catalog)
+    rows = vet_rows(files, catalog)
     tables = {name: _typed(rows.where(_IS_LOADED), name, table) for name, table in catalog.items()}
     written = F.map_from_arrays(_declared_fields(catalog)["name"], "cells").alias("cells")
     rejected = rows.where(f"NOT {_IS_LOADED}").select(*_ROW, "table_name", "verdict", written)
@@ -60,7 +60,7 @@ def load_exports(
     )
 
 
-def judge_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
+def vet_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Return every data row with its table_name, cells, typed values as text, and verdict.
 
     A file without data rows leaves one row with a null verdict.
@@ -70,12 +70,12 @@ def judge_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
     rows = materialize(rows, "export-rows")
     rows = _reject(rows, _duplicates(rows), "duplicate_key")
     levels = [rows.where(F.col("table_name").isin(names)) for names in load_levels(catalog)]
-    # A row that refers to a rejected row is an orphan too, so parents are judged first.
-    judged = levels[0]
+    # A row that refers to a rejected row is an orphan too, so parents are vetted first.
+    vetted = levels[0]
     for level in levels[1:]:
-        judged = judged.unionByName(_reject(level, _orphans(level, judged), "orphan"))
-    judged = judged.drop("claims", "references").hint("rebalance", "table_name")
-    return materialize(judged, "judged-rows", folders_by=["table_name"])
+        vetted = vetted.unionByName(_reject(level, _orphans(level, vetted), "orphan"))
+    vetted = vetted.drop("claims", "references")
+    return materialize(vetted, "vetted-rows", folders_by=["table_name"])
 
 
 def _declared_fields(catalog: Catalog) -> Column:
@@ -100,7 +100,7 @@ def _read_rows(parsed: DataFrame, fields: Column) -> DataFrame:
 
 
 def _check_values(rows: DataFrame, fields: Column) -> DataFrame:
-    """Judge what each row shows by itself, and gather what must be checked against other rows.
+    """Vet what each row shows by itself, and gather what must be checked against other rows.
 
     A row's claims are its key followed by its unique names. Its references pair each referring
     value with the table that must hold it.

@@ -52,7 +52,7 @@ WITH files AS MATERIALIZED (
         AND (name IS NULL OR row_id = min(row_id) OVER (PARTITION BY folder, table_name, name))
 ), with_parents AS MATERIALIZED {_without_orphans("firsts")},
 with_grandparents AS MATERIALIZED {_without_orphans("with_parents")},
-judged AS (
+vetted AS (
     SELECT folder, table_name, coalesce(fault, CASE
         WHEN row_id NOT IN (SELECT row_id FROM firsts) THEN 'duplicate_key'
         WHEN row_id NOT IN (SELECT row_id FROM with_grandparents) THEN 'orphan'
@@ -63,5 +63,5 @@ SELECT folder, table_name, count(verdict) AS rows_read,
     {count_of("verdict = 'missing_value'")} AS missing_value,
     {count_of("verdict = 'duplicate_key'")} AS duplicate_key,
     {count_of("verdict = 'orphan'")} AS orphan, {count_of("verdict = 'loaded'")} AS loaded
-FROM (SELECT DISTINCT folder, table_name FROM files) LEFT JOIN judged USING (folder, table_name)
+FROM (SELECT DISTINCT folder, table_name FROM files) LEFT JOIN vetted USING (folder, table_name)
 GROUP BY 1, 2"""

@@ -83,7 +83,7 @@ def parse_exports(files: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def validate_exports(files: DataFrame, catalog: Catalog = EXPORT_TABLES) -> Validation:
-    """Judge each exported file's header: 'unroutable', 'unreadable', 'missing_columns' or 'ok'.
+    """Vet each exported file's header: 'unroutable', 'unreadable', 'missing_columns' or 'ok'.
 
     extra_columns are only a warning. folder_ok tells whether all files of the folder are ok.
     """
@@ -101,17 +101,17 @@ def validate_exports(files: DataFrame, catalog: Catalog = EXPORT_TABLES) -> Vali
         .otherwise(OK)
     )
     columns = ["file_path", "table_name", "verdict", "missing_columns", "extra_columns"]
-    judged = (
+    vetted = (
         parse_exports(files, catalog)
         .withColumn("missing_columns", listed(F.array_except(required, "names")))
         .withColumn("extra_columns", listed(F.array_except("names", declared)))
         .withColumn("verdict", verdict)
     )
-    judged = materialize(judged.select("folder", *columns), "export-verdicts")
+    vetted = materialize(vetted.select("folder", *columns), "export-verdicts")
     is_ok = F.col("verdict") == OK
-    folders = judged.groupBy("folder").agg(F.bool_and(is_ok).alias("folder_ok"))
-    report = lookup(judged, folders, "folder").select(*columns, "folder_ok")
-    return Validation(report, ok=judged.where(~is_ok).isEmpty())
+    folders = vetted.groupBy("folder").agg(F.bool_and(is_ok).alias("folder_ok"))
+    report = lookup(vetted, folders, "folder").select(*columns, "folder_ok")
+    return Validation(report, ok=vetted.where(~is_ok).isEmpty())
 
 
 def validate_folder(

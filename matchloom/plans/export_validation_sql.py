@@ -45,7 +45,7 @@ WITH declared AS (
     SELECT *, list_filter(needed, lambda name: NOT list_contains(names, name)) AS missing,
         list_filter(names, lambda name: name <> '' AND NOT list_contains(fields, name)) AS extra
     FROM ({PARSED_EXPORTS}) LEFT JOIN declared USING (table_name)
-), judged AS (
+), vetted AS (
     SELECT *, readable AND table_name IS NOT NULL AS checked,
         CASE WHEN table_name IS NULL THEN 'unroutable' WHEN NOT readable THEN 'unreadable'
             WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS verdict
@@ -55,4 +55,4 @@ SELECT file_path, table_name, verdict,
     if(checked, coalesce(array_to_string(list_sort(list_distinct(extra)), ','), ''), NULL)
         AS extra_columns,
     bool_and(verdict = 'ok') OVER (PARTITION BY folder) AS folder_ok
-FROM judged"""
+FROM vetted"""

@@ -17,6 +17,7 @@ from matchloom.plans.team_names import resolve_club_cells
 from matchloom.session import run_together
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_tables
+from matchloom.sources.workspace import materialize
 
 # What a roll writes as the winner of a season without a competition.
 NOT_PLAYED = "not played"
@@ -168,7 +169,7 @@ def _awarded(honours: DataFrame) -> DataFrame:
 def _with_clubs(lines: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add winner_id and runnerup_id; the second is null if no runner-up is written."""
     clubs = resolve_club_cells(lines, ["winner", "runner_up"], teams, aliases)
-    clubs = clubs.select("primary_name", "id_team")
+    clubs = materialize(clubs.select("primary_name", "id_team"), "honoured-clubs")
     found = lookup_each(
         lines.withColumns({"first": primary_name("winner"), "second": primary_name("runner_up")}),
         first=clubs.toDF("first", "winner_id"),

@@ -45,7 +45,7 @@ def fact_match(
     A key that is not found is the unknown id. id_stadium is the home team's ground, whatever the
     venue says, or null. A missing result becomes ``missing_score``.
     """
-    by_name = dims.teams.by_name
+    by_name = materialize(dims.teams.by_name, "teams-by-name")
     keyed = lookup_each(
         staged,
         kickoff=dims.dates.select("kickoff", "id_date"),
@@ -98,8 +98,7 @@ def _home_grounds(match_rows: DataFrame, teams: DataFrame) -> DataFrame:
     resolved = resolve_names(hosts, "host", team_directory(teams))
     grounds = dimensions.first_listed(team_entries(teams).where(is_known("id_team")), "id_team")
     grounds = grounds.select(F.expr("id_team AS member_id"), or_null("stadium_id").alias("at_home"))
-    found = lookup(resolved.where(is_known("member_id")), grounds, "member_id")
-    return materialize(found.select("host", "at_home"), "home-grounds")
+    return lookup(resolved, grounds, "member_id").select("host", "at_home")
 
 
 def run_fact_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

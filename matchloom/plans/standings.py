@@ -45,8 +45,8 @@ def team_sides(fact: DataFrame) -> DataFrame:
         goals_against=("result_away", "result_home"),
     )
     score = F.col("goals_for"), F.col("goals_against")
-    judged = sides.withColumns({"outcome": outcome(*score), "points": points(*score)})
-    return judged.where(is_known("id_team"))
+    marked = sides.withColumns({"outcome": outcome(*score), "points": points(*score)})
+    return marked.where(is_known("id_team"))
 
 
 def match_sides(fact: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def resolve_team_names(matches: DataFrame, teams: DataFrame) -> DataFrame:
 def resolve_club_cells(
     rows: DataFrame, columns: list[str], teams: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """Store the team of each primary_name in hand-written cells such as 'A (40), B (7)'.
+    """Find the team of each primary_name in hand-written cells such as 'A (40), B (7)'.
 
     Such lists use former names and put a country before a club, so this resolves through aliases
     and a dropped first word before it tries containment.
@@ -74,7 +74,7 @@ def resolve_club_cells(
     resolved = resolve_with_aliases(
         names.dropna().distinct(), "primary_name", team_directory(teams), alias_links(aliases)
     )
-    return materialize(resolved.withColumnsRenamed(_AS_TEAM), "club-cells")
+    return resolved.withColumnsRenamed(_AS_TEAM)
 
 
 def ambiguous_name_candidates(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def follow_alias_chains(aliases: DataFrame, teams: DataFrame) -> DataFrame:
     links = alias_links(aliases).toDF("start", "target")
     listed = team_directory(teams).selectExpr("listed_name AS target", "member_id")
     onward = links.selectExpr("start AS target", "true AS is_alias")
-    judged = lookup(lookup(links, listed, "target"), onward, "target", keys_like=links)
+    marked = lookup(lookup(links, listed, "target"), onward, "target", keys_like=links)
     stops = F.col("member_id").isNotNull() | F.col("is_alias").isNull()
-    walks = follow_links(judged.withColumn("stops", stops))
+    walks = follow_links(marked.withColumn("stops", stops))
     outcome = (
         F.when(F.col("target").isNull(), "cycle")
         .when(F.col("member_id").isNull(), "dead_end")

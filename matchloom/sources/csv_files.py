@@ -35,7 +35,7 @@ _COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*)"
 
 
 def parse_files(files: DataFrame, header_marks: Sequence[str] = ()) -> DataFrame:
-    """Replace each file's bytes by its ``header`` cells and data ``records``, and judge it.
+    """Replace each file's bytes by its ``header`` cells and data ``records``, and vet it.
 
     ``encoding`` is UTF-8 if the whole file is valid in it, else Latin-1. ``widths`` counts each
     record's cells. ``verdict`` is the first of 'empty', 'unclosed_quote', 'long_row' (a record
