@@ -17,19 +17,21 @@ def follow_links(links: DataFrame) -> DataFrame:
     A target that does not stop must be a start itself. The result has each start's last target
     and its number of hops, both null for a walk that runs into a cycle.
     """
-    walks = materialize(links.selectExpr("start", "target", "stops", "1L AS hops"), "walks")
-    ended = walks.where("stops")
-    # The rest of a walk is a shorter walk, so if a pass ends none, no later pass would either.
-    while not walks.where("stops").isEmpty():
-        going = walks.where("NOT stops")
-        onward = ended.union(going).selectExpr("start AS target", "struct(*) AS onward")
-        walks = lookup(going, onward, "target").selectExpr(
-            "start", "onward.target", "onward.stops", "hops + onward.hops AS hops"
+    walks = links.selectExpr("start", "target", "stops", "1L AS hops", "stops AS just_stopped")
+    walks = materialize(walks, "walks")
+    # The rest of a walk is a shorter walk, so if a pass stops none, no later pass would either.
+    while not walks.where("just_stopped").isEmpty():
+        going_on = walks.withColumn("via", F.expr("if(stops, NULL, target)"))
+        onward = walks.selectExpr("start AS via", "struct(target, stops, hops) AS onward")
+        doubled = lookup(going_on, onward, "via").selectExpr(
+            "start",
+            "coalesce(onward.target, target) AS target",
+            "coalesce(onward.stops, true) AS stops",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.stops, false) AS just_stopped",
         )
-        walks = materialize(walks, "walks")
-        ended = ended.union(walks.where("stops"))
-    cycles = walks.where("NOT stops").select("start")
-    return ended.drop("stops").unionByName(cycles, allowMissingColumns=True)
+        walks = materialize(doubled, "walks")
+    return walks.selectExpr("start", "if(stops, target, NULL) target", "if(stops, hops, NULL) hops")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
