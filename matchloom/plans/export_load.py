@@ -5,7 +5,7 @@ through the checks together, as arrays that follow their table's declared fields
 read once, and the number of shuffles does not depend on the number of tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +35,7 @@ _SHAPES = {
     "decimal": r"\A[+-]?[0-9]{1,3}(?:\.[0-9]{1,6})?\z",
 }
 
-_ROW = ["file_path", "row_index"]
+_ROW = ["table_name", "file_path", "row_index"]
 _FIELD_TYPE = """struct<name: string, type: string, max_length: int, mandatory: boolean,
     unique: boolean, refers_to: string, in_key: boolean, place: int>"""
 _IS_LOADED = f"verdict = '{LOADED}'"
@@ -52,7 +52,7 @@ def load_exports(
     rows = vet_rows(files, catalog)
     tables = {name: _typed(rows.where(_IS_LOADED), name, table) for name, table in catalog.items()}
     written = F.map_from_arrays(_declared_fields(catalog)["name"], "cells").alias("cells")
-    rejected = rows.where(f"NOT {_IS_LOADED}").select(*_ROW, "table_name", "verdict", written)
+    rejected = rows.where(f"NOT {_IS_LOADED}").select(*_ROW, "verdict", written)
     output.write_all({**tables, "Rejected_Rows": rejected})
     return rows.groupBy("folder", "table_name").agg(
         F.count("verdict").alias("rows_read"),
@@ -67,15 +67,15 @@ def vet_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
     """
     fields = _declared_fields(catalog)
     rows = _check_values(_read_rows(parse_exports(files, catalog), fields), fields)
-    rows = materialize(rows, "export-rows")
-    rows = _reject(rows, _duplicates(rows), "duplicate_key")
-    levels = [rows.where(F.col("table_name").isin(names)) for names in load_levels(catalog)]
+    rows = materialize(rows, "export-rows", folders_by=["table_name"])
+    faults = _store_faults(_duplicates(rows), "duplicate_key")
     # A row that refers to a rejected row is an orphan too, so parents are vetted first.
-    vetted = levels[0]
-    for level in levels[1:]:
-        vetted = vetted.unionByName(_reject(level, _orphans(level, vetted), "orphan"))
-    vetted = vetted.drop("claims", "references")
-    return materialize(vetted, "vetted-rows", folders_by=["table_name"])
+    for level in load_levels(catalog)[1:]:
+        parents = {field.refers_to for name in level for field in catalog[name].fields} - {None}
+        so_far = _with_faults(rows, faults)
+        orphans = _orphans(_of_tables(so_far, level), _of_tables(so_far, parents))
+        faults = faults.union(_store_faults(orphans, "orphan"))
+    return _with_faults(rows, faults).drop("claims", "references")
 
 
 def _declared_fields(catalog: Catalog) -> Column:
@@ -150,7 +150,7 @@ def _fitting_value(cell: Column, field: Column) -> Column:
 def _duplicates(rows: DataFrame) -> DataFrame:
     """List the sound rows whose key or unique name an earlier sound row has claimed."""
     claims = rows.where(_IS_LOADED).select(
-        "folder", "table_name", *_ROW, F.posexplode("claims").alias("constraint_no", "claimed")
+        "folder", *_ROW, F.posexplode("claims").alias("constraint_no", "claimed")
     )
     claim = ["folder", "table_name", "constraint_no", "claimed"]
     first = F.min(F.struct(*_ROW)).alias("first")
@@ -167,18 +167,26 @@ def _orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return lookup(wanted, held, ["folder", "parent", "key"]).where("held IS NULL")
 
 
-def _reject(rows: DataFrame, offenders: DataFrame, verdict: str) -> DataFrame:
-    marks = materialize(offenders.select(*_ROW, F.lit(verdict).alias("fault")).distinct(), verdict)
-    marked = rows.join(marks, _ROW, "left")
+def _store_faults(offenders: DataFrame, verdict: str) -> DataFrame:
+    """Store which rows have a fault. That list is small, so the rows are never written again."""
+    return materialize(offenders.select(*_ROW, F.lit(verdict).alias("fault")).distinct(), verdict)
+
+
+def _with_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
+    marked = rows.join(faults, _ROW, "left")
     return marked.withColumn("verdict", F.coalesce("fault", "verdict")).drop("fault")
 
 
+def _of_tables(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.where(F.col("table_name").isin(sorted(names)))
+
+
 def _typed(rows: DataFrame, name: str, table: Table) -> DataFrame:
     columns = (
         f"cast(values[{place}] AS {SPARK_TYPES[field.type]}) AS `{field.name}`"
         for place, field in enumerate(table.fields)
     )
-    return rows.where(F.col("table_name") == name).selectExpr("folder", *columns)
+    return _of_tables(rows, [name]).selectExpr("folder", *columns)
 
 
 def run_load_warehouse_exports(

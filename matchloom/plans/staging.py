@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.dates import parse_kickoff
@@ -19,6 +19,25 @@ from matchloom.functions.text import trimmed
 from matchloom.operators.reshape import last_per_key, union_all
 from matchloom.sources.tables import read_table, read_tables
 
+# Each staged column, with the function that makes it and the column that it is made from.
+_STAGED = {
+    "row_no": (F.col, "row_no"),
+    "scraped_at": (F.col, "scraped_at"),
+    "match_id": (trimmed, "match_id"),
+    "competition": (F.col, "competition"),
+    "season": (F.col, "season"),
+    "stage": (trimmed, "stage"),
+    "status": (trimmed, "status"),
+    "kickoff": (parse_kickoff, "date_raw"),
+    "home_name": (trimmed, "home_name"),
+    "away_name": (trimmed, "away_name"),
+    "result_home": (truncated_int, "result_home"),
+    "result_away": (truncated_int, "result_away"),
+    "regulation_time": (trimmed, "regulation_time"),
+    "penalties": (trimmed, "penalties"),
+    "venue": (trimmed, "venue"),
+}
+
 
 def with_path_fields(rows: DataFrame, path: str = "source_file") -> DataFrame:
     """Add the competition and season that the column ``path`` tells."""
@@ -28,29 +47,18 @@ def with_path_fields(rows: DataFrame, path: str = "source_file") -> DataFrame:
 
 
 def stage_matches(match_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Trim and type every scraped row; ``keep`` names raw columns to pass along.
+    """Trim and type every scraped row; ``keep`` names further columns to pass along as they are.
 
     No row is dropped: a blank or unreadable cell becomes null, and repeats and older versions of
-    a match stay. This is a plain projection, so it serves streams too.
+    a match stay. A staged column whose source ``match_rows`` lacks is left out. This is a plain
+    projection, so it serves streams too.
     """
-
-    def texts(*names: str) -> list[Column]:
-        return [trimmed(name).alias(name) for name in names]
-
-    return with_path_fields(match_rows).select(
-        "row_no",
-        "scraped_at",
-        *texts("match_id"),
-        "competition",
-        "season",
-        *texts("stage", "status"),
-        parse_kickoff("date_raw").alias("kickoff"),
-        *texts("home_name", "away_name"),
-        truncated_int("result_home").alias("result_home"),
-        truncated_int("result_away").alias("result_away"),
-        *texts("regulation_time", "penalties", "venue"),
-        *keep,
+    rows = with_path_fields(match_rows) if "source_file" in match_rows.columns else match_rows
+    present = set(rows.columns)
+    staged = (
+        clean(source).alias(name) for name, (clean, source) in _STAGED.items() if source in present
     )
+    return rows.select(*staged, *keep)
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:

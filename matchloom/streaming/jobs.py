@@ -5,6 +5,7 @@ exactly once and is the same whatever the order of arrival, the batches and the
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,26 @@ from matchloom.streaming.replay import replay
 class StreamingJob(ABC):
     """A job whose state lives in ``folder``; a new object on the same folder carries it on."""
 
+    # The columns that the job needs in its stream.
+    input_columns: Sequence[str]
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "stream")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as '1 minute', or catch up once and stop."""
+        return self.prepare(stream, every).start()
+
+    def prepare(self, stream: DataFrame, every: str | None = None) -> DataStreamWriter:
+        """Return the job's writer unstarted, for example to give the query a name."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        writer = self._writer(stream.select(*self.input_columns)).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/progress")
 
     def backfill(self, table: DataFrame) -> DataFrame:
         """Stream a stored table through the job, with stops and restarts, and return the result."""
-        replay(table, self.start, f"{self.folder}/replay")
+        replay(table.select(*self.input_columns), self.prepare, f"{self.folder}/replay")
         return self.result()
 
     @abstractmethod
@@ -52,6 +60,8 @@ class StreamingJob(ABC):
 class ArrivingFiles(StreamingJob):
     """Appends each landed match file to a staging table, and records the files that it rejects."""
 
+    input_columns = ("file_path", "file_bytes")
+
     def ingested(self) -> Ingest:
         return split_ingest(self.spark.read.parquet(f"{self.folder}/Staging"))
 
@@ -80,6 +90,8 @@ class DistinctResults(StreamingJob):
     first: a result is new in the batch that is both the first and the last to have seen it.
     """
 
+    input_columns = ("row_no", "match_id", "result_home", "result_away")
+
     def result(self) -> DataFrame:
         return self._results().read()
 
@@ -103,6 +115,8 @@ class DistinctResults(StreamingJob):
 class WeeklyGoals(StreamingJob):
     """Totals a stream of match facts per calendar week and competition, revising late weeks."""
 
+    input_columns = ("id_match", "kickoff", "competition", "result_home", "result_away")
+
     def result(self) -> DataFrame:
         return self._weeks().read()
 
@@ -122,6 +136,8 @@ class WeeklyGoals(StreamingJob):
 class UnlistedTeams(StreamingJob):
     """Keeps a curator's list of the scraped names that the master list lacks, even when folded."""
 
+    input_columns = ("scraped_at", "home_name", "away_name")
+
     def __init__(self, spark: SparkSession, teams: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         with_id = teams.dropna(subset="id_team")
@@ -167,9 +183,12 @@ class LiveStandings(StreamingJob):
     written, however long the history is.
     """
 
+    input_columns = """
+        row_no scraped_at source_file match_id home_name away_name result_home result_away
+    """.split()
+
     _KEY = ("competition", "season", "team_name")
     _MEASURES = ("played", "wins", "draws", "losses", "goals_for", "goals_against", "points")
-    _UNUSED = ("stage", "status", "kickoff", "regulation_time", "penalties", "venue")
 
     def result(self) -> DataFrame:
         return self._standings().read()
@@ -180,7 +199,7 @@ class LiveStandings(StreamingJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stage_matches(stream).drop(*self._UNUSED).writeStream.foreachBatch(self._update)
+        return stage_matches(stream).writeStream.foreachBatch(self._update)
 
     def _update(self, staged: DataFrame, batch_id: int) -> None:
         versions = VersionedTable(self.spark, f"{self.folder}/Match_Versions", latest_versions)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from matchloom.sources.filesystem import Location
 
@@ -13,34 +13,32 @@ _DELIVERY = "delivery"
 
 def replay(
     table: DataFrame,
-    start_job: Callable[[DataFrame], StreamingQuery],
+    make_writer: Callable[[DataFrame], DataStreamWriter],
     folder: str,
     deliveries: int = 3,
 ) -> None:
     """Feed all rows of ``table``, unchanged, to a job that stops when it has caught up.
 
-    The rows land in ``folder`` as several deliveries, and the job is started from its saved
-    progress after each, as a scheduler would start it. A replay that was stopped goes on where it
-    was when called again with the same folder.
+    The rows land in ``folder`` as several deliveries, which bounds the work that a failure can
+    cost, and the job is started from its saved progress after each. A replay that was stopped
+    goes on where it was when called again with the same folder.
     """
     spark = table.sparkSession
     waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-    divided = Location(spark, f"{folder}/_DIVIDED")
+    divided = Location(spark, f"{landed}/_DIVIDED")
     if not divided.exists():
         delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
-        writer = table.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
-        writer.mode("overwrite").parquet(waiting)
+        by_delivery = table.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+        by_delivery.mode("overwrite").parquet(waiting)
         divided.touch()
 
-    def catch_up() -> None:
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        start_job(reader.parquet(landed)).awaitTermination()
-
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    job = make_writer(reader.parquet(landed))
     due = [name for name in Location(spark, waiting).names() if name.startswith(_DELIVERY)]
     for name in due:
         Location(spark, f"{waiting}/{name}").move_to(f"{landed}/{name.replace('=', '-')}")
-        catch_up()
+        job.start().awaitTermination()
     if not due:
         # The job may still have a batch to finish or, for an empty table, its output to create.
         table.limit(0).write.mode("ignore").parquet(f"{landed}/no-rows")
-        catch_up()
+        job.start().awaitTermination()
