@@ -37,10 +37,11 @@ def resolve_names(names: DataFrame, column: str, directory: DataFrame) -> DataFr
     Adds tier ('exact', 'folded', 'contains' or 'unresolved'), listed_name, member_id, and the
     number of listed names that were candidates in that tier.
     """
-    index = _folded_index(names, column, directory)
+    index = _NameIndex(names, column, directory, folded(column))
     by_key = index.listed.selectExpr("name_key", "entry AS folded", "candidates")
     by_key = union_all([by_key, index.contained(index.unlisted)])
-    found = index.probes.join(by_key, "name_key", "left")
+    by_name = index.entries.selectExpr(column, "entry AS exact")
+    found = index.probes.join(by_name, column, "left").join(by_key, "name_key", "left")
     return found.selectExpr(
         *names.columns,
         *_first_hit("exact", "folded", "contains"),
@@ -72,7 +73,7 @@ def containment_candidates(names: DataFrame, column: str, directory: DataFrame)
 
     Adds the directory's columns and inside_listed, which tells whether the name is the shorter.
     """
-    index = _folded_index(names, column, directory)
+    index = _NameIndex(names, column, directory, folded(column))
     entries = index.entries.selectExpr("name_key AS listed_key", "entry")
     pairs = index.containing_pairs(index.unlisted).join(entries, "listed_key")
     return pairs.join(index.probes, "name_key").selectExpr(
@@ -86,7 +87,7 @@ def nearest_for_unresolved(names: DataFrame, column: str, directory: DataFrame)
     Adds listed_name, member_id and distance, all null unless a name is within two edits. Case and
     accents cost nothing, and a tie goes to the name listed first.
     """
-    index = _folded_index(names, column, directory)
+    index = _NameIndex(names, column, directory, folded(column))
     unresolved = index.unlisted.join(index.contained(index.unlisted), "name_key", "left_anti")
     unresolved = materialize(unresolved, "unresolved-names")
     listed = index.listed.selectExpr("name_key AS listed_key", "entry")
@@ -133,11 +134,6 @@ class _NameIndex:
         )
 
 
-def _folded_index(names: DataFrame, column: str, directory: DataFrame) -> _NameIndex:
-    probes = names.join(_entries_as(directory, column, "exact"), column, "left")
-    return _NameIndex(probes, column, directory, folded(column))
-
-
 def _entries_as(directory: DataFrame, name_column: str, entry_column: str) -> DataFrame:
     return directory.selectExpr(f"listed_name AS {name_column}", f"{_ENTRY} AS {entry_column}")
 

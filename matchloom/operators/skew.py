@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.sources.filesystem import byte_setting, stored_size
 
-# A key is hot from this many rows on. The session setting overrides the default.
+# No key with fewer rows than this is hot. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.matchloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -15,6 +15,8 @@ SALT = "_salt"
 
 # A key just at the threshold is expected this often in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# A key is only hot if this many like it would fill an average shuffle partition.
+_HOT_KEYS_PER_PARTITION = 4
 # With this many scan tasks per core, a single heavy task no longer holds a stage up.
 _WAVES_OF_TASKS = 16
 
@@ -26,24 +28,21 @@ def shuffle_width(spark: SparkSession) -> int:
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
     """Return a predicate on the ``key`` columns that holds for the heaviest keys of ``rows``.
 
-    The keys are estimated from a sample, which only steers where rows are processed and never
-    what a job returns. No more keys than there are shuffle partitions can exceed a partition's
-    fair share, so that bounds the list. Null counts as a key.
+    A key is hot if it has many rows and would also fill a good part of a shuffle partition by
+    itself, which bounds the number of such keys. Null counts as a key. The estimate comes from a
+    sample, which only steers where rows are processed and never what a job returns.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_width(spark)
     key_hash = F.xxhash64(*key)
-    heaviest = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(shuffle_width(spark))
-    )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else F.lit(False)
+    # The rollup adds the size of the whole sample, under a null hash.
+    counts = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+    heaviest = dict(counts.orderBy(F.desc("count"), "hash").take(most_keys + 1))
+    threshold = max(hot_rows * fraction, heaviest.pop(None, 0) / most_keys)
+    hot = [found for found, count in heaviest.items() if count >= threshold]
+    return key_hash.isin(hot) if hot else F.lit(False)
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:

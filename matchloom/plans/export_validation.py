@@ -1,5 +1,6 @@
 """Checking the CSV exports of older warehouses against the declared tables."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from matchloom.sources.folders import read_folder
 from matchloom.sources.tables import read_table
 from matchloom.sources.workspace import materialize
 
+_LOG = logging.getLogger(__name__)
+
 EXPORT_FOLDER = "warehouse_output"
 
 # File names, without their ending, that mean a table of another name.
@@ -111,7 +114,10 @@ def validate_exports(files: DataFrame, catalog: Catalog = EXPORT_TABLES) -> Vali
     is_ok = F.col("verdict") == OK
     folders = vetted.groupBy("folder").agg(F.bool_and(is_ok).alias("folder_ok"))
     report = lookup(vetted, folders, "folder").select(*columns, "folder_ok")
-    return Validation(report, ok=vetted.where(~is_ok).isEmpty())
+    n_failed = vetted.where(~is_ok).count()
+    if n_failed:
+        _LOG.warning("%d exported file(s) failed validation", n_failed)
+    return Validation(report, ok=n_failed == 0)
 
 
 def validate_folder(

@@ -29,9 +29,21 @@ _IDS = [*_KEY, "id_position"]
 class RosterTables(NamedTuple):
     players: DataFrame
     positions: DataFrame
-    fact: DataFrame
-    # The lines that are not in the fact for want of an id; missing_ids tells which.
-    rejected: DataFrame
+    # Every squad line, trimmed, with whichever of its four ids could be found.
+    lines: DataFrame
+
+    @property
+    def fact(self) -> DataFrame:
+        """The first line of each season, team and player among those that have all ids."""
+        columns = [*_KEY, "start_year", "number", "id_position", "market_value"]
+        complete = self.lines.where(is_known(*_IDS)).select("line_no", *columns)
+        return first_per_key(complete, _KEY, ["line_no"]).select(*columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The lines that lack an id; missing_ids tells which."""
+        missing = F.concat_ws(",", *(F.when(~is_known(name), name) for name in _IDS))
+        return self.lines.where(~is_known(*_IDS)).withColumn("missing_ids", missing)
 
 
 def dim_player(rosters: DataFrame) -> DataFrame:
@@ -56,7 +68,7 @@ def dim_position(rosters: DataFrame) -> DataFrame:
 
 
 def fact_roster(rosters: DataFrame, teams: DataFrame, seasons: DataFrame) -> RosterTables:
-    """Key each squad line by season, team, player and position; the first line of a key counts.
+    """Key each squad line by season, team, player and position.
 
     Squad lists add no teams and no seasons, so a line with an unknown one is rejected.
     """
@@ -77,16 +89,7 @@ def fact_roster(rosters: DataFrame, teams: DataFrame, seasons: DataFrame) -> Ros
         team_name=clubs,
         player=players.select(player, "id_player"),
     )
-    lacking = (F.when(~is_known(name), name) for name in _IDS)
-    missing = F.concat_ws(",", *lacking).alias("missing_ids")
-    columns = [*_KEY, "start_year", "number", "id_position", "market_value"]
-    complete = keyed.where(is_known(*_IDS)).select("line_no", *columns)
-    return RosterTables(
-        players,
-        positions,
-        fact=first_per_key(complete, _KEY, ["line_no"]).select(*columns),
-        rejected=keyed.where(~is_known(*_IDS)).select(*rosters.columns, missing),
-    )
+    return RosterTables(players, positions, keyed.select(*lines.columns, *_IDS))
 
 
 def squad_values(fact: DataFrame) -> DataFrame:
@@ -231,6 +234,7 @@ def run_fact_roster(spark: SparkSession, data_dir: str, output_dir: str | None =
     Stores D_Player, D_Position, F_Team_Player_Season and Rejected_Roster_Lines.
     """
     built = read_roster_tables(spark, data_dir)
+    built = built._replace(lines=materialize(built.lines, "roster-lines"))
     tables = {
         "D_Player": built.players,
         "D_Position": built.positions,

@@ -22,8 +22,8 @@ class VersionedTable:
 
     ``settle`` turns those stored rows into the table's content, for example by keeping the latest
     row of each key. Settling early must not alter the outcome, because every ``max_changes``
-    batches the settled rows become a new whole version. A batch thus costs its own size to write,
-    and reading stays bounded. Folders before the last whole version are left for a retention job.
+    batches the settled rows become a new whole version. Other batches cost only their own size to
+    write. Folders before the last whole version are left for a retention job.
     """
 
     def __init__(

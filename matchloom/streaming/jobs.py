@@ -179,8 +179,8 @@ class LiveStandings(StreamingJob):
     """Keeps standings current from scraped rows, where a match's latest version replaces the rest.
 
     For the matches that a batch touches, it takes back what their stored versions gave and adds
-    what their latest versions give. Only those matches are shuffled and only the differences are
-    written, however long the history is.
+    what their latest versions give. The stored versions are searched for those matches alone, and
+    only the differences are written.
     """
 
     input_columns = """

@@ -86,3 +86,11 @@ def test_temporary_tables_are_removed_and_earlier_ones_stay(spark):
         inner = folder_of(workspace.materialize(spark.range(1), "test"))
     assert earlier.exists() and not inner.exists()
     assert str(earlier).startswith(urlsplit(workspace.workspace(spark)).path)
+
+
+def test_a_cluster_gets_no_machine_local_workspace(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.not.set")
+    monkeypatch.setattr(workspace, "is_local", lambda spark: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(ValueError, match="all executors share"):
+        workspace.new_folder(spark, "test")

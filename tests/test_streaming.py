@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from matchloom.sources.folders import watch_folder
 from matchloom.sources.tables import INPUT_SCHEMAS
 from matchloom.sources.versioned import VersionedTable
-from matchloom.streaming.jobs import ArrivingFiles, LiveStandings
+from matchloom.streaming.jobs import ArrivingFiles, DistinctResults, LiveStandings
 from tests.odd_tables import odd_tables
 from tests.support import (
     JOBS,
@@ -46,6 +46,21 @@ def test_corrections_replace_results_and_late_old_versions_do_not(spark, tmp_pat
     assert_rows(deliver(4, 8, "w/o"), [])
 
 
+def test_a_running_job_publishes_a_result_only_in_its_first_batch(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    for scores in (["1", "1.0"], ["2"], [" 1", "2", "3"]):
+        rows = [{"match_id": "m", "result_home": home, "result_away": "0"} for home in scores]
+        input_frame(spark, "match_rows", rows).coalesce(1).write.parquet(feed, mode="append")
+    reader = spark.readStream.schema(INPUT_SCHEMAS["match_rows"]).option("maxFilesPerTrigger", 1)
+    job = DistinctResults(spark, str(tmp_path / "job"))
+    query = job.start(reader.parquet(feed), every="10 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("m", 1, 0), ("m", 2, 0), ("m", 3, 0)])
+
+
 def test_files_landing_in_a_folder_are_ingested_once(spark, tmp_path):
     def land(files):
         folder = write_files(tmp_path / "matches", files)
