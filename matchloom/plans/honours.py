@@ -61,8 +61,7 @@ def fact_champions(
 
 def counted_titles(honours: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Return the first line of each season of each roll, with its winner_id and runnerup_id."""
-    lines = _awarded(honours).drop("score", "final_date", "venue")
-    titles = _with_clubs(lines, teams, aliases).drop("winner", "runner_up")
+    titles = _with_clubs(_awarded(honours).drop("score"), teams, aliases)
     return first_per_key(titles, _EDITION, ["line_no"])
 
 
@@ -160,26 +159,36 @@ def reconcile_cup_finals(
 
 
 def _awarded(honours: DataFrame) -> DataFrame:
-    """Keep the lines that name a season and a winner, with the season's label unified."""
+    """Store the lines that name a season and a winner, with unified labels and primary names."""
     lines = with_columns_once(honours, start_year=season_start_year("season"))
     lines = lines.dropna(subset="start_year").where(F.lower(trimmed("winner")) != NOT_PLAYED)
-    return lines.withColumn("season", season_label(F.col("start_year")))
+    read = lines.select(
+        "line_no",
+        "competition",
+        *_EDITION,
+        season_label(F.col("start_year")).alias("season"),
+        primary_name("winner").alias("winner"),
+        primary_name("runner_up").alias("runner_up"),
+        trimmed("runner_up").isNotNull().alias("has_runner_up"),
+        "score",
+    )
+    return materialize(read, "awarded-titles")
 
 
 def _with_clubs(lines: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add winner_id and runnerup_id; the second is null if no runner-up is written."""
+    """Replace the two names by winner_id and runnerup_id, null if no runner-up is written."""
     clubs = resolve_club_cells(lines, ["winner", "runner_up"], teams, aliases)
     clubs = materialize(clubs.select("primary_name", "id_team"), "honoured-clubs")
     found = lookup_each(
-        lines.withColumns({"first": primary_name("winner"), "second": primary_name("runner_up")}),
-        first=clubs.toDF("first", "winner_id"),
-        second=clubs.toDF("second", "runnerup_id"),
-    )
-    return found.select(
-        *lines.columns,
-        or_unknown("winner_id").alias("winner_id"),
-        F.when(trimmed("runner_up").isNotNull(), or_unknown("runnerup_id")).alias("runnerup_id"),
+        lines,
+        winner=clubs.toDF("winner", "winner_id"),
+        runner_up=clubs.toDF("runner_up", "runnerup_id"),
     )
+    ids = {
+        "winner_id": or_unknown("winner_id"),
+        "runnerup_id": F.when(F.col("has_runner_up"), or_unknown("runnerup_id")),
+    }
+    return found.withColumns(ids).drop("winner", "runner_up", "has_runner_up")
 
 
 def run_fact_champions(
