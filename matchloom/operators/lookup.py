@@ -29,7 +29,10 @@ def lookup(
         is_small = _fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), key, "left")
-    is_hot = hot_key_test(rows if keys_like is None else keys_like, key)
+    # Both sides must agree on what is hot, even if one holds a key as int and the other as bigint.
+    compared = rows.select(*key).union(table.select(*key)).schema
+    as_compared = [F.col(field.name).cast(field.dataType) for field in compared]
+    is_hot = hot_key_test(rows if keys_like is None else keys_like, as_compared)
     copies = with_every_salt(table, is_hot).hint("merge")
     return with_salt(rows, is_hot).join(copies, [*key, SALT], "left").drop(SALT)
 

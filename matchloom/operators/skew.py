@@ -25,7 +25,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
+def hot_key_test(rows: DataFrame, key: Sequence[Column | str]) -> Column:
     """Return a predicate on the ``key`` columns that holds for the heaviest keys of ``rows``.
 
     A key is hot if it has many rows and would also fill a good part of a shuffle partition by

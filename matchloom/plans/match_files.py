@@ -144,7 +144,10 @@ def split_ingest(rows: DataFrame) -> Ingest:
 
 
 def ingest_match_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> Ingest:
-    """Read a file table into one typed staging table with lineage, skipping unreadable files."""
+    """Read a file table into one typed staging table with lineage, skipping unreadable files.
+
+    For a folder tree of files, pass ``sources.folders.read_folder(spark, folder)``.
+    """
     return split_ingest(materialize(read_match_files(files, options), "ingest"))
 
 

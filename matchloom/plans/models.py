@@ -28,6 +28,8 @@ STYLE_METRICS = ("ball_possession", "total_shots", "corner_kicks", "yellow_cards
 _MAX_MARGIN = 4
 # Every team starts as if it had drawn this many matches, which keeps short records near average.
 _PRIOR_DRAWS = 10
+# No outcome is ever ruled out, however one-sided the history.
+_LEAST_CHANCE = 1e-4
 # What moves a market value, coarsest first, with the number of rows that earn half the trust.
 _VALUE_FACTORS = {"age": 5, "position": 5, "club": 3, "player": 1}
 _KMEANS_SEEDS = (1, 2, 3)
@@ -102,7 +104,10 @@ def predict_match_outcomes(fact: DataFrame, train_before: str = "2009-08-01") ->
     later = matches.where(~is_past).groupBy("id_home_team", "id_away_team")
     later = later.agg(F.count("*").alias("fixtures"))
     scored = with_gap(later, 0, F.lit(0)).withColumn("features", array_to_vector(F.array("gap")))
-    chances = vector_to_array(F.col("probability"))
+    chances = F.transform(
+        vector_to_array(F.col("probability")),
+        lambda chance: _LEAST_CHANCE + (1 - 3 * _LEAST_CHANCE) * chance,
+    )
     return model.transform(scored).select(
         *later.columns,
         *(chances[label].alias(name) for label, name in enumerate(("p_home", "p_draw", "p_away"))),
@@ -112,8 +117,8 @@ def predict_match_outcomes(fact: DataFrame, train_before: str = "2009-08-01") ->
 def _fit_outcomes(training: DataFrame):
     """Fit on counts per outcome and hundredth of a goal of gap, a few thousand rows at most."""
     counts = training.groupBy(F.round("gap", 2).alias("gap"), F.expr("1 - sign(margin) AS label"))
-    # One imagined match per outcome on either side keeps every chance above 0, and equal if there
-    # is nothing to learn from.
+    # One imagined match per outcome on either side gives the fit all three outcomes, and equal
+    # chances if there is nothing to learn from.
     imagined = training.sparkSession.range(3, numPartitions=1).selectExpr(
         "explode(array(-1d, 1d)) AS gap", "double(id) AS label", "1L AS count"
     )
@@ -203,7 +208,9 @@ def _assign_styles(points: DataFrame, n_styles: int) -> DataFrame:
         own_style = F.array_position(constant(few, "array<array<double>>"), F.col("point"))
         return points.withColumn("style", own_style.cast("int"))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    fits = (partial(KMeans(k=n_styles, seed=seed).fit, vectors) for seed in _KMEANS_SEEDS)
+    # Far outliers can each use up one step of the seeding, so it gets a step per style.
+    starts = (KMeans(k=n_styles, initSteps=n_styles, seed=seed) for seed in _KMEANS_SEEDS)
+    fits = (partial(start.fit, vectors) for start in starts)
     best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(vectors).select(*points.columns, F.expr("prediction + 1 AS style"))
 

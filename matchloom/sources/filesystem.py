@@ -44,6 +44,11 @@ class Location:
             raise OSError(f"could not move {self.full_path()} to {path}")
 
 
+def count_files(table: DataFrame) -> int:
+    """Count the files that ``table`` is read from, without fetching their names from the JVM."""
+    return len(table._jdf.inputFiles())
+
+
 def stored_size(table: DataFrame, stop_above: int) -> int | None:
     """Return the bytes of the files that ``table`` is read from, or None if there are none.
 

@@ -2,10 +2,11 @@
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from matchloom.sources.filesystem import Location
+from matchloom.sources.filesystem import Location, count_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,11 +18,13 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     everywhere in Spark, files whose names start with '_' or '.' are hidden.
     """
     found = _load(spark.read.option("pathGlobFilter", pattern), folder)
-    # Spark lists a file of zero bytes but reads no row from it, and it has to be reported too.
     parent = _parent(spark, folder)
+    files = _as_file_table(found, parent)
+    # Spark lists a file of zero bytes but reads no row from it, and it has to be reported too.
+    if found.count() == count_files(found):
+        return files
     inside_parent = len(parent) - len(_scheme_and_host(parent))
     listed = [(unquote(urlsplit(uri).path)[inside_parent:],) for uri in found.inputFiles()]
-    files = _as_file_table(found, parent)
     empty = spark.createDataFrame(listed, "file_path string").join(files, "file_path", "left_anti")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
@@ -36,7 +39,7 @@ def read_optional_file(spark: SparkSession, path: str) -> DataFrame | None:
     return read_folder(spark, path) if Location(spark, path).exists() else None
 
 
-def _load(reader, path: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.option("recursiveFileLookup", True).load(path)
 

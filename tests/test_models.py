@@ -132,7 +132,7 @@ def test_styles_explain_most_of_the_spread_between_teams(sample):
     assert np.sum(distances**2) < 0.2 * np.sum(points.to_numpy() ** 2)
 
 
-@pytest.mark.parametrize("shots", [[], [5], [5, 5, 5], [1, 2, 3, 90, *[90] * 20]])
+@pytest.mark.parametrize("shots", [[], [5], [5, 5, 5], [1, 2, 3, *[90] * 21], [1, 2, 3, 30, 900]])
 def test_styles_of_few_or_identical_teams(spark, shots):
     constant = {f"{metric}_home": "7" for metric in models.STYLE_METRICS}
     rows = [
@@ -145,5 +145,6 @@ def test_styles_of_few_or_identical_teams(spark, shots):
     ]
     teams = models.cluster_playing_styles(input_frame(spark, "match_rows", rows)).collect()
     assert len(teams) == len(shots)
-    assert len({team.style for team in teams}) == len(set(shots))
-    assert all(team.distance == pytest.approx(0) for team in teams)
+    assert len({team.style for team in teams}) == min(4, len(set(shots)))
+    off_centre = [team for team in teams if team.distance != pytest.approx(0)]
+    assert len(off_centre) == (2 if len(set(shots)) > 4 else 0)

@@ -71,7 +71,8 @@ def test_lookup_broadcasts_a_table_that_is_proven_small(spark):
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_lookup_in_a_large_table_spreads_a_hot_key_over_all_tasks(spark, as_if_large, hot_key):
-    rows = spark.range(6000, numPartitions=16).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS id")
+    narrow_key = f"int(if(id % 2 = 0, {hot_key}, id)) AS id"
+    rows = spark.range(6000, numPartitions=16).selectExpr(narrow_key)
     table = spark.range(6000).selectExpr("id", "-id AS negated")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         found = lookup(rows, table, "id").withColumn("task", F.spark_partition_id())
