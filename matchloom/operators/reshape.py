@@ -1,6 +1,6 @@
 """Small changes of shape that many jobs share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     yields a single row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
+    kept = [_quoted(name) for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(values)))
 
 
@@ -58,7 +58,14 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))
-    return picked.select(*(name if name in key else f"picked.{name}" for name in rows.columns))
+def _pick_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable
+) -> DataFrame:
+    others = F.struct(*(_quoted(name) for name in rows.columns if name not in key))
+    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("_picked"))
+    return picked.select(*key, "_picked.*").select(*map(_quoted, rows.columns))
+
+
+def _quoted(name: str) -> str:
+    """Quote a column name that may come from a file's header, where a dot is no field access."""
+    return "`" + name.replace("`", "``") + "`"

@@ -63,11 +63,18 @@ def _latest_scrapes(rows: DataFrame) -> DataFrame:
 
 
 def reload_rescraped_files(store: VersionedTable, match_rows: DataFrame, batches: int = 3) -> None:
-    """Feed ``match_rows`` to a ``rescrape_store`` in order of arrival, as equal spans of row_no."""
-    first, last = match_rows.agg(F.min("row_no"), F.max("row_no")).fillna(0).first()
+    """Feed a ``rescrape_store`` the rows that arrived after its last, as equal spans of row_no.
+
+    A load that stopped, or whose input has grown since, therefore simply goes on. Any row that is
+    fed twice belongs to a replaced scrape, and changes nothing.
+    """
+    version = store.last_version()
+    loaded_up_to = store.read().agg(F.max("row_no")).first()[0] if version >= 0 else None
+    due = match_rows if loaded_up_to is None else match_rows.where(F.col("row_no") > loaded_up_to)
+    first, last = due.agg(F.min("row_no"), F.max("row_no")).fillna(0).first()
     cuts = [first + (last - first + 1) * batch // batches for batch in range(batches + 1)]
-    for batch, (start, end) in enumerate(pairwise(cuts)):
-        store.apply(match_rows.where(F.col("row_no").between(start, end - 1)), batch)
+    for number, (start, end) in enumerate(pairwise(sorted(set(cuts))), start=version + 1):
+        store.apply(due.where(F.col("row_no").between(start, end - 1)), number)
 
 
 def reload_report(stored: DataFrame, match_rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the files that land under ``folder`` as a streaming file table."""
+    """Return the files that land under ``folder`` as a stream, except those of zero bytes."""
     return _as_file_table(_load(spark.readStream, folder), _parent(spark, folder))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from matchloom.plans.dimensions import extend_team_dimension, run_extend_team_dimension
 from matchloom.plans.export_load import run_load_warehouse_exports
 from matchloom.plans.rosters import run_fact_roster
-from matchloom.plans.updates import rescrape_store, run_merge_match_updates
+from matchloom.plans.updates import reload_rescraped_files, rescrape_store, run_merge_match_updates
 from tests.support import assert_rows, input_frame, write_inputs
 
 
@@ -94,3 +94,12 @@ def test_a_newer_scrape_replaces_its_file_and_no_other(spark, tmp_path):
         for _ in range(2):
             store.apply(input_frame(spark, "match_rows", rows), number)
         assert_rows(store.read().select("row_no"), [(row_no,) for row_no in kept])
+
+
+def test_a_reload_goes_on_with_rows_that_arrived_since(spark, tmp_path):
+    store = rescrape_store(spark, str(tmp_path))
+    rows = [scraped(1, 5), scraped(2, 5, "b.csv"), scraped(3, 1)]
+    rows += [scraped(4, 5), scraped(5, 6, "b.csv")]
+    for n_arrived, kept in ((3, [1, 2]), (5, [1, 4, 5]), (5, [1, 4, 5])):
+        reload_rescraped_files(store, input_frame(spark, "match_rows", rows[:n_arrived]))
+        assert_rows(store.read().select("row_no"), [(row_no,) for row_no in kept])

@@ -29,7 +29,7 @@ MATCH_FILES = {
 }
 MASTER_LISTS = {
     "D_Team.csv": "Team_ID,Name,Ville,Stade_ID\n7,US Port,Port,3\n9,Étoile Nord,Nord,-1\n",
-    "D_Season.csv": "season_id,season,BeforeAfterIndependence\n40,2019-20,After\n40,1900-01,x\n",
+    "D_Season.csv": "season_id,season,Era.Name\n40,2019-20,After\n40,1900-01,x\n",
     "D_Stadium.csv": "id_stadium,stadium_name\n3,Quay\n8,Meadow\n3,Old Quay\n",
     "D_Competition.csv": "Name\nligue_1\ncup\n",
     "Team_Aliases.csv": "alias,canonical\nOld Port,US Port\n",
@@ -69,7 +69,7 @@ def test_a_build_keeps_listed_ids_and_appends_late_teams(built):
 
 
 def test_a_build_carries_the_other_lists_over_and_reports_skipped_files(built):
-    seasons = read_csv_table(built / "D_Season", "season_id", "season", "BeforeAfterIndependence")
+    seasons = read_csv_table(built / "D_Season", "season_id", "season", "Era.Name")
     assert seasons == [("40", "2019-20", "After")]
     stadiums = read_csv_table(built / "D_Stadium", "id_stadium", "stadium_name")
     assert stadiums == [("3", "Quay"), ("8", "Meadow")]
