@@ -15,6 +15,9 @@ from matchloom.operators.skew import spread
 
 # A name's opening is as wide as the widest of these that it can fill.
 _OPENING_WIDTHS = (0, 1, 4)
+# Cutting from a text means counting characters from its start, which is slow in a very long one.
+# So one sweep notes this many characters ahead of each place, enough for nearly every piece.
+_LOOKAHEAD = 40
 
 
 def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -45,19 +48,20 @@ def _pieces(texts: DataFrame, sought: DataFrame) -> DataFrame:
     openings = sought.groupBy("is_left", F.left("piece", widest).alias("opening")).agg(
         F.collect_set(F.length("piece")).alias("lengths")
     )
+    ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{0,{_LOOKAHEAD}}})).?"), 1)
     windows = (
-        texts.withColumn("width", F.explode(widths))
-        .where("width <= length(text)")
-        .selectExpr("*", "explode(sequence(1, if(width = 0, 1, length(text) - width + 1))) AS at")
-        .selectExpr("text", "is_left", "at", "substring(text, at, width) AS opening")
+        texts.select("*", F.posexplode(ahead).alias("skipped", "ahead"))
+        .withColumn("width", F.explode(widths))
+        .where("width <= length(ahead) AND (width > 0 OR skipped = 0)")
+        .selectExpr("text", "is_left", "ahead", "skipped + 1 AS at", "left(ahead, width) opening")
     )
+    piece = F.expr(f"if(size <= {_LOOKAHEAD}, left(ahead, size), substring(text, at, size))")
     # There are far fewer openings than names. They stay small enough to broadcast long after the
     # names have outgrown that, and then the many windows are never shuffled.
     return (
         lookup(windows, openings, ["is_left", "opening"])
         .withColumn("size", F.explode("lengths"))
-        .where("at + size - 1 <= length(text)")
-        .withColumn("piece", F.expr("substring(text, at, size)"))
-        .where("instr(text, piece) = at")
+        .withColumn("piece", piece)
+        .where("length(piece) = size AND instr(text, piece) = at")
         .select("text", "is_left", "piece")
     )

@@ -76,8 +76,12 @@ def build_warehouse(
 def build_from_folder(
     spark: SparkSession, input_dir: str, output_dir: str, options: BuildOptions = BuildOptions()
 ) -> DataFrame:
-    """Build from the CSV tree ``<input_dir>/matches`` and the CSV master lists beside it."""
-    files = read_folder(spark, f"{input_dir}/matches")
+    """Build from the CSV tree ``<input_dir>/matches`` and the CSV master lists beside it.
+
+    Near misses such as 'x.CSV' or 'x.csv.bak' are reported as ignored. Other files, which may be
+    large, are never opened.
+    """
+    files = read_folder(spark, f"{input_dir}/matches", "*.[cC][sS][vV]*")
     lists = read_master_lists(spark, input_dir)
     return build_warehouse(files, OutputFolder(spark, output_dir), lists, options)
 

@@ -29,9 +29,13 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the files that land under ``folder`` as a stream, except those of zero bytes."""
-    return _as_file_table(_load(spark.readStream, folder), _parent(spark, folder))
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Return the files that land under ``folder`` as a stream, except those of zero bytes.
+
+    A backlog is worked off in several batches of at most ``files_per_batch``.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _as_file_table(_load(reader, folder), _parent(spark, folder))
 
 
 def read_optional_file(spark: SparkSession, path: str) -> DataFrame | None:

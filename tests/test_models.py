@@ -122,6 +122,11 @@ def test_value_estimates_are_positive_on_odd_lines_and_null_without_training(odd
     assert untrained and all(row.estimated_value is None for row in untrained)
 
 
+def test_no_rows_give_no_forecasts_and_no_estimates(spark):
+    assert_rows(models.predict_match_outcomes(input_frame(spark, "match_facts", [])), [])
+    assert_rows(models.estimate_market_values(input_frame(spark, "rosters", [])), [])
+
+
 def test_styles_explain_most_of_the_spread_between_teams(sample):
     teams = models.cluster_playing_styles(sample("match_rows")).toPandas()
     means = teams[list(models.STYLE_METRICS)]

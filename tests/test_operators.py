@@ -84,8 +84,8 @@ def test_lookup_in_a_large_table_spreads_a_hot_key_over_all_tasks(spark, as_if_l
 
 
 def test_containment_join_finds_exactly_the_contained_pairs(spark, draw, any_size):
-    left = words(draw, 70, range(12)) | {"", "ab" * 200}
-    right = words(draw, 70, range(12)) | {"", "ab" * 150}
+    left = words(draw, 70, range(12)) | {"", "ab" * 200, "b\n" * 20, "x" + "b\n" * 21}
+    right = words(draw, 70, range(12)) | {"", "ab" * 150, "b\n" * 20 + "b"}
     pairs = containment_join(column(spark, "one", left), column(spark, "other", right))
     assert_rows(pairs, [(a, b) for a, b in product(left, right) if a in b or b in a])
 

@@ -25,6 +25,7 @@ MATCH_FILES = {
     ),
     "matches/cup/broken_2019.csv": 'home,away\n"US Port,Zeta\n',
     "matches/cup/empty_2019.csv": "",
+    "matches/cup/north_2018.csv.bak": "home,away\nOld,Copy",
     "matches/notes.txt": "not a match file",
 }
 MASTER_LISTS = {
@@ -81,7 +82,7 @@ def test_a_build_carries_the_other_lists_over_and_reports_skipped_files(built):
     assert read_csv_table(built / "Rejected_Files", "file_path", "verdict") == [
         ("matches/cup/broken_2019.csv", "unclosed_quote"),
         ("matches/cup/empty_2019.csv", "empty"),
-        ("matches/notes.txt", "ignored"),
+        ("matches/cup/north_2018.csv.bak", "ignored"),
     ]
 
 
