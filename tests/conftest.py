@@ -5,18 +5,27 @@ import pytest
 from matchloom.session import start_session
 from tests.support import AS_IF_LARGE, settings
 
+# Tests run thousands of tiny plans, so start-up, bookkeeping and small files are what they cost.
+FOR_TINY_PLANS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = start_session(
         "local[*]",
         {
+            **FOR_TINY_PLANS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny plans, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.warehouse.dir": str(scratch / "tables"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables")),
             # A zone with daylight saving shows up any wall-clock time that passes through it.
             "spark.sql.session.timeZone": "Europe/Paris",
         },
