@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
-from matchloom.sources.filesystem import byte_setting, stored_size
+from matchloom.operators.skew import SALT, hot_key_tests, with_every_salt, with_salt
+from matchloom.sources.filesystem import byte_setting, is_stored, stored_size
 from matchloom.sources.workspace import materialize
 
 
@@ -22,30 +22,47 @@ def lookup(
     Finding the hot keys costs a pass over the key columns. Where ``rows`` is costly to compute,
     ``keys_like`` names a cheaper table with the same keys.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    is_small = _fits_broadcast(table)
-    if not is_small:
-        table = materialize(table, "lookup-table")
-        is_small = _fits_broadcast(table)
-    if is_small:
-        return rows.join(F.broadcast(table), key, "left")
-    # Both sides must agree on what is hot, even if one holds a key as int and the other as bigint.
-    compared = rows.select(*key).union(table.select(*key)).schema
-    as_compared = [F.col(field.name).cast(field.dataType) for field in compared]
-    is_hot = hot_key_test(rows if keys_like is None else keys_like, as_compared)
-    copies = with_every_salt(table, is_hot).hint("merge")
-    return with_salt(rows, is_hot).join(copies, [*key, SALT], "left").drop(SALT)
+    key = (on,) if isinstance(on, str) else tuple(on)
+    return _look_up_all(rows, {key: table}, rows if keys_like is None else keys_like)
 
 
 def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Look up several tables, each on the column of ``rows`` that its keyword names."""
-    found = rows
+    """Look up several tables, each on the column of ``rows`` that its keyword names.
+
+    One pass over ``rows`` finds the hot keys of all the tables.
+    """
+    return _look_up_all(rows, {(key,): table for key, table in tables.items()}, rows)
+
+
+def _look_up_all(
+    rows: DataFrame, tables: dict[tuple[str, ...], DataFrame], keys_like: DataFrame
+) -> DataFrame:
+    tables = {key: _with_known_size(table) for key, table in tables.items()}
+    large = [key for key, table in tables.items() if not _fits_broadcast(table)]
+    tests = hot_key_tests(keys_like, [_as_compared(rows, tables[key], key) for key in large])
+    is_hot = dict(zip(large, tests))
     for key, table in tables.items():
-        found = lookup(found, table, key, keys_like=rows)
-    return found
+        if key in is_hot:
+            copies = with_every_salt(table, is_hot[key]).hint("merge")
+            rows = with_salt(rows, is_hot[key]).join(copies, [*key, SALT], "left").drop(SALT)
+        else:
+            rows = rows.join(F.broadcast(table), list(key), "left")
+    return rows
+
+
+def _with_known_size(table: DataFrame) -> DataFrame:
+    if _fits_broadcast(table) or is_stored(table):
+        return table
+    return materialize(table, "lookup-table")
+
+
+def _as_compared(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> list[Column]:
+    """Make both sides agree on what is hot, even if one holds an int and the other a bigint."""
+    compared = rows.select(*key).union(table.select(*key)).schema
+    return [F.col(field.name).cast(field.dataType) for field in compared]
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
+    size = stored_size(table)
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    size = stored_size(table, stop_above=limit)
     return size is not None and size <= limit

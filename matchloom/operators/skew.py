@@ -32,17 +32,25 @@ def hot_key_test(rows: DataFrame, key: Sequence[Column | str]) -> Column:
     itself, which bounds the number of such keys. Null counts as a key. The estimate comes from a
     sample, which only steers where rows are processed and never what a job returns.
     """
+    return hot_key_tests(rows, [key])[0]
+
+
+def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[Column | str]]) -> list[Column]:
+    """Return the ``hot_key_test`` of each of several keys, from one pass over ``rows``."""
+    if not keys:
+        return []
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     most_keys = _HOT_KEYS_PER_PARTITION * shuffle_width(spark)
-    key_hash = F.xxhash64(*key)
+    hashes = [F.xxhash64(F.lit(index), *key) for index, key in enumerate(keys)]
+    sampled = rows.select(F.array(*hashes).alias("hashes")).sample(fraction, seed=0)
     # The rollup adds the size of the whole sample, under a null hash.
-    counts = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "hash").take(most_keys + 1))
-    threshold = max(hot_rows * fraction, heaviest.pop(None, 0) / most_keys)
+    counts = sampled.select(F.explode("hashes").alias("hash")).rollup("hash").count()
+    heaviest = dict(counts.orderBy(F.desc("count"), "hash").take(most_keys * len(keys) + 1))
+    threshold = max(hot_rows * fraction, heaviest.pop(None, 0) / len(keys) / most_keys)
     hot = [found for found, count in heaviest.items() if count >= threshold]
-    return key_hash.isin(hot) if hot else F.lit(False)
+    return [key_hash.isin(hot) if hot else F.lit(False) for key_hash in hashes]
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
@@ -61,16 +69,45 @@ def with_every_salt(table: DataFrame, is_hot: Column) -> DataFrame:
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner-join two tables that may both have many rows per key.
+
+    A key is hot if it yields many pairs, however few rows they come from. Its ``rows`` are dealt
+    out by their ``spread_by`` columns, and its part of ``table`` is copied to meet them.
+    """
+    spark = rows.sparkSession
+    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_width(spark)
+    sides = rows.select(*key, F.lit(1).alias("_left")).union(table.select(*key, F.lit(0)))
+    key_hash = F.xxhash64(*(F.col(name).cast(sides.schema[name].dataType) for name in key))
+    n_pairs = F.sum("_left").cast("double") * F.sum(1 - F.col("_left"))
+    counts = sides.groupBy(key_hash.alias("hash")).agg(n_pairs.alias("pairs"))
+    heavy = counts.where(F.col("pairs") >= _hot_key_rows(spark)).orderBy(F.desc("pairs"), "hash")
+    hot = [found.hash for found in heavy.take(most_keys)]
+    if not hot:
+        return rows.join(table, list(key))
+    is_hot = key_hash.isin(hot)
+    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), shuffle_width(spark))).otherwise(0)
+    # A stated width keeps Spark from merging partitions whose input is small but output large.
+    dealt = rows.withColumn(SALT, salt).repartition(shuffle_width(spark), *key, SALT)
+    return dealt.join(with_every_salt(table, is_hot).hint("merge"), [*key, SALT]).drop(SALT)
+
+
+def spread(rows: DataFrame, *by: str, waves: int = _WAVES_OF_TASKS) -> DataFrame:
     """Share ``rows`` among all cores ahead of costly per-row work.
 
-    An input that already keeps every core busy for many waves of tasks is left where it is, so
-    the shuffle is only paid when it is small.
+    An input that already keeps every core busy for so many ``waves`` of tasks is left where it
+    is, so the shuffle is only paid when it is small. No partition gets more than a scan task would.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    enough = _WAVES_OF_TASKS * cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if (stored_size(rows, stop_above=enough) or 0) > enough:
+    n_tasks = (stored_size(rows) or 0) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if n_tasks >= waves * cores:
         return rows
     # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.
-    return rows.repartition(cores, F.xxhash64(*by))
+    return rows.repartition(max(cores, n_tasks + 1), F.xxhash64(*by))
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

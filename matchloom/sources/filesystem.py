@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+_FILE_SCAN = "LogicalRelation"
 
 
 class Location:
@@ -49,22 +50,25 @@ def count_files(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
-def stored_size(table: DataFrame, stop_above: int) -> int | None:
+def stored_size(table: DataFrame) -> int | None:
     """Return the bytes of the files that ``table`` is read from, or None if there are none.
 
-    Counting ends once the size is above ``stop_above``, so a table of many files costs few calls.
+    The scans know their sizes already, so no file is touched.
     """
-    spark = table.sparkSession
-    uris = [] if table.isStreaming else table._jdf.inputFiles()
-    if not uris:
+    if table.isStreaming:
         return None
-    as_uri = _java_class(spark, "java.net.URI")
-    size = 0
-    for uri in uris:
-        size += Location(spark, as_uri(uri)).size()
-        if size > stop_above:
-            break
-    return size
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [sources.apply(index) for index in range(sources.size())]
+    relations = {scan.relation() for scan in scans if scan.nodeName() == _FILE_SCAN}
+    return sum(relation.sizeInBytes() for relation in relations) if relations else None
+
+
+def is_stored(table: DataFrame) -> bool:
+    """Tell whether ``table`` is just columns of one stored table, and so is cheap to read again."""
+    plan = table._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == _FILE_SCAN
 
 
 def byte_setting(spark: SparkSession, name: str) -> int:

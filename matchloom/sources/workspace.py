@@ -7,7 +7,7 @@ later joins whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,10 @@ from matchloom.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialize`` has written in this process, oldest first.
-_written: list[str] = []
+# The thread's property that names the folder of the innermost ``temporary_tables`` block.
+_BLOCK_FOLDER = "matchloom.temporaryFolder"
+
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def workspace(spark: SparkSession) -> str:
@@ -33,9 +35,9 @@ def workspace(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/matchloom-{context.applicationId}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the workspace; ``label`` says what it is for."""
-    return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Return an unused path in ``parent`` or the workspace; ``label`` says what it is for."""
+    return f"{parent or workspace(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame, label: str, folders_by: Sequence[str] = ()) -> DataFrame:
@@ -43,22 +45,33 @@ def materialize(rows: DataFrame, label: str, folders_by: Sequence[str] = ()) ->
 
     A later filter on the ``folders_by`` columns reads only the files that it needs.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder, partitionBy=list(folders_by) or None)
-    _written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    block = rows.sparkSession.sparkContext.getLocalProperty(_BLOCK_FOLDER)
+    return _store(rows, label, block, folders_by)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that this process materialized inside it.
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, on leaving the block, the tables that were materialized inside it.
 
-    Results are lazy and may read those tables, so store or collect them inside the block.
+    Each block has a folder of its own, which the steps of ``run_together`` inherit and other
+    threads never see. Results are lazy and may read those tables, so store or collect them inside
+    the block. The block's value is a ``materialize`` for tables that are to outlive it.
     """
-    n_before = len(_written)
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    folder = new_folder(spark, "temporary")
+    context.setLocalProperty(_BLOCK_FOLDER, folder)
     try:
-        yield
+        yield lambda rows, label: _store(rows, label, outer)
     finally:
-        while len(_written) > n_before:
-            Location(spark, _written.pop()).delete()
+        context.setLocalProperty(_BLOCK_FOLDER, outer)
+        Location(spark, folder).delete()
+
+
+def _store(
+    rows: DataFrame, label: str, parent: str | None, folders_by: Sequence[str] = ()
+) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, label, parent)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=list(folders_by) or None)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from matchloom.session import start_session
-from tests.support import AS_IF_LARGE, settings
+from matchloom.session import settings, start_session
+from tests.support import AS_IF_LARGE
 
 # Tests run thousands of tiny plans, so start-up, bookkeeping and small files are what they cost.
 FOR_TINY_PLANS = {
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

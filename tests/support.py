@@ -3,7 +3,6 @@
 import importlib.util
 import math
 import unicodedata
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -107,21 +106,6 @@ def assert_job_matches_sql(spark, job_name, data_dir):
     return expected
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(table):
     """Run a DataFrame and return the text of the plan that it ended up with."""
     table.collect()

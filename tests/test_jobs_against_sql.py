@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from matchloom.session import settings
 from tests.odd_tables import odd_tables
 from tests.support import (
     AS_IF_LARGE,
     JOBS,
     assert_job_matches_sql,
-    settings,
     stated_sql,
     write_inputs,
 )

@@ -13,9 +13,10 @@ from matchloom.functions.results import is_played
 from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.plans import models
 from matchloom.plans.rosters import dated_lines
+from matchloom.session import settings
 from matchloom.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, input_frame, settings
+from tests.support import assert_rows, input_frame
 
 CUT = datetime(2009, 8, 1)
 

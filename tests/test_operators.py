@@ -16,8 +16,9 @@ from matchloom.operators.numbering import number_first_seen, number_sorted, numb
 from matchloom.operators.ranking import dispersion, with_place
 from matchloom.operators.resolution import name_directory, resolve_names, resolve_with_aliases
 from matchloom.operators.runs import consecutive_runs, longest_runs
+from matchloom.session import settings
 from matchloom.sources.workspace import materialize
-from tests.support import assert_rows, executed_plan, frame, settings
+from tests.support import assert_rows, executed_plan, frame
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Output folders, versioned tables and the workspace."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.plans.fact_storage import write_partitioned_facts
+from matchloom.session import run_together
 from matchloom.sources import workspace
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_table
@@ -88,6 +90,20 @@ def test_temporary_tables_are_removed_and_earlier_ones_stay(spark):
     assert str(earlier).startswith(urlsplit(workspace.workspace(spark)).path)
 
 
+def test_a_block_removes_the_tables_of_its_own_steps_but_not_those_of_other_threads(spark):
+    def store():
+        return workspace.materialize(spark.range(1), "test")
+
+    def exists(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).exists()
+
+    with ThreadPoolExecutor(1) as other_thread, workspace.temporary_tables(spark) as keep:
+        foreign = other_thread.submit(store).result()
+        [own] = run_together(spark, store)
+        kept = keep(own, "test")
+    assert (exists(foreign), exists(own), exists(kept)) == (True, False, True)
+
+
 def test_a_cluster_gets_no_machine_local_workspace(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.not.set")
     monkeypatch.setattr(workspace, "is_local", lambda spark: False)

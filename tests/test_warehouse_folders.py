@@ -11,8 +11,9 @@ import pytest
 
 from matchloom.cli import VALIDATION_FAILED, main
 from matchloom.plans.master_lists import read_master_lists
+from matchloom.session import settings
 from matchloom.sources.database import embedded_database
-from tests.support import assert_rows, settings, write_files
+from tests.support import assert_rows, write_files
 
 MATCH_FILES = {
     "matches/ligue_1/north_1_2019_2020.csv": (
