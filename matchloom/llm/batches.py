@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 21
 
+Built = TypeVar("Built")
+
 
 class Ragged(NamedTuple):
     """Lists laid end to end: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -122,3 +124,21 @@ def map_texts(
         return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slice, data_type)(text_or_empty(text))
+
+
+def once_per_worker(
+    spark: SparkSession, build: Callable[[Any], Built], source: Any
+) -> Callable[[], Built]:
+    """Broadcast ``source``, whose size must be bounded, and give tasks ``build(source)``.
+
+    A worker keeps a broadcast value between tasks, and with it what was built from it.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        state = shared.value
+        if "built" not in state:
+            state["built"] = build(state["source"])
+        return state["built"]
+
+    return built

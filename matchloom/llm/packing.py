@@ -173,12 +173,14 @@ def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     )
 
 
-def packing_manifest(pieces: DataFrame) -> DataFrame:
-    """Describe the pieces, with a checksum in place of their token ids."""
-    checksummed = pieces.withColumn("token_ids", F.crc32("token_ids"))
-    return checksummed.withColumnRenamed("token_ids", "ids_crc32")
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Put a checksum, ids_crc32, in place of the pieces' token ids, and move those to the end."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    described = [checksum if name == "token_ids" else name for name in pieces.columns]
+    return pieces.select(*described, "token_ids")
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and tell where each piece lies."""
-    return packing_manifest(pack_documents(read_corpus_table(spark, data_dir, "documents")))
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    return with_checksums(pieces).drop("token_ids")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from matchloom.llm.batches import Ragged, bounds_of, from_binary
+from matchloom.llm.batches import Ragged, bounds_of, from_binary, once_per_worker
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -93,16 +93,7 @@ def share_encoder(spark: SparkSession, vocabulary_file: str | None = None) -> Ca
     The file defaults to ``DEFAULT_VOCABULARY`` in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
-
-    def encoder() -> Encoder:
-        # A worker keeps a broadcast value between tasks, and with it the words already encoded.
-        state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(state["definition"])
-        return state["encoder"]
-
-    return encoder
+    return once_per_worker(spark, Encoder, Path(path).read_text(encoding="utf-8"))
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
