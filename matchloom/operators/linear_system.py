@@ -1,71 +1,41 @@
 """Solving sparse systems of equations, with one equation per node of a graph.
 
-Both ways here use the conjugate gradient method, scaled by the diagonal. Systems that are counted
-and found small are solved inside one task each. Otherwise every step is a join and a sum over the
-whole cluster.
+The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
+(1989). Every step is one join and one sum over the whole cluster, and is stored.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchloom.operators.reshape import union_all
 from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
-from matchloom.sources.workspace import materialize
+from matchloom.sources.workspace import materialize, temporary_tables
 
-LINKS_PER_TASK = 2_000_000
-
-_MAX_STEPS = 1000
 _KEY = ["system", "node"]
 _STATE = ["diagonal", "residual", "solution", "direction", "direction_image"]
 
 
-def solve(
-    nodes: DataFrame, links: DataFrame, tolerance: float, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Return the ``solution`` x of: diagonal * x - sum(weight * the neighbour's x) = target.
 
     ``nodes`` has system, node, diagonal and target, and the stored table ``links`` has system,
     node, neighbour and weight. Every link must stand in both directions, and a diagonal must
-    exceed the sum of its node's weights. In the end no equation is off by more than ``tolerance``
-    times its diagonal.
+    exceed the sum of its node's weights, which makes the steps converge. They go on until no
+    equation is off by more than ``tolerance`` times its diagonal.
     """
-    too_large = links.groupBy("system").count().where(F.col("count") > links_per_task)
-    method = _solve_inside_tasks if too_large.isEmpty() else _solve_across_tasks
-    return method(nodes, links, tolerance)
-
-
-def _solve_inside_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    # Nested, so that it reaches the executors by value and they need not have this package.
-    def solve_system(equations: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(equations["node"])
-        near, far = index.get_indexer(terms["node"]), index.get_indexer(terms["neighbour"])
-        weight, diagonal = terms["weight"].to_numpy(float), equations["diagonal"].to_numpy(float)
-        solution, residual = np.zeros(len(index)), equations["target"].to_numpy(float)
-        direction = residual / diagonal
-        size = np.sum(residual * direction)
-        while np.max(np.abs(residual) / diagonal) > tolerance:
-            image = diagonal * direction - np.bincount(near, weight * direction[far], len(index))
-            step = size / np.sum(direction * image)
-            solution, residual = solution + step * direction, residual - step * image
-            last_size, size = size, np.sum(residual * residual / diagonal)
-            direction = residual / diagonal + size / last_size * direction
-        return equations[["system", "node"]].assign(solution=solution)
-
-    schema = nodes.selectExpr(*_KEY, "0d AS solution").schema
-    by_system = links.withColumnRenamed("system", "in_system").groupBy("in_system")
-    return nodes.groupBy("system").cogroup(by_system).applyInPandas(solve_system, schema)
+    if not tolerance > 0:
+        raise ValueError("tolerance must be positive")
+    with temporary_tables(nodes.sparkSession) as keep:
+        return keep(_converge(nodes, links, tolerance), "solution")
 
 
-def _solve_across_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Take the steps in the form of Chronopoulos and Gear (1989): one stored pass for each."""
+def _converge(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     state = nodes.selectExpr(*_KEY, "double(diagonal)", "double(target)", "0d", "0d", "0d")
     state = state.toDF(*_KEY, *_STATE)
     is_hot = hot_key_test(links, _KEY)
     links = with_salt(links, is_hot)
     last_size = step = None
-    for _ in range(_MAX_STEPS):
+    while True:
         offers = with_every_salt(state.selectExpr(*_KEY, "residual / diagonal AS offer"), is_hot)
         state, sums = _with_image(state, links.join(offers.hint("merge"), [*_KEY, SALT]))
         if sums["worst"] <= tolerance:
@@ -74,7 +44,6 @@ def _solve_across_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) ->
         carry = size / last_size if last_size else 0.0
         step = size / (curvature - carry * size / step if last_size else curvature)
         state, last_size = _advance(state, carry, step), size
-    raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
 
 
 def _with_image(state: DataFrame, offered: DataFrame) -> tuple[DataFrame, dict[str, float]]:

@@ -12,7 +12,7 @@ from matchloom.functions.constants import constant
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
 from matchloom.functions.text import folded
-from matchloom.operators.linear_system import LINKS_PER_TASK, solve
+from matchloom.operators.linear_system import solve
 from matchloom.operators.lookup import lookup, lookup_each
 from matchloom.plans.rosters import age_at_season_start, dated_lines
 from matchloom.plans.standings import team_sides
@@ -35,9 +35,7 @@ _VALUE_FACTORS = {"age": 5, "position": 5, "club": 3, "player": 1}
 _KMEANS_SEEDS = (1, 2, 3)
 
 
-def team_strength_ratings(
-    fact: DataFrame, tolerance: float = 1e-9, pairings_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def team_strength_ratings(fact: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Rate each team in each season by its results and by the ratings of those it played.
 
     These are Colley's ratings, scaled to average 100, the solution of one equation per team:
@@ -67,7 +65,6 @@ def team_strength_ratings(
         records.selectExpr(*node, "2 + played AS diagonal", "50 * (wins - losses) AS target"),
         links.selectExpr(*node, "id_opponent AS neighbour", "weight"),
         tolerance,
-        pairings_per_task,
     )
     ratings = above_average.select("system", "node", AVERAGE_RATING + F.col("solution"))
     return records.join(ratings.toDF(*key, "rating"), key)

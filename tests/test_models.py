@@ -51,11 +51,10 @@ def dense_ratings(fact):
             yield season, team, record.total(), record[1], record[-1], float(rating)
 
 
-@pytest.mark.parametrize("pairings_per_task", [1_000_000, 100])
-def test_ratings_solve_their_equations_inside_and_across_tasks(spark, sample, pairings_per_task):
+def test_ratings_equal_a_dense_solve(spark, sample):
     fact = sample("match_facts")
     with settings(spark, {HOT_KEY_ROWS_SETTING: "50"}):
-        ratings = models.team_strength_ratings(fact, pairings_per_task=pairings_per_task)
+        ratings = models.team_strength_ratings(fact)
     assert_rows(ratings, dense_ratings(fact))
 
 
