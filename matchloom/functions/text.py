@@ -28,11 +28,15 @@ def folded(text: Column | str) -> Column:
     the result exact for every script without sending rows to Python. Spark does not allow such a
     call inside a join condition or an aggregate function, so select the folded column first.
     """
-    lowered = F.lower(stripped(F.coalesce(text, F.lit(""))))
+    bare = stripped(F.coalesce(text, F.lit("")))
     decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False)
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.lower(bare), F.lit(False)
     )
-    return F.regexp_replace(F.nullif(decomposed, F.lit("")), r"\p{Mn}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    unaccented = F.when(is_ascii, F.lower(bare)).otherwise(
+        F.regexp_replace(decomposed, r"\p{Mn}", "")
+    )
+    return F.when(bare != "", unaccented)
 
 
 def captured(text: Column | str, pattern: str, group: int = 1) -> Column:

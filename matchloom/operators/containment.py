@@ -4,14 +4,16 @@ A text that contains a name also contains the name's opening characters. So each
 short windows, each window is looked up among the openings of the other side's names, and a hit
 says how long the names with that opening are. The piece of that length at that place then has to
 equal a whole name. Both steps are many-to-one equi-joins, so the work grows with the amount of
-text, however many names share an opening such as 'Union'.
+text, however many names share an opening such as 'Union'. Windows and pieces carry a short handle
+rather than their text, so what is shuffled stays linear in the length of a name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.lookup import lookup
 from matchloom.operators.skew import spread
+from matchloom.sources.workspace import materialize
 
 # A name's opening is as wide as the widest of these that it can fill.
 _OPENING_WIDTHS = (0, 1, 4)
@@ -19,6 +21,8 @@ _OPENING_WIDTHS = (0, 1, 4)
 # So one sweep notes this many characters ahead of each place, enough for nearly every piece.
 _LOOKAHEAD = 40
 
+_TEXT_KEY = ["handle", "is_left"]
+
 
 def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return each pair of a left and a right text where either occurs in the other, once.
@@ -30,38 +34,55 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     texts = left.select(F.col(left_name).alias("text"), F.lit(True).alias("is_left")).union(
         right.select(right_name, F.lit(False))
     )
-    sought = texts.select(F.col("text").alias("piece"), (~F.col("is_left")).alias("is_left"))
-    pieces = _pieces(spread(texts, "text"), sought)
-    pairs = lookup(pieces, sought.withColumn("found", F.lit(True)), ["piece", "is_left"])
+    texts = texts.withColumn("handle", _handle(F.col("text")))
+    sought = texts.selectExpr("text AS piece", "NOT is_left AS is_left", "handle AS piece_handle")
+    pieces = materialize(_pieces(texts, sought), "name-pieces")
     # Equal texts contain each other; only the left one reports the pair.
-    pairs = pairs.where("found AND (is_left OR piece != text)")
-    return pairs.select(
+    found = lookup(pieces, sought, ["piece_handle", "is_left"]).where(
+        "piece IS NOT NULL AND (is_left OR piece_handle != handle)"
+    )
+    return lookup(found, texts, _TEXT_KEY, keys_like=pieces).select(
         F.expr("if(is_left, text, piece)").alias(left_name),
         F.expr("if(is_left, piece, text)").alias(right_name),
     )
 
 
+def _handle(text: Column) -> Column:
+    """Return a short text itself, and else its digest, which is too long to be a short text."""
+    return F.when(F.length(text) <= _LOOKAHEAD, text).otherwise(F.sha2(text, 256))
+
+
 def _pieces(texts: DataFrame, sought: DataFrame) -> DataFrame:
-    """Cut from each text its distinct pieces that open and measure like a sought one."""
+    """Return the handles of each text's distinct pieces that open and measure like a sought one."""
     widths = F.lit(list(_OPENING_WIDTHS))
     widest = F.array_max(F.filter(widths, lambda width: width <= F.length("piece")))
     openings = sought.groupBy("is_left", F.left("piece", widest).alias("opening")).agg(
         F.collect_set(F.length("piece")).alias("lengths")
     )
     ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{0,{_LOOKAHEAD}}})).?"), 1)
+    # Only a text's first window, of width 0, carries the text along.
     windows = (
-        texts.select("*", F.posexplode(ahead).alias("skipped", "ahead"))
+        spread(texts, "text")
+        .withColumn("length", F.length("text"))
+        .select("*", F.posexplode(ahead).alias("skipped", "ahead"))
         .withColumn("width", F.explode(widths))
         .where("width <= length(ahead) AND (width > 0 OR skipped = 0)")
-        .selectExpr("text", "is_left", "ahead", "skipped + 1 AS at", "left(ahead, width) opening")
+        .withColumn("opening", F.left("ahead", "width"))
+        .withColumn("text", F.expr("if(width = 0, text, NULL)"))
     )
-    piece = F.expr(f"if(size <= {_LOOKAHEAD}, left(ahead, size), substring(text, at, size))")
     # There are far fewer openings than names. They stay small enough to broadcast long after the
     # names have outgrown that, and then the many windows are never shuffled.
-    return (
+    by_text = (
         lookup(windows, openings, ["is_left", "opening"])
-        .withColumn("size", F.explode("lengths"))
-        .withColumn("piece", piece)
-        .where("length(piece) = size AND instr(text, piece) = at")
-        .select("text", "is_left", "piece")
+        .withColumn("size", F.explode_outer("lengths"))
+        .withColumn("size", F.expr("if(skipped + size <= length, size, NULL)"))
+        .where("size IS NOT NULL OR text IS NOT NULL")
+        .groupBy(*_TEXT_KEY)
+        .agg(
+            F.max("text").alias("text"),
+            F.expr(f"collect_set(if(size <= {_LOOKAHEAD}, left(ahead, size), NULL)) AS short"),
+            F.expr(f"collect_list(if(size > {_LOOKAHEAD}, struct(skipped, size), NULL)) AS long"),
+        )
     )
+    cut = F.transform("long", lambda at: _handle(F.substring("text", at.skipped + 1, at.size)))
+    return by_text.select(*_TEXT_KEY, F.explode(F.array_union("short", cut)).alias("piece_handle"))

@@ -4,21 +4,29 @@ Cut a name into a fixed number of blocks. Two edits spoil at most two of them, a
 before, between and after those two survives intact. Every choice of two blocks thus gives a key
 that a near name shares. A key covers most of its name, so names that only share a word such as
 'Sporting' do not meet, and a very long name has no more keys than a short one.
+
+Names made from one template may still crowd a key. They then differ only in its two blocks, so
+those are cut into blocks in turn, until few names share a key or the blocks are single characters.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.constants import constant
-from matchloom.operators.skew import spread
+from matchloom.operators.lookup import lookup
+from matchloom.operators.reshape import union_all
+from matchloom.operators.skew import salted_join, spread
+from matchloom.sources.workspace import materialize
 
 MAX_DISTANCE = 2
 
 _BLOCKS = 12
 # One edit makes its block a character shorter, leaves its length alone or makes it longer.
 _GROWTHS = (-1, 0, 1)
+# A key is crowded if it yields more than this many pairs for each name that has it.
+_PAIRS_PER_NAME = 16
 
 
 def near_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -28,38 +36,81 @@ def near_join(left: DataFrame, right: DataFrame) -> DataFrame:
     smaller. The result has those two columns and their ``distance`` in code points.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    left_keys = _keys(left.toDF("text"), _GROWTHS).toDF(left_name, "_key")
-    # Spark's size estimates overlook that keys far outnumber texts, so rule a broadcast out.
-    right_keys = _keys(right.toDF("text"), (0,)).toDF(right_name, "_key").hint("merge")
+    keys = meeting_keys(left, right)
+    sides = (
+        keys.where(F.col("is_left") == is_left).select("key", F.col("text").alias(name))
+        for name, is_left in ((left_name, True), (right_name, False))
+    )
     distance = F.levenshtein(left_name, right_name, MAX_DISTANCE)
     return (
-        left_keys.join(right_keys, "_key")
+        salted_join(*sides, ["key"], spread_by=[left_name])
         .select(left_name, right_name, distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
+def meeting_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Return text, is_left and key, such that any two near texts of the two sides share a key."""
+    sides = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
+    pending = sides.toDF("text", "is_left").selectExpr("*", "0L AS key", "text AS rest")
+    settled = []
+    while True:
+        keys = _keys(pending.where("is_left"), _GROWTHS)
+        keys = keys.union(_keys(pending.where("NOT is_left"), (0,)))
+        n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+        can_be_cut = F.expr(f"bool_or(NOT is_left AND length(rest) > {MAX_DISTANCE})")
+        is_crowded = can_be_cut & (n_left * n_right > _PAIRS_PER_NAME * (n_left + n_right))
+        buckets = keys.groupBy("key").agg(
+            F.when(n_left * n_right > 0, is_crowded).alias("is_crowded")
+        )
+        shared = materialize(buckets.dropna(), "shared-keys")
+        met = materialize(lookup(keys, shared, "key").dropna(subset="is_crowded"), "name-keys")
+        settled.append(met.where("NOT is_crowded").select("text", "is_left", "key"))
+        pending = met.where("is_crowded")
+        if pending.isEmpty():
+            return union_all(settled)
+
+
 def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """Key each text by what is left without two blocks, each of which may have grown."""
-    gaps = [
-        {"one": one, "two": two, "one_grew": one_grew, "two_grew": two_grew}
+    """Extend each key by what is left of its rest without two blocks, which are the new rest.
+
+    Either block may have grown. For neighbouring blocks only their joint growth matters.
+    """
+    gaps = {
+        (one, two, one_grew if two > one + 1 else 0, one_grew + two_grew)
         for one, two in combinations(range(_BLOCKS), 2)
         for one_grew, two_grew in product(growths, repeat=2)
-    ]
-    gap_type = "array<struct<one: int, two: int, one_grew: int, two_grew: int>>"
+    }
+    fields = ("one", "two", "one_grew", "both_grew")
+    gap_type = f"array<struct<{', '.join(f'{name}: int' for name in fields)}>>"
 
     def start(block: str) -> str:
-        return f"(({block}) * size div {_BLOCKS})"
+        return f"(({block}) * size div n_blocks)"
 
-    before = f"left(text, {start('one')})"
-    past_one = start("one + 1")
-    between = f"substring(text, {past_one} + one_grew + 1, {start('two')} - {past_one})"
-    after = f"right(text, size - {start('two + 1')})"
+    def stretch(first: str, last: str) -> str:
+        return f"substring(rest, {first} + 1, ({last}) - ({first}))"
+
+    borders = [
+        "0",
+        start("one"),
+        f"{start('one + 1')} + one_grew",
+        f"{start('two')} + one_grew",
+        f"{start('two + 1')} + both_grew",
+        "length",
+    ]
+    before, first, between, second, after = (stretch(*ends) for ends in pairwise(borders))
     return (
         spread(texts, "text")
-        .select("text", F.length("text").alias("length"))
-        .select("*", F.inline(constant(gaps, gap_type)))
-        .withColumn("size", F.expr("bigint(length) - one_grew - two_grew"))
-        .selectExpr("text", f"xxhash64(size, one, two, {before}, {between}, {after})")
+        .withColumn("length", F.length("rest"))
+        .select("*", F.inline(constant([dict(zip(fields, gap)) for gap in sorted(gaps)], gap_type)))
+        .withColumn("size", F.expr("bigint(length) - both_grew"))
+        .withColumn("n_blocks", F.expr(f"least({_BLOCKS}, greatest(size, 2))"))
+        .where("two < n_blocks")
+        .selectExpr(
+            "text",
+            "is_left",
+            f"xxhash64(key, size, one, two, {before}, {between}, {after}) AS key",
+            f"concat({first}, {second}) AS rest",
+        )
     )

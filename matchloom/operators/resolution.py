@@ -16,6 +16,7 @@ from matchloom.operators.containment import containment_join
 from matchloom.operators.edit_distance import near_join
 from matchloom.operators.lookup import lookup, lookup_each
 from matchloom.operators.reshape import union_all
+from matchloom.operators.skew import salted_join
 from matchloom.sources.workspace import materialize
 
 UNRESOLVED = "unresolved"
@@ -75,8 +76,9 @@ def containment_candidates(names: DataFrame, column: str, directory: DataFrame)
     """
     index = _NameIndex(names, column, directory, folded(column))
     entries = index.entries.selectExpr("name_key AS listed_key", "entry")
-    pairs = index.containing_pairs(index.unlisted).join(entries, "listed_key")
-    return pairs.join(index.probes, "name_key").selectExpr(
+    keys = materialize(index.containing_pairs(index.unlisted), "containing-keys")
+    pairs = materialize(salted_join(keys, entries, ["listed_key"], ["name_key"]), "candidates")
+    return salted_join(pairs, index.probes, ["name_key"], ["entry"]).selectExpr(
         *names.columns, "entry.*", "contains(listed_key, name_key) AS inside_listed"
     )
 

@@ -94,15 +94,19 @@ def salted_join(
     return dealt.join(with_every_salt(table, is_hot).hint("merge"), [*key, SALT]).drop(SALT)
 
 
-def spread(rows: DataFrame, *by: str, waves: int = _WAVES_OF_TASKS) -> DataFrame:
+def spread(
+    rows: DataFrame, *by: str, waves: int = _WAVES_OF_TASKS, n_bytes: int | None = None
+) -> DataFrame:
     """Share ``rows`` among all cores ahead of costly per-row work.
 
     An input that already keeps every core busy for so many ``waves`` of tasks is left where it
-    is, so the shuffle is only paid when it is small. No partition gets more than a scan task would.
+    is, so the shuffle is only paid when it is small. No partition gets more than a scan task
+    would. ``n_bytes`` is the input's size, if that is not the size of the files behind it.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = (stored_size(rows) or 0) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    n_bytes = n_bytes or stored_size(rows) or 0
+    n_tasks = n_bytes // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     if n_tasks >= waves * cores:
         return rows
     # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.

@@ -12,6 +12,7 @@ from matchloom.operators.lookup import lookup_each
 from matchloom.operators.numbering import number_rows, number_sorted
 from matchloom.operators.reshape import computed_once, first_per_key, with_columns_once
 from matchloom.operators.resolution import resolve_names
+from matchloom.operators.skew import salted_join
 from matchloom.plans.dimensions import season_ids
 from matchloom.plans.team_names import team_directory
 from matchloom.session import run_together
@@ -24,6 +25,7 @@ AGE_BANDS = {"under_21": 20, "21_to_25": 25, "26_to_30": 30}
 
 _KEY = ["season_id", "id_team", "id_player"]
 _IDS = [*_KEY, "id_position"]
+_FACT_COLUMNS = [*_KEY, "start_year", "number", "id_position", "market_value"]
 
 
 class RosterTables(NamedTuple):
@@ -32,12 +34,15 @@ class RosterTables(NamedTuple):
     # Every squad line, trimmed, with whichever of its four ids could be found.
     lines: DataFrame
 
+    @property
+    def keyed_lines(self) -> DataFrame:
+        """The lines that have all ids, with line_no and the columns of the fact."""
+        return self.lines.where(is_known(*_IDS)).select("line_no", *_FACT_COLUMNS)
+
     @property
     def fact(self) -> DataFrame:
         """The first line of each season, team and player among those that have all ids."""
-        columns = [*_KEY, "start_year", "number", "id_position", "market_value"]
-        complete = self.lines.where(is_known(*_IDS)).select("line_no", *columns)
-        return first_per_key(complete, _KEY, ["line_no"]).select(*columns)
+        return first_per_key(self.keyed_lines, _KEY, ["line_no"]).select(*_FACT_COLUMNS)
 
     @property
     def rejected(self) -> DataFrame:
@@ -165,7 +170,7 @@ def player_moves(fact: DataFrame) -> DataFrame:
     left = changes.where("change < 0").selectExpr("id_player", "start_year", "id_team from_id_team")
     joined = changes.where("change > 0").withColumnRenamed("id_team", "to_id_team")
     return (
-        left.join(joined, ["id_player", "start_year"])
+        salted_join(left, joined, ["id_player", "start_year"], spread_by=["from_id_team"])
         .groupBy("start_year", "from_id_team", "to_id_team")
         .agg(F.count("*").alias("n_players"), F.sum("market_value").alias("moved_value"))
     )

@@ -3,6 +3,7 @@
 import importlib.util
 import math
 import unicodedata
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.registry import find_jobs
+from matchloom.session import settings
 from matchloom.sources.tables import INPUT_SCHEMAS, table_path
 
 JOBS = find_jobs()
@@ -112,6 +114,43 @@ def executed_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Fill a list with the final plan of every step that runs inside the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def steps():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(index) for index in reversed(range(listed.size())))
+
+    last_before = next((step.executionId() for step in steps()), -1)
+    plans = []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    for step in steps():
+        if step.executionId() <= last_before:
+            break
+        plans.append(step.physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
+def file_scans(plan):
+    return [line for line in plan.splitlines() if "FileScan" in line]
+
+
+def shuffled_bytes(spark, action):
+    """Run ``action`` and return the bytes that its shuffles wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
 def fold(text):
     decomposed = unicodedata.normalize("NFD", text.strip().lower())
     return "".join(char for char in decomposed if unicodedata.category(char) != "Mn")

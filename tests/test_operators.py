@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import string
 from collections import Counter
 from itertools import groupby, product
 
@@ -9,16 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.operators.containment import containment_join
-from matchloom.operators.edit_distance import near_join
+from matchloom.operators.edit_distance import meeting_keys, near_join
 from matchloom.operators.graphs import connected_components, follow_links
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_first_seen, number_sorted, number_within
 from matchloom.operators.ranking import dispersion, with_place
 from matchloom.operators.resolution import name_directory, resolve_names, resolve_with_aliases
 from matchloom.operators.runs import consecutive_runs, longest_runs
+from matchloom.operators.skew import salted_join
 from matchloom.session import settings
 from matchloom.sources.workspace import materialize
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, recorded_plans, shuffled_bytes
 
 
 @pytest.fixture
@@ -208,3 +210,62 @@ def test_longest_runs_are_stitched_across_tasks(spark, draw, as_if_large, rows_p
     rows = [(key, at, on) for key, history in flags.items() for at, on in enumerate(history)]
     table = frame(spark, "key string, at int, flag boolean", rows)
     assert_rows(longest_runs(table, "key", ["at"], {"on": F.col("flag")}, rows_per_part), expected)
+
+
+def stored_texts(spark, column, values):
+    return materialize(frame(spark, f"{column} string", [(value,) for value in values]), "test")
+
+
+def test_a_stored_table_is_looked_up_without_being_written_again(spark, as_if_large):
+    table = materialize(spark.range(10), "test").selectExpr("id", "id * 2 AS twice")
+    with recorded_plans(spark) as plans:
+        assert_rows(lookup(spark.range(2), table, "id"), [(0, 0), (1, 2)])
+    assert "InsertInto" not in "".join(plans)
+
+
+def test_the_pairs_of_a_hot_key_are_made_by_several_tasks(spark, as_if_large):
+    left = spark.range(60).selectExpr("if(id < 50, 0, int(id)) AS key", "id AS one")
+    right = spark.range(55).selectExpr("if(id < 50, 0, id) AS key", "id AS other")
+    joined = salted_join(left, right, ["key"], spread_by=["one"])
+    assert_rows(joined, left.join(right, "key").collect())
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 0.8 * 50 * 50
+
+
+def test_names_of_one_template_do_not_crowd_a_key(spark):
+    rng = random.Random(0)
+
+    def sides(n_names):
+        endings = (
+            {
+                "".join(
+                    rng.choices(string.ascii_lowercase, k=rng.randint(4, 6))
+                ) for _ in range(n_names)
+            }
+            for _ in range(2)
+        )
+        return [
+            stored_texts(spark, column, [f"association sportive de {ending}" for ending in own])
+            for column, own in zip(("one", "other"), endings)
+        ]
+
+    def most_pairs(left, right):
+        pairs = F.count_if("is_left") * F.count_if(~F.col("is_left"))
+        by_key = meeting_keys(left, right).groupBy("key").agg(pairs.alias("pairs"))
+        return by_key.agg(F.max("pairs")).first()[0]
+
+    left, right = sides(400)
+    every_pair = left.crossJoin(right).withColumn("distance", F.levenshtein("one", "other"))
+    assert_rows(near_join(left, right), every_pair.where("distance <= 2").collect())
+    assert most_pairs(*sides(800)) < 2_000
+
+
+def test_containment_shuffles_in_proportion_to_the_length_of_a_name(spark, as_if_large):
+    def cost(length):
+        name = "".join(random.Random(0).choices(string.ascii_lowercase, k=length))
+        pairs = [(name, name[100:110]), (name, name[7:-7])]
+        left = stored_texts(spark, "one", [name])
+        right = stored_texts(spark, "other", [piece for _, piece in pairs])
+        return shuffled_bytes(spark, lambda: assert_rows(containment_join(left, right), pairs))
+
+    assert 1.5 < cost(40_000) / cost(20_000) < 2.5
