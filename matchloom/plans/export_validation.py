@@ -48,7 +48,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     A table that Spark wrote as ``<name>/part-*.csv`` stands_for the file ``<name>.csv``.
     """
     files = read_folder(spark, folder, "*.[cC][sS][vV]")
-    files = files.withColumn("stands_for", F.regexp_replace("file_path", r"/part-[^/]*\z", ".csv"))
+    whole_file = F.regexp_replace("file_path", r"(?i:\.csv)?/part-[^/]*\z", ".csv")
+    files = files.withColumn("stands_for", whole_file)
     return files.where(F.col("stands_for").rlike(rf"(?:\A[^/]*|/{EXPORT_FOLDER})/[^/]*\z"))
 
 

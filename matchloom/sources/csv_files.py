@@ -21,6 +21,8 @@ ACCEPTED = "accepted"
 
 # A large file goes on as chunks of this many records, so that many tasks share it.
 RECORDS_PER_CHUNK = 1000
+# Where a file table that Spark does not scan itself states its size, as metadata of file_path.
+TOTAL_BYTES = "total_bytes"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -32,14 +34,16 @@ _PLAIN_QUOTE = r'(?<=[^,\n])"'
 _RECORD = rf'(?:[^"\r\n]+|{_QUOTED}|{_PLAIN_QUOTE}|\r(?!\n))++'
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|{_QUOTED}|{_PLAIN_QUOTE})*+\z'
 _COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*)"
+# A record or an empty line, up to and with its line feed.
+WHOLE_LINE = rf'(?:[^"\n]+|{_AT_CELL_START}"(?:[^"]+|"")*+"|{_PLAIN_QUOTE})*+\n'
 
 
 def parse_files(files: DataFrame, header_marks: Sequence[str] = ()) -> DataFrame:
     """Replace each file's bytes by its ``header`` cells and data ``records``, and vet it.
 
     ``encoding`` is UTF-8 if the whole file is valid in it, else Latin-1. ``widths`` counts each
-    record's cells. ``verdict`` is the first of 'empty', 'unclosed_quote', 'long_row' (a record
-    has more cells than the header) and 'accepted' that applies.
+    record's cells. ``verdict`` is the first of 'unreadable' (null bytes), 'empty',
+    'unclosed_quote', 'long_row' (a record has more cells than the header) and 'accepted' to apply.
 
     The header is the first record or, given ``header_marks``, the first that has a cell with one
     of these lower-case names. Whatever stands above it is dropped.
@@ -60,7 +64,8 @@ def parse_files(files: DataFrame, header_marks: Sequence[str] = ()) -> DataFrame
         widths=F.transform(records, _width),
     )
     verdict = (
-        F.when(~F.col("closed"), "unclosed_quote")
+        F.when(F.col("closed").isNull(), "unreadable")
+        .when(~F.col("closed"), "unclosed_quote")
         .when(F.col("header").isNull(), "empty")
         .when(F.array_max("widths") > F.size("header"), "long_row")
         .otherwise(ACCEPTED)
@@ -90,7 +95,8 @@ def file_rows(parsed: DataFrame, *file_columns: Column | str) -> DataFrame:
         .select("*", F.posexplode_outer(F.when(has_rows, chunks)).alias("chunk_no", "chunk"))
         .drop("records")
     )
-    records = spread(chunked, "file_path", "chunk_no").select(
+    n_bytes = parsed.schema["file_path"].metadata.get(TOTAL_BYTES)
+    records = spread(chunked, "file_path", "chunk_no", n_bytes=n_bytes).select(
         "*", F.posexplode_outer("chunk").alias("place", "record")
     )
     return with_columns_once(

@@ -32,6 +32,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def touch(self) -> None:
         self._files.create(self._path, True).close()
 
@@ -45,11 +48,6 @@ class Location:
             raise OSError(f"could not move {self.full_path()} to {path}")
 
 
-def count_files(table: DataFrame) -> int:
-    """Count the files that ``table`` is read from, without fetching their names from the JVM."""
-    return len(table._jdf.inputFiles())
-
-
 def stored_size(table: DataFrame) -> int | None:
     """Return the bytes of the files that ``table`` is read from, or None if there are none.
 

@@ -1,65 +1,160 @@
-"""Turning a folder tree into a file table: file_path, landed_at and file_bytes."""
-
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+"""Turning a folder tree into a file table: file_path, landed_at and file_bytes.
+
+Spark's file sources list on the application's main process, hide names that start with '_' or '.',
+skip empty files, and fail on a file too large for one value. Here executors list and read, through
+PyArrow's file systems: a shared disk, HDFS, S3, GCS or Azure.
+"""
+
+import codecs
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import count
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from matchloom.sources.filesystem import Location, count_files
+from matchloom.operators.reshape import union_all
+from matchloom.sources.csv_files import TOTAL_BYTES, WHOLE_LINE
+from matchloom.sources.filesystem import Location, byte_setting
+from matchloom.sources.workspace import materialize
+
+PIECE_BYTES = 256 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LARGEST_VALUE = (1 << 31) - (1 << 20)
+_BATCH_BYTES = 8 << 20
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Read every file under ``folder`` whose name matches the glob ``pattern``.
 
-    file_path starts with the folder's own name, so it does not depend on where the tree lies. As
-    everywhere in Spark, files whose names start with '_' or '.' are hidden.
+    file_path starts with the folder's own name, so it does not depend on where the tree lies. See
+    ``with_content`` for files of more than ``piece_bytes``.
     """
-    found = _load(spark.read.option("pathGlobFilter", pattern), folder)
-    parent = _parent(spark, folder)
-    files = _as_file_table(found, parent)
-    # Spark lists a file of zero bytes but reads no row from it, and it has to be reported too.
-    if found.count() == count_files(found):
-        return files
-    inside_parent = len(parent) - len(_scheme_and_host(parent))
-    listed = [(unquote(urlsplit(uri).path)[inside_parent:],) for uri in found.inputFiles()]
-    empty = spark.createDataFrame(listed, "file_path string").join(files, "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Return the files that land under ``folder`` as a stream, except those of zero bytes.
-
-    A backlog is worked off in several batches of at most ``files_per_batch``.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_file_table(_load(reader, folder), _parent(spark, folder))
+    listed = list_folder(spark, folder, pattern)
+    n_files, n_bytes = listed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    by_size = n_bytes // byte_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
+    n_tasks = max(by_size, min(n_files, spark.sparkContext.defaultParallelism))
+    files = with_content(listed.drop("size").repartition(n_tasks, "file_path"), folder, piece_bytes)
+    return files.withMetadata("file_path", {TOTAL_BYTES: n_bytes})
 
 
 def read_optional_file(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read one file as a file table, or return None if it does not exist."""
-    return read_folder(spark, path) if Location(spark, path).exists() else None
-
-
-def _load(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.option("recursiveFileLookup", True).load(path)
-
-
-def _as_file_table(found: DataFrame, parent: str) -> DataFrame:
-    return found.select(
-        F.substr("path", F.lit(len(parent) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
+    """Read one file as a file table of one row, or return None if it does not exist."""
+    file = Location(spark, path)
+    if not file.exists():
+        return None
+    if file.size() > _LARGEST_VALUE:
+        raise ValueError(f"{path} is too large to be read as one value")
+    name = F.lit(file.full_path().rpartition("/")[2]).alias("file_path")
+    listed = spark.range(1, numPartitions=1).select(name)
+    return materialize(with_content(listed, path, _LARGEST_VALUE), "file")
+
+
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Return file_path, landed_at and size of the files, listing each level in parallel."""
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
+    store, parent, name = _locate(spark, folder)
+    schema = pa.schema(
+        {"file_path": "string", "micros": "int64", "size": "int64", "is_folder": "bool"}
     )
 
-
-def _parent(spark: SparkSession, path: str) -> str:
-    return Location(spark, path).full_path().rpartition("/")[0] + "/"
-
-
-def _scheme_and_host(full_path: str) -> str:
-    parts = urlsplit(full_path)
-    return f"{parts.scheme}://{parts.netloc}" if parts.netloc else f"{parts.scheme}:"
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (parent + path for batch in batches for path in batch[0].to_pylist()):
+            own = store.get_file_info(path)
+            found = [own] if own.is_file else store.get_file_info(fs.FileSelector(path))
+            rows = [
+                {
+                    "file_path": entry.path.removeprefix(parent),
+                    "micros": entry.mtime_ns and entry.mtime_ns // 1_000,
+                    "size": entry.size,
+                    "is_folder": not entry.is_file,
+                }
+                for entry in found
+                if entry.type == fs.FileType.Directory
+                or (entry.is_file and fnmatchcase(entry.base_name, pattern))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    levels = []
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path")), 1
+    while n_folders:
+        dealt = folders.repartition(
+            min(n_folders, spark.sparkContext.defaultParallelism), "file_path"
+        )
+        level = dealt.mapInArrow(
+            entries, "file_path string, micros long, size long, is_folder boolean"
+        )
+        levels.append(materialize(level, "listing"))
+        folders = levels[-1].where("is_folder").select("file_path")
+        n_folders = folders.count()
+    landed_at = F.timestamp_micros("micros").cast("timestamp_ntz").alias("landed_at")
+    return union_all(levels).where("NOT is_folder").select("file_path", landed_at, "size")
+
+
+def with_content(listed: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Add file_bytes to a batch or stream of rows from ``list_folder``; null if the file has gone.
+
+    A file of more than ``piece_bytes`` is cut between CSV records. Each piece starts with the
+    file's header and counts as a file of its own, 'x.csv/part-1.x.csv' and so on. If a single
+    record outgrows a piece, the rest of the file is one last piece with null for its bytes.
+    """
+    store, parent, _ = _locate(listed.sparkSession, folder)
+    first_record = re.compile(rf"[\r\n]*+{WHOLE_LINE}".encode())
+    whole_lines = re.compile(f"(?:{WHOLE_LINE})*+".encode())
+
+    def pieces(file: pa.NativeFile) -> Iterator[bytes | None]:
+        header, held = b"", file.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
+        while file.tell() < file.size():
+            end = whole_lines.match(held).end()
+            if end == 0:
+                yield None
+                return
+            yield header + held[:end]
+            if not header and (found := first_record.match(held)):
+                header = found[0]
+            held = held[end:] + file.read(end)
+        yield header + held
+
+    def contents(path: str) -> Iterator[tuple[str, bytes | None]]:
+        try:
+            file = store.open_input_file(parent + path)
+        except FileNotFoundError:
+            yield path, None
+            return
+        with file:
+            if file.size() <= piece_bytes:
+                yield path, file.read()
+            else:
+                names = (f"{path}/part-{number}.{path.rpartition('/')[2]}" for number in count(1))
+                yield from zip(names, pieces(file))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = batch.schema.append(pa.field("file_bytes", pa.binary()))
+            rows, n_bytes = [], 0
+            for row in batch.to_pylist():
+                for path, content in contents(row["file_path"]):
+                    rows.append(row | {"file_path": path, "file_bytes": content})
+                    n_bytes += len(content or b"")
+                    if n_bytes >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, n_bytes = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return listed.mapInArrow(read, listed.withColumn("file_bytes", F.expr("binary(NULL)")).schema)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str, str]:
+    """Return the file system of a path, the folder that it lies in there, and its own name."""
+    scheme, host, inside = re.fullmatch(
+        r"(?s)([^:]+):(?://([^/]*))?(.*)", Location(spark, path).full_path()
+    ).groups("")
+    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    parent, _, name = (root.rstrip("/") + inside).rpartition("/")
+    return store, f"{parent}/", name

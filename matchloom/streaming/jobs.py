@@ -5,23 +5,37 @@ exactly once and is the same whatever the order of arrival, the batches and the
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchloom.functions.dates import week_start
 from matchloom.functions.results import is_played, points, result_totals
 from matchloom.functions.text import folded, trimmed
 from matchloom.operators.reshape import computed_once, unpivot_sides
 from matchloom.plans.match_files import Ingest, read_match_files, split_ingest
-from matchloom.plans.staging import latest_versions, stage_matches
+from matchloom.plans.staging import stage_matches
+from matchloom.sources.folders import list_folder, with_content
 from matchloom.sources.tables import read_table
 from matchloom.sources.versioned import VersionedTable
-from matchloom.sources.workspace import new_folder
+from matchloom.sources.workspace import new_folder, temporary_tables
 from matchloom.streaming.replay import replay
 
+# What the standings need of a match's version, and the digits that tell which version is later.
+_COUNTED = {
+    "competition": "string",
+    "season": "string",
+    "home_name": "string",
+    "away_name": "string",
+    "result_home": "int",
+    "result_away": "int",
+}
+_ORDER_WIDTH = 32
+
 
 class StreamingJob(ABC):
     """A job whose state lives in ``folder``; a new object on the same folder carries it on."""
@@ -44,7 +58,7 @@ class StreamingJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/progress")
 
     def backfill(self, table: DataFrame) -> DataFrame:
-        """Stream a stored table through the job, with stops and restarts, and return the result."""
+        """Stream the rows of a stored table that the job has not had yet, and return the result."""
         replay(table.select(*self.input_columns), self.prepare, f"{self.folder}/replay")
         return self.result()
 
@@ -62,6 +76,18 @@ class ArrivingFiles(StreamingJob):
 
     input_columns = ("file_path", "file_bytes")
 
+    def catch_up(self, landing_folder: str) -> Ingest:
+        """Ingest the files that landed in a folder tree since the last call, and return all."""
+
+        def prepare(paths: DataFrame) -> DataStreamWriter:
+            dealt = paths.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+            return self.prepare(with_content(dealt, landing_folder))
+
+        with temporary_tables(self.spark):
+            paths = list_folder(self.spark, landing_folder).select("file_path")
+            replay(paths, prepare, f"{self.folder}/replay", deliveries=1, may_shrink=True)
+        return self.ingested()
+
     def ingested(self) -> Ingest:
         return split_ingest(self.spark.read.parquet(f"{self.folder}/Staging"))
 
@@ -178,9 +204,9 @@ class UnlistedTeams(StreamingJob):
 class LiveStandings(StreamingJob):
     """Keeps standings current from scraped rows, where a match's latest version replaces the rest.
 
-    For the matches that a batch touches, it takes back what their stored versions gave and adds
-    what their latest versions give. The stored versions are searched for those matches alone, and
-    only the differences are written.
+    Each match's latest version is kept in Spark's keyed state. When a newer one arrives, the job
+    takes back what the old one gave and adds what the new one gives. A batch therefore reads and
+    writes only what it changes.
     """
 
     input_columns = """
@@ -199,25 +225,50 @@ class LiveStandings(StreamingJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stage_matches(stream).writeStream.foreachBatch(self._update)
-
-    def _update(self, staged: DataFrame, batch_id: int) -> None:
-        versions = VersionedTable(self.spark, f"{self.folder}/Match_Versions", latest_versions)
-        versions.apply(latest_versions(staged), batch_id)
-        arrived = versions.changes(batch_id)
-        # Read as of the previous batch, so that a repeated batch finds the same differences.
-        if batch_id > 0:
-            stored = versions.read(up_to=batch_id - 1, matching=arrived.select("match_id"))
-        else:
-            stored = arrived.limit(0)
-        version = F.struct(*arrived.columns)
-        signed = (
-            arrived.select("match_id", version.alias("new"))
-            .join(stored.select("match_id", version.alias("old")), "match_id", "left")
-            .where("old IS NULL OR (new.scraped_at, new.row_no) > (old.scraped_at, old.row_no)")
-            .selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
-            .select("version.*", "sign")
+        # Both functions are nested so that executors need not have this package.
+        def latest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                yield frame.sort_values("version").drop_duplicates("match_id", keep="last")
+
+        def supersede(
+            _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            old = state.get[0] if state.exists else ""
+            new = max(max(frame["version"]) for frame in frames)
+            if new > old:
+                state.update((new,))
+                if new[_ORDER_WIDTH:] != old[_ORDER_WIDTH:]:
+                    yield pd.DataFrame({"old": [old], "new": [new]})
+
+        # Thinning out each task's rows first keeps a placeholder id from flooding one task.
+        changes = (
+            self._versions(stream)
+            .mapInPandas(latest_of_each, "match_id string, version string")
+            .groupBy("match_id")
+            .applyInPandasWithState(
+                supersede,
+                outputStructType="old string, new string",
+                stateStructType="version string",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
         )
+        return changes.writeStream.foreachBatch(self._update)
+
+    def _versions(self, stream: DataFrame) -> DataFrame:
+        """Write each version as one text that sorts by scrape and arrival: digits, then JSON."""
+        micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', scraped_at)")
+        unsigned = (number.bitwiseXOR(-(1 << 63)) for number in (micros, F.col("row_no")))
+        order = (F.lpad(F.hex(F.coalesce(n, F.lit(0))), _ORDER_WIDTH // 2, "0") for n in unsigned)
+        values = F.when(is_played(), F.to_json(F.struct(*_COUNTED))).otherwise("")
+        staged = stage_matches(stream).dropna(subset="match_id")
+        return staged.select("match_id", F.concat(*order, values).alias("version"))
+
+    def _update(self, changes: DataFrame, batch_id: int) -> None:
+        counted = ", ".join(f"{name} {data_type}" for name, data_type in _COUNTED.items())
+        values = F.from_json(F.substr("version", F.lit(_ORDER_WIDTH + 1)), counted)
+        signed = changes.selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
+        signed = signed.select(F.inline(F.array(values)), "sign")
         self._standings().apply(self._sum(self._contributions(signed)), batch_id)
 
     def _contributions(self, signed_versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Backfilling a streaming job from a stored table."""
+"""Feeding a streaming job from a stored table."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchloom.sources.filesystem import Location
+from matchloom.sources.workspace import new_folder
 
 _DELIVERY = "delivery"
 
@@ -16,29 +17,36 @@ def replay(
     make_writer: Callable[[DataFrame], DataStreamWriter],
     folder: str,
     deliveries: int = 3,
+    may_shrink: bool = False,
 ) -> None:
-    """Feed all rows of ``table``, unchanged, to a job that stops when it has caught up.
+    """Feed a job the rows of ``table`` that it has not had yet; it stops when it has caught up.
 
     The rows land in ``folder`` as several deliveries, which bounds the work that a failure can
-    cost, and the job is started from its saved progress after each. A replay that was stopped
-    goes on where it was when called again with the same folder.
+    cost, and the job is started from its saved progress after each. Called again with the same
+    folder, a replay goes on where it stopped and adds whatever the table has gained, further
+    copies of a row included. A stream cannot take rows back, so it is an error if the table has
+    lost or changed any, unless it ``may_shrink``.
     """
     spark = table.sparkSession
-    waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-    divided = Location(spark, f"{landed}/_DIVIDED")
-    if not divided.exists():
-        delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
-        by_delivery = table.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
-        by_delivery.mode("overwrite").parquet(waiting)
-        divided.touch()
-
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    job = make_writer(reader.parquet(landed))
+    waiting, landed = new_folder(spark, "waiting", folder), f"{folder}/landed"
+    options = {"recursiveFileLookup": True}
+    if Location(spark, landed).exists():
+        delivered = spark.read.schema(table.schema).parquet(landed, **options)
+        if not may_shrink and not delivered.exceptAll(table).isEmpty():
+            raise ValueError(f"rows delivered to {folder} have left the table; use a new folder")
+        table = table.exceptAll(delivered)
+    else:
+        # This gives the job a first batch, and so its output, even if the table is empty.
+        table.limit(0).write.parquet(f"{landed}/no-rows")
+    delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
+    table.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(waiting)
+
+    job = make_writer(spark.readStream.schema(table.schema).parquet(landed, **options))
     due = [name for name in Location(spark, waiting).names() if name.startswith(_DELIVERY)]
     for name in due:
-        Location(spark, f"{waiting}/{name}").move_to(f"{landed}/{name.replace('=', '-')}")
+        Location(spark, f"{waiting}/{name}").move_to(new_folder(spark, _DELIVERY, landed))
         job.start().awaitTermination()
     if not due:
-        # The job may still have a batch to finish or, for an empty table, its output to create.
-        table.limit(0).write.mode("ignore").parquet(f"{landed}/no-rows")
+        # The job may still have a batch to finish.
         job.start().awaitTermination()
+    Location(spark, waiting).delete()

@@ -73,3 +73,41 @@ def test_a_folder_is_read_with_odd_names_and_empty_files(spark, tmp_path):
     found = read_folder(spark, folder).select("file_path", "file_bytes")
     assert_rows(found, [(f"my tree/{name}", content) for name, content in files.items()])
     assert read_optional_file(spark, f"{folder}/absent.csv") is None
+
+
+def test_names_that_spark_hides_are_read_too(spark, tmp_path):
+    names = ["_a.csv", "_old/b.csv", ".c.csv", "x=1/[d]*.csv"]
+    folder = write_files(tmp_path / "in box", dict.fromkeys(names, "home\nA"))
+    assert_rows(read_folder(spark, folder).select("file_path"), [(f"in box/{n}",) for n in names])
+
+
+def test_thousands_of_files_are_listed_and_read_by_tasks(spark, tmp_path, monkeypatch):
+    files = {f"{number % 30}/{number}.csv": "home\nA" * (number > 0) for number in range(3_000)}
+    folder = write_files(tmp_path / "many", files)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    rows = file_rows(parse_files(read_folder(spark, folder)))
+    assert_rows(rows.groupBy("verdict").count(), [("accepted", 2_999), ("empty", 1)])
+    assert not any("inputFiles" in call or "getFileStatus" in call for call in calls)
+
+
+def test_a_large_file_is_read_in_pieces_between_its_records(spark, tmp_path):
+    records = [[str(number), f'line\nbreak, "{number}"', 'plain " quote'] for number in range(200)]
+    lines = (f'{number},"line\nbreak, ""{number}""",plain " quote' for number in range(200))
+    files = {
+        "big.csv": "\ufeff\r\nno,text,more\r\n" + "\r\n".join(lines),
+        "open.csv": 'no\n1\n"' + "x\n" * 500,
+    }
+    pieces = read_folder(spark, write_files(tmp_path / "in", files), piece_bytes=300)
+    rows = file_rows(parse_files(pieces))
+    assert_rows(
+        rows.dropna(subset="cells").select("cells"), [(cells,) for cells in [*records, ["1"]]]
+    )
+    rejected = rows.where("verdict != 'accepted'").select("file_path", "verdict")
+    assert_rows(rejected, [("in/open.csv/part-2.open.csv", "unreadable")])

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchloom.sources.folders import watch_folder
 from matchloom.sources.tables import INPUT_SCHEMAS
 from matchloom.sources.versioned import VersionedTable
 from matchloom.streaming.jobs import ArrivingFiles, DistinctResults, LiveStandings
@@ -13,7 +12,9 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     JOBS,
     assert_rows,
+    file_scans,
     input_frame,
+    recorded_plans,
     run_sql,
     stated_sql,
     write_files,
@@ -64,15 +65,14 @@ def test_a_running_job_publishes_a_result_only_in_its_first_batch(spark, tmp_pat
 def test_files_landing_in_a_folder_are_ingested_once(spark, tmp_path):
     def land(files):
         folder = write_files(tmp_path / "matches", files)
-        job = ArrivingFiles(spark, str(tmp_path / "job"))
-        job.start(watch_folder(spark, folder)).awaitTermination()
-        return job.ingested()
+        return ArrivingFiles(spark, str(tmp_path / "job")).catch_up(folder)
 
-    land({"cup/a_2019.csv": "home,away\nA,B\n"})
+    land({"_old/cup/_a_2019.csv": "home,away\nA,B\n", "cup/empty.csv": ""})
     ingest = land({"cup/b_2020.csv": "away,home\nC,D\n", "cup/c_2020.csv": "home\nA,B\n"})
     staged = ingest.matches.select("season", "home_team_name")
     assert_rows(staged, [("2019-20", "A"), ("2020-21", "D")])
-    assert_rows(ingest.rejected, [("matches/cup/c_2020.csv", "long_row")])
+    rejected = [("matches/cup/c_2020.csv", "long_row"), ("matches/cup/empty.csv", "empty")]
+    assert_rows(ingest.rejected, rejected)
 
 
 @pytest.mark.parametrize("job_name", [name for name in JOBS if name.startswith("stream_")])
@@ -96,3 +96,43 @@ def test_a_finished_backfill_emits_nothing_when_run_again(spark, tmp_path):
     data_dir = write_inputs(tmp_path, **odd_tables(seed=2))
     first = JOBS["stream_distinct_results"](spark, data_dir, f"{data_dir}/job").collect()
     assert_rows(JOBS["stream_distinct_results"](spark, data_dir, f"{data_dir}/job"), first)
+
+
+@pytest.mark.parametrize(
+    "job_name", [name for name in JOBS if "streaming" in JOBS[name].__module__]
+)
+def test_a_backfill_takes_in_a_grown_table_and_refuses_a_shrunken_one(spark, tmp_path, job_name):
+    grown = odd_tables(seed=2)
+    start = {name: rows[:3] for name, rows in grown.items()} | {"teams": grown["teams"]}
+    grown["match_facts"] += start["match_facts"]
+
+    def run(tables):
+        return JOBS[job_name](spark, write_inputs(tmp_path, **tables), str(tmp_path / "job"))
+
+    run(start)
+    assert_rows(run(grown), run_sql(stated_sql(job_name), str(tmp_path))[1])
+    with pytest.raises(ValueError, match="have left the table"):
+        run(start)
+
+
+def test_a_one_row_batch_touches_only_its_own_match(spark, tmp_path):
+    def deliver(row_nos):
+        cells = {"scraped_at": datetime(2020, 1, 1), "source_file": "cup/x_2019.csv"}
+        rows = [
+            cells
+            | {"row_no": row_no, "match_id": str(row_no % 100), "home_name": str(row_no % 100)}
+            | {"result_home": str(row_no), "result_away": "0"}
+            for row_no in row_nos
+        ]
+        input_frame(spark, "match_rows", rows).write.parquet(feed, mode="append")
+        query = job.start(spark.readStream.schema(INPUT_SCHEMAS["match_rows"]).parquet(feed))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    feed, job = str(tmp_path / "feed"), LiveStandings(spark, str(tmp_path / "job"))
+    deliver(range(100))
+    with recorded_plans(spark) as plans:
+        state = deliver([100])
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (100, 1)
+    assert not any(job.folder in scan for plan in plans for scan in file_scans(plan))
+    assert VersionedTable(spark, f"{job.folder}/Standings").changes(1).count() == 1
