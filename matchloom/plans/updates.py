@@ -15,36 +15,56 @@ from matchloom.session import run_together
 from matchloom.sources.sinks import OutputFolder
 from matchloom.sources.tables import read_table, read_tables
 from matchloom.sources.versioned import VersionedTable
-from matchloom.sources.workspace import materialize
 
 MERGED_COLUMNS = ("id_match", "kickoff", "status", "result_home", "result_away")
 
 _VERSIONED_VALUES = ("status", "result_home", "result_away")
 
 
-def merge_match_updates(matches: VersionedTable, match_rows: DataFrame) -> None:
-    """Upsert the latest scrape of each match id into the stored ``matches``.
+class MergedMatches:
+    """A stored match table that takes upserts.
 
-    An update replaces all rows of its id, nulls included. merge_action tells whether this merge
-    'kept', 'updated' or 'inserted' a row. The result is a new version, so a merge that stops
-    midway leaves the old table as it was.
+    A merge writes only its own updates, as a new version, and does not read the table. One that
+    stops midway leaves the old table as it was.
     """
-    staged = stage_matches(match_rows)
-    staged = staged.select("row_no", "scraped_at", "match_id", "kickoff", *_VERSIONED_VALUES)
-    updates = latest_versions(staged).withColumnRenamed("match_id", "id_match")
-    updates = materialize(updates.select(*MERGED_COLUMNS), "match-updates")
-    target = matches.read().select(*MERGED_COLUMNS)
-
-    def ids(rows: DataFrame) -> DataFrame:
-        return rows.select("id_match", F.lit(True).alias("matched"))
-
-    kept = lookup(target, ids(updates), "id_match").where("matched IS NULL")
-    changed = updates.join(ids(target).distinct(), "id_match", "left")
-    matches.replace(
-        kept.selectExpr(*MERGED_COLUMNS, "'kept' AS merge_action").union(
-            changed.selectExpr(*MERGED_COLUMNS, "if(matched, 'updated', 'inserted')")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = VersionedTable(spark, folder, self._latest_merges)
+
+    def create(self, fact: DataFrame) -> None:
+        """Start the table as a copy of the match fact, unless it exists."""
+        if self._table.last_version() < 0:
+            self._table.replace(self._stamped(fact, -1))
+
+    def merge(self, match_rows: DataFrame) -> None:
+        """Upsert the latest scrape of each match id. It replaces all rows of its id, nulls too."""
+        staged = stage_matches(match_rows)
+        staged = staged.select("row_no", "scraped_at", "match_id", "kickoff", *_VERSIONED_VALUES)
+        updates = latest_versions(staged).withColumnRenamed("match_id", "id_match")
+        merge_no = self._table.last_version() + 1
+        self._table.apply(self._stamped(updates, merge_no), merge_no)
+
+    def read(self) -> DataFrame:
+        """Return the rows, and whether the last merge 'kept', 'updated' or 'inserted' each."""
+        action = (
+            F.when(F.col("merge_no") < self._table.last_version(), "kept")
+            .when(F.col("replaces"), "updated")
+            .otherwise("inserted")
         )
-    )
+        return self._table.read().select(*MERGED_COLUMNS, action.alias("merge_action"))
+
+    @staticmethod
+    def _stamped(rows: DataFrame, merge_no: int) -> DataFrame:
+        return rows.selectExpr(*MERGED_COLUMNS, f"{merge_no} AS merge_no", "false AS replaces")
+
+    @staticmethod
+    def _latest_merges(rows: DataFrame) -> DataFrame:
+        merges = rows.groupBy("id_match").agg(
+            F.min("merge_no").alias("first"), F.max("merge_no").alias("last")
+        )
+        found = lookup(rows, merges.where("first < last"), "id_match")
+        latest = found.where("last IS NULL OR merge_no = last")
+        return latest.withColumn("replaces", F.col("last").isNotNull()).select(*rows.columns)
 
 
 def rescrape_store(spark: SparkSession, folder: str) -> VersionedTable:
@@ -134,12 +154,11 @@ def run_merge_match_updates(
     """
     fact, match_rows = read_tables(spark, data_dir, "match_facts", "match_rows")
     output = OutputFolder(spark, output_dir)
-    matches = VersionedTable(spark, output.table_path("Matches"))
-    if matches.last_version() < 0:
-        matches.replace(fact.selectExpr(*MERGED_COLUMNS, "'kept' AS merge_action"))
+    matches = MergedMatches(spark, output.table_path("Matches"))
+    matches.create(fact)
     run_together(
         spark,
-        lambda: merge_match_updates(matches, match_rows),
+        lambda: matches.merge(match_rows),
         lambda: output.write("Rows_Without_Id", match_rows.where(trimmed("match_id").isNull())),
     )
     return matches.read()

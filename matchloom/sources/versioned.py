@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.operators.reshape import last_per_key
-from matchloom.sources.filesystem import Location
+from matchloom.sources.filesystem import Location, stored_size
 
 _MARKER = "_COMMITTED"
 _VERSION = "_version"
@@ -21,9 +21,10 @@ class VersionedTable:
     """A table made of its last whole version and the changes stored since.
 
     ``settle`` turns those stored rows into the table's content, for example by keeping the latest
-    row of each key. Settling early must not alter the outcome, because every ``max_changes``
-    batches the settled rows become a new whole version. Other batches cost only their own size to
-    write. Folders before the last whole version are left for a retention job.
+    row of each key. Settling early must not alter the outcome, because the settled rows become a
+    new whole version once there are ``max_changes`` batches that together weigh a quarter of the
+    table. On average a batch thus costs a fixed multiple of its own size, however large the table.
+    Folders before the last whole version are left for a retention job.
     """
 
     def __init__(
@@ -59,7 +60,7 @@ class VersionedTable:
             # A stateful stream saves its state only as its batch is read, so read it all the same.
             changes.write.format("noop").mode("append").save()
             return
-        if len(parts) > self._max_changes:
+        if len(parts) > self._max_changes and 4 * self._size(parts[1:]) >= self._size(parts):
             self._write(self.read(), _version_of(parts[-1]), _WHOLE)
         self._write(changes, version, _CHANGES)
 
@@ -67,18 +68,15 @@ class VersionedTable:
         """Return the batch that was applied as ``version``."""
         return self._load([_part_name(version, _CHANGES)]).drop(_VERSION)
 
-    def read(self, up_to: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the table's content, as of version ``up_to`` if given.
-
-        ``matching`` holds distinct values of key columns; only their rows are settled and returned.
-        """
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """Return the table's content, as of version ``up_to`` if given."""
         parts = self._parts(up_to)
         if not parts:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
-        rows = self._load(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._settle(rows).drop(_VERSION)
+        return self._settle(self._load(parts)).drop(_VERSION)
+
+    def _size(self, parts: Sequence[str]) -> int:
+        return stored_size(self._load(parts))
 
     def _parts(self, up_to: int | None = None) -> list[str]:
         """List the complete folders from the last whole version on."""

@@ -2,10 +2,17 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from matchloom.plans.dimensions import extend_team_dimension, run_extend_team_dimension
 from matchloom.plans.export_load import run_load_warehouse_exports
 from matchloom.plans.rosters import run_fact_roster
-from matchloom.plans.updates import reload_rescraped_files, rescrape_store, run_merge_match_updates
+from matchloom.plans.updates import (
+    MergedMatches,
+    reload_rescraped_files,
+    rescrape_store,
+    run_merge_match_updates,
+)
 from tests.support import assert_rows, input_frame, write_inputs
 
 
@@ -103,3 +110,15 @@ def test_a_reload_goes_on_with_rows_that_arrived_since(spark, tmp_path):
     for n_arrived, kept in ((3, [1, 2]), (5, [1, 4, 5]), (5, [1, 4, 5])):
         reload_rescraped_files(store, input_frame(spark, "match_rows", rows[:n_arrived]))
         assert_rows(store.read().select("row_no"), [(row_no,) for row_no in kept])
+
+
+def test_small_merges_write_only_their_own_rows(spark, tmp_path):
+    matches = MergedMatches(spark, str(tmp_path))
+    template = input_frame(spark, "match_facts", [("",)])
+    matches.create(
+        template.crossJoin(spark.range(50_000)).withColumn("id_match", F.expr("md5(string(id))"))
+    )
+    for row_no in range(18):
+        matches.merge(input_frame(spark, "match_rows", [scraped(row_no, 1, match_id="new")]))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 50_000 + 18
+    assert_rows(matches.read().groupBy("merge_action").count(), [("kept", 50_000), ("updated", 1)])
