@@ -14,8 +14,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # HyperLogLog with 2^14 buckets has a standard error of 0.8%.
 _HLL_BUCKET_BITS = 14
-# A quantile's rank is off by at most the inverse of this.
-_QUANTILE_ACCURACY = 1000
+# With a sketch of this size, a quantile's rank is off by about 0.15% at most.
+_QUANTILE_SKETCH_SIZE = 2000
 
 
 def approx_season_cardinalities(fact: DataFrame) -> DataFrame:
@@ -49,9 +49,13 @@ def approx_season_cardinalities(fact: DataFrame) -> DataFrame:
 
 
 def approx_market_value_quantiles(rosters: DataFrame) -> DataFrame:
-    """Estimate the quantiles of market values per season and position; the extremes are exact."""
+    """Estimate the quantiles of market values per season and position; the extremes are exact.
+
+    The sketch holds 64-bit integers, so each estimate is one of its group's values, however large.
+    """
     valued = dated_lines(rosters.dropna(subset="market_value"))
-    quantiles = F.percentile_approx("market_value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("market_value", F.lit(_QUANTILE_SKETCH_SIZE))
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     groups = valued.groupBy("start_year", trimmed("position_name").alias("position_name")).agg(
         F.count("*").alias("n_values"),
         F.min("market_value").alias("lowest_value"),

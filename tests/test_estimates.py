@@ -8,7 +8,7 @@ from matchloom.plans import estimates
 from matchloom.plans.rosters import dated_lines
 from matchloom.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import write_inputs
+from tests.support import input_frame, write_inputs
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -63,3 +63,11 @@ def test_frequent_names_are_those_with_the_share(spark, data_dir, min_share):
     result = estimates.approx_frequent_team_names(match_rows, min_share).collect()
     expected = [(name, n, total) for name, n in counts.items() if n >= min_share * total]
     assert sorted(map(tuple, result)) == sorted(expected)
+
+
+def test_a_quantile_beyond_the_precision_of_doubles_is_a_real_value(spark):
+    line = {"line_no": 1, "season": "2004-05", "market_value": 2**53 + 1}
+    [group] = estimates.approx_market_value_quantiles(
+        input_frame(spark, "rosters", [line])
+    ).collect()
+    assert {group[name] for name in estimates.QUANTILES} == {2**53 + 1}

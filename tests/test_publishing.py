@@ -77,3 +77,10 @@ def test_held_back_rows_keep_their_reason_and_a_rerun_replaces(spark, database,
             *[("twice", "conflicting_rows", 1)] * 2,
         ],
     )
+
+
+def test_match_ids_of_any_length_are_published_in_full(spark, database, tmp_path):
+    ids = [("x" * 9_000,), ("x" * 9_000 + " ",)]
+    data_dir = write_inputs(tmp_path, match_facts=ids)
+    run_publish_warehouse_database(spark, data_dir, f"{data_dir}/out", database)
+    assert_rows(database.read("F_Match").select("id_match"), ids)
