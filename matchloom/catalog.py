@@ -7,6 +7,7 @@ from graphlib import TopologicalSorter
 # The Spark type of each declared type. Spark has no time of day, so that stays 'HH:mm:ss' text.
 SPARK_TYPES = {
     "int": "int",
+    "bigint": "bigint",
     "text": "string",
     "date": "date",
     "time": "string",
@@ -26,6 +27,8 @@ class Field:
     unique: bool = False
     # The table whose key the value must be.
     refers_to: str | None = None
+    # Another header name under which loading finds the column.
+    written_as: str | None = None
 
 
 @dataclass(frozen=True)

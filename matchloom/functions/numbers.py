@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from matchloom.functions.text import WHITE_SPACE_PATTERN, captured, whole
 
 
-def truncated_int(text: Column | str) -> Column:
-    """Read a 32-bit number and cut its fraction off: '2', '2.0' and '2.7' all give 2."""
-    return captured(text, whole(r"([+-]?[0-9]+)(?:\.[0-9]+)?")).try_cast("int")
+def truncated_int(text: Column | str, data_type: str = "int") -> Column:
+    """Read a number that fits ``data_type`` and cut its fraction off: '2.0' and '2.7' give 2."""
+    return captured(text, whole(r"([+-]?[0-9]+)(?:\.[0-9]+)?")).try_cast(data_type)
 
 
 def integer_digits(text: Column | str) -> Column:

@@ -26,8 +26,9 @@ def known(*ids: str) -> str:
     return "(" + " AND ".join(f"coalesce({name}, -1) <> -1" for name in ids) + ")"
 
 
-def number(text: str) -> str:
-    return rf"try_cast(regexp_extract({stripped(text)}, '^([+-]?\d+)(\.\d+)?$', 1) AS INTEGER)"
+def number(text: str, data_type: str = "INTEGER") -> str:
+    digits = rf"regexp_extract({stripped(text)}, '^([+-]?\d+)(\.\d+)?$', 1)"
+    return f"try_cast({digits} AS {data_type})"
 
 
 def capacity(text: str) -> str:

@@ -60,6 +60,11 @@ def dim_team(matches: DataFrame) -> TeamDimension:
     members = number_rows(names, "id_team", ["team_name"]).selectExpr(
         "*", "string(NULL) AS location", "bigint(NULL) AS stadium_id"
     )
+    return one_team_per_name(members)
+
+
+def one_team_per_name(members: DataFrame) -> TeamDimension:
+    """Add the lookups to a dimension in which every spelling is a team of its own."""
     by_id = members.select("id_team", "team_name", "stadium_id")
     return TeamDimension(members, by_id, by_id.withColumnRenamed("team_name", "raw_name"))
 
@@ -82,7 +87,7 @@ def extend_team_dimension(matches: DataFrame, teams: DataFrame) -> TeamDimension
     by_id = by_id.select("id_team", "team_name", "stadium_id")
     names = resolved.where(~is_late).select("raw_name", "id_team").union(added)
     by_name = lookup(names, by_id.drop("team_name"), "id_team")
-    return TeamDimension(members.select(*TEAM_COLUMNS, "is_new"), by_id, by_name)
+    return TeamDimension(members.select(*TEAM_COLUMNS, "is_new", "line_no"), by_id, by_name)
 
 
 def dim_competition(matches: DataFrame) -> DataFrame:
@@ -138,13 +143,13 @@ def dim_stadium_from_master(stadiums: DataFrame, keep_ids: bool = False) -> Data
     """Renumber the listed grounds in order of first appearance.
 
     listed_id keeps the id that the list gave a ground, since team rows refer to that one. With
-    ``keep_ids`` nothing is renumbered, and the dimension is the first named line of each listed id.
+    ``keep_ids`` nothing is renumbered, and the dimension is the first named line of each known id.
     """
     named = stadiums.select(
         "line_no", trimmed("stadium_name").alias("stadium_name"), F.expr("id_stadium AS listed_id")
     )
     if keep_ids:
-        members = first_listed(named.dropna(), "listed_id")
+        members = first_listed(named.dropna().where(is_known("listed_id")), "listed_id")
         return members.selectExpr("stadium_name", "listed_id AS id_stadium", "listed_id")
     numbered = number_first_seen(named, "stadium_name", "id_stadium", "line_no")
     return numbered.select("stadium_name", "id_stadium", "listed_id")
@@ -156,6 +161,11 @@ def dim_date(matches: DataFrame) -> DataFrame:
     return moments.select("id_date", "kickoff", *calendar_fields(F.col("kickoff")))
 
 
+def with_date_and_time(dates: DataFrame) -> DataFrame:
+    """Add the two columns in which the declared date dimension holds a kickoff."""
+    return dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time")
+
+
 def dim_city(teams: DataFrame, cities: DataFrame) -> CityDimension:
     """Move the teams' locations into a city dimension with coordinates, and link each team."""
     located = materialize(team_cities(teams, cities), "team-cities")
@@ -202,7 +212,7 @@ def run_extend_team_dimension(
     """
     output = OutputFolder(spark, output_dir)
     dimension = extend_team_dimension(*read_tables(spark, data_dir, "match_rows", "teams"))
-    members = output.write("D_Team", dimension.members)
+    members = output.write("D_Team", dimension.members.drop("line_no"))
     output.write("Added_Teams", members.where("is_new").select("id_team", "team_name"))
     return members
 

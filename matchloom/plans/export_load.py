@@ -37,30 +37,37 @@ _SHAPES = {
 
 _ROW = ["table_name", "file_path", "row_index"]
 _FIELD_TYPE = """struct<name: string, type: string, max_length: int, mandatory: boolean,
-    unique: boolean, refers_to: string, in_key: boolean, place: int>"""
+    unique: boolean, refers_to: string, written_as: string, in_key: boolean, place: int>"""
 _IS_LOADED = f"verdict = '{LOADED}'"
 
 
 def load_exports(
-    files: DataFrame, output: OutputFolder, catalog: Catalog = EXPORT_TABLES
+    files: DataFrame,
+    output: OutputFolder,
+    catalog: Catalog = EXPORT_TABLES,
+    least_stays: bool = False,
 ) -> DataFrame:
     """Store every declared table with the rows that pass, and the others as Rejected_Rows.
 
     Returns the number of rows with each verdict per folder and table. Files that are unroutable
-    or unreadable are left to validation.
+    or unreadable are left to validation. A table is written only once those that it refers to are
+    complete. Of rows that claim one key or name the first stays or, with ``least_stays``, the one
+    whose typed values sort first, nulls last.
     """
-    rows = vet_rows(files, catalog)
+    rows = vet_rows(files, catalog, least_stays)
     tables = {name: _typed(rows.where(_IS_LOADED), name, table) for name, table in catalog.items()}
     written = F.map_from_arrays(_declared_fields(catalog)["name"], "cells").alias("cells")
     rejected = rows.where(f"NOT {_IS_LOADED}").select(*_ROW, "verdict", written)
-    output.write_all({**tables, "Rejected_Rows": rejected})
+    output.write("Rejected_Rows", rejected)
+    for level in load_levels(catalog):
+        output.write_all({name: tables[name] for name in level})
     return rows.groupBy("folder", "table_name").agg(
         F.count("verdict").alias("rows_read"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
     )
 
 
-def vet_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
+def vet_rows(files: DataFrame, catalog: Catalog, least_stays: bool = False) -> DataFrame:
     """Return every data row with its table_name, cells, typed values as text, and verdict.
 
     A file without data rows leaves one row with a null verdict.
@@ -68,7 +75,8 @@ def vet_rows(files: DataFrame, catalog: Catalog) -> DataFrame:
     fields = _declared_fields(catalog)
     rows = _check_values(_read_rows(parse_exports(files, catalog), fields), fields)
     rows = materialize(rows, "export-rows", folders_by=["table_name"])
-    faults = _store_faults(_duplicates(rows), "duplicate_key")
+    precedence = F.zip_with("values", fields, _sortable) if least_stays else F.lit(0)
+    faults = _store_faults(_duplicates(rows, precedence), "duplicate_key")
     # A row that refers to a rejected row is an orphan too, so parents are vetted first.
     for level in load_levels(catalog)[1:]:
         parents = {field.refers_to for name in level for field in catalog[name].fields} - {None}
@@ -92,9 +100,12 @@ def _declared_fields(catalog: Catalog) -> Column:
 
 def _read_rows(parsed: DataFrame, fields: Column) -> DataFrame:
     usable = parsed.where(F.col("verdict") == ACCEPTED).dropna(subset="table_name")
-    positions = F.transform(
-        fields["name"], lambda name: F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
-    )
+
+    def position(field: Column) -> Column:
+        found = (F.array_position("names", name) for name in (field["name"], field.written_as))
+        return F.coalesce(*(F.when(at > 0, at) for at in found)).cast("int")
+
+    positions = F.transform(fields, position)
     rows = file_rows(usable, "folder", "table_name", positions.alias("positions"))
     return with_columns_once(rows, cells=cells_at("cells", "positions")).drop("positions")
 
@@ -143,19 +154,31 @@ def _fitting_value(cell: Column, field: Column) -> Column:
         .when(field.type == "time", cell.rlike(_SHAPES["time"]))
         .otherwise(cell.rlike(_SHAPES["decimal"]))
     )
-    integer = integer_digits(cell).try_cast("int").cast("string")
-    return F.when(field.type == "int", integer).when(fits, cell)
+    digits = integer_digits(cell)
+    return (
+        F.when(field.type == "int", digits.try_cast("int").cast("string"))
+        .when(field.type == "bigint", digits.try_cast("bigint").cast("string"))
+        .when(fits, cell)
+    )
+
+
+def _sortable(value: Column, field: Column) -> Column:
+    number = F.when(field.type.isin("int", "bigint", "decimal"), value.try_cast("decimal(25,6)"))
+    return F.struct(value.isNull().alias("is_null"), number.alias("number"), value.alias("text"))
 
 
-def _duplicates(rows: DataFrame) -> DataFrame:
+def _duplicates(rows: DataFrame, precedence: Column) -> DataFrame:
     """List the sound rows whose key or unique name an earlier sound row has claimed."""
     claims = rows.where(_IS_LOADED).select(
-        "folder", *_ROW, F.posexplode("claims").alias("constraint_no", "claimed")
+        "folder",
+        *_ROW,
+        F.struct(precedence, *_ROW).alias("place"),
+        F.posexplode("claims").alias("constraint_no", "claimed"),
     )
     claim = ["folder", "table_name", "constraint_no", "claimed"]
-    first = F.min(F.struct(*_ROW)).alias("first")
+    first = F.min("place").alias("first")
     contested = claims.groupBy(*claim).agg(first, F.count("*").alias("n")).where("n > 1")
-    return lookup(claims, contested, claim).where(F.struct(*_ROW) != F.col("first"))
+    return lookup(claims, contested, claim).where("place != first")
 
 
 def _orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:

@@ -1,16 +1,27 @@
 """The optional lists of a warehouse build, and reading them from the CSV files of a folder."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.functions.headers import column_positions, lower_names
+from matchloom.functions.headers import cells_at, column_positions, lower_names
 from matchloom.functions.numbers import truncated_int
 from matchloom.operators.reshape import union_all
 from matchloom.plans.list_files import conform_team_files
-from matchloom.plans.scorers import ALL_TIME, BY_SEASON
+from matchloom.plans.list_layouts import (
+    COMPETITION,
+    SCORER_FIELDS,
+    SCORER_TABLES,
+    SEASON,
+    STADIUM,
+    member_positions,
+    scorer_positions,
+)
+from matchloom.plans.match_files import NULL_WORDS
 from matchloom.sources.csv_files import ACCEPTED, data_rows, file_rows, parse_files, utf8_only
 from matchloom.sources.folders import read_optional_file
 
@@ -32,45 +43,34 @@ class MasterLists:
 class ListLayout:
     """How to find a list's fields under whatever header its keeper chose."""
 
-    # Each field with the lower-cased header names that may feed it, best first.
-    fields: Mapping[str, Sequence[str]]
+    fields: Sequence[str]
+    # Gives the position of each field among the lower-cased header names.
+    positions: Callable[[Column], Column]
     # Fields that are read as numbers.
     ids: Sequence[str] = ()
     # Fields without which the list is of no use, and is treated as absent.
     essential: Sequence[str] = ()
-    # The field that takes the first column if no name fits it.
-    first_column: str | None = None
 
 
-ALIASES = ListLayout({"alias_name": ("alias_name", "alias"), "canonical": ("canonical",)})
-COMPETITIONS = ListLayout({"competition": ("competition", "name")}, first_column="competition")
+ALIASES = ListLayout(
+    ["alias_name", "canonical"],
+    partial(column_positions, fields=[("alias_name", "alias"), ("canonical",)]),
+)
+COMPETITIONS = ListLayout(
+    ["listed_id", "competition"], partial(member_positions, dimension=COMPETITION), ["listed_id"]
+)
 SEASONS = ListLayout(
-    {"season_id": ("season_id", "id_season", "id"), "season": ("season", "season_name")},
+    ["season_id", "season"],
+    partial(member_positions, dimension=SEASON),
     ids=["season_id"],
     essential=["season_id", "season"],
 )
 STADIUMS = ListLayout(
-    {
-        "stadium_name": ("stadium_name", "stadium", "venue", "name"),
-        "id_stadium": ("id_stadium", "stadium_id"),
-    },
-    ids=["id_stadium"],
-    first_column="stadium_name",
-)
-SCORERS = ListLayout(
-    {
-        "player_name": ("name", "player_name"),
-        "goals": ("goals", "goal_count"),
-        "team": ("team", "team_name"),
-        "id_team": ("id_team", "team_id"),
-        "season": ("season", "season_name"),
-        "season_id": ("season_id", "id_season"),
-    },
-    ids=["id_team"],
+    ["id_stadium", "stadium_name"], partial(member_positions, dimension=STADIUM), ["id_stadium"]
 )
-AS_WRITTEN = ListLayout({})
+AS_WRITTEN = ListLayout([], lambda names: F.array())
 
-_SCORER_FILES = {ALL_TIME: "D_TopScorers_AllTime.csv", BY_SEASON: "D_TopScorers_By_Season.csv"}
+_LOG = logging.getLogger(__name__)
 
 
 def read_master_lists(spark: SparkSession, folder: str) -> MasterLists:
@@ -98,17 +98,19 @@ def read_list(spark: SparkSession, path: str, layout: ListLayout) -> DataFrame |
         return None
     header, positions = _read_header(file, layout)
     if not all(positions[field] for field in layout.essential):
+        _LOG.warning("Ignoring %s, which lacks one of %s", path, ", ".join(layout.essential))
         return None
-    if layout.first_column:
-        positions[layout.first_column] = positions[layout.first_column] or 1
     for position, name in enumerate(header, start=1):
         if position not in positions.values():
             is_taken = name.lower() in {"", "line_no", *map(str.lower, positions)}
             positions[f"column_{position}" if is_taken else name] = position
 
     def column(name: str) -> Column:
-        cell = F.nullif(F.try_element_at("cells", F.lit(positions[name]).cast("int")), F.lit(""))
-        return (truncated_int(cell).cast("bigint") if name in layout.ids else cell).alias(name)
+        position = F.lit(positions[name]).cast("int")
+        if name not in layout.fields:
+            return F.nullif(F.try_element_at("cells", position), F.lit("")).alias(name)
+        cell = cells_at("cells", F.array(position), NULL_WORDS)[0]
+        return (truncated_int(cell, "bigint") if name in layout.ids else cell).alias(name)
 
     lines = data_rows(file_rows(parse_files(file)))
     return lines.select(F.col("row_index").alias("line_no"), *map(column, positions))
@@ -116,7 +118,7 @@ def read_list(spark: SparkSession, path: str, layout: ListLayout) -> DataFrame |
 
 def _read_header(file: DataFrame, layout: ListLayout) -> tuple[list[str], dict[str, int | None]]:
     """Return a list's header and the position of each field in it, or fail if it is unreadable."""
-    found = column_positions(lower_names("header"), layout.fields.values()).alias("found")
+    found = layout.positions(lower_names("header")).alias("found")
     about = utf8_only(parse_files(file)).select("file_path", "verdict", "header", found).first()
     if about.verdict != ACCEPTED:
         raise ValueError(f"cannot read the list {about.file_path}: {about.verdict}")
@@ -132,9 +134,11 @@ def _read_teams(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _read_scorers(spark: SparkSession, folder: str) -> DataFrame | None:
-    lists = [
-        lines.select("line_no", F.lit(list_name).alias("list_name"), *SCORERS.fields)
-        for list_name, file_name in _SCORER_FILES.items()
-        if (lines := read_list(spark, f"{folder}/{file_name}", SCORERS)) is not None
-    ]
+    lists = []
+    for list_name, table in SCORER_TABLES.items():
+        positions = partial(scorer_positions, list_name=list_name)
+        layout = ListLayout(list(SCORER_FIELDS), positions, ids=["id_team"])
+        if (lines := read_list(spark, f"{folder}/{table}.csv", layout)) is not None:
+            named = F.lit(list_name).alias("list_name")
+            lists.append(lines.select("line_no", named, *SCORER_FIELDS))
     return union_all(lists) if lists else None

@@ -107,16 +107,24 @@ def run_fact_match(spark: SparkSession, data_dir: str, output_dir: str | None =
     Stores F_Match and the dimensions that it numbers itself: D_Team, D_Date and D_Competition.
     """
     match_rows, teams, seasons = read_tables(spark, data_dir, "match_rows", "teams", "seasons")
-    built = run_together(
-        spark,
-        lambda: dimensions.extend_team_dimension(match_rows, teams),
-        lambda: dimensions.dim_date(dimensions.scraped_kickoffs(match_rows)),
-        lambda: dimensions.dim_competition(dimensions.scraped_files(match_rows)),
+
+    def dates_and_competitions() -> list[DataFrame]:
+        either = "stack(2, date_raw, NULL, NULL, source_file) AS (date_raw, source_file)"
+        texts = materialize(match_rows.selectExpr(either).distinct(), "dates-and-files")
+        files = dimensions.scraped_files(texts.dropna(subset="source_file"))
+        return run_together(
+            spark,
+            lambda: dimensions.dim_date(dimensions.scraped_kickoffs(texts)),
+            lambda: dimensions.dim_competition(files),
+        )
+
+    clubs, others = run_together(
+        spark, lambda: dimensions.extend_team_dimension(match_rows, teams), dates_and_competitions
     )
-    dims = MatchDimensions(*built, dimensions.season_ids(seasons))
+    dims = MatchDimensions(clubs, *others, dimensions.season_ids(seasons))
     tables = {
         "F_Match": fact_match(stage_matches(match_rows), dims, LEGACY_MISSING_SCORE, ["row_no"]),
-        "D_Team": dims.teams.members,
+        "D_Team": dims.teams.members.drop("line_no"),
         "D_Date": dims.dates,
         "D_Competition": dims.competitions,
     }

@@ -127,12 +127,17 @@ def _with_clubs(scorers: DataFrame, teams: DataFrame, aliases: DataFrame) -> Dat
 
 
 def _clean(scorers: DataFrame, list_name: str, teams: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Type one list's lines. A supplied team id above 0 wins, so its club is not even resolved."""
-    supplied_id = F.when(F.col("id_team") > 0, F.col("id_team"))
     lines = scorers.where(F.col("list_name") == list_name)
-    lines = lines.withColumn("team", F.when(supplied_id.isNull(), F.col("team")))
+    return clean_scorers(lines, teams, aliases).drop("list_name")
+
+
+def clean_scorers(scorers: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Type the lists' lines. A supplied team id above 0 wins, so its club is not even resolved."""
+    supplied_id = F.when(F.col("id_team") > 0, F.col("id_team"))
+    lines = scorers.withColumn("team", F.when(supplied_id.isNull(), F.col("team")))
     return _with_clubs(lines, teams, aliases).select(
         "line_no",
+        "list_name",
         or_unknown(truncated_int("season_id")).alias("season_id"),
         "player_name",
         F.coalesce(supplied_id, "resolved_id").alias("id_team"),

@@ -84,6 +84,20 @@ def team_season_stats(
     """
     key = ["season_id", "id_team", *split_by]
     sums = team_sides(fact.where(is_known("season_id"))).groupBy(*key).agg(*map(F.expr, _SIDE_SUMS))
+    return _with_totals(sums, key, points_per_win, points_per_draw)
+
+
+def add_up_standings(parts: DataFrame) -> DataFrame:
+    """Merge the standings of separate sets of matches into those of all the matches."""
+    key = ["season_id", "id_team"]
+    names = (f"{measure}_{side}" for measure in _PER_SIDE for side in ("home", "away"))
+    sums = parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in names))
+    return _with_totals(sums, key, POINTS_PER_WIN, POINTS_PER_DRAW)
+
+
+def _with_totals(
+    sums: DataFrame, key: Sequence[str], points_per_win: int, points_per_draw: int
+) -> DataFrame:
     matches = F.col("matches_total")
     rates = {rate: rate_half_even(F.col(goals), matches) for rate, goals in _RATES.items()}
     return (
@@ -94,14 +108,17 @@ def team_season_stats(
 
 
 def create_team_season_view(
-    spark: SparkSession, fact_name: str = "F_Match", view_name: str = "V_Team_Season"
+    spark: SparkSession,
+    fact_name: str = "F_Match",
+    view_name: str = "V_Team_Season",
+    temporary: bool = True,
 ) -> DataFrame:
     """Create or replace a SQL view of the standings over the table or view ``fact_name``.
 
     The view is stored as text, so it always shows the current fact. Unlike ``team_season_stats``
     it hides no key: -1 is a group like any other, and where a key is null, the home and away
     records stay apart, since nothing says that they belong to one team. Its rates are decimals,
-    rounded half up.
+    rounded half up. Unless it is ``temporary``, it lives in the catalog and outlasts the session.
     """
     rates = [
         f"try_cast(cast({goals} AS decimal(19, 0)) / matches_total AS decimal(5, 2)) AS {rate}"
@@ -110,7 +127,7 @@ def create_team_season_view(
     points_last = sorted(STANDINGS_MEASURES, key=lambda name: name in POINT_MEASURES)
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {view_name} AS
+        CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {view_name} AS
         WITH sides AS (
             SELECT season_id, stack(2,
                 'home', id_home_team, result_home, result_away,

@@ -24,7 +24,7 @@ from matchloom.sources.tables import empty_table, read_optional_table, read_tabl
 
 _LOG = logging.getLogger(__name__)
 
-_AS_STAGED = {"id_match": "match_id", "home_team_name": "home_name", "away_team_name": "away_name"}
+AS_STAGED = {"id_match": "match_id", "home_team_name": "home_name", "away_team_name": "away_name"}
 _SCORER_TABLES = {
     "D_TopScorers_AllTime": top_scorers_all_time,
     "D_TopScorers_By_Season": top_scorers_by_season,
@@ -65,7 +65,7 @@ def build_warehouse(
         no_standings = team_season_stats(empty_table(spark, "match_facts"))
         return _labelled(no_standings, empty_table(spark, "seasons"), empty_table(spark, "teams"))
 
-    tables, teams = warehouse_tables(ingest.matches.withColumnsRenamed(_AS_STAGED), lists, options)
+    tables, teams = warehouse_tables(ingest.matches.withColumnsRenamed(AS_STAGED), lists, options)
     stored = output.write_all({**tables, "Rejected_Files": ingest.rejected}, csv=True)
     for name in _OPTIONAL_TABLES - tables.keys():
         output.empty_csv(name)
@@ -83,6 +83,10 @@ def build_from_folder(
     """
     files = read_folder(spark, f"{input_dir}/matches", "*.[cC][sS][vV]*")
     lists = read_master_lists(spark, input_dir)
+    if options.keep_stadium_ids and lists.stadiums is not None:
+        n_lines, n_ids = lists.stadiums.agg(F.count("*"), F.count("id_stadium")).first()
+        if n_lines and not n_ids:
+            raise ValueError("the stadium list has no ids to keep")
     return build_warehouse(files, OutputFolder(spark, output_dir), lists, options)
 
 
@@ -108,7 +112,7 @@ def warehouse_tables(
         **built,
         "D_Team": teams.members.select(*dimensions.TEAM_COLUMNS),
         "D_Season": seasons.drop("first_file", "for_lookup"),
-        "D_Date": dates.selectExpr("*", "date(kickoff) AS date", "time_of_day AS time"),
+        "D_Date": dimensions.with_date_and_time(dates),
     }
     if lists.honours is not None:
         tables["D_Champions"] = lists.honours
@@ -175,9 +179,10 @@ def run_build_warehouse_from_master_lists(
 ) -> DataFrame:
     """Build the whole warehouse from the match files and whichever lists there are.
 
-    Missing scores stay null, so an unplayed match earns no point.
+    Listed grounds keep their ids. Missing scores stay null, so an unplayed match earns no point.
     """
     names = ("teams", "team_aliases", "seasons", "stadiums", "scorers", "honours")
     lists = MasterLists(**{name: read_optional_table(spark, data_dir, name) for name in names})
     files = read_table(spark, data_dir, "match_files")
-    return build_warehouse(files, OutputFolder(spark, output_dir), lists)
+    options = BuildOptions(keep_stadium_ids=True)
+    return build_warehouse(files, OutputFolder(spark, output_dir), lists, options)

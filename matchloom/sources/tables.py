@@ -16,9 +16,10 @@ INPUT_SCHEMAS = {
         shots_on_target_home string, shots_on_target_away string,
         corner_kicks_home string, corner_kicks_away string,
         yellow_cards_home string, yellow_cards_away string""",
-    # Whole files, one per row: scraped match CSVs, and the exports of older warehouses.
+    # Whole files, one per row: scraped matches, exports of older warehouses, and hand-kept lists.
     "match_files": "file_path string, landed_at timestamp_ntz, file_bytes binary",
     "export_files": "file_path string, file_bytes binary",
+    "list_files": "file_path string, file_bytes binary",
     # The match fact as earlier loads left it.
     "match_facts": """
         id_match string, kickoff timestamp_ntz, id_home_team bigint, id_away_team bigint,

@@ -97,6 +97,7 @@ def odd_tables(seed: int) -> dict[str, list]:
         "match_facts": [row[1:] for row in facts + facts[:30]],
         "match_files": [(path, draw.choice(MOMENTS), data) for path, data in _match_files(draw)],
         "export_files": list(_export_files(draw)),
+        "list_files": list(_list_files(random.Random(seed))),
         "teams": lines(18, NAMES[:4] + NAMES[7:8] + NAMES[11:12] + NAMES[-5:], IDS, CITIES, IDS),
         "team_aliases": lines(30, NAMES, NAMES),
         "seasons": lines(14, SEASON_IDS, [*SEASONS[:3], "2011-12", " ", None], years, years),
@@ -195,3 +196,16 @@ def _export_files(draw):
         description = ["Season: as printed, if known"]
         content = _csv(draw, description, [header.split(","), *rows], ["utf-8"])
         yield f"north/data/champions/{competition}_champions.csv", content
+
+
+def _list_files(draw):
+    tables = "D_TopScorers_AllTime D_TopScorers_By_Season D_Season D_Stadium D_Competition".split()
+    names = "ID id_team Team team_name name Goals season season_id venue stadium_id title".split()
+    cells = NAMES[:5] + NUMBERS + ["NA", "4294967296", "9" * 20]
+    for table in tables:
+        for number in range(12):
+            header = draw.choices(names, k=draw.randint(1, 5))
+            rows = [draw.choices(cells, k=len(header)) for _ in range(draw.randrange(12))]
+            yield f"d{number}/data/{table}.csv", _csv(draw, header, rows)
+        for number, content in enumerate(BROKEN_FILES):
+            yield f"broken{number}/data/{table}.csv", content

@@ -22,7 +22,8 @@ SENSITIVE_TO_EMPTY_INPUT = """
     extend_team_dimension follow_alias_chains ingest_arriving_files load_warehouse_exports
     merge_match_updates publish_warehouse_database reload_rescraped_files results_cube
     stream_distinct_results stream_live_standings stream_weekly_goals union_match_columns
-    write_partitioned_facts""".split()
+    write_partitioned_facts append_to_warehouse build_declared_warehouse conform_dimension_files
+    register_warehouse_catalog""".split()
 
 
 def compare_together(request, spark, data_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from matchloom.plans.standings import team_season_stats
 from matchloom.sources.tables import read_table
-from tests.support import JOBS, executed_plan
+from tests.support import JOBS, executed_plan, file_scans, recorded_plans
 
 
 def test_standings_take_one_pruned_scan_and_one_shuffle(spark, data_root):
@@ -30,5 +30,14 @@ def test_row_by_row_jobs_do_not_shuffle(spark, data_root, job_name):
 def test_large_tables_meet_no_broadcast_cross_join_single_task_or_python(
     spark, data_root, as_if_large, job_name
 ):
-    plan = executed_plan(JOBS[job_name](spark, f"{data_root}/sf0.001"))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+    with recorded_plans(spark) as plans:
+        JOBS[job_name](spark, f"{data_root}/sf0.001").collect()
+    assert plans
+    assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|Pandas", "".join(plans))
+
+
+def test_the_match_fact_scans_its_rows_at_most_four_times(spark, data_root, as_if_large):
+    with recorded_plans(spark) as plans:
+        JOBS["fact_match"](spark, f"{data_root}/sf0.001").collect()
+    scans = [scan for plan in plans for scan in file_scans(plan) if "match_rows.parquet" in scan]
+    assert 1 <= len(scans) <= 4

@@ -10,9 +10,12 @@ from decimal import Decimal
 import pytest
 
 from matchloom.cli import VALIDATION_FAILED, main
+from matchloom.plans.dimensions import dim_stadium_from_master
 from matchloom.plans.master_lists import read_master_lists
+from matchloom.plans.scorers import top_scorers_all_time
 from matchloom.session import settings
 from matchloom.sources.database import embedded_database
+from matchloom.sources.tables import empty_table
 from tests.support import assert_rows, write_files
 
 MATCH_FILES = {
@@ -144,3 +147,23 @@ def test_a_job_runs_by_name(spark, data_root, tmp_path, capsys):
     assert "team_seasons" in capsys.readouterr().out.split()
     assert main(["run", "team_seasons", f"{data_root}/sf0.001", "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "D_Team_Seasons")).columns == ["season_id", "id_team"]
+
+
+def test_an_id_column_is_never_taken_for_a_name(spark, tmp_path):
+    lists = {
+        "D_Team.csv": "id_team,team_name\n1,Union 1920\n",
+        "D_TopScorers_AllTime.csv": "player_name,goals,id_team\nAda,9,0\n",
+        "D_Season.csv": "season_id,label\n40,2019-20\n",
+        "D_Stadium.csv": "id,name\n3,Quay\n",
+    }
+    read = read_master_lists(spark, write_files(tmp_path, lists))
+    scorers = top_scorers_all_time(read.scorers, read.teams, empty_table(spark, "team_aliases"))
+    assert_rows(scorers, [(1, "Ada", -1, 9)])
+    assert_rows(dim_stadium_from_master(read.stadiums, keep_ids=True), [("Quay", 3, 3)])
+    assert read.seasons is None
+
+
+def test_stadium_ids_cannot_be_kept_if_the_list_has_none(spark, tmp_path):
+    source = write_files(tmp_path / "data", MATCH_FILES | {"D_Stadium.csv": "name\nQuay\n"})
+    with pytest.raises(ValueError, match="no ids to keep"):
+        main(["build", source, str(tmp_path / "out"), "--keep-stadium-ids"])
