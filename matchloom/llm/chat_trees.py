@@ -232,7 +232,9 @@ def _decode_tree(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
     )
     for conversation in tree["conversations"].as_py():
         last = tree["nodes"][conversation["last_node"]].as_py()
-        seen = np.concatenate([np.arange(at["start"], at["end"]) for at in [*last["attends"], last]])
+        seen = np.concatenate(
+            [np.arange(at["start"], at["end"]) for at in [*last["attends"], last]]
+        )
         seen = seen[np.argsort(positions[seen], kind="stable")]
         yield {
             "conv_id": conversation["conv_id"],

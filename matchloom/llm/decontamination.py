@@ -124,11 +124,12 @@ def _weighted_items(benchmark: DataFrame) -> DataFrame:
 
     def hashed(texts: pa.Array) -> pa.Array:
         words = split_words(texts, letters_and_digits).hashes()
-        lists = [Ragged(v.view(np.int64), bounds).to_arrow() for v, bounds in (words, shingles(words))]
+        both = words, shingles(words)
+        lists = [Ragged(values.view(np.int64), bounds).to_arrow() for values, bounds in both]
         return pa.StructArray.from_arrays(lists, ["words", "shingles"])
 
     item = map_texts("text", hashed, "struct<words: array<bigint>, shingles: array<bigint>>")
-    distinct = benchmark.select("item_id", item.alias("item")).select("item_id", "item.*").distinct()
+    distinct = benchmark.withColumn("item", item).select("item_id", "item.*").distinct()
     items = materialize(distinct.withColumn("item_key", F.xxhash64("item_id", "words")), "items")
     placed = items.select("item_key", F.posexplode("shingles").alias("place", "shingle"))
     rarity = F.log1p(items.count() / F.count_distinct("item_key"))

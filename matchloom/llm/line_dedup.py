@@ -26,11 +26,13 @@ def drop_boilerplate_lines(
 
     A null text stays null and has no lines, and a page of nothing but boilerplate becomes empty.
     Both still count as pages, as does every repeat of a row. Pages without a site form one site. A
-    line at exactly ``max_ratio`` stays. Time is linear in a text's length, and no rows give no rows.
+    line at exactly ``max_ratio`` stays. Time is linear in a text's length. No rows give no rows.
     """
     # As JSON, a null site is a key like any other.
     site_key = F.to_json(F.array(site)).alias("site")
-    keyed = pages.select(site_key, F.unhex(F.md5("text")).alias("content"), F.struct("*").alias("row"))
+    keyed = pages.select(
+        site_key, F.unhex(F.md5("text")).alias("content"), F.struct("*").alias("row")
+    )
     lines = F.split("row.text", "\n")
     line_hashes = F.transform(
         F.transform(lines, stripped), lambda line: F.when(line != "", F.xxhash64(line))

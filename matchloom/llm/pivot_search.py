@@ -172,7 +172,11 @@ def _unpacked(vectors: pa.Array) -> np.ndarray:
 
 
 def _best_possible(
-    queries: np.ndarray, to_pivot: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
+    queries: np.ndarray,
+    to_pivot: np.ndarray,
+    inner: np.ndarray,
+    outer: np.ndarray,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """Bound the score of each query (rows) in each annulus (columns)."""
     length = np.linalg.norm(queries, axis=1)[:, None]
@@ -184,7 +188,9 @@ def _best_possible(
 def _search(index: PivotIndex, queries: DataFrame, k: int, at_home: bool) -> DataFrame:
     """Search either the first shard of each query's nearest annulus, or all the other shards."""
     route = partial(_requests, index.pivots, index.annuli, at_home)
-    requests = queries.sortWithinPartitions("annulus", "distance").mapInArrow(route, _REQUEST_SCHEMA)
+    requests = queries.sortWithinPartitions("annulus", "distance").mapInArrow(
+        route, _REQUEST_SCHEMA
+    )
     # A stated width keeps Spark from merging partitions that are small but costly.
     dealt = requests.repartition(shuffle_width(queries.sparkSession), *_SHARD)
     met = dealt.join(index.shards.hint("merge"), _SHARD)
@@ -231,7 +237,7 @@ def _answers(
 
 
 def _expand(request: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.RecordBatch:
-    """Open a shard's thin annuli from the most promising on, for the queries that may still gain."""
+    """Open a shard's thin annuli from the most promising on, for queries that may still gain."""
     query_ids, floors, ids, distances = (
         request[name].values.to_numpy() for name in ("query_ids", "floors", "vec_id", "distance")
     )
@@ -241,7 +247,8 @@ def _expand(request: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.RecordBat
     longest = np.maximum.reduceat(np.linalg.norm(vectors, axis=1), firsts)
     to_pivot = _distances(queries, pivot[None])
     bounds = _best_possible(queries, to_pivot, distances[firsts], outer, longest)
-    best_scores, best_ids = np.full((len(queries), k), _LOWEST), np.zeros((len(queries), k), np.int64)
+    best_scores = np.full((len(queries), k), _LOWEST)
+    best_ids = np.zeros_like(best_scores)
     for step in np.argsort(-bounds.sum(axis=0)):
         asking = np.flatnonzero(bounds[:, step] >= floors)
         rows = slice(firsts[step], firsts[step] + _ROWS_PER_STEP)

@@ -93,7 +93,9 @@ def fit_quality_model(
         for _ in range(n_exchanges):
             for view in VIEWS:
                 fresh = pool.where(~F.col("doc_id").isin(taught[view]["doc_id"].to_pylist()))
-                picked = _surest(fresh, _logit(view, F.col(view), views[view]), quotas, min_confidence)
+                picked = _surest(
+                    fresh, _logit(view, F.col(view), views[view]), quotas, min_confidence
+                )
                 taught[view] = pa.concat_tables([taught[view], picked.cast(shown.schema)])
             views = {
                 view: _fit_view(view, pa.concat_tables([shown, taught[other]]), aside)

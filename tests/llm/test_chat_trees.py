@@ -48,12 +48,16 @@ def test_shared_turns_are_emitted_once_and_every_path_looks_like_its_own_convers
 
 def test_control_strings_and_a_crowded_opening_survive_the_round_trip(spark, as_if_large):
     rng = random.Random(1)
-    parts = ["<turn>", "</turn>", "<text>", "\\", "\\\\", "<", "/turn>", "\n", "😀", " ", "<|endoftext|>"]
+    parts = [
+        "<turn>", "</turn>", "<text>", "\\", "\\\\", "<", "/turn>", "\n", "😀", " ", "<|endoftext|>"
+    ]
 
     def awkward():
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
 
-    conversations = {n: [(awkward(), awkward()), *dialogue(awkward(), awkward())] for n in range(99)}
+    conversations = {
+        n: [(awkward(), awkward()), *dialogue(awkward(), awkward())] for n in range(99)
+    }
     conversations |= {-n: dialogue("Hi", prose(rng, n % 9)) for n in range(1, 200)}
     conversations[1_000] = dialogue("Hi", prose(rng, 30_000), *["more"] * 500)
     trees = chat_trees.format_chat_trees(

@@ -37,7 +37,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, data_dir), name)
         assert docs.dtypes == before.dtypes
-    expected = [(doc_id, text, None, None, len(text), *["extra"] * len(names)) for doc_id, text in clean]
+    expected = [
+        (doc_id, text, None, None, len(text), *["extra"] * len(names)) for doc_id, text in clean
+    ]
     assert_rows(docs, expected)
 
     packed = {doc_id: [] for doc_id, _ in clean}

@@ -109,7 +109,8 @@ def test_the_manifest_of_the_sample_corpus(spark, tokenizer, data_root):
         for row in read_rows(data_dir, "documents")
     }
     taken, filled = defaultdict(int), defaultdict(int)
-    for piece in packing.run_pack_documents(spark, data_dir).sort("sequence_id", "offset").collect():
+    manifest = packing.run_pack_documents(spark, data_dir)
+    for piece in manifest.sort("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
         assert (piece.start, piece.offset) == (taken[piece.doc_id], filled[piece.sequence_id])
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])

@@ -46,13 +46,17 @@ def test_filtering_keeps_the_good_rows_and_their_columns(corpus, model):
     documents = corpus[0].where("doc_id IS NOT NULL")
     kept = quality.drop_low_quality(documents, model)
     assert kept.columns == documents.columns
-    assert_rows(kept.select("doc_id", "keep"), [(doc_id, "extra") for doc_id in [0, *range(N_GOOD)]])
+    assert_rows(
+        kept.select("doc_id", "keep"), [(doc_id, "extra") for doc_id in [0, *range(N_GOOD)]]
+    )
 
 
 def test_blank_texts_score_nothing_and_long_ones_count_in_full(spark, model):
     good = prose(random.Random(3), 30_000)
     texts = [None, "", " \n", good, good[:2_000] + good.replace("a", "$")]
-    scored = quality.score_quality(frame(spark, CORPUS_SCHEMAS["documents"], enumerate(texts)), model)
+    scored = quality.score_quality(
+        frame(spark, CORPUS_SCHEMAS["documents"], enumerate(texts)), model
+    )
     rows = sorted(scored.collect())
     assert [(row.quality_score, row.keep) for row in rows[:3]] == [(0.0, False)] * 3
     assert rows[3].content_score > 0.5 > rows[4].content_score

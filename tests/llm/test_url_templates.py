@@ -18,8 +18,12 @@ def pages_frame(spark, rows):
 
 def test_the_longest_rule_decides(spark):
     expected = {
-        "https://Shop.Example.COM/en/a?x=/y": ("shop.example.com", "/en/a", "example.com/en/", "block"),
-        "https://m.www.example.com/en/#z": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://Shop.Example.COM/en/a?x=/y": (
+            "shop.example.com", "/en/a", "example.com/en/", "block"
+        ),
+        "https://m.www.example.com/en/#z": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?u=http://a.net/es/": ("example.com", "", None, "allow"),
@@ -29,12 +33,16 @@ def test_the_longest_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = filter_urls(pages_frame(spark, [(url,) for url in expected] * 2), "spam", EXAMPLE_RULES)
+    judged = filter_urls(
+        pages_frame(spark, [(url,) for url in expected] * 2), "spam", EXAMPLE_RULES
+    )
     assert_rows(judged.select("host", "path", "rule", "verdict"), [*expected.values()] * 2)
 
 
 def test_of_equally_long_rules_the_longer_host_and_then_the_block_wins(spark):
-    rules = [UrlRule("b", "/xy", "block"), UrlRule("a.b", "/", "allow"), UrlRule("a.b", "/", "block")]
+    rules = [
+        UrlRule("b", "/xy", "block"), UrlRule("a.b", "/", "allow"), UrlRule("a.b", "/", "block")
+    ]
     judged = filter_urls(pages_frame(spark, [("http://a.b/xy",)]), F.lit(False), rules)
     assert_rows(judged.select("rule", "verdict"), [("a.b/", "block")])
 
