@@ -14,7 +14,8 @@ from matchloom.sources.workspace import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the co-trained classifier accepts; blank ones go."""
-    return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, fit_quality_model(docs, labels))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
