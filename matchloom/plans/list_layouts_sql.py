@@ -60,7 +60,8 @@ def _members(dimension: str) -> str:
         SELECT file_path, place, {_cell(name_at)} AS member_name,
             {number(_cell("id_at"), "BIGINT")} AS listed_id
         FROM (SELECT *, list_transform(names, lambda name, i: if(i = id_at, '', name)) AS others
-              FROM headed))
+              FROM headed)
+        WHERE {name_at} IS NOT NULL)
     SELECT file_path, '{dimension}' AS dimension,
         {"listed_id" if is_season else numbered} AS member_id, member_name, listed_id
     FROM (SELECT * FROM lines WHERE {member} IS NOT NULL
