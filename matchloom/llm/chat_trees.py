@@ -4,7 +4,10 @@ A turn is written ``<turn>ROLE<text>TEXT</turn>`` and a line feed. Inside roles
 backslash is doubled and a backslash is put after the '<' of a marker, so markers never occur there.
 """
 
+import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from matchloom.llm.batches import SLICE_BYTES, slices, text_or_empty
 from matchloom.llm.tokenizing import Encoder, share_encoder
+from matchloom.operators.lookup import lookup
+from matchloom.operators.numbering import number_within
 from matchloom.sources.workspace import materialize
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -24,7 +29,10 @@ TRAINED_ROLE = "assistant"
 TREE_SCHEMA = """tree_id bigint, token_ids array<int>, position_ids array<int>,
     loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, attends: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, last_node: int>>"""
+    conversations array<struct<conv_id: bigint, part_no: bigint, last_node: int>>"""
+
+_DIGEST_SCHEMA = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
+    loss_sha256 string, formatted_chars bigint"""
 
 
 class _Turn(NamedTuple):
@@ -50,7 +58,7 @@ class _Tree:
         differs = [self._turns[node].written != turn.written for node, turn in pairs]
         return [*differs, True].index(True)
 
-    def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
+    def add(self, name: dict, turns: list[_Turn]) -> None:
         del self._path[self.n_shared(turns) :]
         for turn in turns[len(self._path) :]:
             attends = self._ancestor_intervals()
@@ -60,7 +68,7 @@ class _Tree:
             self._turns.append(turn)
             self._nodes.append({"start": start, "end": self.n_tokens, "attends": attends})
             self._positions.append(np.arange(depth, depth + len(turn.token_ids), dtype=np.int32))
-        self.conversations.append({"conv_id": conv_id, "last_node": self._path[-1]})
+        self.conversations.append(name | {"last_node": self._path[-1]})
 
     def _ancestor_intervals(self) -> list[tuple[int, int]]:
         if not self._path:
@@ -95,6 +103,7 @@ def format_chat_trees(
     vocabulary_file: str | None = None,
     max_tokens: int = 16_384,
     max_conversations: int = 1_024,
+    max_turns: int = 2_048,
     train_on_close: bool = False,
 ) -> DataFrame:
     """Merge the conversations in ``turns`` (conv_id, turn, role, text) that open alike.
@@ -105,8 +114,10 @@ def format_chat_trees(
     The loss mask covers the assistant's texts and, with ``train_on_close``, the marker after them.
 
     Conversations are range-sorted by their turns, so an opening that very many share is spread over
-    many tasks. It is emitted again wherever a range ends or a tree reaches one of the two limits.
-    A conversation is never cut: one beyond ``max_tokens`` starts a tree of its own.
+    many tasks. It is emitted again wherever a range ends or a tree would exceed ``max_tokens`` or
+    ``max_conversations``; a longer conversation starts a tree of its own. Only one of more than
+    ``max_turns`` turns is cut, into parts with a part_no from 1 that count as conversations of
+    their own. Whole conversations have part_no 0.
 
     A null role or text is empty. Rows go by turn, nulls last, and ties by role and then text;
     repeated rows are repeated turns. Rows without a conv_id form one conversation. Other columns
@@ -126,36 +137,53 @@ def format_chat_trees(
                 trees, n_tokens = [], 0
         yield pa.RecordBatch.from_pylist(trees, schema)
 
-    ordered = F.struct(
-        F.col("turn").isNull(),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
     written = F.transform(
-        F.sort_array(F.collect_list(ordered)),
+        F.sort_array(F.collect_list("turn")),
         lambda turn: F.concat(
             F.lit(OPEN), escaped(turn.role), F.lit(BODY), escaped(turn.text), F.lit(CLOSE)
         ),
     )
     return (
-        turns.groupBy("conv_id")
+        _in_parts(turns, max_turns)
+        .groupBy("conv_id", "part_no")
         .agg(written.alias("turns"))
         .select(
             F.transform("turns", lambda turn: F.xxhash64(turn)).alias("path"),
             "conv_id",
+            "part_no",
             F.array_join("turns", "").alias("written"),
         )
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange("path", "conv_id", "part_no")
+        .sortWithinPartitions("path", "conv_id", "part_no")
         .drop("path")
         .mapInArrow(grow, TREE_SCHEMA)
     )
 
 
+def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Return conv_id, part_no and a sortable turn. Many tasks share a long conversation."""
+    ordered = F.struct(
+        F.col("turn").isNull().alias("is_last"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
+    )
+    # As a struct, a null id is a key like any other.
+    rows = turns.select("conv_id", F.struct("conv_id").alias("key"), ordered.alias("turn"))
+    overlong = materialize(
+        rows.groupBy("key").count().where(F.col("count") > max_turns), "overlong"
+    )
+    if overlong.isEmpty():
+        return rows.selectExpr("conv_id", "0L AS part_no", "turn")
+    marked = lookup(rows, overlong, "key").withColumn("origin", F.spark_partition_id())
+    placed = number_within(marked.dropna(subset="count"), "key", "place", ["turn", "origin"])
+    whole = marked.where("count IS NULL").selectExpr("conv_id", "0L AS part_no", "turn")
+    return whole.union(placed.selectExpr("conv_id", f"(place - 1) DIV {max_turns} + 1", "turn"))
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, train_on_close: bool
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[dict, list[_Turn]]]:
     """Encode head, text and closing marker apart, so that no token straddles the loss mask."""
     closing = encoder.encode(pa.array([CLOSE])).values
     for batch in batches:
@@ -164,7 +192,8 @@ def _encode(
             parted = (turn.partition(BODY) for turns in conversations for turn in turns)
             pieces = [piece for head, mark, text in parted for piece in (head + mark, text)]
             ids = encoder.encode(pa.array(pieces)).lists()
-            for conv_id, written in zip(batch["conv_id"][part].to_pylist(), conversations):
+            names = batch[part].select(["conv_id", "part_no"]).to_pylist()
+            for name, written in zip(names, conversations):
                 turns = []
                 for turn in written:
                     parts = [next(ids), next(ids), closing]
@@ -172,14 +201,14 @@ def _encode(
                     masks = [False, is_trained, is_trained and train_on_close]
                     mask = np.repeat(masks, [len(part) for part in parts])
                     turns.append(_Turn(turn, np.concatenate(parts), mask))
-                yield conv_id, turns
+                yield name, turns
 
 
 def _merge(
-    conversations: Iterator[tuple[int | None, list[_Turn]]], max_tokens: int, max_conversations: int
+    conversations: Iterator[tuple[dict, list[_Turn]]], max_tokens: int, max_conversations: int
 ) -> Iterator[_Tree]:
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for name, turns in conversations:
         n_shared = tree.n_shared(turns)
         n_new = sum(len(turn.token_ids) for turn in turns[n_shared:])
         overflows = n_new > 0 and tree.n_tokens + n_new > max_tokens
@@ -187,7 +216,7 @@ def _merge(
         if tree.conversations and (is_full or n_shared == 0):
             yield tree
             tree = _Tree()
-        tree.add(conv_id, turns)
+        tree.add(name, turns)
     if tree.conversations:
         yield tree
 
@@ -195,13 +224,14 @@ def _merge(
 def read_chat_trees(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Recover each conversation from nothing but the tokens that its last node can see.
 
-    Returns conv_id, formatted (its text in the template), turns (role and text, unescaped) and
-    loss_text (all that lies under the loss mask, unescaped).
+    Returns conv_id, part_no, formatted (its text in the template), turns (role and text,
+    unescaped) and loss_text (all that lies under the loss mask, unescaped).
     """
     encoder = share_encoder(trees.sparkSession, vocabulary_file)
+    decoded = StructType.fromDDL("conv_id bigint, part_no bigint, formatted string, masked string")
+    schema = to_arrow_schema(decoded)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"conv_id": pa.int64(), "formatted": pa.string(), "masked": pa.string()})
         rows, n_chars = [], 0
         for tree in (tree for batch in batches for tree in batch.to_struct_array()):
             for row in _decode_tree(tree, encoder()):
@@ -217,8 +247,9 @@ def read_chat_trees(trees: DataFrame, vocabulary_file: str | None = None) -> Dat
         text = F.substring_index(turn, BODY, -1)
         return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
 
-    return trees.mapInArrow(decode, "conv_id bigint, formatted string, masked string").select(
+    return trees.mapInArrow(decode, decoded).select(
         "conv_id",
+        "part_no",
         "formatted",
         F.transform(F.array_remove(F.split("formatted", CLOSE), ""), parsed).alias("turns"),
         unescaped("masked").alias("loss_text"),
@@ -236,23 +267,55 @@ def _decode_tree(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
             [np.arange(at["start"], at["end"]) for at in [*last["attends"], last]]
         )
         seen = seen[np.argsort(positions[seen], kind="stable")]
-        yield {
-            "conv_id": conversation["conv_id"],
+        yield conversation | {
             "formatted": encoder.decode(ids[seen]),
             "masked": encoder.decode(ids[seen[mask[seen]]]),
         }
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Store ``turns`` as trees, read them back, and give checksums of what a trainer would see."""
-    recovered = read_chat_trees(materialize(format_chat_trees(turns), "chat-trees"))
+def chat_digests(turns: DataFrame, **limits: int) -> DataFrame:
+    """Store ``turns`` as trees, read them back, and give checksums of what a trainer would see.
+
+    One row per conversation: n_turns, turns_sha256 (of each role and text with a line feed after
+    it), loss_chars and loss_sha256 (of the text under the loss mask), and formatted_chars. A digest
+    cannot be computed in parallel, so the parts of a cut conversation stream through one task.
+    """
+    trees = materialize(format_chat_trees(turns, **limits), "chat-trees")
+    whole = read_chat_trees(trees).where("part_no = 0")
+    parts = read_chat_trees(
+        trees.where("array_max(conversations.part_no) > 0")
+    ).where("part_no > 0")
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
-    return recovered.select(
+    contents = [
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("plain"),
+        F.length("loss_text").alias("loss_chars"),
+        "loss_text",
+        F.length("formatted").alias("formatted_chars"),
+    ]
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
+    digests = {name: F.sha2(name, 256) for name in ("plain", "loss_text")}
+    of_parts = in_order.select(contents).mapInArrow(_digest_parts, _DIGEST_SCHEMA)
+    return of_parts.union(whole.select(contents).withColumns(digests))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        plain, trained, counts = hashlib.sha256(), hashlib.sha256(), np.zeros((3, 1), np.int64)
+        for part in parts:
+            plain.update(part["plain"].encode())
+            trained.update(part["loss_text"].encode())
+            counts[:, 0] += part["n_turns"], part["loss_chars"], part["formatted_chars"]
+        yield pa.record_batch(
+            {
+                "conv_id": pa.array([conv_id], pa.int64()),
+                "n_turns": counts[0],
+                "turns_sha256": [plain.hexdigest()],
+                "loss_chars": counts[1],
+                "loss_sha256": [trained.hexdigest()],
+                "formatted_chars": counts[2],
+            }
+        )

@@ -35,8 +35,8 @@ def test_shared_turns_are_emitted_once_and_every_path_looks_like_its_own_convers
     decode = plain_tokenizer().decode
     assert len(tree.nodes) == 8 and decode(tree.token_ids).count("Hello") == 1
     assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-    assert sorted(conv_id for conv_id, _ in tree.conversations) == list(conversations)
-    for conv_id, last_node in tree.conversations:
+    assert sorted(conv_id for conv_id, _, _ in tree.conversations) == list(conversations)
+    for conv_id, _, last_node in tree.conversations:
         node, turns = tree.nodes[last_node], conversations[conv_id]
         seen = [place for at in [*node.attends, node] for place in range(at.start, at.end)]
         written = "".join(f"<turn>{role}<text>{text}</turn>\n" for role, text in turns)
@@ -82,6 +82,17 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert_rows(digests, [(None, 5, of_turns, 2, of_loss, len(plain) + 5 * 18)])
 
 
+def test_a_conversation_with_a_third_of_all_rows_is_cut_and_nothing_is_lost(spark, as_if_large):
+    conversations = {number: dialogue("0", "1", "2", "3") for number in range(50)}
+    conversations[None] = dialogue(*map(str, range(101)))
+    turns = turns_frame(spark, conversations)
+    parts = chat_trees.read_chat_trees(chat_trees.format_chat_trees(turns, max_turns=4))
+    sizes = parts.where("conv_id IS NULL").selectExpr("part_no", "size(turns)")
+    assert_rows(sizes, [*((part_no, 4) for part_no in range(1, 26)), (26, 1)])
+    uncut = chat_trees.chat_digests(turns).collect()
+    assert_rows(chat_trees.chat_digests(turns, max_turns=4), uncut)
+
+
 def test_the_closing_marker_can_be_trained_on(spark):
     turns = turns_frame(spark, {1: dialogue("Hi", "Hello")})
     trees = chat_trees.format_chat_trees(turns, train_on_close=True)
