@@ -5,21 +5,30 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.constants import constant
-from matchloom.llm.batches import Ragged, map_texts, slices, text_or_empty
+from matchloom.llm.batches import Ragged, from_binary, map_texts, slices, text_or_empty
 from matchloom.llm.tables import read_corpus_table
 from matchloom.llm.tokenizing import ID_TYPE, Encoder, share_encoder
-from matchloom.llm.words import letters_and_digits, split_words
 from matchloom.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 
 _KEY_BITS = 60
+_MAX_DIMENSIONS = 30
+# A hash of each byte that words are made of, in either case; ASCII marks and spaces get 0.
+_BYTE_HASHES = np.array(
+    [
+        xxhash.xxh32_intdigest(bytes([byte]).lower()) * (byte > 0x7F or chr(byte).isalnum())
+        for byte in range(256)
+    ],
+    np.uint32,
+)
 # With this slope, the logistic function is within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
 
@@ -90,13 +99,13 @@ def curve_key(text: Column | str, dimensions: int) -> Column:
     in one random projection. Projections are about normal, so the normal distribution function
     spreads them evenly over the curve's grid.
     """
-    if not 2 <= dimensions <= _KEY_BITS:
-        raise ValueError(f"dimensions must be from 2 to {_KEY_BITS}")
+    if not 2 <= dimensions <= _MAX_DIMENSIONS:
+        raise ValueError(f"dimensions must be from 2 to {_MAX_DIMENSIONS}")
     bits = _KEY_BITS // dimensions
 
     def keys(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, letters_and_digits).hashes().distinct()
-        signs = ((words.values >> np.uint64(axis)) & np.uint64(1) > 0 for axis in range(dimensions))
+        words = _word_hashes(texts).distinct()
+        signs = ((words.values >> axis) & 1 for axis in range(dimensions))
         positive = np.array([Ragged(sign, words.bounds).sums() for sign in signs])
         projected = (2 * positive - words.sizes) / np.sqrt(np.maximum(words.sizes, 1))
         evened = (1 + np.tanh(_NORMAL_SLOPE * projected / 2)) / 2
@@ -126,6 +135,16 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    """Hash each word as the sum of its bytes' hashes. That anagrams collide does no harm here."""
+    data, bounds = from_binary(texts)
+    is_cut = np.append(data <= ord(" "), False)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    sums = np.add.reduceat(_BYTE_HASHES.take(data), cuts[:-1], dtype=np.uint32)
+    return Ragged(sums, np.searchsorted(cuts, bounds))
+
+
 def _encode_range(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -156,12 +175,12 @@ def _tokens_in_earlier_ranges(encoded: DataFrame) -> Column:
 
 def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     """Cut documents, whose ids begin at place ``first`` of the stream, at the sequence borders."""
-    spanned = f"sequence(first DIV {sequence_length}, (first + doc_tokens - 1) DIV {sequence_length})"
+    ends = (F.expr(f"({at}) DIV {sequence_length}") for at in ("first", "first + doc_tokens - 1"))
     border = F.col("sequence_id") * sequence_length - F.col("first")
     start = F.greatest(border, F.lit(0))
     length = F.least(border + sequence_length, F.col("doc_tokens")) - start
     first_byte, n_bytes = (start * ID_TYPE.itemsize + 1), length * ID_TYPE.itemsize
-    return placed.withColumn("sequence_id", F.explode(F.expr(spanned))).select(
+    return placed.withColumn("sequence_id", F.explode(F.sequence(*ends))).select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -54,37 +55,41 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binary().dictionary_encode()
-        known = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        known = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
         ids = known.take(words.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, text_bounds)])
 
     def decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_words(self, words: list[bytes]) -> Ragged:
+    def _encode_words(self, words: np.ndarray) -> Ragged:
         if len(self._recent) > _CACHED_WORDS:
             self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        lapsed = [word for word in words if word not in recent]
-        recent.update((word, older[word]) for word in lapsed if word in older)
-        new = [word for word in lapsed if word not in older]
-        recent.update(zip(new, self._encode_new(new).to_binary().to_numpy(zero_copy_only=False)))
-        return from_binary(pa.array(map(recent.get, words), pa.binary(), size=len(words)), ID_TYPE)
-
-    def _encode_new(self, words: list[bytes]) -> Ragged:
+        ids = pa.array(list(map(self._recent.get, words)), pa.binary())
+        lapsed = words[ids.is_null().to_numpy(zero_copy_only=False)]
+        found = np.array(list(map(self._older.get, lapsed)), object)
+        is_new = np.equal(found, None)
+        found[is_new] = self._encode_new(lapsed[is_new]).to_binary().to_numpy(zero_copy_only=False)
+        self._recent.update(zip(lapsed, found))
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(found, pa.binary()))
+        return from_binary(ids, ID_TYPE)
+
+    def _encode_new(self, words: np.ndarray) -> Ragged:
         """Encode words joined into runs, and part their ids again by counting bytes."""
         data, bounds = from_binary(pa.array(words, pa.binary()))
         second_bytes = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
         can_follow = (data[bounds[:-1]] == ord(" ")) & _STARTS_VISIBLE[second_bytes]
         can_follow[::_WORDS_PER_CALL] = False
         runs = pairwise([*np.flatnonzero(~can_follow).tolist(), len(words)])
-        ids = self._encode_whole([b"".join(words[start:end]).decode() for start, end in runs]).values
+        ids, _ = self._encode_whole([b"".join(words[start:end]).decode() for start, end in runs])
         return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = pa.array([text.ids for text in encoded], pa.list_(pa.uint32()))
-        return Ragged(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy().astype(np.int64))
+        return Ragged(
+            ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy().astype(np.int64)
+        )
 
 
 def share_encoder(spark: SparkSession, vocabulary_file: str | None = None) -> Callable[[], Encoder]:
