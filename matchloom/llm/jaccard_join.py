@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.llm.batches import SLICE_BYTES, Ragged, map_texts, slices, text_or_empty
+from matchloom.llm.bloom import may_be_among
 from matchloom.llm.tables import read_corpus_table
 from matchloom.llm.token_groups import (
     GROUP_TYPE,
@@ -185,7 +186,9 @@ def _store_groups(
         for batch in batches:
             for part in slices(batch["text"]):
                 known = (batch[name][part].to_pylist() for name in Member._fields[:-1])
-                yield from map(Member, *known, _token_sets(batch["text"][part], shingle_words).lists())
+                yield from map(
+                    Member, *known, _token_sets(batch["text"][part], shingle_words).lists()
+                )
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_bytes = [], 0
@@ -200,7 +203,8 @@ def _store_groups(
 
     order = ["signature", "size", "doc_id"]
     groups = (
-        texts.join(linkable, ["doc_id", "text_hash"])
+        texts.where(may_be_among(linkable, "doc_id"))
+        .join(linkable, ["doc_id", "text_hash"])
         .select(*order, "copies", text_or_empty("text").alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -245,11 +249,15 @@ def _narrowed_groups(groups: DataFrame, percent: int) -> DataFrame:
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                narrow(read_group(cell), tokens.values.to_numpy(), counts.values.to_numpy(), percent)
+                narrow(
+                    read_group(cell), tokens.values.to_numpy(), counts.values.to_numpy(), percent
+                )
                 for cell, tokens, counts in zip(*batch.columns)
             ]
             kept, probes = map(list, zip(*found))
-            yield pa.record_batch({"members": groups_to_arrow(kept), "probes": lists_to_arrow(probes)})
+            yield pa.record_batch(
+                {"members": groups_to_arrow(kept), "probes": lists_to_arrow(probes)}
+            )
 
     probing = (
         groups.join(shared, "group_id")
