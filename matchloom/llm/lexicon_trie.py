@@ -1,6 +1,6 @@
 """A trie of terms, searched with the Levenshtein automata of many words at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ from matchloom.llm.batches import Ragged, bounds_of
 # A term that ends in this mark is a stem, and fits every word that it begins.
 STEM_MARK = "…"
 
-_MAX_STATES = 1 << 20
+_WORDS_PER_WALK = 2_048
 _NO_TERM = -1
 
 
@@ -25,16 +25,39 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) else (len(term) >= 5) + (len(term) >= 9)
 
 
-class LexiconTrie:
+class Lexicon:
     """Finds the terms within ``allowed_edits`` of a word. Swapping two neighbours is one edit.
 
-    A word's automaton accepts the strings near it. Its state after some letters is the band of
-    edit distances from those letters to the word's prefixes of about that length (Schulz and Mihov,
-    "Fast string correction with Levenshtein automata", 2002). The search walks down the trie and
-    the automata together, and leaves a branch as soon as the state can accept no term below it.
+    Edits near the root of a trie are costly, since they open every branch. But one half of a term
+    always has at most half of the edits, so a trie of the terms and one of the reversed terms can
+    both be strict in their upper half (Mihov and Schulz, "Fast Approximate Search in Large
+    Dictionaries", 2004).
     """
 
     def __init__(self, terms: Sequence[str]):
+        self._fuzzy = np.flatnonzero([allowed_edits(term) > 0 for term in terms])
+        self._forward = _Trie(terms, lambda edits: edits // 2)
+        reversed_terms = [terms[index][::-1] for index in self._fuzzy]
+        self._backward = _Trie(reversed_terms, lambda edits: (edits - 1) // 2)
+
+    def search(self, words: Ragged) -> Matches:
+        """Return every pair of a word, given as code points, and a term that fits it."""
+        mirrored = Ragged(words.values[::-1].copy(), len(words.values) - words.bounds[::-1])
+        from_end, terms, edits = self._backward.search(mirrored)
+        backward = [len(words.bounds) - 2 - from_end, self._fuzzy[terms], edits]
+        return Matches(*np.unique(np.hstack([self._forward.search(words), backward]), axis=1))
+
+
+class _Trie:
+    """A trie of terms that allows only ``early_edits`` of a term's edits before its middle letter.
+
+    A word's automaton accepts the strings near it. Its state after some letters is the band of
+    edit distances from those letters to the word's prefixes of about that length. The search walks
+    down the trie and the automata together, and leaves a branch as soon as the state can accept no
+    term below it.
+    """
+
+    def __init__(self, terms: Sequence[str], early_edits: Callable[[int], int]):
         paths = [term.removesuffix(STEM_MARK) for term in terms]
         prefixes = {path[:length] for path in paths for length in range(1, len(path) + 1)}
         nodes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
@@ -46,20 +69,21 @@ class LexiconTrie:
         self._whole_terms = np.full(len(nodes), _NO_TERM)
         self._stems = np.full(len(nodes), _NO_TERM)
         self._allowed = np.array([allowed_edits(term) for term in terms], np.int8)
-        self._allowed_below = np.zeros(len(nodes), np.int8)
+        self._allowed_at = np.zeros(len(nodes), np.int8)
         for index, (term, path) in enumerate(zip(terms, paths)):
             (self._whole_terms if term == path else self._stems)[node_of[path]] = index
-            above = [node_of[path[:length]] for length in range(len(path) + 1)]
-            self._allowed_below[above] = np.maximum(self._allowed_below[above], self._allowed[index])
-        self._reach = int(self._allowed_below[0])
+            edits = allowed_edits(term)
+            for depth in range(1, len(path) + 1):
+                node = node_of[path[:depth]]
+                allowed = early_edits(edits) if 2 * depth < len(path) else edits
+                self._allowed_at[node] = max(self._allowed_at[node], allowed)
+        self._reach = int(self._allowed.max(initial=0))
         self._depth = len(nodes[-1])
-        self._words_per_walk = max(1, _MAX_STATES // max(len(terms), self._depth, 1))
 
     def search(self, words: Ragged) -> Matches:
-        """Return every pair of a word, given as code points, and a term that fits it."""
         found = [np.zeros((3, 0), np.int64)]
-        for first in range(0, len(words.bounds) - 1, self._words_per_walk):
-            some = Ragged(words.values, words.bounds[first : first + self._words_per_walk + 1])
+        for first in range(0, len(words.bounds) - 1, _WORDS_PER_WALK):
+            some = Ragged(words.values, words.bounds[first : first + _WORDS_PER_WALK + 1])
             found += [np.stack([at + first, terms, edits]) for at, terms, edits in self._walk(some)]
         return Matches(*np.concatenate(found, axis=1))
 
@@ -77,15 +101,18 @@ class LexiconTrie:
             nearby = words.values.take(words.bounds[word] + prefix - 1, mode="clip") * is_letter
             children = self._children.take(node)
             parent, node = children.owners, children.values
-            word, before = word[parent], state[:, parent]
-            equal = nearby[:, parent] == self._letters[node]
-            state = np.minimum(before + ~equal[1:-1], np.where(equal[:-2], swapped[:, parent], too_far))
+            before, nearby, swapped = (
+                rows.take(parent, axis=1) for rows in (state, nearby, swapped)
+            )
+            equal = nearby == self._letters[node]
+            state = np.minimum(before + ~equal[1:-1], swapped + too_far * ~equal[:-2])
             state[:-1] = np.minimum(state[:-1], before[1:] + 1)
             for row in range(1, len(state)):
                 state[row] = np.minimum(state[row], state[row - 1] + 1)
-            alive = np.flatnonzero(state.min(axis=0) <= self._allowed_below[node])
-            swapped = np.where(equal[2:, alive], before[:, alive] + 1, too_far)
-            word, node, state = word[alive], node[alive], np.minimum(state[:, alive], too_far)
+            alive = np.flatnonzero(state.min(axis=0) <= self._allowed_at[node])
+            swapped = (before + 1 + too_far * ~equal[2:]).take(alive, axis=1)
+            state = np.minimum(state.take(alive, axis=1), too_far)
+            word, node = word[parent[alive]], node[alive]
             yield from self._accepted(word, node, state, lengths[word] - depth)
 
     def _accepted(

@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 
 from matchloom.llm.batches import Ragged, map_texts, run_starts, slices, text_or_empty
 from matchloom.llm.learning import Linear, fit_logistic, labelled_sample, sigmoid
-from matchloom.llm.lexicon_trie import STEM_MARK, LexiconTrie, Matches
+from matchloom.llm.lexicon_trie import STEM_MARK, Lexicon, Matches
 from matchloom.llm.tables import read_corpus_table
 from matchloom.llm.words import (
     Words,
     code_points,
     letters_and_digits,
+    shingles,
     spelled,
+    split_words,
     translate,
     words_of,
 )
+from matchloom.operators.reshape import first_per_key
 from matchloom.operators.skew import spread
 from matchloom.sources.workspace import materialize, temporary_tables
 
@@ -93,7 +96,8 @@ def fit_toxicity_model(
     """
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     with temporary_tables(documents.sparkSession):
-        stored = materialize(labelled_sample(texts, labels, "toxic", max_labelled), "labelled")
+        labelled = labelled_sample(texts, labels, "toxic", max_labelled)
+        stored = materialize(_without_copies(labelled), "labelled")
         usual_share = stored.agg(F.avg("label")).first()[0]
         if usual_share in (None, 0, 1):
             return lexicon_model(known_terms)
@@ -168,18 +172,20 @@ def _context_factors(words: Words, places: Ragged) -> np.ndarray:
 
 
 def _assessment(model: ToxicityModel) -> Column:
-    trie = LexiconTrie(model.terms)
+    lexicon = Lexicon(model.terms)
 
     def assess(texts: pa.Array) -> pa.Array:
         words = _read_words(texts)
-        matches = trie.search(words.vocabulary)
+        matches = lexicon.search(words.vocabulary)
         merit = model.weights[matches.terms, matches.edits]
         counts = merit >= _NEGLIGIBLE_WEIGHT
         places, hits = _hits(words, Matches(*(field[counts] for field in matches)), merit[counts])
         weights, context = model.weights[hits.terms, hits.edits], _context_factors(words, places)
         evidence = np.bincount(places.owners, weights * context, len(texts))
         # A long text gathers chance hits, so its length may count against them.
-        features = np.column_stack([np.sqrt(evidence), (evidence > 0) * np.log1p(words.codes.sizes)])
+        features = np.column_stack(
+            [np.sqrt(evidence), (evidence > 0) * np.log1p(words.codes.sizes)]
+        )
         text_starts = words.chars.bounds[places.owners]
         described = {
             "start": words.starts[places.values] - text_starts,
@@ -199,6 +205,18 @@ def _assessment(model: ToxicityModel) -> Column:
     return map_texts("text", assess, _ASSESSMENT_TYPE)
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Keep one text per least shingle, which copies share and near copies mostly do."""
+
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        found = shingles(split_words(texts, letters_and_digits).hashes())
+        least = [own.min(initial=np.iinfo(np.uint64).max) for own in found.lists()]
+        return pa.array(np.array(least).view(np.int64))
+
+    marked = sample.withColumn("shingle", map_texts("text", least_shingle, "bigint"))
+    return first_per_key(marked, ["shingle", "label"], ["doc_id"]).drop("shingle")
+
+
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"]):
@@ -211,8 +229,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = pa.array(spelled(words.vocabulary), pa.string())
         forms = [(whole, words.codes)]
         for length in _STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), STEM_MARK, "")
-            forms.append((stems, words.codes.where((words.vocabulary.sizes >= length)[words.codes.values])))
+            openings = pc.utf8_slice_codeunits(whole, 0, length)
+            long_enough = words.codes.where((words.vocabulary.sizes >= length)[words.codes.values])
+            forms.append((pc.binary_join_element_wise(openings, STEM_MARK, ""), long_enough))
         for spellings, codes in forms:
             terms = spellings.dictionary_encode()
             held = Ragged(terms.indices.to_numpy()[codes.values], codes.bounds).distinct()
@@ -265,14 +284,14 @@ def _weigh_terms(
     """Weigh each term and edit distance by how toxic its sightings in the sample are.
 
     Sightings between the same two words count once. That unmasks the candidates that are merely
-    the rare words of one much-copied toxic document.
+    the rare words of a passage that toxic documents share.
     """
     terms, weights, curve = lexicon_model([*candidates, *known_terms])
-    trie = LexiconTrie(terms)
+    lexicon = Lexicon(terms)
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, labels in _labelled_words(batches):
-            matches = trie.search(words.vocabulary)
+            matches = lexicon.search(words.vocabulary)
             # A word that is itself in the lexicon says nothing about misspellings.
             is_listed = np.isin(matches.words, matches.words[matches.edits == 0])
             counted = np.flatnonzero((matches.edits == 0) | ~is_listed)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from matchloom.llm import toxicity
-from matchloom.llm.lexicon_trie import STEM_MARK, LexiconTrie, allowed_edits
+from matchloom.llm.lexicon_trie import STEM_MARK, Lexicon, allowed_edits
 from matchloom.llm.words import code_points
 from tests.llm.support import prose, read_rows, texts_frame, with_clashing_columns, write_corpus
 from tests.support import assert_rows, frame
@@ -41,13 +41,17 @@ def test_the_automata_find_what_brute_force_finds(longest):
     }
     expected |= {(word, f"aba{STEM_MARK}", 0) for word in words if word.startswith("aba")}
     terms.append(f"aba{STEM_MARK}")
-    found = zip(*LexiconTrie(terms).search(code_points(words)))
-    assert sorted((words[word], terms[term], edits) for word, term, edits in found) == sorted(expected)
+    found = zip(*Lexicon(terms).search(code_points(words)))
+    assert sorted(
+        (words[word], terms[term], edits) for word, term, edits in found
+    ) == sorted(expected)
 
 
 def test_misspelled_abuse_is_toxic_and_quotation_is_not(spark):
     abuse = ["You nitwit!", "what a NITWITT", "n1tw!t", "😀 nitwiiiiit", "ntiwit", "n*twit$$$"]
-    abuse += ['"Fine," you nitwit, "fine."', "it's a nitwit's idea", "word " * 50_000 + "you nitwit"]
+    abuse += [
+        '"Fine," you nitwit, "fine."', "it's a nitwit's idea", "word " * 50_000 + "you nitwit"
+    ]
     harmless = ['He called her a "nitwit" twice.', "Le mot « nitwit » est rare.", "“you nitwit”"]
     harmless += ["The word nitwit is rude.", "a knitted mitt", "", None]
     rows = scored(spark, abuse + harmless, toxicity.lexicon_model(["nitwit"]))
@@ -62,7 +66,7 @@ def test_labels_give_terms_and_stems_and_spare_their_harmless_neighbours(spark):
     n_clean = len(texts)
     texts += [f"{prose(rng, 20)} grumble {prose(rng, 5)}" for _ in range(25)]
     texts += [f"{prose(rng, 20)} wretch{prose(rng, 5)}" for _ in range(25)]
-    texts += ["an unusual copied grumble here"] * 30
+    texts += [f"{prose(rng, 30)} an unusual copied grumble" for _ in range(30)] + [texts[-1]] * 30
     labels = [(doc_id, int(doc_id >= n_clean)) for doc_id in range(len(texts))]
     labels += [(None, 1), (0, None), labels[-1]]
     model = toxicity.fit_toxicity_model(
