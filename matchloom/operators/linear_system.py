@@ -38,7 +38,7 @@ def _converge(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame
     while True:
         offers = with_every_salt(state.selectExpr(*_KEY, "residual / diagonal AS offer"), is_hot)
         state, sums = _with_image(state, links.join(offers.hint("merge"), [*_KEY, SALT]))
-        if sums["worst"] <= tolerance:
+        if (sums.get("worst") or 0) <= tolerance:
             return state.select(*_KEY, "solution")
         size, curvature = sums["size"], sums["curvature"]
         carry = size / last_size if last_size else 0.0

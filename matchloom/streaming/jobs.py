@@ -25,7 +25,7 @@ from matchloom.sources.versioned import VersionedTable
 from matchloom.sources.workspace import new_folder, temporary_tables
 from matchloom.streaming.replay import replay
 
-# What the standings need of a match's version, and the digits that tell which version is later.
+# What the standings need of a match's version, and the characters that tell which is later.
 _COUNTED = {
     "competition": "string",
     "season": "string",
@@ -34,7 +34,7 @@ _COUNTED = {
     "result_home": "int",
     "result_away": "int",
 }
-_ORDER_WIDTH = 32
+_MOMENT_WIDTH, _ORDER_WIDTH = 26, 42
 
 
 class StreamingJob(ABC):
@@ -256,13 +256,14 @@ class LiveStandings(StreamingJob):
         return changes.writeStream.foreachBatch(self._update)
 
     def _versions(self, stream: DataFrame) -> DataFrame:
-        """Write each version as one text that sorts by scrape and arrival: digits, then JSON."""
-        micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', scraped_at)")
-        unsigned = (number.bitwiseXOR(-(1 << 63)) for number in (micros, F.col("row_no")))
-        order = (F.lpad(F.hex(F.coalesce(n, F.lit(0))), _ORDER_WIDTH // 2, "0") for n in unsigned)
+        """Write each version as one text that sorts by scrape and arrival, and ends in JSON."""
+        # Any arithmetic on the time would pass through the session's zone, but its text does not.
+        moment = F.rpad(F.concat_ws("", F.col("scraped_at").cast("string")), _MOMENT_WIDTH, " ")
+        unsigned = F.coalesce(F.col("row_no").bitwiseXOR(-(1 << 63)), F.lit(0))
+        arrival = F.lpad(F.hex(unsigned), _ORDER_WIDTH - _MOMENT_WIDTH, "0")
         values = F.when(is_played(), F.to_json(F.struct(*_COUNTED))).otherwise("")
         staged = stage_matches(stream).dropna(subset="match_id")
-        return staged.select("match_id", F.concat(*order, values).alias("version"))
+        return staged.select("match_id", F.concat(moment, arrival, values).alias("version"))
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         counted = ", ".join(f"{name} {data_type}" for name, data_type in _COUNTED.items())
