@@ -21,6 +21,7 @@ END_ID = 1
 
 _KEY_BITS = 60
 _MAX_DIMENSIONS = 30
+_KEY_SLICE_BYTES = 1 << 18
 # A hash of each byte that words are made of, in either case; ASCII marks and spaces get 0.
 _BYTE_HASHES = np.array(
     [
@@ -111,7 +112,7 @@ def curve_key(text: Column | str, dimensions: int) -> Column:
         evened = (1 + np.tanh(_NORMAL_SLOPE * projected / 2)) / 2
         return pa.array(hilbert_index((evened * ((1 << bits) - 1)).astype(np.int64), bits))
 
-    return map_texts(text, keys, "bigint")
+    return map_texts(text, keys, "bigint", _KEY_SLICE_BYTES)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -23,14 +23,16 @@ _WORDS_PER_CALL = 64
 # True for the bytes that never start a white-space character in UTF-8.
 _STARTS_VISIBLE = np.arange(256) > 0x20
 _STARTS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """A tokenizer that adds no special tokens, and reads their strings as ordinary text.
 
-    Byte-level BPE never merges across the point before a space that leads a visible character.
-    Texts are therefore cut there, and the ids of recent words are reused, which gives the same
-    ids several times faster. Any other kind of tokenizer gets whole texts.
+    Byte-level BPE never merges across the point before a space that leads a visible character,
+    nor a letter with a full stop or comma. Texts are therefore cut there, and the ids of recent
+    words are reused, which gives the same ids several times faster. Any other kind of tokenizer
+    gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -52,6 +54,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = True
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binary().dictionary_encode()
