@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.lookup import lookup
 from matchloom.operators.skew import spread
-from matchloom.sources.workspace import materialize
 
 # A name's opening is as wide as the widest of these that it can fill.
 _OPENING_WIDTHS = (0, 1, 4)
-# Cutting from a text means counting characters from its start, which is slow in a very long one.
-# So one sweep notes this many characters ahead of each place, enough for nearly every piece.
-_LOOKAHEAD = 40
+# A text of up to this length is its own handle; a longer one's is its 64-digit digest.
+_SHORT = 63
 
 _TEXT_KEY = ["handle", "is_left"]
 
@@ -34,55 +32,71 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     texts = left.select(F.col(left_name).alias("text"), F.lit(True).alias("is_left")).union(
         right.select(right_name, F.lit(False))
     )
-    texts = texts.withColumn("handle", _handle(F.col("text")))
+    texts = texts.withColumns({"handle": _handle(F.col("text")), "length": F.length("text")})
     sought = texts.selectExpr("text AS piece", "NOT is_left AS is_left", "handle AS piece_handle")
-    pieces = materialize(_pieces(texts, sought), "name-pieces")
+    openings = _openings(sought)
+    is_short = F.col("length") <= _SHORT
+    long_texts = texts.where(~is_short)
+    pieces = _short_pieces(texts.where(is_short), openings).union(
+        _long_pieces(long_texts, openings)
+    )
     # Equal texts contain each other; only the left one reports the pair.
     found = lookup(pieces, sought, ["piece_handle", "is_left"]).where(
         "piece IS NOT NULL AND (is_left OR piece_handle != handle)"
     )
-    return lookup(found, texts, _TEXT_KEY, keys_like=pieces).select(
-        F.expr("if(is_left, text, piece)").alias(left_name),
-        F.expr("if(is_left, piece, text)").alias(right_name),
+    text = "coalesce(text, handle)"
+    return lookup(found, long_texts, _TEXT_KEY, keys_like=texts).select(
+        F.expr(f"if(is_left, {text}, piece)").alias(left_name),
+        F.expr(f"if(is_left, piece, {text})").alias(right_name),
     )
 
 
 def _handle(text: Column) -> Column:
-    """Return a short text itself, and else its digest, which is too long to be a short text."""
-    return F.when(F.length(text) <= _LOOKAHEAD, text).otherwise(F.sha2(text, 256))
+    return F.when(F.length(text) <= _SHORT, text).otherwise(F.sha2(text, 256))
 
 
-def _pieces(texts: DataFrame, sought: DataFrame) -> DataFrame:
-    """Return the handles of each text's distinct pieces that open and measure like a sought one."""
+def _openings(sought: DataFrame) -> DataFrame:
     widths = F.lit(list(_OPENING_WIDTHS))
     widest = F.array_max(F.filter(widths, lambda width: width <= F.length("piece")))
-    openings = sought.groupBy("is_left", F.left("piece", widest).alias("opening")).agg(
+    return sought.groupBy("is_left", F.left("piece", widest).alias("opening")).agg(
         F.collect_set(F.length("piece")).alias("lengths")
     )
-    ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{0,{_LOOKAHEAD}}})).?"), 1)
-    # Only a text's first window, of width 0, carries the text along.
+
+
+def _places(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Return each handle with the places and sizes that open and measure like a sought one."""
+    # Cutting from a text means counting characters from its start, which is slow in a very long
+    # one. So one sweep notes the characters ahead of each place, enough for nearly every piece.
+    ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{0,{_SHORT}}})).?"), 1)
     windows = (
         spread(texts, "text")
-        .withColumn("length", F.length("text"))
-        .select("*", F.posexplode(ahead).alias("skipped", "ahead"))
-        .withColumn("width", F.explode(widths))
-        .where("width <= length(ahead) AND (width > 0 OR skipped = 0)")
+        .select(*_TEXT_KEY, "length", F.posexplode(ahead).alias("skipped", "ahead"))
+        .withColumn("width", F.explode(F.lit(list(_OPENING_WIDTHS))))
+        .where("skipped + width <= length AND (width > 0 OR skipped = 0)")
         .withColumn("opening", F.left("ahead", "width"))
-        .withColumn("text", F.expr("if(width = 0, text, NULL)"))
     )
     # There are far fewer openings than names. They stay small enough to broadcast long after the
     # names have outgrown that, and then the many windows are never shuffled.
-    by_text = (
-        lookup(windows, openings, ["is_left", "opening"])
-        .withColumn("size", F.explode_outer("lengths"))
-        .withColumn("size", F.expr("if(skipped + size <= length, size, NULL)"))
-        .where("size IS NOT NULL OR text IS NOT NULL")
-        .groupBy(*_TEXT_KEY)
-        .agg(
-            F.max("text").alias("text"),
-            F.expr(f"collect_set(if(size <= {_LOOKAHEAD}, left(ahead, size), NULL)) AS short"),
-            F.expr(f"collect_list(if(size > {_LOOKAHEAD}, struct(skipped, size), NULL)) AS long"),
-        )
+    sized = lookup(
+        windows, openings, ["is_left", "opening"]
+    ).withColumn("size", F.explode("lengths"))
+    return sized.where("skipped + size <= length")
+
+
+def _short_pieces(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Return the distinct pieces of short texts, each from the place where it first occurs."""
+    cut = _places(texts, openings).withColumn("piece_handle", F.left("ahead", "size"))
+    return cut.where("instr(handle, piece_handle) = skipped + 1").select(*_TEXT_KEY, "piece_handle")
+
+
+def _long_pieces(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Return the distinct pieces of long texts, each of which meets all its places in one row."""
+    by_text = _places(texts, openings).groupBy(*_TEXT_KEY)
+    gathered = by_text.agg(
+        F.expr(f"collect_set(if(size <= {_SHORT}, left(ahead, size), NULL)) AS short"),
+        F.expr(f"collect_list(if(size > {_SHORT}, struct(skipped, size), NULL)) AS long"),
     )
     cut = F.transform("long", lambda at: _handle(F.substring("text", at.skipped + 1, at.size)))
-    return by_text.select(*_TEXT_KEY, F.explode(F.array_union("short", cut)).alias("piece_handle"))
+    return gathered.join(texts, _TEXT_KEY).select(
+        *_TEXT_KEY, F.explode(F.array_union("short", cut))
+    )

@@ -17,8 +17,10 @@ from matchloom.functions.dates import week_start
 from matchloom.functions.results import is_played, points, result_totals
 from matchloom.functions.text import folded, trimmed
 from matchloom.operators.reshape import computed_once, unpivot_sides
+from matchloom.operators.skew import shuffle_width
 from matchloom.plans.match_files import Ingest, read_match_files, split_ingest
 from matchloom.plans.staging import stage_matches
+from matchloom.sources.filesystem import Location
 from matchloom.sources.folders import list_folder, with_content
 from matchloom.sources.tables import read_table
 from matchloom.sources.versioned import VersionedTable
@@ -35,6 +37,8 @@ _COUNTED = {
     "result_away": "int",
 }
 _MOMENT_WIDTH, _ORDER_WIDTH = 26, 42
+# A call into Python costs milliseconds, so matches share their state entries by hash.
+_SHARDS_PER_PARTITION = 64
 
 
 class StreamingJob(ABC):
@@ -205,8 +209,8 @@ class LiveStandings(StreamingJob):
     """Keeps standings current from scraped rows, where a match's latest version replaces the rest.
 
     Each match's latest version is kept in Spark's keyed state. When a newer one arrives, the job
-    takes back what the old one gave and adds what the new one gives. A batch therefore reads and
-    writes only what it changes.
+    takes back what the old one gave and adds what the new one gives. A batch therefore touches
+    only the state shards of its own matches, and writes only differences.
     """
 
     input_columns = """
@@ -233,28 +237,42 @@ class LiveStandings(StreamingJob):
         def supersede(
             _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
-            old = state.get[0] if state.exists else ""
-            new = max(max(frame["version"]) for frame in frames)
-            if new > old:
-                state.update((new,))
-                if new[_ORDER_WIDTH:] != old[_ORDER_WIDTH:]:
-                    yield pd.DataFrame({"old": [old], "new": [new]})
+            before = dict(zip(*state.get)) if state.exists else {}
+            newer = {}
+            for frame in frames:
+                for match_id, version in zip(frame["match_id"], frame["version"]):
+                    if version > newer.get(match_id, before.get(match_id, "")):
+                        newer[match_id] = version
+            if newer:
+                after = before | newer
+                state.update((list(after), list(after.values())))
+                replaced = [before.get(match_id, "") for match_id in newer]
+                yield pd.DataFrame({"old": replaced, "new": list(newer.values())})
 
         # Thinning out each task's rows first keeps a placeholder id from flooding one task.
         changes = (
             self._versions(stream)
             .mapInPandas(latest_of_each, "match_id string, version string")
-            .groupBy("match_id")
+            .withColumn("shard", F.pmod(F.xxhash64("match_id"), self._n_shards()))
+            .groupBy("shard")
             .applyInPandasWithState(
                 supersede,
                 outputStructType="old string, new string",
-                stateStructType="version string",
+                stateStructType="match_ids array<string>, versions array<string>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.NoTimeout,
             )
         )
         return changes.writeStream.foreachBatch(self._update)
 
+    def _n_shards(self) -> int:
+        """Like Spark's state partitions, the shards are sized when the job first starts."""
+        noted = Location(self.spark, f"{self.folder}/shards")
+        if not noted.names():
+            n_shards = _SHARDS_PER_PARTITION * shuffle_width(self.spark)
+            Location(self.spark, f"{self.folder}/shards/{n_shards}").touch()
+        return int(noted.names()[-1])
+
     def _versions(self, stream: DataFrame) -> DataFrame:
         """Write each version as one text that sorts by scrape and arrival, and ends in JSON."""
         # Any arithmetic on the time would pass through the session's zone, but its text does not.

@@ -163,6 +163,19 @@ worked(
     ("cup", 10, 1, "Port", 2005, 1, 3, 2, 1, 1, None, None),
     ("cup", 10, 3, "Vale", 2005, 1, 0, 1, -1, 2, None, None),
 )
+worked(
+    "side_stats",
+    """season_id; id_team; side string; matches; wins; draws; losses; goals_for; goals_against;
+    points""",
+    (20, 1, "home", 2, 2, 0, 0, 4, 0, 6),
+    (20, 2, "away", 2, 0, 0, 2, 0, 4, 0),
+    (20, 2, "home", 1, 0, 1, 0, 1, 1, 1),
+    (20, 3, "away", 1, 0, 1, 0, 1, 1, 1),
+    (10, 1, "home", 1, 0, 0, 0, 0, 1, 0),
+    (10, 1, "away", 2, 1, 0, 1, 2, 4, 3),
+    (10, 2, "home", 1, 1, 0, 0, 3, 0, 3),
+    (10, 3, "home", 1, 0, 0, 1, 1, 2, 0),
+)
 worked(
     "head_to_head",
     """id_team_a; id_team_b; played; wins_a; draws; wins_b; goals_a; goals_b; hosted_by_a;
