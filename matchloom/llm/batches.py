@@ -80,6 +80,13 @@ def from_binary(array: pa.Array, dtype: np.dtype | type = np.uint8) -> Ragged:
     return Ragged(values, (ends - ends[0]) // values.itemsize)
 
 
+def from_lists(lists: pa.ListArray, field: str | None = None) -> Ragged:
+    """View non-null lists of numbers, or one ``field`` of lists of structs."""
+    values = lists.flatten().field(field) if field else lists.flatten()
+    sizes = lists.value_lengths().to_numpy()
+    return Ragged(values.to_numpy(zero_copy_only=False), bounds_of(sizes))
+
+
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Return 0 and the running totals of ``sizes``."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
@@ -102,9 +109,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null ``texts`` into runs of about ``max_bytes``; no text is ever cut."""
-    offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(run_starts(offsets // max_bytes)).tolist()
-    return (slice(start, end) for start, end in pairwise([*firsts, len(texts)]))
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def slices_by_size(sizes: np.ndarray, max_total: int) -> Iterator[slice]:
+    """Cut a row of items into runs whose ``sizes`` add up to about ``max_total``."""
+    firsts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // max_total)).tolist()
+    return (slice(start, end) for start, end in pairwise([*firsts, len(sizes)]))
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchloom.llm.batches import SLICE_BYTES, slices, text_or_empty
-from matchloom.llm.tokenizing import Encoder, share_encoder
+from matchloom.llm.batches import (
+    SLICE_BYTES,
+    Ragged,
+    bounds_of,
+    from_lists,
+    ranges,
+    slices,
+    slices_by_size,
+    text_or_empty,
+)
+from matchloom.llm.tokenizing import Decoder, Encoder, share_decoder, share_encoder
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_within
 from matchloom.sources.workspace import materialize
@@ -26,6 +35,8 @@ from matchloom.sources.workspace import materialize
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 
+_SLICE_TOKENS = SLICE_BYTES // 4
+
 TREE_SCHEMA = """tree_id bigint, token_ids array<int>, position_ids array<int>,
     loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, attends: array<struct<start: int, end: int>>>>,
@@ -132,7 +143,7 @@ def format_chat_trees(
         for tree in _merge(conversations, max_tokens, max_conversations):
             trees.append(tree.to_row())
             n_tokens += tree.n_tokens
-            if 4 * n_tokens >= SLICE_BYTES:
+            if n_tokens >= _SLICE_TOKENS:
                 yield pa.RecordBatch.from_pylist(trees, schema)
                 trees, n_tokens = [], 0
         yield pa.RecordBatch.from_pylist(trees, schema)
@@ -227,20 +238,12 @@ def read_chat_trees(trees: DataFrame, vocabulary_file: str | None = None) -> Dat
     Returns conv_id, part_no, formatted (its text in the template), turns (role and text,
     unescaped) and loss_text (all that lies under the loss mask, unescaped).
     """
-    encoder = share_encoder(trees.sparkSession, vocabulary_file)
-    decoded = StructType.fromDDL("conv_id bigint, part_no bigint, formatted string, masked string")
-    schema = to_arrow_schema(decoded)
+    decoder = share_decoder(trees.sparkSession, vocabulary_file)
+    decoded = "conv_id bigint, part_no bigint, formatted string, masked string"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_chars = [], 0
-        for tree in (tree for batch in batches for tree in batch.to_struct_array()):
-            for row in _decode_tree(tree, encoder()):
-                rows.append(row)
-                n_chars += len(row["formatted"])
-                if n_chars >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, n_chars = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        for batch in batches:
+            yield from _decode_trees(batch, decoder())
 
     def parsed(turn: Column) -> Column:
         role = F.substr(F.substring_index(turn, BODY, 1), F.lit(len(OPEN) + 1))
@@ -256,49 +259,75 @@ def read_chat_trees(trees: DataFrame, vocabulary_file: str | None = None) -> Dat
     )
 
 
-def _decode_tree(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
+def _visible_intervals(trees: pa.RecordBatch) -> tuple[Ragged, Ragged]:
+    """Return the starts and ends, among all the trees' tokens, of what each conversation sees."""
+    last_nodes = from_lists(trees["conversations"], "last_node")
+    first_node, first_token = (
+        bounds_of(trees[name].value_lengths().to_numpy())[last_nodes.owners]
+        for name in ("nodes", "token_ids")
+    )
+    last = trees["nodes"].flatten().take(first_node + last_nodes.values)
+
+    def edges(name: str) -> Ragged:
+        above, bounds = from_lists(last.field("attends"), name)
+        with_own = np.insert(above, bounds[1:], last.field(name).to_numpy())
+        sizes = np.diff(bounds) + 1
+        return Ragged(with_own + np.repeat(first_token, sizes), bounds_of(sizes))
+
+    return edges("start"), edges("end")
+
+
+def _decode_trees(trees: pa.RecordBatch, decoder: Decoder) -> Iterator[pa.RecordBatch]:
     ids, positions, mask = (
-        tree[name].values.to_numpy(zero_copy_only=False)
-        for name in ("token_ids", "position_ids", "loss_mask")
+        from_lists(trees[name]).values for name in ("token_ids", "position_ids", "loss_mask")
     )
-    for conversation in tree["conversations"].as_py():
-        last = tree["nodes"][conversation["last_node"]].as_py()
-        seen = np.concatenate(
-            [np.arange(at["start"], at["end"]) for at in [*last["attends"], last]]
+    names = pa.RecordBatch.from_struct_array(trees["conversations"].flatten())
+    (starts, bounds), (ends, _) = _visible_intervals(trees)
+    n_tokens = Ragged(ends - starts, bounds).sums()
+    for part in slices_by_size(n_tokens, _SLICE_TOKENS):
+        own = slice(bounds[part.start], bounds[part.stop])
+        seen = Ragged(ranges(starts[own], ends[own] - starts[own]), bounds_of(n_tokens[part]))
+        places = seen.bounds[seen.owners] + positions[seen.values]
+        in_order = seen.values[np.argsort(places, kind="stable")]
+        tokens = Ragged(ids[in_order], seen.bounds)
+        yield pa.record_batch(
+            {
+                "conv_id": names["conv_id"][part],
+                "part_no": names["part_no"][part],
+                "formatted": decoder.decode(tokens),
+                "masked": decoder.decode(tokens.where(mask[in_order])),
+            }
         )
-        seen = seen[np.argsort(positions[seen], kind="stable")]
-        yield conversation | {
-            "formatted": encoder.decode(ids[seen]),
-            "masked": encoder.decode(ids[seen[mask[seen]]]),
-        }
 
 
 def chat_digests(turns: DataFrame, **limits: int) -> DataFrame:
-    """Store ``turns`` as trees, read them back, and give checksums of what a trainer would see.
+    """Format ``turns`` as trees, read them back, and give checksums of what a trainer would see.
 
     One row per conversation: n_turns, turns_sha256 (of each role and text with a line feed after
     it), loss_chars and loss_sha256 (of the text under the loss mask), and formatted_chars. A digest
     cannot be computed in parallel, so the parts of a cut conversation stream through one task.
     """
-    trees = materialize(format_chat_trees(turns, **limits), "chat-trees")
-    whole = read_chat_trees(trees).where("part_no = 0")
-    parts = read_chat_trees(
-        trees.where("array_max(conversations.part_no) > 0")
-    ).where("part_no > 0")
+    is_whole = F.col("part_no") == 0
+
+    def digested(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
-    contents = [
+    contents = read_chat_trees(format_chat_trees(turns, **limits)).select(
         "conv_id",
+        "part_no",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("plain"),
+        digested(F.array_join(lines, "")).alias("plain"),
         F.length("loss_text").alias("loss_chars"),
-        "loss_text",
+        digested(F.col("loss_text")).alias("loss_text"),
         F.length("formatted").alias("formatted_chars"),
-    ]
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
-    digests = {name: F.sha2(name, 256) for name in ("plain", "loss_text")}
-    of_parts = in_order.select(contents).mapInArrow(_digest_parts, _DIGEST_SCHEMA)
-    return of_parts.union(whole.select(contents).withColumns(digests))
+    )
+    stored = materialize(contents, "chat-digests")
+    parts = stored.where(~is_whole).repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", "part_no")
+    of_parts = in_order.mapInArrow(_digest_parts, _DIGEST_SCHEMA)
+    return of_parts.union(stored.where(is_whole).drop("part_no"))
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.llm.batches import Ragged, bounds_of, map_texts, once_per_worker, ranges
+from matchloom.llm.batches import Ragged, from_lists, map_texts, once_per_worker, ranges
 from matchloom.llm.simhash import HammingIndex, WindowHasher
 from matchloom.llm.tables import read_corpus_table
 from matchloom.llm.words import SHINGLE_WORDS, letters_and_digits, shingles, split_words
@@ -84,7 +84,7 @@ def find_benchmark_leaks(
     searched = spread(documents, "text", waves=1).withColumn("leaks", F.array().cast(_LEAKS_TYPE))
     for block_no in range(n_blocks):
         block = items.where(F.pmod("item_key", n_blocks) == block_no).toArrow()
-        words, weights = (_lists(block[name]) for name in ("words", "weights"))
+        words, weights = (from_lists(block[name].combine_chunks()) for name in ("words", "weights"))
         source = block["item_id"].to_pylist(), tuple(words), tuple(weights)
         searcher = once_per_worker(spark, partial(_Searcher, radius, min_similarity), source)
         if block_no > 0:
@@ -114,11 +114,6 @@ def _leaks(searcher: Callable[[], "_Searcher"]) -> Column:
     return map_texts("text", lambda texts: searcher().leaks(texts), _LEAKS_TYPE, _SLICE_BYTES)
 
 
-def _lists(column: pa.ChunkedArray) -> Ragged:
-    lists = column.combine_chunks()
-    return Ragged(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
-
-
 def _weighted_items(benchmark: DataFrame) -> DataFrame:
     """Store each item's words, and the inverse item frequency of each of its shingles."""
 

@@ -63,9 +63,6 @@ class Encoder:
         ids = known.take(words.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, text_bounds)])
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
     def _encode_words(self, words: np.ndarray) -> Ragged:
         if len(self._recent) > _CACHED_WORDS:
             self._older, self._recent = self._recent, {}
@@ -96,13 +93,39 @@ class Encoder:
         )
 
 
+class Decoder:
+    """Turns ids back into texts. For byte-level BPE that is a gather from a table of bytes."""
+
+    def __init__(self, definition: str):
+        self._spellings = _spellings(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition) if self._spellings is None else None
+
+    def decode(self, ids: Ragged) -> pa.Array:
+        """Return the text of each list of ids, which must not end inside a character."""
+        if self._spellings is None:
+            lists = ids.to_arrow().to_pylist()
+            texts = self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+            return pa.array(texts, pa.string())
+        data, bounds = from_binary(self._spellings.take(ids.values))
+        return Ragged(data, bounds[ids.bounds]).to_binary().cast(pa.string())
+
+
 def share_encoder(spark: SparkSession, vocabulary_file: str | None = None) -> Callable[[], Encoder]:
     """Send a vocabulary file to the executors, and return what gives a task its encoder.
 
     The file defaults to ``DEFAULT_VOCABULARY`` in the folder that TOKENIZER_DIR names.
     """
+    return once_per_worker(spark, Encoder, _read_definition(vocabulary_file))
+
+
+def share_decoder(spark: SparkSession, vocabulary_file: str | None = None) -> Callable[[], Decoder]:
+    """Do for decoding what ``share_encoder`` does for encoding."""
+    return once_per_worker(spark, Decoder, _read_definition(vocabulary_file))
+
+
+def _read_definition(vocabulary_file: str | None) -> str:
     path = vocabulary_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return once_per_worker(spark, Encoder, Path(path).read_text(encoding="utf-8"))
+    return Path(path).read_text(encoding="utf-8")
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -115,3 +138,19 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
     return lengths
+
+
+def _spellings(definition: dict) -> pa.BinaryArray | None:
+    """Return the bytes of each id, or None unless this is plain byte-level BPE.
+
+    Such a vocabulary writes a visible Latin-1 byte as itself, and the others, in order, as the
+    characters from U+0100 on.
+    """
+    lengths = _token_bytes(definition)
+    if lengths is None:
+        return None
+    hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+    vocabulary = definition["model"]["vocab"]
+    written = "".join(sorted(vocabulary, key=vocabulary.get))
+    data = written.translate(dict(enumerate(hidden, 0x100))).encode("latin-1")
+    return Ragged(np.frombuffer(data, np.uint8), bounds_of(lengths)).to_binary()

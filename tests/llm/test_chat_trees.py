@@ -2,10 +2,16 @@
 
 import hashlib
 import random
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
 
 from matchloom.llm import chat_trees
 from matchloom.llm.tables import CORPUS_SCHEMAS
-from tests.llm.support import plain_tokenizer, prose, with_clashing_columns
+from matchloom.llm.tokenizing import Decoder, Encoder
+from matchloom.sources.workspace import materialize
+from tests.llm.support import plain_tokenizer, prose, vocabulary_file, with_clashing_columns
 from tests.support import assert_rows, frame
 
 
@@ -101,3 +107,20 @@ def test_the_closing_marker_can_be_trained_on(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert chat_trees.chat_digests(turns_frame(spark, {})).count() == 0
+
+
+def test_stored_trees_can_be_read_back(spark):
+    conversations = {1: dialogue("Hi", "Hello"), 2: dialogue("Hi", "", "Well?"), 3: dialogue("")}
+    trees = materialize(chat_trees.format_chat_trees(turns_frame(spark, conversations)), "trees")
+    recovered = chat_trees.read_chat_trees(trees).collect()
+    assert {row.conv_id: list(map(tuple, row.turns)) for row in recovered} == conversations
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_decoding_equals_that_of_the_plain_tokenizer(name):
+    every_byte = "".join(map(chr, [*range(0x900), *range(0xE000, 0x110000, 0x400)]))
+    definition = Path(vocabulary_file(name)).read_text(encoding="utf-8")
+    ids = Encoder(definition).encode(pa.array(["", every_byte, " a  b <|endoftext|>", "中文", ""]))
+    plain = plain_tokenizer(name)
+    expected = [plain.decode(own.tolist(), skip_special_tokens=False) for own in ids.lists()]
+    assert Decoder(definition).decode(ids).to_pylist() == expected
