@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchloom.llm.decontamination import drop_contaminated
 from matchloom.llm.jaccard_join import drop_near_duplicates
-from matchloom.llm.line_dedup import drop_boilerplate_lines
+from matchloom.llm.line_dedup import COPY_SHARE, drop_boilerplate_lines
 from matchloom.llm.packing import pack_documents, with_checksums
 from matchloom.llm.quality import drop_low_quality, fit_quality_model
 from matchloom.llm.tables import read_corpus_table
@@ -19,9 +19,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had nothing else."""
+    """Remove each source's boilerplate lines, and the documents that had nothing else.
+
+    A much-copied document keeps its own lines, so that one copy outlasts the next stage.
+    """
     rows = docs.select("text", "source", F.struct("*").alias("original"))
-    cleaned = drop_boilerplate_lines(rows, "source")
+    cleaned = drop_boilerplate_lines(rows, "source", copy_share=COPY_SHARE)
     kept = cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     rewritten = (
         F.col("original")

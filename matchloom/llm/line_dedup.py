@@ -10,12 +10,17 @@ from matchloom.sources.workspace import materialize, temporary_tables
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+COPY_SHARE = 0.8
 
 _PAGE = ["site", "content"]
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, site: Column | str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: Column | str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    copy_share: float | None = None,
 ) -> DataFrame:
     """Remove from each text the lines found on more than ``max_ratio`` of its site's pages.
 
@@ -24,6 +29,11 @@ def drop_boilerplate_lines(
     space around them, by a 64-bit hash. A line counts once per page, and blank ones always stay.
     All rows and columns are kept; n_lines and n_dropped_lines are added, or replaced.
 
+    By that rule alone, a much-copied article is boilerplate too, and every copy loses all of it.
+    With ``copy_share``, a page whose frequent lines make up that share of its bytes is taken for a
+    copy, and a line only goes if it is frequent on the other distinct pages alone. Copies then lose
+    the site's menus and footers but keep their article, for a later step to choose one of them.
+
     A null text stays null and has no lines, and a page of nothing but boilerplate becomes empty.
     Both still count as pages, as does every repeat of a row. Pages without a site form one site. A
     line at exactly ``max_ratio`` stays. Time is linear in a text's length. No rows give no rows.
@@ -37,9 +47,14 @@ def drop_boilerplate_lines(
     line_hashes = F.transform(
         F.transform(lines, stripped), lambda line: F.when(line != "", F.xxhash64(line))
     )
-    hashed = materialize(keyed.select(*_PAGE, line_hashes.alias("lines")), "line-hashes")
+    measures = {
+        "lines": line_hashes,
+        "sizes": F.transform(lines, lambda line: F.octet_length(line) + 1),
+        "page_size": F.octet_length("row.text") + 1,
+    }
+    hashed = materialize(keyed.withColumns(measures).drop("row"), "line-hashes")
     with temporary_tables(pages.sparkSession) as keep:
-        dropped = keep(_dropped_places(hashed, max_ratio, min_pages), "dropped-lines")
+        dropped = keep(_dropped_places(hashed, max_ratio, min_pages, copy_share), "dropped-lines")
 
     marked = lookup(keyed, dropped, _PAGE, keys_like=hashed).withColumn("lines", lines)
     kept_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -53,24 +68,40 @@ def drop_boilerplate_lines(
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
-def _dropped_places(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _dropped_places(
+    hashed: DataFrame, max_ratio: float, min_pages: int, copy_share: float | None
+) -> DataFrame:
     """Return, for each distinct page that has any, the places of its boilerplate lines."""
-    site_sizes = hashed.groupBy("site").agg(F.count("*").alias("site_pages"))
-    repeated = (
-        hashed.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min_pages)
-    )
-    ratio = F.col("line_pages") / F.col("site_pages")
-    boilerplate = lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
-    placed = hashed.select(*_PAGE, F.posexplode("lines").alias("place", "line")).dropna()
-    return (
-        lookup(placed, materialize(boilerplate, "boilerplate"), ["site", "line"])
-        .where("line_pages IS NOT NULL")
-        .groupBy(*_PAGE)
-        .agg(F.collect_set("place").alias("dropped"))
+    site_sizes = materialize(hashed.groupBy("site").agg(F.count("*").alias("site_pages")), "sites")
+
+    def frequent_among(pages: DataFrame, placed: DataFrame) -> DataFrame:
+        lines = F.explode(F.array_distinct(F.array_compact("lines")))
+        repeated = (
+            pages.select("site", lines.alias("line"))
+            .groupBy("site", "line")
+            .agg(F.count("*").alias("line_pages"))
+            .where(F.col("line_pages") >= min_pages)
+        )
+        ratio = F.col("line_pages") / F.col("site_pages")
+        frequent = lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
+        marked = lookup(placed, materialize(frequent, "frequent-lines"), ["site", "line"])
+        return marked.where("line_pages IS NOT NULL").select(placed.columns)
+
+    placed = (
+        hashed.select(*_PAGE, "page_size", F.posexplode(F.arrays_zip("lines", "sizes")))
+        .selectExpr(*_PAGE, "page_size", "pos AS place", "col.lines AS line", "col.sizes AS size")
+        .where("line IS NOT NULL")
     )
+    found = frequent_among(hashed, placed)
+    if copy_share is not None:
+        found = materialize(found.distinct(), "frequent-places")
+        originals = (
+            found.groupBy(*_PAGE, "page_size")
+            .agg(F.collect_set("line").alias("lines"), F.sum("size").alias("repeated"))
+            .where(F.col("repeated") < copy_share * F.col("page_size"))
+        )
+        found = frequent_among(originals, found)
+    return found.groupBy(*_PAGE).agg(F.collect_set("place").alias("dropped"))
 
 
 def run_drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

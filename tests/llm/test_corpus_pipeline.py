@@ -49,5 +49,18 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert {doc_id: decode(ids[:-1]) for doc_id, ids in packed.items()} == dict(clean)
 
 
+def test_one_whole_copy_stays_of_a_document_that_is_a_third_of_its_source(spark, tmp_path):
+    rng = random.Random(2)
+    article = "\n".join(prose(rng, 15) for _ in range(20))
+    clean = [*(prose(rng, 50) for _ in range(60)), article]
+    texts = clean + [article] * 15 + [f"{article}\n{prose(rng, 3)}" for _ in range(15)]
+    rows = [(doc_id, f"{text}\n{FOOTER}") for doc_id, text in enumerate(texts)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    assert_rows(docs.select("doc_id", "text"), list(enumerate(clean)))
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0

@@ -6,7 +6,7 @@ from tests.support import assert_rows, frame
 
 def cleaned(spark, rows, **options):
     pages = frame(spark, "url string, text string", rows)
-    pages = with_clashing_columns(pages, "site", "row", "lines", "dropped", "n_lines")
+    pages = with_clashing_columns(pages, "site", "row", "lines", "dropped", "n_lines", "sizes")
     result = line_dedup.drop_boilerplate_lines(pages, url_host("url"), **options)
     assert result.columns == [*pages.columns, "n_dropped_lines"]
     return result.select("text", "n_lines", "n_dropped_lines")
@@ -42,6 +42,17 @@ def test_small_hosts_repeated_rows_and_very_long_pages(spark, as_if_large):
     assert_rows(cleaned(spark, rows), expected)
 
 
+def test_copies_can_keep_their_article_and_still_lose_the_footer(spark, any_size):
+    article = "\n".join(f"paragraph {number} of the article" for number in range(10))
+    own = [f"page number {number}" for number in range(20)]
+    near_copies = [f"{article}\nedit {number}" for number in range(10)]
+    texts = [f"{text}\nFooter" for text in own + near_copies + [article] * 10]
+    rows = [("http://a/", text) for text in [*texts, "Footer", "", None]]
+    expected = [(text, 2, 1) for text in own] + [(text, 12, 1) for text in near_copies]
+    expected += [(article, 11, 1)] * 10 + [("", 1, 1), ("", 1, 0), (None, 0, 0)]
+    assert_rows(cleaned(spark, rows, copy_share=line_dedup.COPY_SHARE), expected)
+
+
 def test_pages_without_a_site_form_one_site(spark):
     pages = frame(spark, "source string, text string", [(None, "a\nb"), (None, "a"), ("", "a")])
     result = line_dedup.drop_boilerplate_lines(pages, "source", min_pages=2)
