@@ -30,7 +30,7 @@ from matchloom.llm.batches import (
 from matchloom.llm.tokenizing import Decoder, Encoder, share_decoder, share_encoder
 from matchloom.operators.lookup import lookup
 from matchloom.operators.numbering import number_within
-from matchloom.sources.workspace import materialize
+from matchloom.sources.workspace import materialize, temporary_tables
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
@@ -124,8 +124,9 @@ def format_chat_trees(
     earlier tokens of its node and to the node's ``attends`` intervals, which cover its ancestors.
     The loss mask covers the assistant's texts and, with ``train_on_close``, the marker after them.
 
-    Conversations are range-sorted by their turns, so an opening that very many share is spread over
-    many tasks. It is emitted again wherever a range ends or a tree would exceed ``max_tokens`` or
+    A conversation whose opening is its own is a tree by itself, and its text is shuffled once. The
+    others are range-sorted by their turns, so an opening that very many share is spread over many
+    tasks. It is emitted again wherever a range ends or a tree would exceed ``max_tokens`` or
     ``max_conversations``; a longer conversation starts a tree of its own. Only one of more than
     ``max_turns`` turns is cut, into parts with a part_no from 1 that count as conversations of
     their own. Whole conversations have part_no 0.
@@ -154,21 +155,38 @@ def format_chat_trees(
             F.lit(OPEN), escaped(turn.role), F.lit(BODY), escaped(turn.text), F.lit(CLOSE)
         ),
     )
-    return (
-        _in_parts(turns, max_turns)
-        .groupBy("conv_id", "part_no")
-        .agg(written.alias("turns"))
-        .select(
-            F.transform("turns", lambda turn: F.xxhash64(turn)).alias("path"),
-            "conv_id",
-            "part_no",
-            F.array_join("turns", "").alias("written"),
-        )
+    named = _in_parts(turns, max_turns).select(F.struct("conv_id", "part_no").alias("name"), "turn")
+    sharing = _sharing_an_opening(named)
+    # Both joins are on the key of this grouping, so they need no shuffle of their own.
+    conversations = named.groupBy("name").agg(written.alias("turns"))
+    joined = F.array_join("turns", "").alias("written")
+    path = F.transform("turns", lambda turn: F.xxhash64(turn)).alias("path")
+    lone = conversations.join(sharing, "name", "left_anti").select("name.*", joined)
+    in_order = (
+        conversations.join(sharing, "name", "left_semi")
+        .select(path, "name.*", joined)
         .repartitionByRange("path", "conv_id", "part_no")
         .sortWithinPartitions("path", "conv_id", "part_no")
         .drop("path")
-        .mapInArrow(grow, TREE_SCHEMA)
     )
+    return in_order.union(lone).mapInArrow(grow, TREE_SCHEMA)
+
+
+def _sharing_an_opening(named: DataFrame) -> DataFrame:
+    """Store the names of the conversations that may open like another one, from hashes alone.
+
+    Of rows that tie for the first place, any may be the opening.
+    """
+    place = F.struct("turn.is_last", "turn.turn").alias("place")
+    hashed = F.struct(place, F.xxhash64("turn.role", "turn.text").alias("hash"))
+    listed = named.groupBy("name").agg(F.sort_array(F.collect_list(hashed)).alias("turns"))
+    firsts = F.filter("turns", lambda turn: turn.place == F.col("turns")[0].place)
+    with temporary_tables(named.sparkSession) as keep:
+        openings = listed.select("name", F.explode(firsts.hash).alias("hash"))
+        openings = materialize(openings, "openings")
+        repeated = openings.groupBy("hash").count().where("count > 1")
+        sharing = lookup(openings, repeated, "hash").dropna(subset="count")
+        return keep(sharing.select("name"), "shared-openings")
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:

@@ -22,7 +22,7 @@ def turns_frame(spark, conversations):
         for turn, (role, text) in enumerate(turns)
     ]
     turns = frame(spark, CORPUS_SCHEMAS["conversations"], rows[::-1])
-    return with_clashing_columns(turns, "path", "turns", "written")
+    return with_clashing_columns(turns, "path", "turns", "written", "name", "hash")
 
 
 def dialogue(*texts):
@@ -52,6 +52,14 @@ def test_shared_turns_are_emitted_once_and_every_path_looks_like_its_own_convers
         assert trained == "".join(text for _, text in turns[1::2])
 
 
+def test_lone_conversations_stay_apart_and_tied_or_null_openings_still_merge(spark):
+    rows = [(1, 0, "user", "Hi"), (None, None, "user", "Hi"), (2, 0, "user", "Alone")]
+    rows += [(3, 5, "user", text) for text in ("Hi", "So", "Then", "Yes")] + [(2, 1, "user", "Hi")]
+    trees = chat_trees.format_chat_trees(frame(spark, CORPUS_SCHEMAS["conversations"], rows))
+    members = [{row.conv_id for row in tree.conversations} for tree in trees.collect()]
+    assert sorted(members, key=len) == [{2}, {None, 1, 3}]
+
+
 def test_control_strings_and_a_crowded_opening_survive_the_round_trip(spark, as_if_large):
     rng = random.Random(1)
     parts = [
