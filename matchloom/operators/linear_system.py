@@ -1,12 +1,14 @@
 """Solving sparse systems of equations, with one equation per node of a graph.
 
 The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-(1989). Every step is one join and one sum over the whole cluster, and is stored.
+(1989). Every step is one join and one sum over the whole cluster, and is stored. While the nodes'
+files prove them small they are sent to the links, which then stay where they are.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchloom.operators.lookup import fits_broadcast
 from matchloom.operators.reshape import union_all
 from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
 from matchloom.sources.workspace import materialize, temporary_tables
@@ -31,13 +33,14 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
 
 def _converge(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     state = nodes.selectExpr(*_KEY, "double(diagonal)", "double(target)", "0d", "0d", "0d")
-    state = state.toDF(*_KEY, *_STATE)
+    state = materialize(state.toDF(*_KEY, *_STATE), "solver-start")
     is_hot = hot_key_test(links, _KEY)
     links = with_salt(links, is_hot)
     last_size = step = None
     while True:
         offers = with_every_salt(state.selectExpr(*_KEY, "residual / diagonal AS offer"), is_hot)
-        state, sums = _with_image(state, links.join(offers.hint("merge"), [*_KEY, SALT]))
+        offers = offers.hint("broadcast" if fits_broadcast(state) else "merge")
+        state, sums = _with_image(state, links.join(offers, [*_KEY, SALT]))
         if (sums.get("worst") or 0) <= tolerance:
             return state.select(*_KEY, "solution")
         size, curvature = sums["size"], sums["curvature"]

@@ -38,7 +38,7 @@ def _look_up_all(
     rows: DataFrame, tables: dict[tuple[str, ...], DataFrame], keys_like: DataFrame
 ) -> DataFrame:
     tables = {key: _with_known_size(table) for key, table in tables.items()}
-    large = [key for key, table in tables.items() if not _fits_broadcast(table)]
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
     tests = hot_key_tests(keys_like, [_as_compared(rows, tables[key], key) for key in large])
     is_hot = dict(zip(large, tests))
     for key, table in tables.items():
@@ -51,7 +51,7 @@ def _look_up_all(
 
 
 def _with_known_size(table: DataFrame) -> DataFrame:
-    if _fits_broadcast(table) or is_stored(table):
+    if fits_broadcast(table) or is_stored(table):
         return table
     return materialize(table, "lookup-table")
 
@@ -62,7 +62,8 @@ def _as_compared(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> list[
     return [F.col(field.name).cast(field.dataType) for field in compared]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Tell whether the files that ``table`` is read from lie within the broadcast threshold."""
     size = stored_size(table)
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return size is not None and size <= limit

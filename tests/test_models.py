@@ -58,7 +58,7 @@ def test_ratings_equal_a_dense_solve(spark, sample):
     assert_rows(ratings, dense_ratings(fact))
 
 
-def test_ratings_of_odd_and_of_no_matches(odd):
+def test_ratings_of_odd_and_of_no_matches(odd, any_size):
     fact = odd("match_facts")
     assert_rows(models.team_strength_ratings(fact), dense_ratings(fact))
     assert_rows(models.team_strength_ratings(fact.limit(0)), [])
