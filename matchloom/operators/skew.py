@@ -102,6 +102,9 @@ def spread(
     An input that already keeps every core busy for so many ``waves`` of tasks is left where it
     is, so the shuffle is only paid when it is small. No partition gets more than a scan task
     would. ``n_bytes`` is the input's size, if that is not the size of the files behind it.
+
+    Rows that agree on ``by`` stay together. Without ``by`` they are dealt out in turn, which also
+    splits a mass of identical rows; Spark sorts them first, so a repeated task deals them alike.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -110,7 +113,8 @@ def spread(
     if n_tasks >= waves * cores:
         return rows
     # By a hash, so that Spark does not reuse, and then shrink, an earlier shuffle on ``by``.
-    return rows.repartition(max(cores, n_tasks + 1), F.xxhash64(*by))
+    key = [F.xxhash64(*by)] if by else []
+    return rows.repartition(max(cores, n_tasks + 1), *key)
 
 
 def _hot_key_rows(spark: SparkSession) -> int:
