@@ -81,7 +81,7 @@ def find_benchmark_leaks(
     spark = documents.sparkSession
     items = _weighted_items(benchmark)
     n_blocks = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / block_words)
-    searched = spread(documents, "text", waves=1).withColumn("leaks", F.array().cast(_LEAKS_TYPE))
+    searched = spread(documents, waves=1).withColumn("leaks", F.array().cast(_LEAKS_TYPE))
     for block_no in range(n_blocks):
         block = items.where(F.pmod("item_key", n_blocks) == block_no).toArrow()
         words, weights = (from_lists(block[name].combine_chunks()) for name in ("words", "weights"))

@@ -121,7 +121,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     combined = sum((F.col(name) * weight for name, weight in zip(logits, weights.tolist())), bias)
     score = F.when(trimmed("text").isNull(), 0.0).otherwise(_chance(combined))
     return (
-        spread(documents, "text", waves=1)
+        spread(documents, waves=1)
         .withColumns(logits)
         .withColumns({"quality_score": score, **{name: _chance(F.col(name)) for name in logits}})
         .withColumn("keep", F.col("quality_score") >= 0.5)

@@ -116,7 +116,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     the factor that the words around it give. Long texts are read in full. A null or empty text
     scores like any other without hits. Rows are scored one by one, so repeats get equal scores.
     """
-    assessed = spread(documents, "text", waves=1).withColumn("hits", _assessment(model))
+    assessed = spread(documents, waves=1).withColumn("hits", _assessment(model))
     return assessed.withColumns({"score": F.col("hits.score"), "hits": F.col("hits.hits")})
 
 
