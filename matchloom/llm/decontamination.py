@@ -1,7 +1,8 @@
 """Finding benchmark items inside training documents, verbatim or lightly changed.
 
 Windows of about an item's size slide over every word of every text. A window whose SimHash is near
-that of the item is a candidate, and the exact weighted similarity of their shingles decides.
+that of the item is a candidate. So is one that holds any of the item's rarest shingles, which no
+similar window can lack altogether. The exact weighted similarity of their shingles decides.
 """
 
 import math
@@ -26,7 +27,7 @@ from matchloom.operators.skew import spread
 from matchloom.sources.workspace import materialize
 
 MIN_SIMILARITY = 0.8
-RADIUS = 7
+RADIUS = 11
 BLOCK_WORDS = 1_000_000
 
 _WINDOW_GROWTH = 1.25
@@ -34,6 +35,7 @@ _WINDOW_GROWTH = 1.25
 _WEIGHT_SCALE = 1_000
 # Small slices keep a slice's running bit counts in the processor's cache.
 _SLICE_BYTES = 1 << 17
+_FILTER_BITS = 20
 
 _LEAKS_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, similarity: double>>"
 _LEAK_FIELDS = {"item_id": "int64", "start": "int64", "end": "int64", "similarity": "float64"}
@@ -55,6 +57,27 @@ class _WindowIndex(NamedTuple):
     offsets: np.ndarray
 
 
+class _ShingleIndex:
+    """Tells which items are filed under a hashed shingle."""
+
+    def __init__(self, by_item: dict[int, np.ndarray]):
+        keys = np.concatenate([np.zeros(0, np.uint64), *by_item.values()])
+        items = np.repeat(np.fromiter(by_item, np.int64), [len(own) for own in by_item.values()])
+        order = np.argsort(keys)
+        self._keys, self._items = keys[order], items[order]
+        self._is_used = np.zeros(1 << _FILTER_BITS, bool)
+        self._is_used[keys >> (64 - _FILTER_BITS)] = True
+
+    def find(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the text, the item and the place of every hit among the shingles of ``texts``."""
+        asking = np.flatnonzero(self._is_used[texts.values >> (64 - _FILTER_BITS)])
+        first = np.searchsorted(self._keys, texts.values[asking])
+        sizes = np.searchsorted(self._keys, texts.values[asking], side="right") - first
+        at = np.repeat(asking, sizes)
+        text = np.searchsorted(texts.bounds, at, side="right") - 1
+        return text, self._items[ranges(first, sizes)], at - texts.bounds[text]
+
+
 def find_benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -68,8 +91,8 @@ def find_benchmark_leaks(
     earliest of equals: item_id, start and end in code points, and similarity. That is the weighted
     Jaccard of 5-word shingles between the item and a window of its size. A shingle weighs less the
     more items have it, so that a question's template is not enough. Words are letters and digits,
-    in any case. Verbatim items are always found, and changed ones whenever a window's fingerprint
-    is within ``radius`` of 64 bits.
+    in any case. Every item with a window that reaches ``min_similarity`` is found, whether or not
+    that window's fingerprint is within ``radius`` of 64 bits.
 
     The benchmark is sent to the executors in blocks of about ``block_words`` words, and each block
     costs one pass over the documents, which are never joined.
@@ -145,6 +168,7 @@ class _Searcher:
         self._items = _Items(ids, Ragged(words.view(np.uint64), bounds), Ragged(*weights))
         self._shingles = shingles(self._items.words)
         self._min_similarity = min_similarity
+        self._rarest = _ShingleIndex({item: self._rarest_of(item) for item in range(len(ids))})
         by_size = defaultdict(dict)
         for item, own in enumerate(self._items.words.lists()):
             size = window_size(len(own))
@@ -158,15 +182,24 @@ class _Searcher:
                 ranges(np.zeros_like(counts), counts),
             )
 
+    def _rarest_of(self, item: int) -> np.ndarray:
+        """Take an item's heaviest shingles until the others alone cannot make a window similar."""
+        own = slice(*self._shingles.bounds[item : item + 2])
+        order = np.argsort(self._items.weights.values[own], kind="stable")
+        lightest = np.cumsum(self._items.weights.values[own][order])
+        is_needed = lightest / lightest[-1] >= self._min_similarity
+        return np.unique(self._shingles.values[own][order[is_needed]])
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, letters_and_digits)
         hashes = words.hashes()
         found = [[] for _ in range(len(texts))]
-        for text, of_text in groupby(self._candidates(hashes).tolist(), itemgetter(0)):
-            own = shingles(hashes.take(np.array([text]))).values.tolist()
+        shingled = shingles(hashes)
+        for text, of_text in groupby(self._candidates(hashes, shingled).tolist(), itemgetter(0)):
+            own = shingled.values[slice(*shingled.bounds[text : text + 2])].tolist()
             first_word, last_word = hashes.bounds[text], hashes.bounds[text + 1] - 1
             for item, of_item in groupby(of_text, itemgetter(1)):
-                similarity, first, last = self._verify(own, item, [row[2] for row in of_item])
+                similarity, first, last = self._verify(own, item, [row[2:] for row in of_item])
                 if similarity >= self._min_similarity:
                     start = words.starts[first_word + first]
                     end = words.ends[min(first_word + last + SHINGLE_WORDS - 1, last_word)]
@@ -174,8 +207,20 @@ class _Searcher:
                     found[text].append((self._items.ids[item], start, end, similarity))
         return pa.array(found, pa.list_(pa.struct(_LEAK_FIELDS)))
 
-    def _candidates(self, texts: Ragged) -> np.ndarray:
-        """Return sorted rows of a text, an item, and the word at which the item would begin."""
+    def _candidates(self, texts: Ragged, shingled: Ragged) -> np.ndarray:
+        """Return sorted rows of a text, an item, and the first and last window to verify."""
+        near, rare = self._near_windows(texts), self._rare_windows(shingled)
+        # Most near fingerprints are chance, in a text that has no rare shingle of the item.
+        pairs = [rows[:, 0] * len(self._items.ids) + rows[:, 1] for rows in (near, rare)]
+        return np.unique(np.concatenate([near[np.isin(*pairs)], rare]), axis=0)
+
+    def _rare_windows(self, shingled: Ragged) -> np.ndarray:
+        """Return rows of a text, an item, and the first and last window around a rare shingle."""
+        text, item, place = self._rarest.find(shingled)
+        return np.column_stack([text, item, place - self._shingles.sizes[item] + 1, place])
+
+    def _near_windows(self, texts: Ragged) -> np.ndarray:
+        """Return rows of a text, an item, and twice the word at which the item would begin."""
         hasher = WindowHasher(texts.values, max(self._indexes, default=1))
         found = [np.zeros((0, 3), np.int64)]
         for size, index in self._indexes.items():
@@ -190,10 +235,10 @@ class _Searcher:
                 begins = start - texts.bounds[text] - index.offsets[entry]
                 is_inside = start + size <= texts.bounds[text + 1]
                 found.append(np.column_stack([text, index.items[entry], begins])[is_inside])
-        return np.unique(np.concatenate(found), axis=0)
+        return np.concatenate(found)[:, [0, 1, 2, 2]]
 
-    def _verify(self, text: list[int], item: int, begins: list[int]) -> tuple[float, int, int]:
-        """Slide an item-sized window over the text's shingles around the candidate beginnings.
+    def _verify(self, text: list[int], item: int, spans: list[list[int]]) -> tuple[float, int, int]:
+        """Slide an item-sized window over the text's shingles, beginning anywhere in ``spans``.
 
         Returns the best similarity, and the first and last shingle of its window.
         """
@@ -202,9 +247,8 @@ class _Searcher:
         weights = dict(zip(wanted, self._items.weights.values[own].tolist()))
         item_weight, heaviest = sum(map(weights.get, wanted)), max(weights.values())
         size = min(len(wanted), len(text))
-        margin = math.ceil((1 - self._min_similarity) * size)
         best = (-1.0, 0, 0)
-        for first, last in _stretches(begins, margin, len(text) - size):
+        for first, last in _stretches(spans, len(text) - size):
             lacking, shared, surplus = Counter(wanted), 0, 0
             for place in range(first, last + size):
                 entering = text[place]
@@ -226,11 +270,15 @@ class _Searcher:
         return best
 
 
-def _stretches(places: list[int], margin: int, highest: int) -> Iterator[tuple[int, int]]:
-    """Cover sorted ``places``, each with a margin, by disjoint ranges from 0 to ``highest``."""
-    inside = np.clip(places, 0, highest)
-    for run in np.split(inside, np.flatnonzero(np.diff(inside) > 2 * margin + 1) + 1):
-        yield max(int(run[0]) - margin, 0), min(int(run[-1]) + margin, highest)
+def _stretches(spans: list[list[int]], highest: int) -> Iterator[tuple[int, int]]:
+    """Cover sorted ``spans``, each a first and last place, by disjoint ones up to ``highest``."""
+    (first, last), *others = np.clip(spans, 0, highest).tolist()
+    for start, end in others:
+        if start > last + 1:
+            yield first, last
+            first = start
+        last = max(last, end)
+    yield first, last
 
 
 def run_find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     assert np.array_equal(np.unique(HammingIndex(stored, radius).near(probes).T, axis=0), expected)
 
 
-def test_changed_items_are_verified_exactly_and_seldom_missed(spark):
+def test_changed_items_are_verified_exactly_and_never_missed(spark):
     rng = random.Random(1)
     template = prose(rng, 12)
     items = [f"{template} {prose(rng, rng.randint(10, 90))}" for _ in range(40)]
@@ -70,9 +70,23 @@ def test_changed_items_are_verified_exactly_and_seldom_missed(spark):
     for index, leaks in enumerate(leaks_of(spark, texts, enumerate(items), block_words=1_000)):
         exact = best_similarity(texts[index], items[index % 40], items)
         found = [(leak.item_id, leak.similarity) for leak in leaks]
-        assert found in ([], [(index % 40, exact)] * (exact >= 0.8))
+        assert found == [(index % 40, exact)] * (exact >= 0.8)
         n_due, n_found = n_due + (exact >= 0.8), n_found + len(found)
-    assert n_due > 100 and n_found / n_due >= 0.9
+    assert n_due > 100 and n_found == n_due
+
+
+@pytest.mark.parametrize("options", [{}, {"radius": 0}])
+def test_every_passage_at_the_threshold_is_found(spark, options):
+    rng = random.Random(3)
+    items = [prose(rng, 51) for _ in range(60)]
+    kept = [item.split()[:46] for item in items]
+    texts = [" ".join([prose(rng, 30), *words, prose(rng, 30)]) for words in kept]
+    texts += [" ".join(item.split()[n_cut:]) for n_cut in (9, 10) for item in items]
+    exact = [best_similarity(text, item, items) for text, item in zip(texts, items * 3)]
+    expected = [[(index % 60, best)] * (best >= 0.8) for index, best in enumerate(exact)]
+    found = leaks_of(spark, texts, enumerate(items), **options)
+    assert sum(map(len, found)) == 120
+    assert [[(leak.item_id, leak.similarity) for leak in leaks] for leaks in found] == expected
 
 
 def test_verbatim_items_are_found_whatever_their_form_and_place(spark, any_size):
