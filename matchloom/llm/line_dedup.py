@@ -1,9 +1,12 @@
 """Removing the lines that a site repeats on many of its pages: menus, banners and footers."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.text import stripped
+from matchloom.llm.jaccard_join import similarity_classes
 from matchloom.llm.tables import read_corpus_table
 from matchloom.operators.lookup import lookup
 from matchloom.sources.workspace import materialize, temporary_tables
@@ -11,8 +14,10 @@ from matchloom.sources.workspace import materialize, temporary_tables
 MAX_RATIO = 0.01
 MIN_PAGES = 5
 COPY_SHARE = 0.8
+MIN_OWN_WORDS = 10
 
 _PAGE = ["site", "content"]
+_GROUP = ["site", "copy_group"]
 
 
 def drop_boilerplate_lines(
@@ -21,6 +26,7 @@ def drop_boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     copy_share: float | None = None,
+    min_own_words: int = MIN_OWN_WORDS,
 ) -> DataFrame:
     """Remove from each text the lines found on more than ``max_ratio`` of its site's pages.
 
@@ -30,13 +36,17 @@ def drop_boilerplate_lines(
     All rows and columns are kept; n_lines and n_dropped_lines are added, or replaced.
 
     By that rule alone, a much-copied article is boilerplate too, and every copy loses all of it.
-    With ``copy_share``, a page whose frequent lines make up that share of its bytes is taken for a
-    copy, and a line only goes if it is frequent on the other distinct pages alone. Copies then lose
-    the site's menus and footers but keep their article, for a later step to choose one of them.
+    With ``copy_share``, each group of copies counts as one page, for its lines and for its site.
+    Copies have the same text, or are linked by a Jaccard of ``copy_share`` (in whole percent) as in
+    ``similarity_classes``. Since a large template links different articles too, a page leaves its
+    group if it has ``min_own_words`` words in lines that are neither boilerplate nor light edits of
+    the group's text. Such pages are grouped again by those lines alone. Copies thus lose the site's
+    menus and footers but keep their article, for a later step to choose one of them.
 
     A null text stays null and has no lines, and a page of nothing but boilerplate becomes empty.
-    Both still count as pages, as does every repeat of a row. Pages without a site form one site. A
-    line at exactly ``max_ratio`` stays. Time is linear in a text's length. No rows give no rows.
+    Both still count as pages, as does every repeat of a row unless ``copy_share`` is given. Pages
+    without a site form one site. A line at exactly ``max_ratio`` stays. Time is linear in a text's
+    length. No rows give no rows.
     """
     # As JSON, a null site is a key like any other.
     site_key = F.to_json(F.array(site)).alias("site")
@@ -47,14 +57,23 @@ def drop_boilerplate_lines(
     line_hashes = F.transform(
         F.transform(lines, stripped), lambda line: F.when(line != "", F.xxhash64(line))
     )
-    measures = {
-        "lines": line_hashes,
-        "sizes": F.transform(lines, lambda line: F.octet_length(line) + 1),
-        "page_size": F.octet_length("row.text") + 1,
-    }
-    hashed = materialize(keyed.withColumns(measures).drop("row"), "line-hashes")
+    hashed = materialize(keyed.select(*_PAGE, line_hashes.alias("lines")), "line-hashes")
     with temporary_tables(pages.sparkSession) as keep:
-        dropped = keep(_dropped_places(hashed, max_ratio, min_pages, copy_share), "dropped-lines")
+        if copy_share is None:
+            dropped = _dropped_places(hashed, None, max_ratio, min_pages)
+        else:
+            texts = _with_ids(keyed.select(*_PAGE, "row.text"))
+            groups = _copy_groups(texts, copy_share, 0)
+            # Each pass goes on with shorter texts than the one before, so the loop ends.
+            for depth in count(1):
+                dropped = _dropped_places(hashed, groups, max_ratio, min_pages)
+                texts = _own_texts(texts, groups, dropped, min_pages, min_own_words)
+                if texts is None:
+                    break
+                regrouped = _copy_groups(texts, copy_share, depth)
+                staying = groups.join(regrouped, _PAGE, "left_anti")
+                groups = materialize(staying.unionByName(regrouped), "copy-groups")
+        dropped = keep(dropped, "dropped-lines")
 
     marked = lookup(keyed, dropped, _PAGE, keys_like=hashed).withColumn("lines", lines)
     kept_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -69,41 +88,107 @@ def drop_boilerplate_lines(
 
 
 def _dropped_places(
-    hashed: DataFrame, max_ratio: float, min_pages: int, copy_share: float | None
+    hashed: DataFrame, groups: DataFrame | None, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    """Return, for each distinct page that has any, the places of its boilerplate lines."""
-    site_sizes = materialize(hashed.groupBy("site").agg(F.count("*").alias("site_pages")), "sites")
-
-    def frequent_among(pages: DataFrame, placed: DataFrame) -> DataFrame:
-        lines = F.explode(F.array_distinct(F.array_compact("lines")))
-        repeated = (
-            pages.select("site", lines.alias("line"))
-            .groupBy("site", "line")
-            .agg(F.count("*").alias("line_pages"))
-            .where(F.col("line_pages") >= min_pages)
-        )
-        ratio = F.col("line_pages") / F.col("site_pages")
-        frequent = lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
-        marked = lookup(placed, materialize(frequent, "frequent-lines"), ["site", "line"])
-        return marked.where("line_pages IS NOT NULL").select(placed.columns)
-
-    placed = (
-        hashed.select(*_PAGE, "page_size", F.posexplode(F.arrays_zip("lines", "sizes")))
-        .selectExpr(*_PAGE, "page_size", "pos AS place", "col.lines AS line", "col.sizes AS size")
-        .where("line IS NOT NULL")
+    """Return, for each distinct page that has any, the places of its boilerplate lines.
+
+    What is counted is each copy group of ``groups`` or, without them, each row.
+    """
+    line = F.explode(F.array_distinct(F.array_compact("lines"))).alias("line")
+    if groups is None:
+        pages, held = hashed, hashed.select("site", line)
+    else:
+        pages = groups.select(_GROUP).distinct()
+        held = lookup(hashed, groups, _PAGE).select(*_GROUP, line).distinct()
+    site_sizes = materialize(pages.groupBy("site").agg(F.count("*").alias("site_pages")), "sites")
+    repeated = (
+        held.groupBy("site", "line")
+        .agg(F.count("*").alias("line_pages"))
+        .where(F.col("line_pages") >= min_pages)
     )
-    found = frequent_among(hashed, placed)
-    if copy_share is not None:
-        found = materialize(found.distinct(), "frequent-places")
-        originals = (
-            found.groupBy(*_PAGE, "page_size")
-            .agg(F.collect_set("line").alias("lines"), F.sum("size").alias("repeated"))
-            .where(F.col("repeated") < copy_share * F.col("page_size"))
-        )
-        found = frequent_among(originals, found)
+    ratio = F.col("line_pages") / F.col("site_pages")
+    frequent = lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
+    frequent = materialize(frequent, "frequent-lines")
+    placed = hashed.select(*_PAGE, F.posexplode("lines").alias("place", "line"))
+    marked = lookup(placed.where("line IS NOT NULL"), frequent, ["site", "line"])
+    found = marked.where("line_pages IS NOT NULL")
     return found.groupBy(*_PAGE).agg(F.collect_set("place").alias("dropped"))
 
 
+def _with_ids(texts: DataFrame) -> DataFrame:
+    """Store the rows with an id each, so that a mass of copies is no hot key."""
+    return materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()), "page-texts")
+
+
+def _copy_groups(texts: DataFrame, copy_share: float, depth: int) -> DataFrame:
+    """Store each distinct page with the class of its text, named apart for each ``depth``."""
+    classes = similarity_classes(texts, round(100 * copy_share))
+    name = F.xxhash64(F.min("component_id"), F.lit(depth)).alias("copy_group")
+    return materialize(texts.join(classes, "doc_id").groupBy(_PAGE).agg(name), "copy-groups")
+
+
+def _own_texts(
+    texts: DataFrame, groups: DataFrame, dropped: DataFrame, min_pages: int, min_own_words: int
+) -> DataFrame | None:
+    """Store the pages that are no copies after all, with all but their own lines left blank.
+
+    A line is a page's own if most of its word pairs are on no more than half of the group's pages.
+    What fewer than ``min_pages`` pages share is no template. Returns None if no page is found.
+    """
+    sizes = groups.groupBy(_GROUP).agg(F.count("*").alias("group_pages"))
+    crowded = materialize(sizes.where(F.col("group_pages") >= max(min_pages, 2)), "crowded-groups")
+    if crowded.isEmpty():
+        return None
+    members = lookup(groups, crowded, _GROUP).where("group_pages IS NOT NULL")
+    members = materialize(members.join(dropped, _PAGE, "left"), "crowded-pages")
+    pages = lookup(texts, members, _PAGE).where("group_pages IS NOT NULL").dropDuplicates(_PAGE)
+    split = pages.withColumn("lines", F.split("text", "\n"))
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept_places = F.array_except(places, F.coalesce("dropped", F.array()))
+    placed = split.withColumn("place", F.explode(kept_places))
+    lines = placed.selectExpr(*_PAGE, "copy_group", "group_pages", "place", "lines[place] AS line")
+    lines = materialize(lines, "crowded-lines")
+
+    following = F.slice("words", 2, F.size("words"))
+    hashes = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
+    pairs = (
+        lines.withColumn("words", F.array_remove(F.split(F.lower("line"), r"\s+"), ""))
+        .withColumn("pair", F.explode(hashes))
+        .drop("line", "words")
+    )
+    common = (
+        pairs.groupBy(*_GROUP, "group_pages", "pair")
+        .agg(F.count_distinct("content").alias("pair_pages"))
+        .where("2 * pair_pages > group_pages")
+        .drop("group_pages")
+    )
+    judged = (
+        lookup(pairs, materialize(common, "common-pairs"), [*_GROUP, "pair"])
+        .groupBy(*_PAGE, "place")
+        .agg(F.count("*").alias("n_words"), F.count_if(F.isnull("pair_pages")).alias("n_new"))
+    )
+    is_own = 2 * F.col("n_new") > F.col("n_words")
+    own_lines = F.sort_array(F.collect_list(F.when(is_own, F.struct("place", "line"))))
+    originals = (
+        judged.join(lines, [*_PAGE, "place"])
+        .groupBy(_PAGE)
+        .agg(
+            own_lines.alias("own"),
+            F.sum(F.when(is_own, F.col("n_new"))).alias("n_own"),
+            F.bool_or(~is_own).alias("is_shorter"),
+        )
+        .where((F.col("n_own") >= min_own_words) & F.col("is_shorter"))
+    )
+
+    def in_place(own: Column, index: Column) -> Column:
+        before = F.coalesce(F.get("own", index - 1).place, F.lit(0))
+        return F.concat(F.repeat(F.lit("\n"), own.place - before), own.line)
+
+    text = F.array_join(F.transform("own", in_place), "").alias("text")
+    stored = _with_ids(originals.select(*_PAGE, text))
+    return None if stored.isEmpty() else stored
+
+
 def run_drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the boilerplate of its source."""
     cleaned = drop_boilerplate_lines(read_corpus_table(spark, data_dir, "documents"), "source")

@@ -62,5 +62,18 @@ def test_one_whole_copy_stays_of_a_document_that_is_a_third_of_its_source(spark,
     assert_rows(docs.select("doc_id", "text"), list(enumerate(clean)))
 
 
+def test_a_source_of_95_percent_template_loses_it_and_keeps_every_article(spark, tmp_path):
+    rng = random.Random(3)
+    menus, footer = ("\n".join(prose(rng, 19) for _ in range(25)) for _ in range(2))
+    articles = ["\n".join(prose(rng, 25) for _ in range(2)) for _ in range(30)]
+    texts = articles + [f"{articles[0]}\nreprint {number}" for number in range(10)]
+    rows = [(doc_id, f"{menus}\n{text}\n{footer}") for doc_id, text in enumerate(texts)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    assert_rows(docs.select("doc_id", "text"), list(enumerate(articles)))
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0

@@ -53,6 +53,15 @@ def test_copies_can_keep_their_article_and_still_lose_the_footer(spark, any_size
     assert_rows(cleaned(spark, rows, copy_share=line_dedup.COPY_SHARE), expected)
 
 
+def test_copies_count_once_in_the_size_of_their_site(spark):
+    article = " ".join(f"word{number}" for number in range(60))
+    own = [f"page number {number}" for number in range(6)]
+    copies = [article] * 60 + [f"{article} edit{number}" for number in range(60)]
+    rows = [("http://a/", text) for text in [*(f"{text}\nFooter" for text in own), *copies]]
+    expected = [(text, 2, 1) for text in own] + [(text, 1, 0) for text in copies]
+    assert_rows(cleaned(spark, rows, max_ratio=0.5, copy_share=line_dedup.COPY_SHARE), expected)
+
+
 def test_pages_without_a_site_form_one_site(spark):
     pages = frame(spark, "source string, text string", [(None, "a\nb"), (None, "a"), ("", "a")])
     result = line_dedup.drop_boilerplate_lines(pages, "source", min_pages=2)
