@@ -9,7 +9,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -57,6 +57,14 @@ class _WindowIndex(NamedTuple):
     offsets: np.ndarray
 
 
+class _Match(NamedTuple):
+    text: int
+    item: int
+    first_word: int
+    last_word: int
+    similarity: float
+
+
 class _ShingleIndex:
     """Tells which items are filed under a hashed shingle."""
 
@@ -91,14 +99,15 @@ def find_benchmark_leaks(
     earliest of equals: item_id, start and end in code points, and similarity. That is the weighted
     Jaccard of 5-word shingles between the item and a window of its size. A shingle weighs less the
     more items have it, so that a question's template is not enough. Words are letters and digits,
-    in any case. Every item with a window that reaches ``min_similarity`` is found, whether or not
-    that window's fingerprint is within ``radius`` of 64 bits.
+    in any case; in a script without spaces, each character is a word. Every item with a window that
+    reaches ``min_similarity`` is found, whether or not that window's fingerprint is within
+    ``radius`` of 64 bits.
 
     The benchmark is sent to the executors in blocks of about ``block_words`` words, and each block
     costs one pass over the documents, which are never joined.
 
-    Null and wordless texts match nothing. An item of fewer than five words matches only a text of
-    just those words. Long texts are searched in full, repeated items count once, repeated
+    Null and wordless texts match nothing. An item of fewer than five words matches wherever just
+    those words stand in a row. Long texts are searched in full, repeated items count once, repeated
     documents are each answered, and an empty benchmark gives empty lists.
     """
     spark = documents.sparkSession
@@ -141,7 +150,7 @@ def _weighted_items(benchmark: DataFrame) -> DataFrame:
     """Store each item's words, and the inverse item frequency of each of its shingles."""
 
     def hashed(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, letters_and_digits).hashes()
+        words = split_words(texts, letters_and_digits, part_unspaced=True).hashes()
         both = words, shingles(words)
         lists = [Ragged(values.view(np.int64), bounds).to_arrow() for values, bounds in both]
         return pa.StructArray.from_arrays(lists, ["words", "shingles"])
@@ -168,11 +177,16 @@ class _Searcher:
         self._items = _Items(ids, Ragged(words.view(np.uint64), bounds), Ragged(*weights))
         self._shingles = shingles(self._items.words)
         self._min_similarity = min_similarity
-        self._rarest = _ShingleIndex({item: self._rarest_of(item) for item in range(len(ids))})
-        by_size = defaultdict(dict)
+        by_size, short, rarest = defaultdict(dict), defaultdict(dict), {}
         for item, own in enumerate(self._items.words.lists()):
             size = window_size(len(own))
-            by_size[size][item] = WindowHasher(own, size).sliding(size)
+            if size < SHINGLE_WORDS:
+                short[size][item] = shingles(Ragged(own, np.array([0, size])), size).values
+            else:
+                by_size[size][item] = WindowHasher(own, size).sliding(size)
+                rarest[item] = self._rarest_of(item)
+        self._short = {size: _ShingleIndex(items) for size, items in short.items()}
+        self._rarest = _ShingleIndex(rarest)
         self._indexes = {}
         for size, windows in by_size.items():
             counts = np.array([len(own) for own in windows.values()])
@@ -191,21 +205,34 @@ class _Searcher:
         return np.unique(self._shingles.values[own][order[is_needed]])
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, letters_and_digits)
+        words = split_words(texts, letters_and_digits, part_unspaced=True)
         hashes = words.hashes()
         found = [[] for _ in range(len(texts))]
-        shingled = shingles(hashes)
-        for text, of_text in groupby(self._candidates(hashes, shingled).tolist(), itemgetter(0)):
+        matches = chain(self._short_matches(hashes), self._long_matches(hashes))
+        for text, item, first, last, similarity in matches:
+            first_word, first_char = hashes.bounds[text], words.chars.bounds[text]
+            start, end = words.starts[first_word + first], words.ends[first_word + last]
+            leak = self._items.ids[item], start - first_char, end - first_char, similarity
+            found[text].append(leak)
+        return pa.array(found, pa.list_(pa.struct(_LEAK_FIELDS)))
+
+    def _short_matches(self, texts: Ragged) -> Iterator[_Match]:
+        """Find in each text the first occurrence of each item that is shorter than a shingle."""
+        for size, index in self._short.items():
+            hits = np.column_stack(index.find(shingles(texts, size)))
+            _, firsts = np.unique(hits[:, :2], axis=0, return_index=True)
+            for text, item, place in hits[firsts].tolist():
+                yield _Match(text, item, place, place + size - 1, 1.0)
+
+    def _long_matches(self, texts: Ragged) -> Iterator[_Match]:
+        shingled, n_words = shingles(texts), texts.sizes
+        for text, of_text in groupby(self._candidates(texts, shingled).tolist(), itemgetter(0)):
             own = shingled.values[slice(*shingled.bounds[text : text + 2])].tolist()
-            first_word, last_word = hashes.bounds[text], hashes.bounds[text + 1] - 1
             for item, of_item in groupby(of_text, itemgetter(1)):
                 similarity, first, last = self._verify(own, item, [row[2:] for row in of_item])
                 if similarity >= self._min_similarity:
-                    start = words.starts[first_word + first]
-                    end = words.ends[min(first_word + last + SHINGLE_WORDS - 1, last_word)]
-                    start, end = start - words.chars.bounds[text], end - words.chars.bounds[text]
-                    found[text].append((self._items.ids[item], start, end, similarity))
-        return pa.array(found, pa.list_(pa.struct(_LEAK_FIELDS)))
+                    last_word = min(last + SHINGLE_WORDS, n_words[text]) - 1
+                    yield _Match(text, item, first, last_word, similarity)
 
     def _candidates(self, texts: Ragged, shingled: Ragged) -> np.ndarray:
         """Return sorted rows of a text, an item, and the first and last window to verify."""
@@ -229,12 +256,11 @@ class _Searcher:
             whole = hasher.of_runs(texts.bounds[short], texts.sizes[short])
             probe, entry = index.fingerprints.near(whole)
             found.append(np.column_stack([short[probe], index.items[entry], np.zeros_like(probe)]))
-            if size >= SHINGLE_WORDS:
-                start, entry = index.fingerprints.near(hasher.sliding(size))
-                text = np.searchsorted(texts.bounds, start, side="right") - 1
-                begins = start - texts.bounds[text] - index.offsets[entry]
-                is_inside = start + size <= texts.bounds[text + 1]
-                found.append(np.column_stack([text, index.items[entry], begins])[is_inside])
+            start, entry = index.fingerprints.near(hasher.sliding(size))
+            text = np.searchsorted(texts.bounds, start, side="right") - 1
+            begins = start - texts.bounds[text] - index.offsets[entry]
+            is_inside = start + size <= texts.bounds[text + 1]
+            found.append(np.column_stack([text, index.items[entry], begins])[is_inside])
         return np.concatenate(found)[:, [0, 1, 2, 2]]
 
     def _verify(self, text: list[int], item: int, spans: list[list[int]]) -> tuple[float, int, int]:

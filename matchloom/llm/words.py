@@ -14,6 +14,12 @@ SHINGLE_WORDS = 5
 
 _SEPARATOR = " "
 _ASCII = 128
+# How the Unicode names of letters begin in the scripts that put no spaces between words.
+_UNSPACED = (
+    "CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ", "THAI",
+    "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "JAVANESE", "BALINESE",
+)
+_FIRST_UNSPACED = 0x0E00
 # The odd constants of the SplitMix64 generator.
 _STEP, _MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -50,22 +56,34 @@ class Words(NamedTuple):
         return Ragged(hashes[self.codes.values], self.codes.bounds)
 
 
-def split_words(texts: pa.Array, fold: Callable[[str], str]) -> Words:
+def split_words(texts: pa.Array, fold: Callable[[str], str], part_unspaced: bool = False) -> Words:
     """Split non-null texts; ``fold`` maps a character to its form in a word, or to a space."""
     chars = code_points([f"{text}\n" for text in texts.to_pylist()])
-    return words_of(chars, translate(chars.values, lambda char: ord(fold(char)), np.uint32))
+    folded = translate(chars.values, lambda char: ord(fold(char)), np.uint32)
+    return words_of(chars, folded, part_unspaced)
 
 
-def words_of(chars: Ragged, folded: np.ndarray) -> Words:
-    """Make a word of each run of ``folded`` code points between spaces."""
+def words_of(chars: Ragged, folded: np.ndarray, part_unspaced: bool = False) -> Words:
+    """Make a word of each run of ``folded`` code points between spaces.
+
+    With ``part_unspaced``, each character of a script without spaces is a word by itself.
+    """
     in_word = folded != ord(_SEPARATOR)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    if part_unspaced and folded.max(initial=0) >= _FIRST_UNSPACED:
+        alone = translate(folded, _is_unspaced, bool)
+        cuts = np.flatnonzero(in_word[:-1] & in_word[1:] & (alone[:-1] | alone[1:])) + 1
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
     starts, ends = edges[::2], edges[1::2]
     encoded = Ragged(folded[in_word], bounds_of(ends - starts)).to_binary().dictionary_encode()
     codes = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, chars.bounds))
     return Words(chars, starts, ends, codes, from_binary(encoded.dictionary, np.uint32))
 
 
+def _is_unspaced(char: str) -> bool:
+    return unicodedata.name(char, "").startswith(_UNSPACED)
+
+
 def code_points(texts: list[str]) -> Ragged:
     joined = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return Ragged(joined, bounds_of([len(text) for text in texts]))

@@ -98,7 +98,7 @@ def test_verbatim_items_are_found_whatever_their_form_and_place(spark, any_size)
         f"😀 ONE, two:\nthree four (five) six! {item}": [(1, 2, 33, 1.0)],
         f"{filler} {long_item}": [(2, len(filler) + 1, len(filler) + 1 + len(long_item), 1.0)],
         "yes sir": [(None, 0, 7, 1.0)],
-        "he said yes sir and left": [],
+        "he said yes sir and left": [(None, 8, 15, 1.0)],
         "one two three": [],
         "four five six": [],
         "six five four three two one": [],
@@ -109,6 +109,20 @@ def test_verbatim_items_are_found_whatever_their_form_and_place(spark, any_size)
     assert [list(map(tuple, leaks)) for leaks in found] == [*expected.values()] * 2
 
 
+def test_short_items_and_scripts_without_spaces_are_found_inside_texts(spark):
+    items = [(1, "zebra"), (2, "red green blue pink"), (3, "今天天气很好吗"), (4, "谢谢")]
+    expected = {
+        "a Zebra, a zebra": [(1, 2, 7, 1.0)],
+        "so red green blue pink": [(2, 3, 22, 1.0)],
+        "他问今天天气很好吗然后走了": [(3, 2, 9, 1.0)],
+        "ok谢谢zebra": [(1, 4, 9, 1.0), (4, 2, 4, 1.0)],
+        "zebras are red green": [],
+        "blue pink": [],
+    }
+    found = leaks_of(spark, [*expected], items)
+    assert [list(map(tuple, leaks)) for leaks in found] == [*expected.values()]
+
+
 def test_clean_rows_keep_their_columns(spark):
     documents = with_clashing_columns(texts_frame(spark, [(None, "a"), (2, "b")]), "leaks", "row")
     benchmark = with_clashing_columns(frame(spark, CORPUS_SCHEMAS["benchmark"], [(1, "b")]), "item")
