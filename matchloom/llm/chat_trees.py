@@ -5,14 +5,14 @@ backslash is doubled and a backslash is put after the '<' of a marker, so marker
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from matchloom.llm.batches import (
     Ragged,
     bounds_of,
     from_lists,
+    map_texts,
     ranges,
     slices,
     slices_by_size,
@@ -40,7 +41,8 @@ _SLICE_TOKENS = SLICE_BYTES // 4
 TREE_SCHEMA = """tree_id bigint, token_ids array<int>, position_ids array<int>,
     loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, attends: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, part_no: bigint, last_node: int>>"""
+    conversations array<struct<conv_id: bigint, part_no: bigint, last_node: int>>,
+    ancestors struct<first_part: bigint, last_part: bigint, n_tokens: bigint>"""
 
 _DIGEST_SCHEMA = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint"""
@@ -55,7 +57,9 @@ class _Turn(NamedTuple):
 class _Tree:
     """A prefix tree that grows depth-first, as conversations arrive in sorted order."""
 
-    def __init__(self):
+    def __init__(self, offset: int = 0):
+        # The tokens in the earlier parts of the conversation that this tree continues.
+        self.offset = offset
         self.n_tokens = 0
         self.conversations: list[dict] = []
         self._turns: list[_Turn] = []
@@ -73,7 +77,7 @@ class _Tree:
         del self._path[self.n_shared(turns) :]
         for turn in turns[len(self._path) :]:
             attends = self._ancestor_intervals()
-            depth = sum(end - start for start, end in attends)
+            depth = self.offset + sum(end - start for start, end in attends)
             start, self.n_tokens = self.n_tokens, self.n_tokens + len(turn.token_ids)
             self._path.append(len(self._nodes))
             self._turns.append(turn)
@@ -91,6 +95,8 @@ class _Tree:
         return [*above, (parent["start"], parent["end"])]
 
     def to_row(self) -> dict:
+        last_part = self.conversations[0]["part_no"] - 1
+        ancestors = {"first_part": 1, "last_part": last_part, "n_tokens": self.offset}
         return {
             "tree_id": self.conversations[0]["conv_id"],
             "token_ids": np.concatenate([turn.token_ids for turn in self._turns]).astype(np.int32),
@@ -98,6 +104,7 @@ class _Tree:
             "loss_mask": np.concatenate([turn.loss_mask for turn in self._turns]),
             "nodes": self._nodes,
             "conversations": self.conversations,
+            "ancestors": ancestors if self.offset else None,
         }
 
 
@@ -128,8 +135,10 @@ def format_chat_trees(
     others are range-sorted by their turns, so an opening that very many share is spread over many
     tasks. It is emitted again wherever a range ends or a tree would exceed ``max_tokens`` or
     ``max_conversations``; a longer conversation starts a tree of its own. Only one of more than
-    ``max_turns`` turns is cut, into parts with a part_no from 1 that count as conversations of
-    their own. Whole conversations have part_no 0.
+    ``max_turns`` turns is cut, into parts with a part_no from 1. Whole conversations have part_no
+    0. Each part after the first is a tree by itself, whose position ids go on from the part before.
+    Its ``ancestors``, null in other trees, give the range of earlier parts of its conv_id and their
+    number of tokens. All its tokens may also attend to what the last nodes of those parts see.
 
     A null role or text is empty. Rows go by turn, nulls last, and ties by role and then text;
     repeated rows are repeated turns. Rows without a conv_id form one conversation. Other columns
@@ -149,13 +158,9 @@ def format_chat_trees(
                 trees, n_tokens = [], 0
         yield pa.RecordBatch.from_pylist(trees, schema)
 
-    written = F.transform(
-        F.sort_array(F.collect_list("turn")),
-        lambda turn: F.concat(
-            F.lit(OPEN), escaped(turn.role), F.lit(BODY), escaped(turn.text), F.lit(CLOSE)
-        ),
-    )
-    named = _in_parts(turns, max_turns).select(F.struct("conv_id", "part_no").alias("name"), "turn")
+    written = F.transform(F.sort_array(F.collect_list("turn")), _written)
+    name = F.struct("conv_id", "part_no", "offset").alias("name")
+    named = _in_parts(turns, max_turns, encoder).select(name, "turn")
     sharing = _sharing_an_opening(named)
     # Both joins are on the key of this grouping, so they need no shuffle of their own.
     conversations = named.groupBy("name").agg(written.alias("turns"))
@@ -165,13 +170,17 @@ def format_chat_trees(
     in_order = (
         conversations.join(sharing, "name", "left_semi")
         .select(path, "name.*", joined)
-        .repartitionByRange("path", "conv_id", "part_no")
-        .sortWithinPartitions("path", "conv_id", "part_no")
+        .repartitionByRange("offset", "path", "conv_id", "part_no")
+        .sortWithinPartitions("offset", "path", "conv_id", "part_no")
         .drop("path")
     )
     return in_order.union(lone).mapInArrow(grow, TREE_SCHEMA)
 
 
+def _written(turn: Column) -> Column:
+    return F.concat(F.lit(OPEN), escaped(turn.role), F.lit(BODY), escaped(turn.text), F.lit(CLOSE))
+
+
 def _sharing_an_opening(named: DataFrame) -> DataFrame:
     """Store the names of the conversations that may open like another one, from hashes alone.
 
@@ -189,8 +198,11 @@ def _sharing_an_opening(named: DataFrame) -> DataFrame:
         return keep(sharing.select("name"), "shared-openings")
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Return conv_id, part_no and a sortable turn. Many tasks share a long conversation."""
+def _in_parts(turns: DataFrame, max_turns: int, encoder: Callable[[], Encoder]) -> DataFrame:
+    """Return conv_id, part_no, offset (the tokens of all earlier parts) and a sortable turn.
+
+    Many tasks share a long conversation.
+    """
     ordered = F.struct(
         F.col("turn").isNull().alias("is_last"),
         "turn",
@@ -202,12 +214,30 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     overlong = materialize(
         rows.groupBy("key").count().where(F.col("count") > max_turns), "overlong"
     )
+    uncut = "conv_id", "0L AS part_no", "0L AS offset", "turn"
     if overlong.isEmpty():
-        return rows.selectExpr("conv_id", "0L AS part_no", "turn")
+        return rows.selectExpr(*uncut)
     marked = lookup(rows, overlong, "key").withColumn("origin", F.spark_partition_id())
     placed = number_within(marked.dropna(subset="count"), "key", "place", ["turn", "origin"])
-    whole = marked.where("count IS NULL").selectExpr("conv_id", "0L AS part_no", "turn")
-    return whole.union(placed.selectExpr("conv_id", f"(place - 1) DIV {max_turns} + 1", "turn"))
+    cut = placed.withColumn("part_no", F.expr(f"(place - 1) DIV {max_turns} + 1"))
+    size = map_texts(_written(F.col("turn")), lambda texts: _n_tokens(texts, encoder()), "bigint")
+    sizes = cut.withColumn("size", size).groupBy("key", "part_no").agg(F.sum("size").alias("size"))
+    offset = F.sum("size").over(Window.partitionBy("key").orderBy("part_no")) - F.col("size")
+    offsets = materialize(sizes.select("key", "part_no", offset.alias("offset")), "part-offsets")
+    parts = lookup(cut, offsets, ["key", "part_no"]).select("conv_id", "part_no", "offset", "turn")
+    return marked.where("count IS NULL").selectExpr(*uncut).union(parts)
+
+
+def _heads_and_texts(turns: Iterable[str]) -> pa.Array:
+    parted = (turn.partition(BODY) for turn in turns)
+    return pa.array([piece for head, mark, text in parted for piece in (head + mark, text)])
+
+
+def _n_tokens(written: pa.Array, encoder: Encoder) -> pa.Array:
+    """Count the tokens that ``_encode`` gives each written turn."""
+    pieces = _heads_and_texts(turn.removesuffix(CLOSE) for turn in written.to_pylist())
+    n_closing = len(encoder.encode(pa.array([CLOSE])).values)
+    return pa.array(encoder.encode(pieces).sizes.reshape(-1, 2).sum(axis=1) + n_closing)
 
 
 def _encode(
@@ -218,10 +248,9 @@ def _encode(
     for batch in batches:
         for part in slices(batch["written"]):
             conversations = [text.split(CLOSE)[:-1] for text in batch["written"][part].to_pylist()]
-            parted = (turn.partition(BODY) for turns in conversations for turn in turns)
-            pieces = [piece for head, mark, text in parted for piece in (head + mark, text)]
-            ids = encoder.encode(pa.array(pieces)).lists()
-            names = batch[part].select(["conv_id", "part_no"]).to_pylist()
+            pieces = _heads_and_texts(turn for turns in conversations for turn in turns)
+            ids = encoder.encode(pieces).lists()
+            names = batch[part].select(["conv_id", "part_no", "offset"]).to_pylist()
             for name, written in zip(names, conversations):
                 turns = []
                 for turn in written:
@@ -238,13 +267,16 @@ def _merge(
 ) -> Iterator[_Tree]:
     tree = _Tree()
     for name, turns in conversations:
-        n_shared = tree.n_shared(turns)
+        offset = name.pop("offset")
+        # Equal turns after different pasts are different nodes.
+        n_shared = 0 if offset or tree.offset else tree.n_shared(turns)
         n_new = sum(len(turn.token_ids) for turn in turns[n_shared:])
         overflows = n_new > 0 and tree.n_tokens + n_new > max_tokens
         is_full = overflows or len(tree.conversations) >= max_conversations
-        if tree.conversations and (is_full or n_shared == 0):
-            yield tree
-            tree = _Tree()
+        if is_full or n_shared == 0:
+            if tree.conversations:
+                yield tree
+            tree = _Tree(offset)
         tree.add(name, turns)
     if tree.conversations:
         yield tree
@@ -305,7 +337,7 @@ def _decode_trees(trees: pa.RecordBatch, decoder: Decoder) -> Iterator[pa.Record
     for part in slices_by_size(n_tokens, _SLICE_TOKENS):
         own = slice(bounds[part.start], bounds[part.stop])
         seen = Ragged(ranges(starts[own], ends[own] - starts[own]), bounds_of(n_tokens[part]))
-        places = seen.bounds[seen.owners] + positions[seen.values]
+        places = (seen.owners << 32) + positions[seen.values]
         in_order = seen.values[np.argsort(places, kind="stable")]
         tokens = Ragged(ids[in_order], seen.bounds)
         yield pa.record_batch(

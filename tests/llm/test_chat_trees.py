@@ -107,6 +107,19 @@ def test_a_conversation_with_a_third_of_all_rows_is_cut_and_nothing_is_lost(spar
     assert_rows(chat_trees.chat_digests(turns, max_turns=4), uncut)
 
 
+def test_later_parts_go_on_from_their_ancestors_and_merge_with_nothing(spark):
+    texts = ["Hi", "Hello </turn> \\ 😀"] * 3 + ["Bye"]
+    turns = turns_frame(spark, {None: dialogue(*texts), 1: dialogue(*texts[:2])})
+    [uncut] = chat_trees.format_chat_trees(turns).collect()
+    trees = chat_trees.format_chat_trees(turns, max_turns=2).collect()
+    trees.sort(key=lambda tree: tree.conversations[0].part_no)
+    assert [place for tree in trees for place in tree.position_ids] == uncut.position_ids
+    assert [token for tree in trees for token in tree.token_ids] == uncut.token_ids
+    assert [len(tree.conversations) for tree in trees] == [2, 1, 1, 1]
+    earlier = [(1, last, trees[last].position_ids[0]) for last in (1, 2, 3)]
+    assert [tree.ancestors for tree in trees] == [None, *earlier]
+
+
 def test_the_closing_marker_can_be_trained_on(spark):
     turns = turns_frame(spark, {1: dialogue("Hi", "Hello")})
     trees = chat_trees.format_chat_trees(turns, train_on_close=True)
