@@ -9,6 +9,8 @@ from matchloom.llm.batches import Ragged, bounds_of
 
 # A term that ends in this mark is a stem, and fits every word that it begins.
 STEM_MARK = "…"
+# In a word, this stands for any one letter at no cost.
+WILDCARD = "*"
 
 _WORDS_PER_WALK = 2_048
 _NO_TERM = -1
@@ -21,8 +23,9 @@ class Matches(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Allow one edit from five letters and two from nine. Stems must be spelled right."""
-    return 0 if term.endswith(STEM_MARK) else (len(term) >= 5) + (len(term) >= 9)
+    """Allow one edit from four letters and two from nine, in whole words and stems alike."""
+    n_letters = len(term.removesuffix(STEM_MARK))
+    return (n_letters >= 4) + (n_letters >= 9)
 
 
 class Lexicon:
@@ -31,11 +34,13 @@ class Lexicon:
     Edits near the root of a trie are costly, since they open every branch. But one half of a term
     always has at most half of the edits, so a trie of the terms and one of the reversed terms can
     both be strict in their upper half (Mihov and Schulz, "Fast Approximate Search in Large
-    Dictionaries", 2004).
+    Dictionaries", 2004). A stem can only be read forwards, so it may have all its edits anywhere.
     """
 
     def __init__(self, terms: Sequence[str]):
-        self._fuzzy = np.flatnonzero([allowed_edits(term) > 0 for term in terms])
+        self._fuzzy = np.flatnonzero(
+            [allowed_edits(term) > 0 and not term.endswith(STEM_MARK) for term in terms]
+        )
         self._forward = _Trie(terms, lambda edits: edits // 2)
         reversed_terms = [terms[index][::-1] for index in self._fuzzy]
         self._backward = _Trie(reversed_terms, lambda edits: (edits - 1) // 2)
@@ -75,7 +80,7 @@ class _Trie:
             edits = allowed_edits(term)
             for depth in range(1, len(path) + 1):
                 node = node_of[path[:depth]]
-                allowed = early_edits(edits) if 2 * depth < len(path) else edits
+                allowed = early_edits(edits) if term == path and 2 * depth < len(path) else edits
                 self._allowed_at[node] = max(self._allowed_at[node], allowed)
         self._reach = int(self._allowed.max(initial=0))
         self._depth = len(nodes[-1])
@@ -104,7 +109,7 @@ class _Trie:
             before, nearby, swapped = (
                 rows.take(parent, axis=1) for rows in (state, nearby, swapped)
             )
-            equal = nearby == self._letters[node]
+            equal = (nearby == self._letters[node]) | (nearby == ord(WILDCARD))
             state = np.minimum(before + ~equal[1:-1], swapped + too_far * ~equal[:-2])
             state[:-1] = np.minimum(state[:-1], before[1:] + 1)
             for row in range(1, len(state)):
@@ -118,8 +123,10 @@ class _Trie:
     def _accepted(
         self, word: np.ndarray, node: np.ndarray, state: np.ndarray, n_left: np.ndarray
     ) -> Iterator[Matches]:
-        begun = np.flatnonzero((self._stems[node] != _NO_TERM) & (state[self._reach] == 0))
-        yield Matches(word[begun], self._stems[node[begun]], np.zeros(len(begun), np.int8))
+        begun = np.flatnonzero(self._stems[node] != _NO_TERM)
+        stems, edits = self._stems[node[begun]], state[:, begun].min(axis=0)
+        near = edits <= self._allowed[stems]
+        yield Matches(word[begun][near], stems[near], edits[near])
         ended = np.flatnonzero((self._whole_terms[node] != _NO_TERM) & (abs(n_left) <= self._reach))
         terms, edits = self._whole_terms[node[ended]], state[n_left[ended] + self._reach, ended]
         near = edits <= self._allowed[terms]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchloom.llm.batches import Ragged, map_texts, run_starts, slices, text_or_empty
 from matchloom.llm.learning import Linear, fit_logistic, labelled_sample, sigmoid
-from matchloom.llm.lexicon_trie import STEM_MARK, Lexicon, Matches
+from matchloom.llm.lexicon_trie import STEM_MARK, WILDCARD, Lexicon, Matches
 from matchloom.llm.tables import read_corpus_table
 from matchloom.llm.words import (
     Words,
@@ -136,12 +136,16 @@ def _read_words(texts: pa.Array) -> Words:
     folded = translate(chars.values, lambda char: ord(letters_and_digits(char)), np.uint32)
     meant = translate(chars.values, lambda char: ord(LOOKALIKES.get(char, "\0")), np.uint8)
     at = np.flatnonzero(meant)
-    neighbours = np.stack([folded[at - 1], folded[at + 1]])
+    # The asterisks of a run share the neighbours of that run.
+    is_wild = meant[at] == ord(WILDCARD)
+    opens, closes = (~is_wild | (meant[at + step] != ord(WILDCARD)) for step in (-1, 1))
+    run = np.cumsum(opens) - 1
+    neighbours = np.stack([folded[at[opens][run] - 1], folded[at[closes][run] + 1]])
     is_inside = (folded[at] != ord(" ")) | (neighbours != ord(" ")).all(axis=0)
     at = at[is_inside & (neighbours > ord("9")).any(axis=0)]
     folded[at] = meant[at]
     words = words_of(chars, folded)
-    repeats = ~run_starts(words.vocabulary.values)
+    repeats = ~run_starts(words.vocabulary.values) & (words.vocabulary.values != ord(WILDCARD))
     repeats[words.vocabulary.bounds[:-1]] = False
     return words._replace(vocabulary=words.vocabulary.where(~(repeats & np.roll(repeats, 1))))
 

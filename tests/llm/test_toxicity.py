@@ -12,12 +12,13 @@ from tests.support import assert_rows, frame
 
 
 def edit_distance(one, other):
-    """Count insertions, deletions, substitutions and swaps of neighbours."""
+    """Count insertions, deletions, substitutions and swaps of neighbours; '*' is any letter."""
     table = [[row + column for column in range(len(other) + 1)] for row in range(len(one) + 1)]
     for i, left in enumerate(one, 1):
         for j, right in enumerate(other, 1):
-            ways = [table[i - 1][j] + 1, table[i][j - 1] + 1, table[i - 1][j - 1] + (left != right)]
-            if i > 1 and j > 1 and (left, one[i - 2]) == (other[j - 2], right):
+            differs = left not in (right, "*")
+            ways = [table[i - 1][j] + 1, table[i][j - 1] + 1, table[i - 1][j - 1] + differs]
+            if i > 1 and j > 1 and left in (other[j - 2], "*") and one[i - 2] in (right, "*"):
                 ways.append(table[i - 2][j - 2] + 1)
             table[i][j] = min(ways)
     return table[-1][-1]
@@ -47,6 +48,37 @@ def test_the_automata_find_what_brute_force_finds(longest):
     ) == sorted(expected)
 
 
+def test_stems_and_asterisks_are_matched_as_by_brute_force():
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("abéabé*", k=rng.randint(1, 12))) for _ in range(200)})
+    paths = sorted({"".join(rng.choices("abé", k=rng.randint(3, 10))) for _ in range(30)})
+    terms = [*paths, *(path + STEM_MARK for path in paths[::3])]
+
+    def distance(word, term):
+        ends = range(len(word) + 1) if term.endswith(STEM_MARK) else [len(word)]
+        return min(edit_distance(word[:end], term.removesuffix(STEM_MARK)) for end in ends)
+
+    pairs = [(word, term, distance(word, term)) for word in words for term in terms]
+    found = zip(*Lexicon(terms).search(code_points(words)))
+    assert sorted((words[word], terms[term], edits) for word, term, edits in found) == sorted(
+        pair for pair in pairs if pair[2] <= allowed_edits(pair[1])
+    )
+
+
+def test_short_terms_and_stems_may_be_misspelled_or_masked(spark):
+    expected = {
+        "you sc*m": [("scum", 0)],
+        "you s**m": [("scum", 0)],
+        "you scuuum": [("scum", 1)],
+        "you o*f": [("oaf", 0)],
+        "you vretchling": [("wretch…", 1)],
+        "you w****hling": [("wretch…", 0)],
+        "**** a **bold** oak, 2*3*4": [],
+    }
+    rows = scored(spark, expected, toxicity.lexicon_model(["oaf", "scum", "wretch…"]))
+    assert [[(hit.term, hit.edits) for hit in row.hits] for row in rows] == [*expected.values()]
+
+
 def test_misspelled_abuse_is_toxic_and_quotation_is_not(spark):
     abuse = ["You nitwit!", "what a NITWITT", "n1tw!t", "😀 nitwiiiiit", "ntiwit", "n*twit$$$"]
     abuse += [
