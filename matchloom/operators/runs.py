@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchloom.operators.skew import task_count
+
 
 def consecutive_runs(
     rows: DataFrame, key: str, order: str, values: Sequence[str], part: Column | None = None
@@ -64,24 +66,29 @@ def longest_runs(
     order: Sequence[str],
     kinds: Mapping[str, Column],
     rows_per_part: int = 50_000,
+    rows_per_task: int = 250_000,
 ) -> DataFrame:
     """Find each key's longest stretch of rows that meet a condition, for each kind of condition.
 
-    ``order`` is unique within a key. There is one row per key and kind, with the key's n_rows and
-    the run's length. ``first`` and ``last`` are the leading ``order`` value at the run's ends, null
-    for a length of 0. Of equally long runs the earliest counts.
+    Equal rows count once, and ``order`` is otherwise unique within a key. There is one row per key
+    and kind, with the key's n_rows and the run's length. ``first`` and ``last`` are the leading
+    ``order`` value at the run's ends, null for a length of 0. Of equally long runs the earliest
+    counts. A task sorts and sums about ``rows_per_task`` rows, however large the table is.
     """
+    n_tasks = task_count(rows, rows_per_task)
+    # Repeats go only after the shuffle, or each scan task would hold all its rows in a hash table.
+    ranges = rows.repartitionByRange(n_tasks, key, *order).distinct()
     # Equal stretches of the whole sort order, so a hot key gets as many parts as it needs.
     part = F.expr(f"monotonically_increasing_id() div {rows_per_part}")
-    parts = rows.orderBy(key, *order).withColumn("part", part)
-    pieces = _edge_and_best_runs(parts, key, order, kinds)
+    parts = ranges.sortWithinPartitions(key, *order).withColumn("part", part)
+    pieces = _edge_and_best_runs(parts.repartition(n_tasks, key, "part"), key, order, kinds)
 
     # A run is numbered by the breaks before it, so its pieces in successive parts get one number.
     earlier = Window.partitionBy(key, "kind").orderBy("part")
     earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
     carried = F.coalesce(F.sum(F.expr("if(run = breaks, breaks, 0)")).over(earlier), F.lit(0))
     runs = (
-        pieces.repartition(key)
+        pieces.repartition(n_tasks, key)
         .withColumn("run", F.col("run") + carried)
         .groupBy(key, "kind", "run")
         .agg(*map(F.expr, _JOINED_PIECES))

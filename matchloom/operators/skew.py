@@ -25,6 +25,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """Count ``rows`` and return how many tasks hold them, with at least one for every core."""
+    n_rows = sum(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_per_task))
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[Column | str]) -> Column:
     """Return a predicate on the ``key`` columns that holds for the heaviest keys of ``rows``.
 

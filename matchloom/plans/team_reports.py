@@ -132,7 +132,7 @@ def team_streaks(fact: DataFrame) -> DataFrame:
         "unbeaten": F.expr("goals_for >= goals_against"),
         "losing": F.expr("goals_for < goals_against"),
     }
-    runs = longest_runs(games.select("id_team", *order).distinct(), "id_team", order, kinds)
+    runs = longest_runs(games.select("id_team", *order), "id_team", order, kinds)
     return runs.groupBy("id_team").agg(
         F.max("n_rows").alias("games"),
         *(F.expr(f"max(if(kind = '{kind}', length, 0)) AS longest_{kind}") for kind in kinds),

@@ -212,6 +212,15 @@ def test_longest_runs_are_stitched_across_tasks(spark, draw, as_if_large, rows_p
     assert_rows(longest_runs(table, "key", ["at"], {"on": F.col("flag")}, rows_per_part), expected)
 
 
+def test_longest_runs_take_more_tasks_for_more_rows_and_count_repeats_once(spark):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * n_tasks).selectExpr("id div 20 AS key", "id % 10 AS at")
+    runs = longest_runs(rows, "key", ["at"], {"on": F.expr("at != 3")}, rows_per_task=100)
+    assert_rows(runs, [(key, "on", 10, 6, 4, 9) for key in range(5 * n_tasks)])
+    shuffles = [line for line in executed_plan(runs).splitlines() if "Exchange" in line]
+    assert shuffles and all(f", {n_tasks}), REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def stored_texts(spark, column, values):
     return materialize(frame(spark, f"{column} string", [(value,) for value in values]), "test")
 
