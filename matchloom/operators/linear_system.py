@@ -1,76 +1,114 @@
 """Solving sparse systems of equations, with one equation per node of a graph.
 
-The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-(1989). Every step is one join and one sum over the whole cluster, and is stored. While the nodes'
-files prove them small they are sent to the links, which then stay where they are.
+The method is flexible conjugate gradients (Notay, 2000) with a block-Jacobi preconditioner. In
+every step, tasks solve blocks of closely linked nodes by themselves, and a join carries their
+offers over the links between blocks. The stored steps only have those links to settle, so they
+are few where the graph is made of groups, as leagues are. Any other graph just takes more of them.
 """
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.lookup import fits_broadcast
-from matchloom.operators.reshape import union_all
+from matchloom.operators.graph_blocks import FAR_END, NEAR_END, Blocks, cut_into_blocks
+from matchloom.operators.lookup import lookup
 from matchloom.operators.skew import SALT, hot_key_test, with_every_salt, with_salt
 from matchloom.sources.workspace import materialize, temporary_tables
 
-_KEY = ["system", "node"]
 _STATE = ["diagonal", "residual", "solution", "direction", "direction_image"]
+# Blocks are solved to this share of the tolerance, so that their errors cost no further step.
+_BLOCK_PRECISION = 1e-4
 
 
-def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+def solve(
+    nodes: DataFrame,
+    links: DataFrame,
+    tolerance: float,
+    block_rows: int = 100_000,
+    hub_links: int = 256,
+) -> DataFrame:
     """Return the ``solution`` x of: diagonal * x - sum(weight * the neighbour's x) = target.
 
     ``nodes`` has system, node, diagonal and target, and the stored table ``links`` has system,
     node, neighbour and weight. Every link must stand in both directions, and a diagonal must
     exceed the sum of its node's weights, which makes the steps converge. They go on until no
-    equation is off by more than ``tolerance`` times its diagonal.
+    equation is off by more than ``tolerance`` times its diagonal. ``block_rows`` and ``hub_links``
+    are those of ``cut_into_blocks``, and only decide how the work is shared.
     """
     if not tolerance > 0:
         raise ValueError("tolerance must be positive")
     with temporary_tables(nodes.sparkSession) as keep:
-        return keep(_converge(nodes, links, tolerance), "solution")
+        blocks = cut_into_blocks(nodes, links, block_rows, hub_links)
+        return keep(_converge(blocks, tolerance), "solution")
 
 
-def _converge(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    state = nodes.selectExpr(*_KEY, "double(diagonal)", "double(target)", "0d", "0d", "0d")
-    state = materialize(state.toDF(*_KEY, *_STATE), "solver-start")
-    is_hot = hot_key_test(links, _KEY)
-    links = with_salt(links, is_hot)
-    last_size = step = None
+def _converge(blocks: Blocks, tolerance: float) -> DataFrame:
+    start = ["double(diagonal)", "double(target)", "0d", "0d", "0d"]
+    state = blocks.nodes.selectExpr("block", *NEAR_END, *start).toDF("block", *NEAR_END, *_STATE)
+    is_hot = hot_key_test(blocks.outer, NEAR_END)
+    outer = with_salt(blocks.outer, is_hot)
     while True:
-        offers = with_every_salt(state.selectExpr(*_KEY, "residual / diagonal AS offer"), is_hot)
-        offers = offers.hint("broadcast" if fits_broadcast(state) else "merge")
-        state, sums = _with_image(state, links.join(offers, [*_KEY, SALT]))
-        if (sums.get("worst") or 0) <= tolerance:
-            return state.select(*_KEY, "solution")
-        size, curvature = sums["size"], sums["curvature"]
-        carry = size / last_size if last_size else 0.0
-        step = size / (curvature - carry * size / step if last_size else curvature)
-        state, last_size = _advance(state, carry, step), size
-
-
-def _with_image(state: DataFrame, offered: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Store the matrix times the scaled residual, and observe the sums that steer the next step."""
-    own = state.selectExpr("*", "residual AS image")
-    received = offered.selectExpr("system", "neighbour AS node", "-weight * offer AS image")
-    totals = (F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "image"))
-    sums = Observation()
-    observed = (
-        union_all([own, received])
-        .groupBy(*_KEY)
-        .agg(*totals)
-        .observe(
-            sums,
-            F.expr("sum(residual * residual / diagonal) AS size"),
-            F.expr("sum(image * residual / diagonal) AS curvature"),
-            F.expr("max(abs(residual) / diagonal) AS worst"),
-        )
-    )
-    return materialize(observed, "solver-step"), sums.get
+        state = _with_offers(state, blocks.inner, _BLOCK_PRECISION * tolerance)
+        offers = with_every_salt(state.select(*NEAR_END, "offer"), is_hot).hint("merge")
+        state = _advance(_with_image(state, outer.join(offers, [*NEAR_END, SALT])), tolerance)
+        if state.where(F.expr("abs(residual) / diagonal") > tolerance).isEmpty():
+            return state.select(*NEAR_END, "solution")
+
+
+def _with_offers(state: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:
+    """Store the offer that clears each block's residual, and its image inside the block."""
+    schema = state.selectExpr("*", "0d AS offer", "0d AS image").schema
+    grouped = state.groupBy("block").cogroup(inner.groupBy("block"))
+    solved = grouped.applyInPandas(lambda own, links: _solve_block(own, links, tolerance), schema)
+    return materialize(solved, "solver-offers")
+
+
+def _solve_block(nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    places = pd.MultiIndex.from_frame(nodes[NEAR_END])
+    near = places.get_indexer(pd.MultiIndex.from_frame(links[NEAR_END]))
+    far = places.get_indexer(pd.MultiIndex.from_frame(links[FAR_END]))
+    diagonal, weight = nodes["diagonal"].to_numpy(), links["weight"].to_numpy(float)
+
+    def image_of(values: np.ndarray) -> np.ndarray:
+        image = diagonal * values - np.bincount(near, weight * values[far], len(values))
+        return image - np.bincount(far, weight * values[near], len(values))
 
+    residual, last_size = nodes["residual"].to_numpy(), np.inf
+    offer = direction = np.zeros(len(nodes))
+    while np.abs(scaled := residual / diagonal).max(initial=0) > tolerance:
+        size = (residual * scaled).sum()
+        direction = scaled + size / last_size * direction
+        image = image_of(direction)
+        step = size / (direction * image).sum()
+        offer, residual, last_size = offer + step * direction, residual - step * image, size
+    return nodes.assign(offer=offer, image=image_of(offer))
 
-def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
-    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
+
+def _with_image(state: DataFrame, offered: DataFrame) -> DataFrame:
+    """Store the whole matrix times the offers, by adding what comes from other blocks."""
+    pulls = offered.groupBy(FAR_END).agg(F.expr("sum(weight * offer)")).toDF(*NEAR_END, "pull")
+    pulled = state.join(pulls.hint("merge"), NEAR_END, "left")
+    pulled = pulled.withColumn("image", F.expr("image - coalesce(pull, 0)"))
+    return materialize(pulled.drop("pull"), "solver-step")
+
+
+def _advance(state: DataFrame, tolerance: float) -> DataFrame:
+    """Move each system that is still off by a step of its own length."""
+    sums = state.groupBy("system").agg(
+        F.expr("sum(offer * residual) AS size"),
+        F.expr("sum(offer * image) AS curvature"),
+        F.expr("sum(offer * direction_image) AS overlap"),
+        F.expr("sum(direction * direction_image) AS last_curvature"),
+        F.expr("max(abs(residual) / diagonal) AS worst"),
+    )
+    steps = (
+        sums.where(F.col("worst") > tolerance)
+        .withColumn("carry", F.expr("coalesce(try_divide(-overlap, last_curvature), 0)"))
+        .selectExpr("system", "carry", "try_divide(size, curvature + carry * overlap) AS step")
+    )
+    carry, step = F.expr("coalesce(carry, 0)"), F.expr("coalesce(step, 0)")
+    direction = F.col("offer") + carry * F.col("direction")
     direction_image = F.col("image") + carry * F.col("direction_image")
     moved = {
         "solution": F.col("solution") + step * direction,
@@ -78,4 +116,5 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
         "direction": direction,
         "direction_image": direction_image,
     }
-    return state.withColumns(moved).drop("image")
+    steered = lookup(state, materialize(steps, "solver-lengths"), "system")
+    return steered.withColumns(moved).select("block", *NEAR_END, *_STATE)

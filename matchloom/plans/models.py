@@ -59,6 +59,7 @@ def team_strength_ratings(fact: DataFrame, tolerance: float = 1e-9) -> DataFrame
         F.sum("wins").alias("wins"),
         F.sum("losses").alias("losses"),
     )
+    records = materialize(records, "records")
     # Solving for the distance from the average removes the constant from every equation.
     node = ["season_id AS system", "id_team AS node"]
     above_average = solve(
@@ -67,7 +68,7 @@ def team_strength_ratings(fact: DataFrame, tolerance: float = 1e-9) -> DataFrame
         tolerance,
     )
     ratings = above_average.select("system", "node", AVERAGE_RATING + F.col("solution"))
-    return records.join(ratings.toDF(*key, "rating"), key)
+    return records.join(ratings.toDF(*key, "rating").hint("merge"), key)
 
 
 def predict_match_outcomes(fact: DataFrame, train_before: str = "2009-08-01") -> DataFrame:

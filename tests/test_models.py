@@ -1,8 +1,10 @@
 """Ratings against a dense solve, and learned models against held-out rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,13 +12,14 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.keys import is_known
 from matchloom.functions.results import is_played
+from matchloom.operators.linear_system import solve
 from matchloom.operators.skew import HOT_KEY_ROWS_SETTING
 from matchloom.plans import models
 from matchloom.plans.rosters import dated_lines
 from matchloom.session import settings
 from matchloom.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, input_frame
+from tests.support import assert_rows, input_frame, recorded_plans
 
 CUT = datetime(2009, 8, 1)
 
@@ -64,6 +67,34 @@ def test_ratings_of_odd_and_of_no_matches(odd, any_size):
     assert_rows(models.team_strength_ratings(fact.limit(0)), [])
 
 
+def leagues_with_a_common_guest(spark):
+    rng = random.Random(2)
+    pairings = [rng.sample(range(first, first + 12), 2) for first in [*range(1, 480, 12)] * 25]
+    pairings += [(team, 0) for team in rng.sample(range(1, 481), 300)]
+    rows = [
+        {"id_home_team": home, "id_away_team": away, "season_id": season}
+        | {"result_home": rng.randrange(3), "result_away": rng.randrange(3)}
+        for season in (1, 2)
+        for home, away in pairings[100 * season :]
+    ]
+    return input_frame(spark, "match_facts", rows)
+
+
+def test_leagues_that_one_club_links_are_rated_in_a_few_stored_steps(spark):
+    fact = leagues_with_a_common_guest(spark)
+    with recorded_plans(spark) as plans:
+        ratings = models.team_strength_ratings(fact)
+    assert_rows(ratings, dense_ratings(fact))
+    writes = [line for plan in plans for line in plan.splitlines() if "InsertInto" in line]
+    assert 1 <= sum("solver-step" in line for line in writes) <= 4
+
+
+def test_ratings_stay_exact_when_leagues_are_too_large_for_a_block(spark, monkeypatch):
+    monkeypatch.setattr(models, "solve", partial(solve, block_rows=20, hub_links=20))
+    fact = leagues_with_a_common_guest(spark).where("id_home_team <= 48")
+    assert_rows(models.team_strength_ratings(fact), dense_ratings(fact))
+
+
 def test_forecasts_beat_the_base_rates_without_seeing_later_results(sample):
     fact = sample("match_facts")
     forecasts = models.predict_match_outcomes(fact).collect()
