@@ -2,13 +2,17 @@
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.text import stripped
+from matchloom.llm.batches import Ragged, from_lists, once_per_worker, ranges
 from matchloom.llm.jaccard_join import similarity_classes
 from matchloom.llm.tables import read_corpus_table
-from matchloom.operators.lookup import lookup
+from matchloom.operators.lookup import fits_broadcast, lookup
+from matchloom.operators.reshape import with_columns_once
 from matchloom.sources.workspace import materialize, temporary_tables
 
 MAX_RATIO = 0.01
@@ -47,6 +51,9 @@ def drop_boilerplate_lines(
     Both still count as pages, as does every repeat of a row unless ``copy_share`` is given. Pages
     without a site form one site. A line at exactly ``max_ratio`` stays. Time is linear in a text's
     length. No rows give no rows.
+
+    The boilerplate grows with the sites, not with their pages. While its hashes fit a broadcast,
+    the texts are cleaned where they lie; beyond that they are shuffled once.
     """
     # As JSON, a null site is a key like any other.
     site_key = F.to_json(F.array(site)).alias("site")
@@ -60,37 +67,44 @@ def drop_boilerplate_lines(
     hashed = materialize(keyed.select(*_PAGE, line_hashes.alias("lines")), "line-hashes")
     with temporary_tables(pages.sparkSession) as keep:
         if copy_share is None:
-            dropped = _dropped_places(hashed, None, max_ratio, min_pages)
+            frequent = _frequent_lines(hashed, None, max_ratio, min_pages)
         else:
             texts = _with_ids(keyed.select(*_PAGE, "row.text"))
             groups = _copy_groups(texts, copy_share, 0)
             # Each pass goes on with shorter texts than the one before, so the loop ends.
             for depth in count(1):
-                dropped = _dropped_places(hashed, groups, max_ratio, min_pages)
+                frequent = _frequent_lines(hashed, groups, max_ratio, min_pages)
+                frequent = materialize(frequent, "frequent-lines")
+                dropped = _dropped_places(hashed, frequent)
                 texts = _own_texts(texts, groups, dropped, min_pages, min_own_words)
                 if texts is None:
                     break
                 regrouped = _copy_groups(texts, copy_share, depth)
                 staying = groups.join(regrouped, _PAGE, "left_anti")
                 groups = materialize(staying.unionByName(regrouped), "copy-groups")
-        dropped = keep(dropped, "dropped-lines")
+        frequent = keep(frequent, "frequent-lines")
 
-    marked = lookup(keyed, dropped, _PAGE, keys_like=hashed).withColumn("lines", lines)
+    if fits_broadcast(frequent):
+        marked = with_columns_once(keyed, dropped=_places_among(frequent, line_hashes))
+    else:
+        marked = lookup(keyed, _dropped_places(hashed, frequent), _PAGE, keys_like=hashed)
+    marked = marked.withColumn("lines", lines)
+    n_dropped = F.coalesce(F.array_size("dropped"), F.lit(0))
     kept_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept_places, lambda place: F.col("lines")[place]), "\n")
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rebuilt))
+        .withField("text", F.when(n_dropped == 0, F.col("row.text")).otherwise(rebuilt))
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
-        .withField("n_dropped_lines", F.coalesce(F.array_size("dropped"), F.lit(0)))
+        .withField("n_dropped_lines", n_dropped)
     )
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
-def _dropped_places(
+def _frequent_lines(
     hashed: DataFrame, groups: DataFrame | None, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    """Return, for each distinct page that has any, the places of its boilerplate lines.
+    """Return each site with the hash of each of its boilerplate lines.
 
     What is counted is each copy group of ``groups`` or, without them, each row.
     """
@@ -107,8 +121,26 @@ def _dropped_places(
         .where(F.col("line_pages") >= min_pages)
     )
     ratio = F.col("line_pages") / F.col("site_pages")
-    frequent = lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
-    frequent = materialize(frequent, "frequent-lines")
+    return lookup(repeated, site_sizes, "site", keys_like=hashed).where(ratio > max_ratio)
+
+
+def _places_among(frequent: DataFrame, line_hashes: Column) -> Column:
+    """Return the places of those of a page's lines that the small table has for its site."""
+    keys = frequent.select(F.xxhash64("site", "line")).toArrow().column(0).to_numpy()
+    known = once_per_worker(frequent.sparkSession, np.sort, keys)
+
+    def find(pages: pa.Array) -> pa.Array:
+        lines, listed = from_lists(pages), known()
+        is_listed = listed.searchsorted(lines.values, "right") > listed.searchsorted(lines.values)
+        places = ranges(np.zeros_like(lines.sizes), lines.sizes).astype(np.int32)
+        return Ragged(places, lines.bounds).where(is_listed).to_arrow()
+
+    sought = F.transform(line_hashes, lambda line: F.xxhash64("site", line))
+    return F.arrow_udf(find, "array<int>")(F.coalesce(sought, F.array()))
+
+
+def _dropped_places(hashed: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Return, for each distinct page that has any, the places of its boilerplate lines."""
     placed = hashed.select(*_PAGE, F.posexplode("lines").alias("place", "line"))
     marked = lookup(placed.where("line IS NOT NULL"), frequent, ["site", "line"])
     found = marked.where("line_pages IS NOT NULL")

@@ -1,7 +1,10 @@
+import random
+
 from matchloom.llm import line_dedup
 from matchloom.llm.url_templates import url_host
-from tests.llm.support import assert_matches_sql, with_clashing_columns
-from tests.support import assert_rows, frame
+from matchloom.session import settings
+from tests.llm.support import assert_matches_sql, with_clashing_columns, write_corpus
+from tests.support import assert_rows, frame, shuffled_bytes
 
 
 def cleaned(spark, rows, **options):
@@ -68,6 +71,21 @@ def test_pages_without_a_site_form_one_site(spark):
     assert_rows(result.select("source", "text"), [(None, "b"), (None, ""), ("", "a")])
 
 
+def test_many_pages_with_little_boilerplate_are_cleaned_where_they_lie(spark, tmp_path):
+    # The articles are made-up digits, which no shuffle can compress much.
+    rng = random.Random(5)
+    articles = [rng.randbytes(1_000).hex() for _ in range(3_000)]
+    rows = [(at, f"Menu\n{text}", "en", f"site{at % 3}") for at, text in enumerate(articles)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+
+    def clean():
+        result = line_dedup.run_drop_boilerplate_lines(spark, data_dir)
+        assert_rows(result.select("doc_id", "text"), enumerate(articles))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert shuffled_bytes(spark, clean) < sum(map(len, articles)) / 10
+
+
 def test_no_pages_give_no_rows(spark):
     assert cleaned(spark, []).count() == 0
 
