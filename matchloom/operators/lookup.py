@@ -9,6 +9,11 @@ from matchloom.operators.skew import SALT, hot_key_tests, with_every_salt, with_
 from matchloom.sources.filesystem import byte_setting, is_stored, stored_size
 from matchloom.sources.workspace import materialize
 
+# Up to this size of its files, sending a table to every task costs less than any shuffle.
+_TINY_BYTES = 1 << 20
+# A larger table only passes through the driver to spare rows of so many times its size a shuffle.
+_BROADCAST_GAIN = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], keys_like: DataFrame | None = None
@@ -16,8 +21,9 @@ def lookup(
     """Add the columns of ``table``, which has one row per key, to ``rows``; null on a miss.
 
     ``table`` is broadcast only if files within the session's broadcast threshold prove it small:
-    either those that it is cut down from or, failing that, its own once it is stored. A larger
-    table is joined by shuffle, with the hot keys salted.
+    either those that it is cut down from or, failing that, its own once it is stored. Unless they
+    are tiny, they must also be much smaller than the files of ``rows``. Any other table is joined
+    by shuffle, with the hot keys salted.
 
     Finding the hot keys costs a pass over the key columns. Where ``rows`` is costly to compute,
     ``keys_like`` names a cheaper table with the same keys.
@@ -37,8 +43,9 @@ def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
 def _look_up_all(
     rows: DataFrame, tables: dict[tuple[str, ...], DataFrame], keys_like: DataFrame
 ) -> DataFrame:
-    tables = {key: _with_known_size(table) for key, table in tables.items()}
-    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    rows_size = stored_size(rows)
+    tables = {key: _with_known_size(table, rows_size) for key, table in tables.items()}
+    large = [key for key, table in tables.items() if not _is_worth_sending(table, rows_size)]
     tests = hot_key_tests(keys_like, [_as_compared(rows, tables[key], key) for key in large])
     is_hot = dict(zip(large, tests))
     for key, table in tables.items():
@@ -50,12 +57,18 @@ def _look_up_all(
     return rows
 
 
-def _with_known_size(table: DataFrame) -> DataFrame:
-    if fits_broadcast(table) or is_stored(table):
+def _with_known_size(table: DataFrame, rows_size: int | None) -> DataFrame:
+    if is_stored(table) or _is_worth_sending(table, rows_size):
         return table
     return materialize(table, "lookup-table")
 
 
+def _is_worth_sending(table: DataFrame, rows_size: int | None) -> bool:
+    if not fits_broadcast(table):
+        return False
+    return rows_size is None or stored_size(table) <= max(_TINY_BYTES, rows_size / _BROADCAST_GAIN)
+
+
 def _as_compared(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> list[Column]:
     """Make both sides agree on what is hot, even if one holds an int and the other a bigint."""
     compared = rows.select(*key).union(table.select(*key)).schema

@@ -42,7 +42,7 @@ def resolve_names(names: DataFrame, column: str, directory: DataFrame) -> DataFr
     by_key = index.listed.selectExpr("name_key", "entry AS folded", "candidates")
     by_key = union_all([by_key, index.contained(index.unlisted)])
     by_name = index.entries.selectExpr(column, "entry AS exact")
-    found = index.probes.join(by_name, column, "left").join(by_key, "name_key", "left")
+    found = _join_names(_join_names(index.probes, by_name, column), by_key, "name_key")
     return found.selectExpr(
         *names.columns,
         *_first_hit("exact", "folded", "contains"),
@@ -59,13 +59,13 @@ def resolve_with_aliases(
     accents. Adds tier ('exact', 'alias', 'prefix', 'contains' or 'unresolved'), listed_name and
     member_id.
     """
-    respelled = names.join(aliases.withColumnRenamed("alias_name", column), column, "left")
+    respelled = _join_names(names, aliases.withColumnRenamed("alias_name", column), column)
     respelled = respelled.withColumn("shortened", without_first_word(column))
     tiers = {column: "exact", "canonical": "alias", "shortened": "prefix"}
     hits = {spelling: _entries_as(directory, spelling, tier) for spelling, tier in tiers.items()}
     index = _NameIndex(lookup_each(respelled, **hits), column, directory, F.lower(column))
     misses = index.probes.where(F.coalesce(*tiers.values()).isNull()).select("name_key").distinct()
-    found = index.probes.join(index.contained(misses), "name_key", "left")
+    found = _join_names(index.probes, index.contained(misses), "name_key")
     return found.selectExpr(*names.columns, *_first_hit(*tiers.values(), "contains"))
 
 
@@ -136,6 +136,11 @@ class _NameIndex:
         )
 
 
+def _join_names(names: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Left-join by shuffle: both lists grow alike, so neither should pass through the driver."""
+    return names.join(others.hint("merge"), column, "left")
+
+
 def _entries_as(directory: DataFrame, name_column: str, entry_column: str) -> DataFrame:
     return directory.selectExpr(f"listed_name AS {name_column}", f"{_ENTRY} AS {entry_column}")
 

@@ -158,7 +158,8 @@ def _drafts(
     title_keys = competitions.withColumnRenamed("id_competition", "competition_id")
     match_keys = MatchDimensions(clubs, dates, competitions, dimensions.season_ids(seasons))
     players = link_scorers_to_players(inputs["scorers"], roster.players)
-    scorers = materialize(goals.join(players.select("line_no", "id_player"), "line_no"), "scorers")
+    players = players.select("line_no", "id_player").hint("merge")
+    scorers = materialize(goals.join(players, "line_no"), "scorers")
     stadiums = dimensions.dim_stadium_from_master(inputs["stadiums"], keep_ids=True)
     homes = cities.teams.select("id_team", "id_city")
     drafts = {

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from matchloom.operators.lookup import lookup
 from matchloom.plans.standings import team_season_stats
 from matchloom.sources.tables import read_table
-from tests.support import JOBS, executed_plan, file_scans, recorded_plans
+from matchloom.sources.workspace import materialize
+from tests.support import JOBS, assert_rows, executed_plan, file_scans, recorded_plans
 
 
 def test_standings_take_one_pruned_scan_and_one_shuffle(spark, data_root):
@@ -41,3 +43,13 @@ def test_the_match_fact_scans_its_rows_at_most_four_times(spark, data_root, as_i
         JOBS["fact_match"](spark, f"{data_root}/sf0.001").collect()
     scans = [scan for plan in plans for scan in file_scans(plan) if "match_rows.parquet" in scan]
     assert 1 <= len(scans) <= 4
+
+
+@pytest.mark.parametrize(("n_rows", "is_sent"), [(200_000, False), (4_000_000, True)])
+def test_a_sizeable_table_passes_through_the_driver_only_for_far_more_rows(spark, n_rows, is_sent):
+    table = materialize(spark.range(200_000).selectExpr("id", "xxhash64(id) AS value"), "test")
+    rows = spark.range(n_rows).selectExpr("id % 200000 AS id", "xxhash64(id) AS own")
+    found = lookup(materialize(rows, "test"), table, "id")
+    found = found.selectExpr("count_if(value = xxhash64(id))")
+    assert_rows(found, [(n_rows,)])
+    assert ("BroadcastExchange" in executed_plan(found)) == is_sent
