@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.lookup import lookup
 from matchloom.operators.skew import spread
+from matchloom.sources.workspace import materialize
 
 # A name's opening is as wide as the widest of these that it can fill.
 _OPENING_WIDTHS = (0, 1, 4)
@@ -25,18 +26,19 @@ _TEXT_KEY = ["handle", "is_left"]
 def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return each pair of a left and a right text where either occurs in the other, once.
 
-    Both inputs are a single column of distinct, non-null texts, drawn from stored tables. The
-    result has those two columns.
+    Both inputs are a single column of distinct, non-null texts, and are read once. The result has
+    those two columns.
     """
     (left_name,), (right_name,) = left.columns, right.columns
     texts = left.select(F.col(left_name).alias("text"), F.lit(True).alias("is_left")).union(
         right.select(right_name, F.lit(False))
     )
     texts = texts.withColumns({"handle": _handle(F.col("text")), "length": F.length("text")})
+    texts = materialize(texts, "texts")
     sought = texts.selectExpr("text AS piece", "NOT is_left AS is_left", "handle AS piece_handle")
-    openings = _openings(sought)
+    openings = materialize(_openings(sought), "openings")
     is_short = F.col("length") <= _SHORT
-    long_texts = texts.where(~is_short)
+    long_texts = materialize(texts.where(~is_short), "long-texts")
     pieces = _short_pieces(texts.where(is_short), openings).union(
         _long_pieces(long_texts, openings)
     )

@@ -59,8 +59,10 @@ def resolve_with_aliases(
     accents. Adds tier ('exact', 'alias', 'prefix', 'contains' or 'unresolved'), listed_name and
     member_id.
     """
+    directory = materialize(directory, "directory")
     respelled = _join_names(names, aliases.withColumnRenamed("alias_name", column), column)
     respelled = respelled.withColumn("shortened", without_first_word(column))
+    respelled = materialize(respelled, "spellings")
     tiers = {column: "exact", "canonical": "alias", "shortened": "prefix"}
     hits = {spelling: _entries_as(directory, spelling, tier) for spelling, tier in tiers.items()}
     index = _NameIndex(lookup_each(respelled, **hits), column, directory, F.lower(column))
@@ -76,7 +78,7 @@ def containment_candidates(names: DataFrame, column: str, directory: DataFrame)
     """
     index = _NameIndex(names, column, directory, folded(column))
     entries = index.entries.selectExpr("name_key AS listed_key", "entry")
-    keys = materialize(index.containing_pairs(index.unlisted), "containing-keys")
+    keys = index.containing_pairs(index.unlisted)
     pairs = materialize(salted_join(keys, entries, ["listed_key"], ["name_key"]), "candidates")
     return salted_join(pairs, index.probes, ["name_key"], ["entry"]).selectExpr(
         *names.columns, "entry.*", "contains(listed_key, name_key) AS inside_listed"
@@ -125,7 +127,8 @@ class _NameIndex:
         self.unlisted = keys.where("candidates = 0").select("name_key")
 
     def containing_pairs(self, keys: DataFrame) -> DataFrame:
-        return containment_join(keys, self.listed.selectExpr("name_key AS listed_key"))
+        pairs = containment_join(keys, self.listed.selectExpr("name_key AS listed_key"))
+        return materialize(pairs, "containing-keys")
 
     def contained(self, keys: DataFrame) -> DataFrame:
         """Give each of ``keys`` that containment finds its first entry and its candidates."""

@@ -14,7 +14,7 @@ from matchloom.plans import dimensions
 from matchloom.plans.honours import fact_champions
 from matchloom.plans.match_fact import MatchDimensions, fact_match
 from matchloom.plans.match_files import ReadOptions, ingest_match_files
-from matchloom.plans.rosters import fact_roster
+from matchloom.plans.rosters import RosterTables, fact_roster
 from matchloom.plans.scorers import ALL_TIME, BY_SEASON, clean_scorers, link_scorers_to_players
 from matchloom.plans.standings import team_season_stats, team_seasons
 from matchloom.plans.warehouse import AS_STAGED
@@ -34,26 +34,30 @@ class _Declared:
     # Columns with the dimension that they refer to: declared ones, and further attributes.
     references: Mapping[str, str] = field(default_factory=dict)
     mentions: Mapping[str, str] = field(default_factory=dict)
+    # Those of them that a list supplies. The others are taken from the dimension, or else are -1.
+    supplied: tuple[str, ...] = ()
     # What decides between rows of one key; nothing where keys cannot repeat.
     order: tuple[str, ...] = ()
 
 
+# These are built with one row per known id, so none of their rows can be left out.
 _DIMENSIONS = {
     "D_City": _Declared(("id_city",)),
     "D_Stadium": _Declared(("id_stadium",)),
-    "D_Season": _Declared(("season_id",)),
     "D_Competition": _Declared(("id_competition",)),
     "D_Date": _Declared(("id_date",)),
     "D_Player": _Declared(("id_player",)),
     "D_Position": _Declared(("id_position",)),
 }
-_TEAMS = {
+_LISTS = {
+    "D_Season": _Declared(("season_id",)),
     "D_Team": _Declared(
         ("id_team",),
         references={"id_city": "D_City"},
         mentions={"stadium_id": "D_Stadium"},
+        supplied=("stadium_id",),
         order=("line_no",),
-    )
+    ),
 }
 _FACTS = {
     "F_Match": _Declared(
@@ -90,11 +94,15 @@ _FACTS = {
         order=("line_no",),
     ),
     "F_TopScorers_AllTime": _Declared(
-        ("id_player",), mentions={"id_player": "D_Player", "id_team": "D_Team"}, order=("line_no",)
+        ("id_player",),
+        mentions={"id_player": "D_Player", "id_team": "D_Team"},
+        supplied=("id_team",),
+        order=("line_no",),
     ),
     "F_TopScorers_By_Season": _Declared(
         ("season_id", "id_player"),
         mentions={"season_id": "D_Season", "id_player": "D_Player", "id_team": "D_Team"},
+        supplied=("season_id", "id_team"),
         order=("line_no",),
     ),
 }
@@ -102,7 +110,7 @@ _CHAMPIONS_COPIES = ("D_Champions", "D_Champions_All_time")
 _SUMMARIES = {"F_Team_Season": team_season_stats, "D_Team_Seasons_clean": team_seasons}
 _TABLES = (
     _DIMENSIONS
-    | _TEAMS
+    | _LISTS
     | _FACTS
     | dict.fromkeys(_CHAMPIONS_COPIES, _FACTS["F_Champions"])
     | dict.fromkeys(_SUMMARIES, _Declared(("season_id", "id_team")))
@@ -122,21 +130,25 @@ def build_declared_warehouse(inputs: Mapping[str, DataFrame], output: OutputFold
     spark = output.spark
     with temporary_tables(spark):
         ingest = ingest_match_files(inputs["match_files"], ReadOptions(ids_with_path=True))
-        drafts, unkeyed_squad_lines = _drafts(ingest.matches.withColumnsRenamed(AS_STAGED), inputs)
+        matches = ingest.matches.withColumnsRenamed(AS_STAGED)
+        drafts, unkeyed_squad_lines = _drafts(matches, inputs)
+        # A match has its key before any join, so the joins of that fact need run only once.
+        keys = drafts | {"F_Match": ingest.matches}
+        tables = {name: drafts[name] for name in _DIMENSIONS}
         vetted: dict[str, DataFrame] = {}
-        for level in (_DIMENSIONS, _TEAMS, _FACTS):
-            steps = (partial(_vet, drafts[name], level[name], vetted) for name in level)
+        for level in (_LISTS, _FACTS):
+            steps = (partial(_vet, drafts[name], keys[name], level[name], tables) for name in level)
             vetted |= zip(level, run_together(spark, *steps))
+            tables |= {name: _kept(vetted[name]) for name in level}
 
-        tables = {name: _kept(rows) for name, rows in vetted.items()}
         tables |= dict.fromkeys(_CHAMPIONS_COPIES, tables["F_Champions"])
         tables |= {name: summarize(tables["F_Match"]) for name, summarize in _SUMMARIES.items()}
         with_reasons = [*vetted.items(), ("F_Team_Player_Season", unkeyed_squad_lines)]
         tables["Left_Out_Rows"] = union_all(_left_out(name, rows) for name, rows in with_reasons)
         written = output.write_all(tables | {"Rejected_Files": ingest.rejected}, csv=True)
-    counts = materialize(union_all(_id_counts(name, written[name]) for name in _TABLES), "ids")
-    _check_references(counts)
-    return _figures(counts)
+    totals = materialize(_id_totals(_id_counts(written)), "ids")
+    _check_references(totals)
+    return _figures(totals)
 
 
 def _drafts(
@@ -144,33 +156,37 @@ def _drafts(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Return the tables before their keys are enforced, and the squad lines that lack an id."""
     teams, aliases, seasons = inputs["teams"], inputs["team_aliases"], inputs["seasons"]
-    clubs, cities, dates, roster, titles, goals = run_together(
+    grounds = dimensions.dim_stadium_from_master(inputs["stadiums"], keep_ids=True)
+    clubs, cities, dates, stadiums, roster, titles, goals = run_together(
         matches.sparkSession,
         lambda: dimensions.extend_team_dimension(matches, teams),
         lambda: dimensions.dim_city(teams, inputs["cities"]),
         lambda: dimensions.dim_date(matches),
-        lambda: fact_roster(inputs["rosters"], teams, seasons),
+        lambda: materialize(grounds.drop("listed_id"), "stadiums"),
+        lambda: _with_stored_lines(fact_roster(inputs["rosters"], teams, seasons)),
         lambda: materialize(fact_champions(inputs["honours"], teams, aliases, seasons), "titles"),
         lambda: clean_scorers(inputs["scorers"], teams, aliases),
     )
     named = matches.select("competition").union(titles.select("competition"))
     competitions = dimensions.dim_competition(named)
     title_keys = competitions.withColumnRenamed("id_competition", "competition_id")
+    # A match takes its ground from its home team, so grounds are checked per team, not per match.
+    by_name = _clear_absent(clubs.by_name, stadium_id=stadiums.select("id_stadium"))
+    clubs = clubs._replace(by_name=by_name)
     match_keys = MatchDimensions(clubs, dates, competitions, dimensions.season_ids(seasons))
     players = link_scorers_to_players(inputs["scorers"], roster.players)
     players = players.select("line_no", "id_player").hint("merge")
     scorers = materialize(goals.join(players, "line_no"), "scorers")
-    stadiums = dimensions.dim_stadium_from_master(inputs["stadiums"], keep_ids=True)
     homes = cities.teams.select("id_team", "id_city")
     drafts = {
         "D_City": cities.cities,
-        "D_Stadium": stadiums.drop("listed_id"),
+        "D_Stadium": stadiums,
         "D_Season": dimensions.first_listed(seasons, "season_id"),
         "D_Competition": competitions,
         "D_Date": dimensions.with_date_and_time(dates),
         "D_Player": roster.players,
         "D_Position": roster.positions,
-        "D_Team": lookup(clubs.members.drop("is_new"), homes, "id_team"),
+        "D_Team": materialize(lookup(clubs.members.drop("is_new"), homes, "id_team"), "teams"),
         "F_Match": fact_match(matches, match_keys, keep=["source_file", "row_index"]),
         "F_Champions": lookup(
             titles.drop("competition_id", "key_clash"), title_keys, "competition"
@@ -182,26 +198,40 @@ def _drafts(
     return drafts, roster.rejected.withColumn("reason", F.lit("missing_id"))
 
 
-def _vet(rows: DataFrame, declared: _Declared, vetted: Mapping[str, DataFrame]) -> DataFrame:
-    """Store the rows with their ids cleared where unknown, and the reason to leave each out."""
+def _with_stored_lines(roster: RosterTables) -> RosterTables:
+    """Key the squad lines once, for both the fact and the list of lines that lack an id."""
+    return roster._replace(lines=materialize(roster.lines, "squad-lines"))
+
+
+def _clear_absent(rows: DataFrame, **known: DataFrame) -> DataFrame:
+    """In each column that a keyword names, turn the ids that its one-column table lacks to null."""
+    held = {name: ids.select(ids.columns * 2).toDF(name, f"_{name}") for name, ids in known.items()}
+    cleared = {name: F.col(f"_{name}") for name in known}
+    return lookup_each(rows, **held).withColumns(cleared).select(rows.columns)
+
+
+def _vet(
+    rows: DataFrame, keys: DataFrame, declared: _Declared, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Store the rows with their ids cleared where unknown, and the reason to leave each out.
+
+    ``keys`` has the key and order columns of the same rows, and is cheap to read again.
+    """
     parents = {**declared.references, **declared.mentions}
-    held = {
-        column: _kept(vetted[parent]).select(*_TABLES[parent].ids * 2).toDF(column, f"_{column}")
+    known = {
+        column: tables[parent].select(*_TABLES[parent].ids)
         for column, parent in parents.items()
+        if column in declared.supplied
     }
-    if held:
-        # Finding hot keys and repeated ones reads the rows several times.
-        rows = materialize(rows, "draft")
-    cleared = {name: or_null(name) for name in declared.ids}
-    cleared |= {name: F.col(f"_{name}") for name in parents}
-    checked = lookup_each(rows, **held).withColumns(cleared).select(rows.columns)
+    cleared = {name: or_null(name) for name in (*declared.ids, *parents)}
+    checked = _clear_absent(rows, **known).withColumns(cleared)
 
     key = [*declared.ids, *declared.labels]
     reason = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), "missing_key")
     if declared.order:
         place = F.struct(*declared.order)
-        firsts = rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        checked = lookup(checked, firsts.where("n > 1"), key)
+        firsts = keys.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        checked = lookup(checked, firsts.where("n > 1"), key, keys_like=keys)
         reason = reason.when(place != F.col("first"), "repeated_key")
     return materialize(checked.select(*rows.columns, reason.alias("reason")), "vetted")
 
@@ -215,8 +245,8 @@ def _left_out(name: str, vetted: DataFrame) -> DataFrame:
     return vetted.dropna(subset="reason").select(F.lit(name).alias("table_name"), "reason", cells)
 
 
-def _id_counts(name: str, written: DataFrame) -> DataFrame:
-    """Count a written table's cells by column and id, with the dimension that each id is of."""
+def _id_cells(name: str, written: DataFrame) -> DataFrame:
+    """List a written table's ids, each with its column and the dimension that it is of."""
     declared = _TABLES[name]
     parents = {"season_id": "D_Season", "id_team": "D_Team"} if name in _SUMMARIES else {}
     parents |= {**declared.references, **declared.mentions}
@@ -229,27 +259,40 @@ def _id_counts(name: str, written: DataFrame) -> DataFrame:
         )
         for column in dict.fromkeys([*declared.ids, *parents])
     ]
-    each = written.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
-    return each.groupBy(each.columns).agg(F.count("*").alias("n"))
+    return written.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
+
+
+def _id_counts(written: Mapping[str, DataFrame]) -> DataFrame:
+    cells = union_all(_id_cells(name, written[name]) for name in _TABLES)
+    return cells.groupBy(cells.columns).agg(F.count("*").alias("n"))
+
+
+def _id_totals(counts: DataFrame) -> DataFrame:
+    """Return a row of sums per declared column, and a row per id that its dimension lacks."""
+    per_column, per_id = ["table_name", "column", "is_declared"], ["dimension", "id"]
+    totals = counts.groupingSets([per_column, per_id], *per_column, *per_id).agg(
+        F.sum("n").alias("n"),
+        F.expr("sum(if(id IS NULL, n, 0)) AS null_ids"),
+        F.expr("sum(cast(id AS decimal(19, 0)) * n) AS id_total"),
+        F.expr("bool_or(table_name = dimension) AS is_held"),
+    )
+    return totals.where("is_declared OR (id IS NOT NULL AND NOT is_held)")
 
 
-def _check_references(counts: DataFrame) -> None:
-    uses = counts.dropna(subset="id").groupBy("dimension", "id")
-    dangling = uses.agg(F.expr("bool_or(table_name = dimension) AS is_held")).where("NOT is_held")
-    if found := dangling.first():
+def _check_references(totals: DataFrame) -> None:
+    if found := totals.dropna(subset="id").first():
         raise RuntimeError(f"{found.dimension} was written without the id {found.id}")
 
 
-def _figures(counts: DataFrame) -> DataFrame:
-    names = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(_TABLES))))
-    id_total = F.expr("coalesce(sum(cast(id AS decimal(19, 0)) * n), 0)")
+def _figures(totals: DataFrame) -> DataFrame:
+    names = totals.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(_TABLES))))
     return (
-        union_all([names.toDF("table_name"), counts.where("is_declared")])
+        union_all([names.toDF("table_name"), totals.where("is_declared")])
         .groupBy("table_name")
         .agg(
-            F.expr("coalesce(sum(n) DIV nullif(count(DISTINCT `column`), 0), 0) AS n_rows"),
-            F.expr("coalesce(sum(if(id IS NULL, n, 0)), 0) AS null_ids"),
-            id_total.cast("decimal(38, 0)").alias("id_total"),
+            F.expr("coalesce(sum(n) DIV nullif(count(`column`), 0), 0) AS n_rows"),
+            F.expr("coalesce(sum(null_ids), 0) AS null_ids"),
+            F.expr("cast(coalesce(sum(id_total), 0) AS decimal(38, 0)) AS id_total"),
         )
     )
 

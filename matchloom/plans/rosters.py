@@ -78,11 +78,13 @@ def fact_roster(rosters: DataFrame, teams: DataFrame, seasons: DataFrame) -> Ros
     Squad lists add no teams and no seasons, so a line with an unknown one is rejected.
     """
     lines = _trim(rosters, "team_name", "player_name", "position_name", "number")
+    either = "stack(2, team_name, NULL, NULL, position_name) AS (team_name, position_name)"
+    names = materialize(rosters.selectExpr(either).distinct(), "clubs-and-positions")
     clubs, players, positions = run_together(
         rosters.sparkSession,
-        lambda: _clubs(lines, teams),
+        lambda: _clubs(_trim(names, "team_name"), teams),
         lambda: dim_player(rosters),
-        lambda: dim_position(rosters),
+        lambda: dim_position(names),
     )
     # Structs compare their null fields as equal, so a player without a birth date is found too.
     player = F.struct("player_name", "birth_date").alias("player")
