@@ -6,8 +6,10 @@ exactly once and is the same whatever the order of arrival, the batches and the
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,16 +29,20 @@ from matchloom.sources.versioned import VersionedTable
 from matchloom.sources.workspace import new_folder, temporary_tables
 from matchloom.streaming.replay import replay
 
-# What the standings need of a match's version, and the characters that tell which is later.
+# What the standings need of a match's version: each column's name in JSON, and its type. The names
+# are short because every version in the state repeats them.
 _COUNTED = {
-    "competition": "string",
-    "season": "string",
-    "home_name": "string",
-    "away_name": "string",
-    "result_home": "int",
-    "result_away": "int",
+    "competition": ("c", "string"),
+    "season": ("s", "string"),
+    "home_name": ("h", "string"),
+    "away_name": ("a", "string"),
+    "result_home": ("rh", "int"),
+    "result_away": ("ra", "int"),
 }
+# The characters of a version that tell which is later.
 _MOMENT_WIDTH, _ORDER_WIDTH = 26, 42
+# Spark starts a JSON parser for every row, so up to this many results share one.
+_RESULTS_PER_ROW = 256
 # A call into Python costs milliseconds, so matches share their state entries by hash.
 _SHARDS_PER_PARTITION = 64
 
@@ -229,10 +235,29 @@ class LiveStandings(StreamingJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Both functions are nested so that executors need not have this package.
-        def latest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                yield frame.sort_values("version").drop_duplicates("match_id", keep="last")
+        # These functions are nested so that executors need not have this package.
+        def latest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                by_match = pa.Table.from_batches([batch]).group_by("match_id", use_threads=False)
+                latest = by_match.aggregate([("version", "max")])
+                columns = {"match_id": latest["match_id"], "version": latest["version_max"]}
+                yield from pa.table(columns).to_batches()
+
+        def differences(before: dict[str, str], newer: dict[str, str]) -> pd.DataFrame:
+            """List the results to add and to take back, as JSON arrays with their sign."""
+            added, taken_back = [], []
+            for match_id, version in newer.items():
+                new, old = version[_ORDER_WIDTH:], before.get(match_id, "")[_ORDER_WIDTH:]
+                if new and new != old:
+                    added.append(new)
+                if old and new != old:
+                    taken_back.append(old)
+            rows = [
+                (f"[{','.join(some)}]", sign)
+                for results, sign in ((added, 1), (taken_back, -1))
+                for some in batched(results, _RESULTS_PER_ROW)
+            ]
+            return pd.DataFrame(rows, columns=["results", "sign"])
 
         def supersede(
             _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
@@ -240,24 +265,23 @@ class LiveStandings(StreamingJob):
             before = dict(zip(*state.get)) if state.exists else {}
             newer = {}
             for frame in frames:
-                for match_id, version in zip(frame["match_id"], frame["version"]):
+                for match_id, version in zip(frame["match_id"].tolist(), frame["version"].tolist()):
                     if version > newer.get(match_id, before.get(match_id, "")):
                         newer[match_id] = version
             if newer:
                 after = before | newer
                 state.update((list(after), list(after.values())))
-                replaced = [before.get(match_id, "") for match_id in newer]
-                yield pd.DataFrame({"old": replaced, "new": list(newer.values())})
+                yield differences(before, newer)
 
         # Thinning out each task's rows first keeps a placeholder id from flooding one task.
         changes = (
             self._versions(stream)
-            .mapInPandas(latest_of_each, "match_id string, version string")
+            .mapInArrow(latest_of_each, "match_id string, version string")
             .withColumn("shard", F.pmod(F.xxhash64("match_id"), self._n_shards()))
             .groupBy("shard")
             .applyInPandasWithState(
                 supersede,
-                outputStructType="old string, new string",
+                outputStructType="results string, sign int",
                 stateStructType="match_ids array<string>, versions array<string>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.NoTimeout,
@@ -279,15 +303,17 @@ class LiveStandings(StreamingJob):
         moment = F.rpad(F.concat_ws("", F.col("scraped_at").cast("string")), _MOMENT_WIDTH, " ")
         unsigned = F.coalesce(F.col("row_no").bitwiseXOR(-(1 << 63)), F.lit(0))
         arrival = F.lpad(F.hex(unsigned), _ORDER_WIDTH - _MOMENT_WIDTH, "0")
-        values = F.when(is_played(), F.to_json(F.struct(*_COUNTED))).otherwise("")
+        counted = F.struct(*(F.col(name).alias(short) for name, (short, _) in _COUNTED.items()))
+        values = F.when(is_played(), F.to_json(counted)).otherwise("")
         staged = stage_matches(stream).dropna(subset="match_id")
         return staged.select("match_id", F.concat(moment, arrival, values).alias("version"))
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
-        counted = ", ".join(f"{name} {data_type}" for name, data_type in _COUNTED.items())
-        values = F.from_json(F.substr("version", F.lit(_ORDER_WIDTH + 1)), counted)
-        signed = changes.selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
-        signed = signed.select(F.inline(F.array(values)), "sign")
+        # State that an earlier release saved has the columns' full names.
+        fields = (f"{short}: {kind}, {name}: {kind}" for name, (short, kind) in _COUNTED.items())
+        results = F.from_json("results", f"array<struct<{', '.join(fields)}>>")
+        counted = (F.coalesce(short, name).alias(name) for name, (short, _) in _COUNTED.items())
+        signed = changes.select(F.inline(results), "sign").select(*counted, "sign")
         self._standings().apply(self._sum(self._contributions(signed)), batch_id)
 
     def _contributions(self, signed_versions: DataFrame) -> DataFrame:

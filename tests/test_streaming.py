@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from matchloom.sources.tables import INPUT_SCHEMAS
 from matchloom.sources.versioned import VersionedTable
+from matchloom.streaming import jobs
 from matchloom.streaming.jobs import ArrivingFiles, DistinctResults, LiveStandings
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -136,3 +137,60 @@ def test_a_one_row_batch_touches_only_its_own_state(spark, tmp_path):
     assert state["numRowsUpdated"] == 1 and state["numRowsTotal"] > 80
     assert not any(job.folder in scan for plan in plans for scan in file_scans(plan))
     assert VersionedTable(spark, f"{job.folder}/Standings").changes(1).count() == 1
+
+
+def scrape(spark, tmp_path, *rows):
+    """Stream one batch to the live standings. Each made-up row is a 2-1 of A against B, altered."""
+    usual = {"row_no": 1, "scraped_at": datetime(2020, 1, 1), "source_file": "cup/x_2019.csv"}
+    usual |= {"match_id": "m", "home_name": "A", "away_name": "B"}
+    usual |= {"result_home": "2", "result_away": "1"}
+    feed, job = str(tmp_path / "feed"), LiveStandings(spark, str(tmp_path / "job"))
+    batch = input_frame(spark, "match_rows", [usual | row for row in rows])
+    batch.coalesce(1).write.parquet(feed, mode="append")
+    job.start(spark.readStream.schema(batch.schema).parquet(feed)).awaitTermination()
+    return job.result().select("team_name", "played", "points")
+
+
+def test_a_rescrape_of_the_same_result_stores_nothing_but_outdates_older_ones(spark, tmp_path):
+    scrape(spark, tmp_path, {})
+    scrape(spark, tmp_path, {"row_no": 3})
+    assert VersionedTable(spark, str(tmp_path / "job/Standings")).changes(1).isEmpty()
+    standings = scrape(spark, tmp_path, {"row_no": 2, "result_home": "0"})
+    assert_rows(standings, [("A", 1, 3), ("B", 1, 0)])
+
+
+def test_live_standings_bear_nulls_repeated_ids_and_odd_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_SHARDS_PER_PARTITION", 1)
+    # Made up for the test: a name full of JSON's own punctuation.
+    odd_name = '"},{\n\\𝔉]'
+    standings = scrape(
+        spark,
+        tmp_path,
+        {},
+        {},
+        {"result_home": "0"},
+        {"home_name": None},
+        {"match_id": None},
+        {"match_id": " "},
+        {"match_id": "no season", "source_file": "cup/x.csv"},
+        {"match_id": "odd", "scraped_at": None, "home_name": odd_name, "away_name": None},
+        *({"match_id": str(n), "home_name": "C", "away_name": "D"} for n in range(3000)),
+    )
+    expected = [("A", 1, 3), ("B", 1, 0), ("C", 3000, 9000), ("D", 3000, 0), (odd_name, 1, 3)]
+    assert_rows(standings, expected)
+
+
+def test_a_result_saved_under_full_column_names_is_taken_back(spark, tmp_path, monkeypatch):
+    versions = LiveStandings._versions
+    full_names = {name: (name, kind) for name, (_, kind) in jobs._COUNTED.items()}
+
+    def with_full_names(self, stream):
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, "_COUNTED", full_names)
+            return versions(self, stream)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LiveStandings, "_versions", with_full_names)
+        scrape(spark, tmp_path, {})
+    standings = scrape(spark, tmp_path, {"row_no": 2, "result_home": "0"})
+    assert_rows(standings, [("A", 1, 0), ("B", 1, 3)])
