suggest_team_aliases: cut names finely only where they crowd

Symptom: The search for near names shuffled 289 MB for 42 MB of input.
Evidence: Every name was cut into twelve blocks at once, giving up to 550 keys. 33,871 names became 7.8 million keys, shuffled once to be counted (94 MB) and once to be joined (162 MB).
Fix: Start from four blocks, at most 42 keys a name, and leave finer cuts to the keys that are crowded. A further cut tries only the one length that its key's listed names can have. No near name is missed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 509 s, shuffle 3.59 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.35 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 638 -> 143 MB; at 6 GB of input CPU 3848 -> 1354 s, shuffle 20.32 -> 5.08 GB, spill 6.77 -> 0.00 GB, read 2.19 -> 2.66 GB, longest task 92 -> 8 s, peak JVM execution memory of a task 839 -> 273 MB; with hot keys, at 1 GB of input CPU 934 -> 489 s, shuffle 3.28 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 604 -> 143 MB.

@@ -2,11 +2,11 @@
 
 Cut a name into a fixed number of blocks. Two edits spoil at most two of them, and what stands
 before, between and after those two survives intact. Every choice of two blocks thus gives a key
-that a near name shares. A key covers most of its name, so names that only share a word such as
-'Sporting' do not meet, and a very long name has no more keys than a short one.
+that a near name shares, and a very long name has no more keys than a short one.
 
-Names made from one template may still crowd a key. They then differ only in its two blocks, so
-those are cut into blocks in turn, until few names share a key or the blocks are single characters.
+Names that share a word such as 'Sporting', or a whole template, may crowd a key. They then differ
+only in its two blocks, so those are cut into blocks in turn, until few names share a key or the
+blocks are single characters. Only such names pay for the many keys of a fine cut.
 """
 
 from itertools import combinations, pairwise, product
@@ -22,7 +22,8 @@ from matchloom.sources.workspace import materialize
 
 MAX_DISTANCE = 2
 
-_BLOCKS = 12
+# A name's keys grow with the square of its blocks. With four, each cut halves what is left open.
+_BLOCKS = 4
 # One edit makes its block a character shorter, leaves its length alone or makes it longer.
 _GROWTHS = (-1, 0, 1)
 # A key is crowded if it yields more than this many pairs for each name that has it.
@@ -53,7 +54,9 @@ def near_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def meeting_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return text, is_left and key, such that any two near texts of the two sides share a key."""
     sides = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
-    pending = sides.toDF("text", "is_left").selectExpr("*", "0L AS key", "text AS rest")
+    pending = sides.toDF("text", "is_left").selectExpr(
+        "*", "0L AS key", "text AS rest", "bigint(NULL) AS rest_size"
+    )
     settled = []
     while True:
         keys = _keys(pending.where("is_left"), _GROWTHS)
@@ -75,7 +78,8 @@ def meeting_keys(left: DataFrame, right: DataFrame) -> DataFrame:
 def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     """Extend each key by what is left of its rest without two blocks, which are the new rest.
 
-    Either block may have grown. For neighbouring blocks only their joint growth matters.
+    Either block may have grown. For neighbouring blocks only their joint growth matters. The
+    right texts of a key all have a rest of ``rest_size``, so a further cut tries no other size.
     """
     gaps = {
         (one, two, one_grew if two > one + 1 else 0, one_grew + two_grew)
@@ -88,6 +92,9 @@ def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     def start(block: str) -> str:
         return f"(({block}) * size div n_blocks)"
 
+    def width(block: str) -> str:
+        return f"({start(f'{block} + 1')} - {start(block)})"
+
     def stretch(first: str, last: str) -> str:
         return f"substring(rest, {first} + 1, ({last}) - ({first}))"
 
@@ -106,11 +113,12 @@ def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
         .select("*", F.inline(constant([dict(zip(fields, gap)) for gap in sorted(gaps)], gap_type)))
         .withColumn("size", F.expr("bigint(length) - both_grew"))
         .withColumn("n_blocks", F.expr(f"least({_BLOCKS}, greatest(size, 2))"))
-        .where("two < n_blocks")
+        .where("two < n_blocks AND (rest_size IS NULL OR size = rest_size)")
         .selectExpr(
             "text",
             "is_left",
             f"xxhash64(key, size, one, two, {before}, {between}, {after}) AS key",
             f"concat({first}, {second}) AS rest",
+            f"{width('one')} + {width('two')} AS rest_size",
         )
     )

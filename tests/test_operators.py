@@ -18,9 +18,17 @@ from matchloom.operators.ranking import dispersion, with_place
 from matchloom.operators.resolution import name_directory, resolve_names, resolve_with_aliases
 from matchloom.operators.runs import consecutive_runs, longest_runs
 from matchloom.operators.skew import salted_join
+from matchloom.plans.team_names import suggest_team_aliases
 from matchloom.session import settings
 from matchloom.sources.workspace import materialize
-from tests.support import assert_rows, executed_plan, frame, recorded_plans, shuffled_bytes
+from tests.support import (
+    assert_rows,
+    executed_plan,
+    frame,
+    input_frame,
+    recorded_plans,
+    shuffled_bytes,
+)
 
 
 @pytest.fixture
@@ -269,6 +277,35 @@ def test_names_of_one_template_do_not_crowd_a_key(spark):
     assert most_pairs(*sides(800)) < 2_000
 
 
+def test_near_join_misses_no_pair_when_keys_are_cut_again_and_again(spark, draw, as_if_large):
+    short = {"".join(letters) for length in range(8) for letters in product("a𝔉", repeat=length)}
+    middles = (words(draw, 400, range(5), string.ascii_lowercase) for _ in range(2))
+    left, right = (
+        stored_texts(spark, name, short | {f"union {middle} nord" for middle in own})
+        for name, own in zip(("one", "other"), middles)
+    )
+    every_pair = left.crossJoin(right).withColumn("distance", F.levenshtein("one", "other"))
+    assert_rows(near_join(left, right), every_pair.where("distance <= 2").collect())
+
+
+def test_near_join_shuffles_little_for_names_that_crowd_no_key(spark, draw, as_if_large):
+    names = words(draw, 500, [24], string.ascii_lowercase)
+    pairs = [(f"{name[:9]}-{name[10:]}", name, 1) for name in names]
+    left = stored_texts(spark, "one", [misspelt for misspelt, _, _ in pairs])
+    right = stored_texts(spark, "other", names)
+    n_bytes = shuffled_bytes(spark, lambda: assert_rows(near_join(left, right), pairs))
+    assert n_bytes / len(names) < 5_000
+
+
+def test_alias_suggestions_bear_blank_names_and_repeated_lines(spark):
+    listed = [(1, "Étoile", 7), (1, "Étoile", 7), (2, "Etoila", 8), (3, None, 9), (4, "Port", None)]
+    teams = [dict(zip(("line_no", "team_name", "id_team"), line)) for line in listed]
+    scraped = [("Etoilx", None), ("Etoilx", " "), ("Part", "etoile")]
+    matches = frame(spark, "home_name string, away_name string", scraped)
+    suggestions = suggest_team_aliases(matches, input_frame(spark, "teams", teams))
+    assert_rows(suggestions, [("Etoilx", "Étoile", 7, 1, 2), ("Part", None, None, None, 1)])
+
+
 def test_containment_shuffles_in_proportion_to_the_length_of_a_name(spark, as_if_large):
     def cost(length):
         name = "".join(random.Random(0).choices(string.ascii_lowercase, k=length))
